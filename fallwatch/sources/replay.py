@@ -1,0 +1,52 @@
+"""Replaying captured topics in the order in which they were sent.
+
+A file stream takes files in any order of their content. A job that lets go of old rows would then
+treat much of a long capture as late, so it is fed one period of message time after another.
+"""
+
+import math
+import sys
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
+from itertools import pairwise
+
+from pyspark.sql import functions as F
+
+from fallwatch import files
+from fallwatch.functions.clock import within
+from fallwatch.session import scratch_folder
+from fallwatch.sources.dataset import tagged
+from fallwatch.sources.topics import FolderTopic, Topic, batch_bytes
+
+_IN_ONE_BATCH = {"maxBytesPerTrigger": str(sys.maxsize)}
+
+
+class Replay:
+    """Stand-ins for some topics that hold only what has been fed so far, and give it out in one micro-batch."""
+
+    def __init__(self, originals: Sequence[Topic]) -> None:
+        spark = originals[0].spark
+        folder = scratch_folder(spark, "replay")
+        self._originals = originals
+        self.topics = [FolderTopic(spark, f"{folder}/{place}", _IN_ONE_BATCH) for place in range(len(originals))]
+
+    def feed(self, start: datetime | None, end: datetime | None) -> None:
+        """Add the records that were sent from ``start`` up to, but not at, ``end``."""
+        for original, stand_in in zip(self._originals, self.topics):
+            original.read().where(within(F.col("msg_time"), start, end)).write.mode("append").parquet(stand_in.path)
+
+
+def in_time_order(captures: Sequence[FolderTopic], period_bytes: int | None = None) -> Iterator[list[FolderTopic]]:
+    """Yield topics to catch up with, once per period. Captures that fit one period are read where they lie."""
+    spark = captures[0].spark
+    periods = math.ceil(sum(files.size(spark, each.path) for each in captures) / (period_bytes or batch_bytes(spark)))
+    if periods <= 1:
+        yield [FolderTopic(spark, each.path, _IN_ONE_BATCH) for each in captures]
+        return
+    sent = tagged("path", {each.path: each.read().select(F.unix_seconds("msg_time").alias("at")) for each in captures})
+    seconds = sent.approxQuantile("at", [period / periods for period in range(1, periods)], 0.1 / periods)
+    cuts = [datetime.fromtimestamp(second, UTC) for second in sorted(set(seconds))]
+    replay = Replay(captures)
+    for start, end in pairwise([None, *cuts, None]):
+        replay.feed(start, end)
+        yield replay.topics
