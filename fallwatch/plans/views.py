@@ -9,6 +9,7 @@ from fallwatch.operators.risk import with_risk_fields
 from fallwatch.plans.decoding import with_risk_day
 from fallwatch.schemas import CUSTOMER, RISK_EVENT
 from fallwatch.sources.dataset import Dataset, tagged
+from fallwatch.sources.topics import Topic
 
 _ADDITION_FIELDS = ("key", "existType", "ch", "incr", "zSetEntries")
 
@@ -27,6 +28,12 @@ def register_views(risk_events: DataFrame, store_changes: DataFrame) -> list[str
     return list(views)
 
 
+def query_views(risk: Topic, changes: Topic, sql: str) -> DataFrame:
+    """Answer a SQL query over the five views of the decoded topics."""
+    register_views(risk.read(), changes.read())
+    return risk.spark.sql(sql)
+
+
 def _describe(view: DataFrame) -> DataFrame:
     return view.agg(
         F.lit(",".join(view.columns)).alias("column_names"),
@@ -45,5 +52,4 @@ def decoded_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def scores_through_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's customer and score, asked for in plain SQL over the views."""
     data = Dataset(spark, data_dir)
-    register_views(data.risk_events, data.store_changes)
-    return spark.sql("SELECT * EXCEPT (riskDate) FROM CustomerRisk")
+    return query_views(data.risk_topic, data.change_topic, "SELECT customer, score FROM CustomerRisk")

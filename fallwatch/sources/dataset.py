@@ -14,6 +14,17 @@ from fallwatch.sources.topics import FolderTopic
 # When a data folder's listing of the customer set was taken.
 DUMP_TIME = datetime(2025, 5, 1, tzinfo=UTC)
 
+_TABLE_SCHEMAS = {
+    "customer_dump": schemas.CUSTOMER_DUMP,
+    "step_tests": schemas.STEP_TEST,
+    "fall_followups": schemas.FALL_FOLLOWUP,
+}
+
+
+def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """One of the tables that are not topics, from any path, with its declared schema."""
+    return spark.read.schema(_TABLE_SCHEMAS[table]).parquet(path)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -48,23 +59,23 @@ class Dataset:
     @property
     def customer_dump(self) -> DataFrame:
         """A listing of the store's customer set at one moment."""
-        return self._table("customer_dump", schemas.CUSTOMER_DUMP)
+        return self._table("customer_dump")
 
     @property
     def step_tests(self) -> DataFrame:
         """Uploads from the step timer."""
-        return self._table("step_tests", schemas.STEP_TEST)
+        return self._table("step_tests")
 
     @property
     def fall_followups(self) -> DataFrame:
         """Calls that asked whether a customer fell."""
-        return self._table("fall_followups", schemas.FALL_FOLLOWUP)
+        return self._table("fall_followups")
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def _table(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table))
+    def _table(self, table: str) -> DataFrame:
+        return read_table(self.spark, table, self._path(table))
 
 
 def tagged(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:

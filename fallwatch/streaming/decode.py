@@ -1,10 +1,12 @@
-"""The two stateless jobs: each decodes one topic and passes its rows on."""
+"""Jobs that decode topics and pass their rows on."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fallwatch.operators.customers import customer_records
+from fallwatch.operators.enrichment import from_messages
 from fallwatch.operators.risk import with_risk_fields
+from fallwatch.plans.views import register_views
 from fallwatch.sinks.outputs import FolderSink, Sink
 from fallwatch.sources.dataset import Dataset
 from fallwatch.sources.topics import Topic
@@ -21,6 +23,17 @@ def emit_scores(risk: Topic, sink: Sink, run: Run) -> StreamingQuery:
     return run.append(with_risk_fields(risk.stream()).select("customer", "score"), sink)
 
 
+def emit_published_scores(published: Topic, sink: Sink, run: Run) -> StreamingQuery:
+    """Consume the published topic and emit its messages, in either form, as typed rows."""
+    return run.append(from_messages(published.stream().select("key", "value")), sink)
+
+
+def emit_query_results(risk: Topic, changes: Topic, sql: str, sink: Sink, run: Run) -> StreamingQuery:
+    """Run a SQL query continuously over the five views of the decoded topics, and emit its rows."""
+    register_views(risk.stream(), changes.stream())
+    return run.append(risk.spark.sql(sql), sink)
+
+
 def customer_birth_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What :func:`emit_birth_years` emits for a data folder."""
     run, output = one_off(spark, "birth-years")
