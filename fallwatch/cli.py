@@ -31,6 +31,7 @@ from fallwatch.sinks.outputs import CONSOLE, Sink, open_sink
 from fallwatch.sources.dataset import read_table
 from fallwatch.sources.topics import Topic, open_topic
 from fallwatch.streaming import alerts, archive, decode, enrich, graph, quarantine, routing, timeout, upserts, windows
+from fallwatch.streaming.lanes import plan_lanes
 from fallwatch.streaming.run import Run
 
 STREAMING_JOBS = (
@@ -63,6 +64,7 @@ BATCH_JOBS = (
     scoring.calculate_scores,
     scoring.check_published_scores,
     daily.refresh_daily_summary,
+    plan_lanes,
     timeout.end_waits,
     views.query_views,
 )

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?(?=\s*[,}])"
+_JSON_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 
 
 def utf8_text(raw: Column) -> Column:
@@ -35,37 +35,42 @@ def json_columns(text: Column, schema: StructType) -> Column:
 def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
     """JSON with the numbers of the given fields in quotes, so that ``1.50`` does not read as ``1.5``."""
     names = "|".join(fields)
-    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
 
 
 def is_json_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>").isNotNull()
 
 
-def json_field_types(text: Column) -> Column:
-    """An array of (field_name, json_type) for a JSON object's top-level fields; null for other text.
+def json_skeleton(text: Column) -> Column:
+    """JSON with the fields' strings emptied and their numbers cut to one digit. Invalid JSON stays invalid."""
+    value = rf'(?:("){_JSON_CHARACTERS}(")|(?=-?(\d)){_JSON_NUMBER})'
+    return F.regexp_replace(text, rf'\G([^"]*+"{_JSON_CHARACTERS}")(?:\s*(:)\s*{value})?', "$1$2$3$4$5")
+
+
+def field_types(skeleton: Column) -> Column:
+    """An array of (field_name, json_type) for the top-level fields of an object's skeleton; otherwise null.
 
     Of a name that is given twice, only the last counts.
     """
-    # Every string gets the prefix "s", so that "1" and 1 still differ once both are read as text.
-    fields = F.from_json(F.regexp_replace(text, _JSON_STRING, '"s$1"'), "map<string,string>")
 
     def describe_all(last_first: Column) -> Column:
         counted = F.filter(last_first, lambda field, place: F.array_position(last_first.key, field.key) == place + 1)
-        return F.transform(counted, _describe_marked_field)
+        return F.transform(counted, _describe_field)
 
+    fields = F.map_entries(F.from_json(skeleton, "map<string,string>"))
     # The one-element array gives the parsed fields a name, so that the text is parsed only once.
-    return F.transform(F.array(F.reverse(F.map_entries(fields))), describe_all)[0]
+    return F.transform(F.array(F.reverse(fields)), describe_all)[0]
 
 
-def _describe_marked_field(field: Column) -> Column:
+def _describe_field(field: Column) -> Column:
     initial = F.substring(field.value, 1, 1)
     json_type = (
         F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
+        .when(initial == "", "string")
         .when(initial == "[", "array")
         .when(initial == "{", "object")
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    return F.struct(F.substr(field.key, F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+    return F.struct(field.key.alias("field_name"), json_type.alias("json_type"))

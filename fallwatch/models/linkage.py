@@ -53,7 +53,7 @@ def registrations(store_changes: DataFrame, customer_dump: DataFrame) -> DataFra
         "mailbox": mailbox(F.col("email")),
     }
     versions = people.select("email", *(traits[name].alias(name) for name in _TRAITS)).distinct().replace("", None)
-    return materialize(versions.withColumn("version", F.unhex(F.md5(F.to_json(F.struct("*"))))))
+    return materialize(versions.withColumn("version", F.xxhash64(F.to_json(F.struct("*")))))
 
 
 def _with_sharers(versions: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _with_sharers(versions: DataFrame) -> DataFrame:
     counts = values.groupBy("trait", "value").agg(F.count_distinct("email").alias("addresses"))
     counted = salted_join(values, counts, ["trait", "value"], ["version"], lanes=2)
     traits = (F.max(F.when(F.col("trait") == name, F.struct("value", "addresses"))).alias(name) for name in _TRAITS)
-    return counted.groupBy("version").agg(F.struct(F.max("email").alias("email"), *traits).alias("details"))
+    return counted.groupBy("version", "email").agg(F.struct("email", *traits).alias("details")).drop("email")
 
 
 def _candidates(versions: DataFrame) -> DataFrame:
@@ -80,10 +80,9 @@ def _candidates(versions: DataFrame) -> DataFrame:
         for number, traits in enumerate([*patterns, ["mailbox"]])
     )
     keyed = versions.select("version", F.explode(F.array(*blocks)).alias("key")).dropna()
-    # A lot picks a different hub in each block, so a small group gets all its pairs.
-    nodes = keyed.select("key", F.struct(F.hash("key", "version").alias("lot"), "version").alias("node"))
-    links = links_by_shared_key(nodes)
-    return links.selectExpr("least(a.version, b.version) AS a", "greatest(a.version, b.version) AS b").distinct()
+    # Scrambling the versions with the key gives each block another hub, so a small group gets all its pairs.
+    links = links_by_shared_key(keyed.selectExpr("key", "version ^ key AS node"))
+    return links.selectExpr("least(a ^ key, b ^ key) AS a", "greatest(a ^ key, b ^ key) AS b").distinct()
 
 
 def comparisons(versions: DataFrame, addresses: int) -> DataFrame:

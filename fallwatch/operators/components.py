@@ -8,13 +8,13 @@ from fallwatch.session import LoopState
 
 
 def links_by_shared_key(keyed: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all nodes with the same key, given rows of (node, key).
+    """Links (key, a, b) that connect all nodes with the same key, given rows of (node, key).
 
     Each node is linked to its key's least node only, so a key that many share gives as many links, not
     their square.
     """
     hubs = keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    return salted_join(keyed, hubs, ["key"], ["node"]).where("node != b").select(F.col("node").alias("a"), "b")
+    return salted_join(keyed, hubs, ["key"], ["node"], lanes=2).where("node != b").selectExpr("key", "node AS a", "b")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

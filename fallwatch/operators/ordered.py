@@ -1,44 +1,109 @@
 """Window functions for keys too large for one task.
 
 ``Window.partitionBy("customer")`` sends all rows of a shared account to a single task. :func:`scan`
-gives the same answers from slices of even size: it range-partitions by key and order, runs the window
-within each slice, and hands a one-row summary across every cut that falls inside a key.
+gives the same answers without that: it cuts each large key into slices at quantiles of the order, runs
+the window within each slice, and hands a one-row summary of every slice on to the others.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fallwatch.operators.skew import first_per_key
 from fallwatch.session import materialize
 
+_SLICES_PER_PARTITION = 4
+_MOST_SLICES = 50_000
+_PROBES_PER_SLICE = 20
+
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function that can be continued from one slice into the next."""
+    """A window function over ``value`` that can be put together from slices."""
 
-    # Its value from the rows of one slice alone.
-    within: Callable[[WindowSpec], Column]
-    # What the slices before hand on, given the closing value of each and a window over the slices.
-    handed_on: Callable[[Column, WindowSpec], Column]
-    # Its true value from those two; the second is null if nothing was handed on.
-    combine: Callable[[Column, Column], Column]
+    value: Column
     backwards: bool
 
+    def rows_summarized(self) -> int | None:
+        """How many of a slice's last rows its summary needs; None for all."""
+        return None
 
-def _running(aggregate: Callable, combine: Callable, value: Column, backwards: bool) -> Measure:
-    return Measure(
-        within=lambda window: aggregate(value).over(window),
-        handed_on=lambda closing, slices: aggregate(closing).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
-        combine=combine,
-        backwards=backwards,
-    )
+    def within(self, window: WindowSpec) -> Column:
+        """The measure from the rows of one slice alone."""
+        raise NotImplementedError
+
+    def summary(self) -> Column:
+        """An aggregate of a slice that says all that the other slices need to know of it."""
+        raise NotImplementedError
+
+    def handed_on(self, summary: Column, slices: WindowSpec) -> Column:
+        """What a slice receives, given a window over the summaries of its key's slices."""
+        raise NotImplementedError
+
+    def completed(self, within: Column, handed_on: Column) -> Column:
+        """The measure over the whole key. ``handed_on`` is null if the slice received nothing."""
+        raise NotImplementedError
+
+
+@dataclass(frozen=True)
+class _Running(Measure):
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+    def within(self, window: WindowSpec) -> Column:
+        return self.summary().over(window)
+
+    def summary(self) -> Column:
+        return self.aggregate(self.value)
+
+    def handed_on(self, summary: Column, slices: WindowSpec) -> Column:
+        return self.aggregate(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def completed(self, within: Column, handed_on: Column) -> Column:
+        return self.combine(within, handed_on)
+
+
+class _Total(Measure):
+    def within(self, window: WindowSpec) -> Column:
+        return self.handed_on(self.value, window)
+
+    def summary(self) -> Column:
+        return F.sum(self.value)
+
+    def handed_on(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def completed(self, within: Column, handed_on: Column) -> Column:
+        return F.coalesce(handed_on, within)
+
+
+@dataclass(frozen=True)
+class _Recent(Measure):
+    count: int
+
+    def rows_summarized(self) -> int:
+        return self.count
+
+    def within(self, window: WindowSpec) -> Column:
+        values = F.array(self.value, *(F.lag(self.value, back).over(window) for back in range(1, self.count)))
+        return F.slice(values, 1, F.row_number().over(window))
+
+    def summary(self) -> Column:
+        return F.sort_array(F.collect_list(F.struct("_place", self.value.alias("value"))))["value"]
+
+    def handed_on(self, summary: Column, slices: WindowSpec) -> Column:
+        earlier = F.collect_list(summary).over(slices.rowsBetween(-self.count, -1))
+        return F.slice(F.flatten(F.reverse(earlier)), 1, self.count)
+
+    def completed(self, within: Column, handed_on: Column) -> Column:
+        return F.coalesce(F.slice(F.concat(within, handed_on), 1, self.count), within)
 
 
 def running_sum(value: Column, *, backwards: bool = False) -> Measure:
     """The sum up to this row, or from it on. Rows that tie in the order all count."""
-    return _running(F.sum, lambda own, earlier: F.coalesce(own + earlier, own, earlier), value, backwards)
+    return _Running(value, backwards, F.sum, lambda own, earlier: F.coalesce(own + earlier, own, earlier))
 
 
 def running_count(*, backwards: bool = False) -> Measure:
@@ -47,73 +112,108 @@ def running_count(*, backwards: bool = False) -> Measure:
 
 
 def running_max(value: Column, *, backwards: bool = False) -> Measure:
-    return _running(F.max, F.greatest, value, backwards)
+    return _Running(value, backwards, F.max, F.greatest)
 
 
 def running_min(value: Column, *, backwards: bool = False) -> Measure:
-    return _running(F.min, F.least, value, backwards)
+    return _Running(value, backwards, F.min, F.least)
+
+
+def total(value: Column) -> Measure:
+    """The sum over all rows of the key."""
+    return _Total(value, backwards=False)
 
 
 def recent(value: Column, count: int, *, backwards: bool = False) -> Measure:
-    """An array of this row's value and those before it, nearest first, ``count`` in all where there are so many."""
+    """An array of up to ``count`` values: this row's, then those before it from the nearest on."""
+    return _Recent(value, backwards, count)
 
-    def within(window: WindowSpec) -> Column:
-        values = F.array(value, *(F.lag(value, back).over(window) for back in range(1, count)))
-        return F.slice(values, 1, F.row_number().over(window))
 
-    def handed_on(closing: Column, slices: WindowSpec) -> Column:
-        earlier = F.collect_list(closing).over(slices.rowsBetween(-count, -1))
-        return F.slice(F.flatten(F.reverse(earlier)), 1, count)
+def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add one column per measure, computed over each key's rows in ``order``."""
+    size = Observation()
+    rows = materialize(rows.observe(size, F.count("*").alias("rows")))
+    slice_number = _slice_number(rows, size.get["rows"], keys, order)
+    if slice_number is None:
+        return _measured(rows, keys, order, measures)
+
+    sliced = rows.withColumn("_slice", slice_number)
+    result = _measured(sliced, [*keys, "_slice"], order, measures)
+    # Measures that summarise whole slices share one pass over the large keys; the others take one each.
+    whole = {name: each for name, each in measures.items() if each.rows_summarized() is None}
+    for group in filter(None, [whole, *({name: each} for name, each in measures.items() if name not in whole)]):
+        # One row per slice, and there are at most twice _MOST_SLICES of those.
+        handed_on = F.broadcast(_handed_on(sliced.dropna(subset="_slice"), keys, order, group))
+        result = (
+            result.join(handed_on, F.struct(*keys, "_slice") == F.col("_receiver"), "left")
+            .withColumns({name: each.completed(F.col(name), F.col("_received")[name]) for name, each in group.items()})
+            .drop("_receiver", "_received")
+        )
+    return result.drop("_slice")
 
-    def combine(own: Column, earlier: Column) -> Column:
-        return F.coalesce(F.slice(F.concat(own, earlier), 1, count), own)
 
-    return Measure(within, handed_on, combine, backwards)
+def _ordering(order: Sequence[str], backwards: bool) -> list[Column]:
+    return [F.desc(name) if backwards else F.asc(name) for name in order]
 
 
 def _window(keys: Sequence[str], order: Sequence[str], measure: Measure) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*map(F.desc if measure.backwards else F.asc, order))
+    return Window.partitionBy(*keys).orderBy(*_ordering(order, measure.backwards))
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add one column per measure, computed over each key's rows in ``order``."""
-    # Range bounds come from a sample, so the slices are stored to be the same for every reader and retry.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    piece = F.struct(*keys, "_slice")
+def _measured(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: each.within(_window(keys, order, each)) for name, each in measures.items()})
 
-    def measured(part: DataFrame) -> DataFrame:
-        return part.withColumns(
-            {name: each.within(_window([*keys, "_slice"], order, each)) for name, each in measures.items()}
-        )
 
-    # Only a slice's first and last key can go on in another, so both broadcasts hold two rows per slice.
-    ends = sliced.groupBy("_slice").agg(F.array(F.min(piece), F.max(piece)).alias("_ends"))
-    ends = ends.select(F.explode("_ends").alias("_end"))
-    closing = (
-        measured(sliced.join(F.broadcast(ends), piece == F.col("_end"), "left_semi"))
-        .groupBy(*keys, "_slice")
-        .agg(
-            *(
-                (F.min_by if each.backwards else F.max_by)(name, F.struct(*order)).alias(name)
-                for name, each in measures.items()
-            )
-        )
-    )
-    earlier = (each.handed_on(F.col(name), _window(keys, ["_slice"], each)).alias(name) for name, each in measures.items())
-    handed_on = closing.select(piece.alias("_piece"), F.struct(*earlier).alias("_earlier"))
-    return (
-        measured(sliced)
-        .join(F.broadcast(handed_on), piece == F.col("_piece"), "left")
-        .withColumns({name: each.combine(F.col(name), F.col("_earlier")[name]) for name, each in measures.items()})
-        .drop("_slice", "_piece", "_earlier")
+def _handed_on(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One row per slice: ``_receiver`` names it, and ``_received`` holds what each measure hands on to it."""
+    piece = [*keys, "_slice"]
+    for each in measures.values():
+        if each.rows_summarized():
+            last_first = _ordering(order, not each.backwards)
+            sliced = first_per_key(sliced, piece, last_first, each.rows_summarized(), place="_place")
+    summaries = sliced.groupBy(piece).agg(*(each.summary().alias(name) for name, each in measures.items()))
+    received = (
+        each.handed_on(F.col(name), _window(keys, ["_slice"], each)).alias(name) for name, each in measures.items()
     )
+    return summaries.select(F.struct(*piece).alias("_receiver"), F.struct(*received).alias("_received"))
+
+
+def _slice_number(rows: DataFrame, count: int, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+    """The slice of a row of a large key, null for other rows; None if no key is large.
+
+    The cuts are quantiles of (keys, order), estimated from a probe of fixed size. A poor estimate makes
+    the slices uneven but never the result wrong, because the number rises with the order whatever the cuts.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(partitions * _SLICES_PER_PARTITION, _MOST_SLICES)
+    probes = min(count, slices * _PROBES_PER_SLICE)
+    if not probes:
+        return None
+    position, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
+    probed = rows.sample(probes / count, seed=0).select(F.struct(position.alias("at"), key_hash.alias("key")).alias("probe"))
+    spacing = max(probes // slices, 1)
+    cuts = probed.agg(F.filter(F.sort_array(F.collect_list("probe")), lambda _, place: place % spacing == 0).alias("cuts"))
+    positions, cut_keys = cuts.select(F.to_json("cuts.at"), "cuts.key").first()
+    # A key is large if it reaches from one cut to the next.
+    large_keys = {key for key, following in zip(cut_keys, cut_keys[1:]) if key == following}
+    if not large_keys:
+        return None
+
+    cut_positions = F.from_json(F.lit(positions), cuts.select("cuts.at").schema[0].dataType)
+    strides = F.lit([2**power for power in reversed(range(len(cut_keys).bit_length()))])
+
+    def search(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(cut_positions, passed + stride) <= position, passed + stride).otherwise(passed)
+
+    return F.when(key_hash.isin(large_keys), F.aggregate(strides, F.lit(0), search))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """(keys, median, count) over the non-null values; the mean of the middle two if their count is even."""
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
-    placed = scan(histogram, keys, [value], at_most=running_sum(copies), at_least=running_sum(copies, backwards=True))
-    placed = placed.withColumn("count", F.col("at_most") + F.col("at_least") - copies)
-    middle = placed.where(F.least("at_most", "at_least") * 2 >= F.col("count"))
+    placed = scan(histogram, keys, [value], at_most=running_sum(copies), count=total(copies))
+    middle = placed.where(F.col("count").between(2 * (F.col("at_most") - copies), 2 * F.col("at_most")))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max("count").alias("count"))

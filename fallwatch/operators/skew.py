@@ -46,14 +46,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return last.select(*keys, "_last.*").select(*rows.columns)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, place: str = "place"
+) -> DataFrame:
     """Each key's first ``count`` rows by ``order``, with their ``place`` from 1.
 
     For up to 1,000 places Spark applies the limit in every task before the shuffle, so a key's last
     task receives only the leaders of the others.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) <= count)
 
 
 def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:

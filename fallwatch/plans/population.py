@@ -7,7 +7,7 @@ from fallwatch.functions.clock import month_text, parse_date, utc_date
 from fallwatch.functions.people import is_plausible_age
 from fallwatch.operators.customers import current_customers
 from fallwatch.operators.enrichment import with_current_record
-from fallwatch.operators.ordered import running_sum, scan
+from fallwatch.operators.ordered import running_sum, scan, total
 from fallwatch.operators.risk import READING, READING_ORDER, readings, sound_events
 from fallwatch.operators.skew import first_per_key, last_per_key, salted_join
 from fallwatch.session import materialize
@@ -45,17 +45,10 @@ def peer_shares(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
     latest = last_per_key(sound_events(risk_events), ["customer"], READING_ORDER)
     born = current_customers(store_changes, ["birthYear"])
     people = materialize(latest.join(born, F.col("customer") == F.col("email")).select("customer", "birthYear", "score"))
-    tied = F.col("tied")
-    levels = scan(
-        people.groupBy("birthYear", "score").agg(F.count("*").alias("tied")),
-        ["birthYear"],
-        ["score"],
-        at_most=running_sum(tied),
-        at_least=running_sum(tied, backwards=True),
-    )
-    peers = F.col("at_most") + F.col("at_least") - tied
+    levels = people.groupBy("birthYear", "score").agg(F.count("*").alias("tied"))
+    levels = scan(levels, ["birthYear"], ["score"], at_most=running_sum(F.col("tied")), peers=total(F.col("tied")))
     placed = salted_join(people, levels, ["birthYear", "score"], ["customer"])
-    return placed.select(*people.columns, peers.alias("peers"), (F.col("at_most") / peers).alias("peer_share"))
+    return placed.select(*people.columns, "peers", (F.col("at_most") / F.col("peers")).alias("peer_share"))
 
 
 def score_bands(scores: DataFrame, store_changes: DataFrame) -> DataFrame:

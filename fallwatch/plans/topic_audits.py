@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fallwatch.functions.clock import seconds_between, utc_date
-from fallwatch.functions.payload import json_field_types
+from fallwatch.functions.payload import field_types, json_skeleton
 from fallwatch.operators.changes import with_first_member
 from fallwatch.operators.risk import with_typed_event
 from fallwatch.schemas import MESSAGE_ORDER
@@ -48,13 +48,13 @@ def field_census(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
         "member": with_first_member(store_changes).withColumnRenamed("member_text", "text"),
     }
     texts = tagged("layer", {name: layer.select(*MESSAGE_ORDER, "text") for name, layer in layers.items()})
-    messages = texts.select("layer", *MESSAGE_ORDER, json_field_types(F.col("text")).alias("shape")).distinct()
-    # Nearly all messages have one of a few shapes, so those are counted before they are split into fields.
-    shapes = messages.groupBy("layer", "shape").agg(
+    messages = texts.select("layer", *MESSAGE_ORDER, json_skeleton(F.col("text")).alias("skeleton")).distinct()
+    # Nearly all messages have one of a few skeletons, so those are counted first and parsed once each.
+    skeletons = messages.groupBy("layer", "skeleton").agg(
         F.count("*").alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
     )
     return (
-        shapes.select("*", F.inline("shape"))
+        skeletons.select("*", F.inline(field_types(F.col("skeleton"))))
         .groupBy("layer", "field_name", "json_type")
         .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     )

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from fallwatch import files
 from fallwatch.operators.customers import customer_records
 from fallwatch.operators.risk import addressed_events
-from fallwatch.operators.skew import DEFAULT_LANES, every_lane, heavy_keys, own_lane
+from fallwatch.operators.skew import every_lane, heavy_keys, own_lane
 from fallwatch.schemas import MESSAGE_ID
+from fallwatch.sources.dataset import tagged
 from fallwatch.sources.topics import Topic
+from fallwatch.streaming.run import state_partitions
+
+USUAL_SCORE_LANES = 2
 
 # An address is hot from this share of its topic on, so at most 500 are.
 _HOT_SHARE = 0.002
@@ -32,7 +36,7 @@ class Lanes:
 
     hot_scores: Mapping[str, int] = field(default_factory=dict)
     hot_records: Mapping[str, int] = field(default_factory=dict)
-    usual_score_lanes: int = DEFAULT_LANES
+    usual_score_lanes: int = USUAL_SCORE_LANES
 
     def join(
         self,
@@ -64,27 +68,35 @@ def _lane_count(address: str, hot: Mapping[str, int], usual: int) -> Column:
     return F.coalesce(F.try_element_at(counts, F.col(address)), F.lit(usual))
 
 
-def _hot_addresses(rows: DataFrame, address: str, usual: int) -> dict[str, int]:
-    all_lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _LANES_PER_PARTITION
-    heavy = heavy_keys(rows, address, _HOT_SHARE).where(F.col("key_rows") >= _FEWEST_PROBED_ROWS)
-    lanes = heavy.select(address, F.ceil(F.col("key_rows") / F.col("total_rows") * all_lanes).alias("lanes"))
-    return dict(lanes.where(F.col("lanes") > usual).collect())
+def plan_lanes(risk: Topic, changes: Topic, checkpoint: str, usual_score_lanes: int = USUAL_SCORE_LANES) -> None:
+    """Choose the lanes of a join that has not run yet, from a probe of its topics or of an archive like them.
+
+    Each busy address gets lanes in proportion to its share. Stored rows cannot change lanes, so the choice
+    is kept in the checkpoint and holds for as long as that does.
+    """
+    spark = risk.spark
+    if files.exists(spark, _lanes_file(checkpoint)):
+        raise ValueError(f"The lanes of {checkpoint} are already fixed.")
+    scores, records = (topic.read().sample(_PROBE_FRACTION, seed=0) for topic in (risk, changes))
+    sides = {"scores": addressed_events(scores).select("customer"), "records": customer_records(records).select("email")}
+    heavy = tagged("side", {name: heavy_keys(rows.toDF("address"), "address", _HOT_SHARE) for name, rows in sides.items()})
+    heavy = heavy.where(F.col("key_rows") >= _FEWEST_PROBED_ROWS).collect()
+    all_lanes = state_partitions(spark) * _LANES_PER_PARTITION
+
+    def hot(side: str, usual: int) -> dict[str, int]:
+        needed = {row.address: math.ceil(row.key_rows / row.total_rows * all_lanes) for row in heavy if row.side == side}
+        return {address: lanes for address, lanes in needed.items() if lanes > usual}
+
+    lanes = Lanes(hot("scores", usual_score_lanes), hot("records", 1), usual_score_lanes)
+    files.write_json(spark, _lanes_file(checkpoint), asdict(lanes))
 
 
 def lanes_for(risk: Topic, changes: Topic, checkpoint: str) -> Lanes:
-    """The lanes of the job that owns ``checkpoint``.
+    """The lanes of the join that owns ``checkpoint``. Unless they were planned before, its backlog decides."""
+    if not files.exists(risk.spark, _lanes_file(checkpoint)):
+        plan_lanes(risk, changes, checkpoint)
+    return Lanes(**files.read_json(risk.spark, _lanes_file(checkpoint)))
 
-    At the first start, a probe of both backlogs gives each busy address lanes in proportion to its
-    share. Stored rows cannot change lanes, so the choice is kept as ``lanes.json`` in the checkpoint.
-    To provide for accounts that are not busy yet, put that file there before the first start.
-    """
-    path = f"{checkpoint}/lanes.json"
-    if files.exists(risk.spark, path):
-        return Lanes(**files.read_json(risk.spark, path))
-    scores, records = (topic.read().sample(_PROBE_FRACTION, seed=0) for topic in (risk, changes))
-    lanes = Lanes(
-        hot_scores=_hot_addresses(addressed_events(scores), "customer", DEFAULT_LANES),
-        hot_records=_hot_addresses(customer_records(records), "email", 1),
-    )
-    files.write_json(risk.spark, path, asdict(lanes))
-    return lanes
+
+def _lanes_file(checkpoint: str) -> str:
+    return f"{checkpoint}/lanes.json"

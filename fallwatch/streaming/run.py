@@ -11,7 +11,15 @@ from fallwatch import files
 from fallwatch.session import cached, scratch_folder
 from fallwatch.sinks.outputs import Sink
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept on disk because that of the enrichment join outgrows any heap. Counting its rows for the
+# progress reports would add a read to every write.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -80,18 +88,17 @@ class Run:
             raise ValueError(f"{output} was written with the checkpoint {owner}. A new checkpoint needs a new output.")
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The partitions of a new job's state. Left unset on one machine, that is its cores instead of Spark's 200."""
+    if spark.conf.get(_PARTITIONS, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query that starts within the block, wherever the session has not chosen its own.
-
-    State is kept on disk because that of the enrichment join outgrows any heap.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    """Settings for a query that starts within the block, wherever the session has not chosen its own."""
+    defaults = {**_STATE_STORE, _PARTITIONS: state_partitions(spark)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
