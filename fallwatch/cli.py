@@ -108,6 +108,7 @@ REPORTS = (
     linkage.customer_record_linkage,
     rhythm.step_test_anomaly_model,
 )
+JOBS = (*STREAMING_JOBS, *BATCH_JOBS, *REPORTS)
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -170,7 +171,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fallwatch", description="Spark jobs for fall-risk score streams.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for job in (*STREAMING_JOBS, *BATCH_JOBS, *REPORTS):
+    for job in JOBS:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?(?=\s*[,}])"
 _JSON_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
@@ -23,15 +22,6 @@ def base64_text(encoded: Column) -> Column:
     return utf8_text(F.coalesce(as_is, stripped))
 
 
-def json_columns(text: Column, schema: StructType) -> Column:
-    """The fields of a JSON object as columns of a ``select``, all null if it is not an object.
-
-    The one-row generator keeps Catalyst from copying the parse into each later filter, so a
-    payload is parsed exactly once.
-    """
-    return F.inline(F.array(F.from_json(text, schema)))
-
-
 def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
     """JSON with the numbers of the given fields in quotes, so that ``1.50`` does not read as ``1.5``."""
     names = "|".join(fields)

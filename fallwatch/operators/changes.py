@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallwatch.functions.payload import base64_text, json_columns, quote_numbers
+from fallwatch.functions.payload import base64_text, quote_numbers
+from fallwatch.operators.parsing import with_json_fields
 from fallwatch.schemas import ENVELOPE, MESSAGE_ORDER, pick
 
 CUSTOMER_SET = "Customer"
@@ -24,7 +25,7 @@ def with_envelope(store_changes: DataFrame, fields: Sequence[str], *, numbers_as
     if numbers_as_written:
         text = quote_numbers(text, _NUMERIC_TEXT_FIELDS)
     records = store_changes.withColumnsRenamed({"key": "raw_key", "value": "raw_value"})
-    return records.select("*", json_columns(text, pick(ENVELOPE, fields)))
+    return with_json_fields(records, text, pick(ENVELOPE, fields))
 
 
 def first_element() -> Column:

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallwatch.functions.payload import json_columns
 from fallwatch.functions.people import birth_year
 from fallwatch.operators.changes import with_first_member
+from fallwatch.operators.parsing import with_json_fields
 from fallwatch.operators.skew import last_per_key
 from fallwatch.schemas import CUSTOMER, MESSAGE_ORDER
 
 
 def with_customer_fields(members: DataFrame) -> DataFrame:
     """Add the four customer fields found in ``member_text``."""
-    return members.select("*", json_columns(F.col("member_text"), CUSTOMER))
+    return with_json_fields(members, F.col("member_text"), CUSTOMER)
 
 
 def complete_customers(members: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallwatch.functions.payload import json_columns, utf8_text
+from fallwatch.functions.payload import utf8_text
 from fallwatch.functions.scores import score_text
 from fallwatch.operators.customers import current_customers, customer_records
 from fallwatch.operators.ordered import running_max, scan
+from fallwatch.operators.parsing import with_json_fields
 from fallwatch.operators.risk import READING_ORDER
 from fallwatch.operators.skew import salted_join
 from fallwatch.schemas import MESSAGE_ID, MESSAGE_ORDER, PUBLISHED_SCORE
@@ -65,5 +66,5 @@ def to_messages(enriched: DataFrame, *, score_as_text: bool = False) -> DataFram
 
 def from_messages(messages: DataFrame) -> DataFrame:
     """Replace the ``value`` of published messages, in either form, by its four typed fields."""
-    fields = messages.select("*", json_columns(F.col("value").cast("string"), PUBLISHED_SCORE))
+    fields = with_json_fields(messages, F.col("value").cast("string"), PUBLISHED_SCORE)
     return fields.withColumns({"key": utf8_text(F.col("key")), "score": F.col("score").try_cast("float")}).drop("value")

@@ -133,11 +133,11 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures:
     """Add one column per measure, computed over each key's rows in ``order``."""
     size = Observation()
     rows = materialize(rows.observe(size, F.count("*").alias("rows")))
-    slice_number = _slice_number(rows, size.get["rows"], keys, order)
-    if slice_number is None:
+    slices = slice_number(rows, size.get["rows"], keys, order)
+    if slices is None:
         return _measured(rows, keys, order, measures)
 
-    sliced = rows.withColumn("_slice", slice_number)
+    sliced = rows.withColumn("_slice", slices)
     result = _measured(sliced, [*keys, "_slice"], order, measures)
     # Measures that summarise whole slices share one pass over the large keys; the others take one each.
     whole = {name: each for name, each in measures.items() if each.rows_summarized() is None}
@@ -180,7 +180,7 @@ def _handed_on(
     return summaries.select(F.struct(*piece).alias("_receiver"), F.struct(*received).alias("_received"))
 
 
-def _slice_number(rows: DataFrame, count: int, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+def slice_number(rows: DataFrame, count: int, keys: Sequence[str], order: Sequence[str]) -> Column | None:
     """The slice of a row of a large key, null for other rows; None if no key is large.
 
     The cuts are quantiles of (keys, order), estimated from a probe of fixed size. A poor estimate makes

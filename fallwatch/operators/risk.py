@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallwatch.functions.clock import parse_instant
-from fallwatch.functions.payload import json_columns
 from fallwatch.functions.scores import is_finite
+from fallwatch.operators.parsing import with_json_fields
 from fallwatch.schemas import RISK_EVENT, pick
 
 READING = ("customer", "risk_time", "score")
@@ -17,13 +17,13 @@ READING_SCHEMA = "customer string, risk_time timestamp, score float"
 
 def with_risk_fields(risk_events: DataFrame, fields: Sequence[str] = ("customer", "score")) -> DataFrame:
     """Add the named payload fields to each record. A bad field is null and leaves the others intact."""
-    return risk_events.select("*", json_columns(F.col("value").cast("string"), pick(RISK_EVENT, fields)))
+    return with_json_fields(risk_events, F.col("value").cast("string"), pick(RISK_EVENT, fields))
 
 
 def with_typed_event(risk_events: DataFrame) -> DataFrame:
     """Add ``customer``, ``score`` and the instant ``risk_time`` to each record."""
     parsed = with_risk_fields(risk_events, RISK_EVENT.names)
-    # As in json_columns, the generator keeps later filters from parsing the instant again.
+    # The one-row generator keeps later filters from parsing the instant again.
     risk_time = F.explode(F.array(parse_instant(F.col("riskDate"))))
     return parsed.withColumn("risk_time", risk_time).drop("riskDate")
 

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from fallwatch import files
 from fallwatch.schemas import MESSAGE_ID, RECORD
@@ -18,6 +19,7 @@ _KAFKA_COLUMNS = {
     "timestamp": "msg_time",
     "timestampType": "msg_time_type",
 }
+_BATCH_RECORDS_PER_CORE = 1_000_000
 _BATCH_BYTES_PER_CORE = 128 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _PARSE_TASK_BYTES = 256 << 10
@@ -44,26 +46,23 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def reader_options(self) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-            "failOnDataLoss": "false",
-            **self.options,
-        }
-
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        batch_records = self.spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", batch_records))
 
-    def _load(self, reader) -> DataFrame:
-        # minPartitions lets several tasks share a broker partition that one busy account fills.
-        tasks = self.spark.sparkContext.defaultParallelism
-        records = reader.format("kafka").option("minPartitions", tasks).options(**self.reader_options()).load()
-        return records.withColumnsRenamed(_KAFKA_COLUMNS)
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        defaults = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+            # Lets several tasks share a broker partition that one busy account fills.
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
+        }
+        return reader.format("kafka").options(**{**defaults, **self.options}).load().withColumnsRenamed(_KAFKA_COLUMNS)
 
 
 @dataclass(frozen=True)

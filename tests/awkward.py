@@ -85,6 +85,7 @@ def _store_changes(dice: random.Random, people: list[dict]) -> list[dict]:
     payloads += [addition(), addition(zSetEntries=None), addition(people[4], key=None), addition(people[5], key="*")]
     payloads += [{"key": b64("Customer"), "Ch": True, "zsetEntries": addition(people[6])["zSetEntries"]}]
     payloads += [{"key": b64("session"), "value": b64("v"), "expiredType": "SECOND", "expiredValue": 900}, {"keys": ["YQ=="]}]
+    payloads += [as_bytes(addition(people[7]))[:-missing] for missing in range(1, 8)]
     return _as_topic(dice, [record(payload, _moment(dice)) for payload in payloads + _BROKEN])
 
 

@@ -116,8 +116,11 @@ def frame(spark: SparkSession, rows: Iterable[dict], table: str = "risk_events")
 
 
 def add_file(folder: Path, rows: Iterable[dict], table: str = "risk_events") -> None:
+    """Add a file to a table. It is hidden until it is complete, since a stream may be watching."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), folder / f"part-{next(_serial)}.parquet")
+    draft = folder / "_draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), draft)
+    draft.rename(folder / f"part-{next(_serial)}.parquet")
 
 
 def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:

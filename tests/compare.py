@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -54,7 +56,16 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(wanted), (found[len(wanted) :][:3], wanted[len(found) :][:3])
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """Check columns and rows, and return the number of rows."""
     expected = duckdb_table(sql, data_dir)
     assert actual.columns == expected.column_names, (actual.columns, expected.column_names)
     assert_rows(actual, tuples(expected))
+    return expected.num_rows
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as it stands, which after an action includes the one that adaptive execution ended with."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
