@@ -68,6 +68,17 @@ BATCH_JOBS = (
     timeout.end_waits,
     views.query_views,
 )
+TABLE_READERS = (
+    graph.read_risk_graph,
+    upserts.read_customer_table,
+    upserts.read_latest_scores,
+    windows.read_hourly_figures,
+    windows.read_four_week_levels,
+    windows.read_visits,
+    alerts.read_alerts,
+    alerts.read_reminders,
+    daily.read_daily_summary,
+)
 REPORTS = (
     decoding.risk_event_parse,
     decoding.envelope_parse,
@@ -80,8 +91,10 @@ REPORTS = (
     sets.sorted_set_replay,
     sets.customer_dump_reconcile,
     identity.customer_identity_clusters,
+    identity.person_risk_summary,
     identity.email_typo_matches,
     join_audits.unmatched_risk_diagnosis,
+    join_audits.record_key_recovery,
     join_audits.join_fanout_audit,
     join_audits.join_window_loss_profile,
     join_audits.hot_customers_approx,
@@ -93,6 +106,7 @@ REPORTS = (
     score_history.risk_score_outliers,
     score_history.top_risk_customers,
     population.risk_by_age_and_month,
+    population.fall_rate_by_age,
     population.peer_percentile,
     population.score_quantiles_approx,
     population.graph_point_sample,
@@ -108,7 +122,7 @@ REPORTS = (
     linkage.customer_record_linkage,
     rhythm.step_test_anomaly_model,
 )
-JOBS = (*STREAMING_JOBS, *BATCH_JOBS, *REPORTS)
+JOBS = (*STREAMING_JOBS, *BATCH_JOBS, *TABLE_READERS, *REPORTS)
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 

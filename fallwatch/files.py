@@ -33,6 +33,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder. Callers pass only folders that they wrote themselves in this run."""
     system, location = _locate(spark, path)

@@ -22,7 +22,8 @@ def age_trend(scores: DataFrame, store_changes: DataFrame) -> DataFrame:
     both_vary = (F.min("age") < F.max("age")) & (F.min("score") < F.max("score"))
     fits = {"slope": F.regr_slope, "intercept": F.regr_intercept, "r_squared": F.regr_r2}
     return aged.where(is_plausible_age(F.col("age"))).agg(
-        F.count("*").alias("readings"), *(F.when(both_vary, fit("score", "age")).alias(name) for name, fit in fits.items())
+        F.count("*").alias("readings"),
+        *(F.when(both_vary, fit("score", "age")).alias(name) for name, fit in fits.items()),
     )
 
 

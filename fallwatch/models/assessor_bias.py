@@ -37,7 +37,8 @@ def _cells(step_tests: DataFrame) -> DataFrame:
     weight = F.col("tests") / (F.col("all_tests") + CUSTOMER_PENALTY)
     excess = F.col("seconds") - weight * F.col("all_seconds")
     joined = salted_join(cells, customers, ["customer"], ["assessor_id"])
-    return stored(joined.select("customer", "assessor_id", "tests", weight.alias("weight"), excess.alias("excess")), "cells")
+    cells = joined.select("customer", "assessor_id", "tests", weight.alias("weight"), excess.alias("excess"))
+    return stored(cells, "assessor-cells")
 
 
 def _with_response(assessors: DataFrame, cells: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def followup_features(fall_followups: DataFrame, risk_events: DataFrame, store_c
         (F.sum("score_sum") / (F.sum("readings") + _PRIOR_READINGS)).alias("drift"),
         (F.sum("swing_sum") / F.sum("readings")).alias("volatility"),
     )
-    return materialize(salted_join(fall_followups, features, ["customer", "period_start"], ["followup_id"], "left", lanes=2))
+    followups = salted_join(fall_followups, features, ["customer", "period_start"], ["followup_id"], "left", lanes=2)
+    return materialize(followups)
 
 
 def fit_fall_model(followups: DataFrame) -> LinearModel:

@@ -33,6 +33,7 @@ DIFFERENT = "different"
 MATCH_THRESHOLD = 0.5
 
 _TRAITS = [trait for levels in LEVELS.values() for trait in levels.values()]
+_OUTCOMES = {field: [*levels, DIFFERENT] for field, levels in LEVELS.items()}
 _SETTLED_CHANGE = 0.005
 _MOST_PASSES = 50
 
@@ -42,7 +43,8 @@ def registrations(store_changes: DataFrame, customer_dump: DataFrame) -> DataFra
     logged = set_entries(store_changes).where(F.col("set_name") == CUSTOMER_SET)
     members = logged.select("member_text").union(customer_dump.select("member_text"))
     people = with_customer_fields(members).where(~is_blank(F.col("email")))
-    people = people.withColumns({"words": name_words(F.col("customerName")), "born": lenient_birthday(F.col("birthDay"))})
+    people = people.withColumn("words", name_words(F.col("customerName")))
+    people = people.withColumn("born", lenient_birthday(F.col("birthDay")))
     day_and_month = F.sort_array(F.array(F.day("born"), F.month("born")))
     traits = {
         "name_text": F.array_join("words", " "),
@@ -108,7 +110,8 @@ def comparisons(versions: DataFrame, addresses: int) -> DataFrame:
         )
         surprise += F.coalesce(*rarity, F.lit(0.0))
     emails = F.least(a.email, b.email).alias("email_a"), F.greatest(a.email, b.email).alias("email_b")
-    return materialize(pairs.where(a.email != b.email).select(*emails, *agreements, surprise.alias("surprise")).distinct())
+    compared = pairs.where(a.email != b.email).select(*emails, *agreements, surprise.alias("surprise"))
+    return materialize(compared.distinct())
 
 
 @dataclass(frozen=True)
@@ -129,24 +132,32 @@ class LinkageModel(Saveable):
         return best.withColumn("match_probability", logistic(F.col("log_odds"))).drop("log_odds")
 
 
+def _reestimated(scored: DataFrame, addresses: int) -> LinkageModel:
+    """The model under which the scored pairs are likeliest. One is added to each count, to rule nothing out."""
+
+    def matches(condition: str) -> Column:
+        return F.expr(f"zeroifnull(sum(match_probability) FILTER (WHERE {condition})) + 1")
+
+    by_level = (
+        F.array(*(matches(f"{field} = '{level}'") for level in levels)).alias(field)
+        for field, levels in _OUTCOMES.items()
+    )
+    counts = scored.agg(matches("true").alias("matches"), *by_level).first()
+    rates = {
+        field: {level: count / sum(counts[field]) for level, count in zip(levels, counts[field])}
+        for field, levels in _OUTCOMES.items()
+    }
+    return LinkageModel(2 * counts.matches / (addresses + 1), rates)
+
+
 def fit_linkage(compared: DataFrame, addresses: int) -> LinkageModel:
     """Alternate between scoring the pairs and re-estimating the model from the likely matches."""
-    outcomes = {field: [*levels, DIFFERENT] for field, levels in LEVELS.items()}
-    model = LinkageModel(0.1, {field: dict.fromkeys(levels, 1 / len(levels)) for field, levels in outcomes.items()})
-    probability = F.col("match_probability")
-    # One is added to every count, so that no level of agreement is ever ruled out.
-    tallies = [
-        F.array(*(F.zeroifnull(F.sum(F.when(F.col(field) == level, probability))) + 1 for level in levels)).alias(field)
-        for field, levels in outcomes.items()
-    ]
+    model = LinkageModel(0.1, {field: dict.fromkeys(levels, 1 / len(levels)) for field, levels in _OUTCOMES.items()})
     for _ in range(_MOST_PASSES):
-        counts = model.score(compared, addresses).agg(F.zeroifnull(F.sum(probability)).alias("matches"), *tallies).first()
-        rates = {
-            field: {level: count / sum(counts[field]) for level, count in zip(levels, counts[field])}
-            for field, levels in outcomes.items()
-        }
-        former, model = model, LinkageModel((2 * counts.matches + 1) / (addresses + 1), rates)
-        changes = (abs(rate - former.agreement_rates[field][level]) for field in rates for level, rate in rates[field].items())
+        former = model.agreement_rates
+        model = _reestimated(model.score(compared, addresses), addresses)
+        rates = model.agreement_rates
+        changes = (abs(rates[field][level] - former[field][level]) for field in rates for level in rates[field])
         if max(changes) < _SETTLED_CHANGE:
             break
     return model

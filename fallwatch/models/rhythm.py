@@ -100,17 +100,18 @@ def fit_rhythm(tests: DataFrame, refits: int = 2) -> RhythmModel:
 def rank_anomalies(tests: DataFrame, model: RhythmModel) -> DataFrame:
     """Each test with its anomaly score, its rank from the most unusual down, and a finding.
 
-    Impossible or surplus steps are a mis-click whatever the score.
+    Impossible or surplus steps are a mis-click however even the rest is, so they lift the score past the limit.
     """
-    scored = tests.withColumn("anomaly_score", model.distance())
+    miscounted = F.col("status") == "bad_steps"
+    scored = tests.withColumn("anomaly_score", F.hypot(model.distance(), miscounted.cast("int") * UNUSUAL_DISTANCE))
     finding = (
-        F.when(F.col("status") == "bad_steps", "mis_click")
+        F.when(miscounted, "mis_click")
         .when(F.col("anomaly_score") > UNUSUAL_DISTANCE, model.likely_cause())
         .otherwise("normal")
     )
-    judged = scored.select("test_id", "customer", "anomaly_score", finding.alias("finding"))
-    ordinariness = judged.withColumn("ordinariness", -F.col("anomaly_score"))
-    return scan(ordinariness, [], ["ordinariness", "test_id"], anomaly_rank=running_count()).drop("ordinariness")
+    findings = scored.select("test_id", "customer", "anomaly_score", finding.alias("finding"))
+    ranked = scan(findings, [], ["anomaly_score", "test_id"], anomaly_rank=running_count(backwards=True))
+    return ranked.select("test_id", "customer", "anomaly_score", "anomaly_rank", "finding")
 
 
 def step_test_anomaly_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

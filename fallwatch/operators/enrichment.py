@@ -41,16 +41,13 @@ def with_record_in_force(scores: DataFrame, records: DataFrame, moment: Column,
         F.col("email").alias("customer"),
         F.col("msg_time").alias("_moment"),
         F.lit(False).alias("_is_score"),
-        F.hash(*MESSAGE_ID).alias("_spread"),
         F.struct(*MESSAGE_ORDER, *fields).alias("_record"),
     )
-    score_rows = scores.withColumns({"_moment": moment, "_is_score": F.lit(True), "_spread": F.hash(*scores.columns)})
-    timeline = scan(
-        score_rows.unionByName(record_rows, allowMissingColumns=True),
-        ["customer"],
-        ["_moment", "_is_score", "_spread"],
-        record=running_max(F.col("_record")),
-    )
+    score_rows = scores.withColumns({"_moment": moment, "_is_score": F.lit(True)})
+    timeline = score_rows.unionByName(record_rows, allowMissingColumns=True)
+    # The order within one moment does not matter, but having one lets the scan cut through a crowded moment.
+    timeline = timeline.withColumn("_tie", F.monotonically_increasing_id())
+    timeline = scan(timeline, ["customer"], ["_moment", "_is_score", "_tie"], record=running_max(F.col("_record")))
     return timeline.where("_is_score").select(*scores.columns, "record")
 
 

@@ -5,6 +5,7 @@ gives the same answers without that: it cuts each large key into slices at quant
 the window within each slice, and hands a one-row summary of every slice on to the others.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ _PROBES_PER_SLICE = 20
 
 
 @dataclass(frozen=True)
-class Measure:
+class Measure(ABC):
     """A window function over ``value`` that can be put together from slices."""
 
     value: Column
@@ -30,21 +31,21 @@ class Measure:
         """How many of a slice's last rows its summary needs; None for all."""
         return None
 
+    @abstractmethod
     def within(self, window: WindowSpec) -> Column:
         """The measure from the rows of one slice alone."""
-        raise NotImplementedError
 
+    @abstractmethod
     def summary(self) -> Column:
         """An aggregate of a slice that says all that the other slices need to know of it."""
-        raise NotImplementedError
 
+    @abstractmethod
     def handed_on(self, summary: Column, slices: WindowSpec) -> Column:
         """What a slice receives, given a window over the summaries of its key's slices."""
-        raise NotImplementedError
 
+    @abstractmethod
     def completed(self, within: Column, handed_on: Column) -> Column:
         """The measure over the whole key. ``handed_on`` is null if the slice received nothing."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)
@@ -192,9 +193,10 @@ def slice_number(rows: DataFrame, count: int, keys: Sequence[str], order: Sequen
     if not probes:
         return None
     position, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
-    probed = rows.sample(probes / count, seed=0).select(F.struct(position.alias("at"), key_hash.alias("key")).alias("probe"))
+    probe = F.struct(position.alias("at"), key_hash.alias("key"))
     spacing = max(probes // slices, 1)
-    cuts = probed.agg(F.filter(F.sort_array(F.collect_list("probe")), lambda _, place: place % spacing == 0).alias("cuts"))
+    evenly_spaced = F.filter(F.sort_array(F.collect_list(probe)), lambda _, place: place % spacing == 0)
+    cuts = rows.sample(probes / count, seed=0).agg(evenly_spaced.alias("cuts"))
     positions, cut_keys = cuts.select(F.to_json("cuts.at"), "cuts.key").first()
     # A key is large if it reaches from one cut to the next.
     large_keys = {key for key, following in zip(cut_keys, cut_keys[1:]) if key == following}

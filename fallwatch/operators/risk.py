@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallwatch.functions.clock import parse_instant
+from fallwatch.functions.clock import parse_instant, utc_date
 from fallwatch.functions.scores import is_finite
 from fallwatch.operators.parsing import with_json_fields
 from fallwatch.schemas import RISK_EVENT, pick
@@ -28,6 +28,11 @@ def with_typed_event(risk_events: DataFrame) -> DataFrame:
     return parsed.withColumn("risk_time", risk_time).drop("riskDate")
 
 
+def with_risk_day(risk_events: DataFrame) -> DataFrame:
+    """Like :func:`with_typed_event`, plus ``riskDate``, the UTC date of the risk time."""
+    return with_typed_event(risk_events).withColumn("riskDate", utc_date(F.col("risk_time")))
+
+
 def addressed_events(risk_events: DataFrame) -> DataFrame:
     """The records that name a customer, with ``customer`` and ``score`` added."""
     return with_risk_fields(risk_events).where(F.col("customer").isNotNull())

@@ -35,7 +35,8 @@ readings AS (
 ),
 envelopes AS (
     SELECT msg_partition, msg_offset, make_timestamp(epoch_us(msg_time)) AS msg_time, text, doc,
-           CASE WHEN json_type(doc->'zSetEntries') = 'ARRAY' THEN json_extract(doc, '$.zSetEntries[*]') END AS entry_list
+           CASE WHEN json_type(doc->'zSetEntries') = 'ARRAY'
+                THEN json_extract(doc, '$.zSetEntries[*]') END AS entry_list
     FROM store_changes LEFT JOIN payloads ON value = bytes
 ),
 -- Every base64 text in the envelopes, decoded as the payloads are.
@@ -70,12 +71,16 @@ changes AS (
 entries AS (
     SELECT DISTINCT msg_time, msg_partition, msg_offset, doc, set_name, entry_index::INT AS entry_index,
            clear AS member_text, member->>'email' AS email, entry->>'score' AS entry_score
-    FROM (SELECT * EXCLUDE (member), unnest(entry_list) AS entry, unnest(range(len(entry_list))) AS entry_index FROM changes)
+    FROM (
+        SELECT * EXCLUDE (member), unnest(entry_list) AS entry, unnest(range(len(entry_list))) AS entry_index
+        FROM changes
+    )
     LEFT JOIN decoded ON encoded = (entry->>'element')
 ),
 removals AS (
     SELECT DISTINCT msg_time, msg_partition, msg_offset, set_name, clear AS member_text
-    FROM (SELECT *, unnest(json_extract_string(doc, '$.members[*]')) AS encoded FROM changes) JOIN decoded USING (encoded)
+    FROM (SELECT *, unnest(json_extract_string(doc, '$.members[*]')) AS encoded FROM changes)
+    JOIN decoded USING (encoded)
 ),
 records AS (
     SELECT msg_time, msg_partition, msg_offset, customerName, email, phone, birthDay,

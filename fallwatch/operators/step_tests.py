@@ -18,7 +18,8 @@ def completed_tests(step_tests: DataFrame) -> DataFrame:
     """Each finished test of a known customer once. ``duration_us`` is an integer, so its sums are exact."""
     completed = step_tests.where(F.col("customer").isNotNull() & _is_finished() & _has_sound_clock())
     duration = F.unix_micros("stopped_at") - F.unix_micros("started_at")
-    return completed.select("test_id", "customer", "assessor_id", "stopped_at", duration.alias("duration_us")).distinct()
+    tests = completed.select("test_id", "customer", "assessor_id", "stopped_at", duration.alias("duration_us"))
+    return tests.distinct()
 
 
 def timing_status() -> Column:

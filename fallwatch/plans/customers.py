@@ -21,7 +21,11 @@ def customer_versions(store_changes: DataFrame) -> DataFrame:
     details = F.struct("customerName", "phone", "birthDay").alias("details")
     records = customer_records(store_changes).select("email", *MESSAGE_ORDER, details).distinct()
     saves = scan(
-        records, ["email"], MESSAGE_ORDER, last_two=recent(F.col("details"), 2), saves_left=running_count(backwards=True)
+        records,
+        ["email"],
+        MESSAGE_ORDER,
+        last_two=recent(F.col("details"), 2),
+        saves_left=running_count(backwards=True),
     )
     starts = saves.where(~F.col("details").eqNullSafe(F.get("last_two", 1))).drop("last_two")
     versions = scan(

@@ -32,15 +32,14 @@ class DailySummary:
 
     def load(self, risk_events: DataFrame, number: int) -> None:
         """Take in a load, and replace the figures of just those days to which it brings a new reading."""
-        self._readings.add(sound_events(risk_events), number)
-        changed_days = self._readings.read(self._readings.days(number))
-        figures = changed_days.groupBy("risk_day").agg(
+        touched = self._readings.read(self._readings.add(sound_events(risk_events), number))
+        figures = touched.groupBy("risk_day").agg(
             F.count("*").alias("readings"),
             F.count_distinct("customer").alias("customers"),
             F.avg("score").alias("mean_score"),
             F.max("batch").alias("last_load"),
         )
-        self.days.merge(figures, number)
+        self.days.merge(figures.where(F.col("last_load") == number), number)
 
 
 def refresh_daily_summary(
@@ -50,10 +49,15 @@ def refresh_daily_summary(
     DailySummary(risk.spark, output).load(risk.read().where(within(F.col("msg_time"), start, end)), load)
 
 
+def read_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The current daily summary, from the output folder of the job that refreshes it."""
+    return DailySummary(spark, folder).days.read()
+
+
 def daily_risk_refresh(spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_QUARTER) -> DataFrame:
     """The stored daily summary after a data folder has been taken in as two loads."""
     risk = Dataset(spark, data_dir).risk_topic
     output = scratch_folder(spark, "daily-summary")
     refresh_daily_summary(risk, output, 1, end=second_load_from)
     refresh_daily_summary(risk, output, 2, start=second_load_from)
-    return DailySummary(spark, output).days.read()
+    return read_daily_summary(spark, output)

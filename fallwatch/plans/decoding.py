@@ -7,11 +7,10 @@ from the risk graph, they show at which step the record was lost.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallwatch.functions.clock import utc_date
 from fallwatch.functions.payload import base64_text, utf8_text
 from fallwatch.operators.changes import first_element, set_entries, set_name, with_envelope
 from fallwatch.operators.customers import customer_records, first_entries
-from fallwatch.operators.risk import with_typed_event
+from fallwatch.operators.risk import with_risk_day
 from fallwatch.schemas import CUSTOMER, ENVELOPE, MESSAGE_ID, RISK_EVENT
 from fallwatch.sources.dataset import Dataset
 
@@ -21,11 +20,6 @@ def as_text(records: DataFrame) -> DataFrame:
     return records.withColumns({name: utf8_text(F.col(name)) for name in ("key", "value")})
 
 
-def with_risk_day(risk_events: DataFrame) -> DataFrame:
-    """Add ``customer``, ``score`` and ``riskDate``, the UTC date of the risk time, to each record."""
-    return with_typed_event(risk_events).withColumn("riskDate", utc_date(F.col("risk_time")))
-
-
 def risk_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each risk record as a typed row that keeps its key and payload text."""
     events = with_risk_day(as_text(Dataset(spark, data_dir).risk_events))

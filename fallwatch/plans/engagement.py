@@ -33,7 +33,7 @@ def onboarding_by_week(risk_events: DataFrame, store_changes: DataFrame) -> Data
         F.count("wait").alias("scored"),
         F.count_if(F.col("wait") <= HOURS_PER_WEEK).alias("scored_in_week"),
     )
-    medians = exact_median(waits, ["week_start"], "wait").select("week_start", F.col("median").alias("median_wait_hours"))
+    medians = exact_median(waits, ["week_start"], "wait").selectExpr("week_start", "median AS median_wait_hours")
     return counts.join(medians, "week_start", "left")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fallwatch.functions.people import folded, identifying_phone, is_blank
 from fallwatch.operators.components import connected_components, links_by_shared_key
 from fallwatch.operators.customers import customer_records
-from fallwatch.operators.risk import addressed_events
+from fallwatch.operators.risk import addressed_events, readings
 from fallwatch.operators.skew import salted_join
 from fallwatch.operators.typos import one_typo_join
 from fallwatch.session import materialize
@@ -36,6 +36,24 @@ def identity_clusters(store_changes: DataFrame) -> DataFrame:
     return counted.select("email", "person", (F.zeroifnull("aliases") + 1).alias("addresses"))
 
 
+def person_summaries(scores: DataFrame, store_changes: DataFrame) -> DataFrame:
+    """Each person's readings under all their addresses. An address without a record is a person of its own."""
+    addresses = scores.groupBy("customer").agg(
+        F.count("*").alias("readings"),
+        F.sum("score").alias("score_sum"),
+        F.min("risk_time").alias("first_time"),
+        F.max("risk_time").alias("last_time"),
+    )
+    owned = addresses.join(people_by_address(store_changes), F.col("customer") == F.col("email"), "left")
+    return owned.groupBy(F.coalesce("person", "customer").alias("person")).agg(
+        F.count("*").alias("scored_addresses"),
+        F.sum("readings").alias("readings"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        (F.sum("score_sum") / F.sum("readings")).alias("mean_score"),
+    )
+
+
 def typo_matches(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
     """For each scored address without a record, the nearest known address within one typo, if there is any."""
     known = materialize(customer_records(store_changes).select("email").distinct())
@@ -61,6 +79,12 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_clusters(Dataset(spark, data_dir).store_changes)
 
 
+def person_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's score history, united over the addresses under which they registered."""
+    data = Dataset(spark, data_dir)
+    return person_summaries(readings(data.risk_events), data.store_changes)
+
+
 def email_typo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intended customer of scores whose address is mistyped."""
     data = Dataset(spark, data_dir)

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.functions.clock import seconds_between
+from fallwatch.functions.payload import utf8_text
 from fallwatch.functions.people import folded
 from fallwatch.operators.changes import set_entries
-from fallwatch.operators.customers import customer_records, with_customer_fields
+from fallwatch.operators.customers import current_customers, customer_records, with_customer_fields
 from fallwatch.operators.ordered import running_max, running_min, scan
-from fallwatch.operators.risk import addressed_events
-from fallwatch.operators.skew import heavy_keys
+from fallwatch.operators.risk import addressed_events, with_risk_fields
+from fallwatch.operators.skew import heavy_keys, salted_join
 from fallwatch.schemas import MESSAGE_ID, MESSAGE_ORDER
 from fallwatch.session import materialize
 from fallwatch.sources.dataset import Dataset
 
 BOUND_HOURS = (1, 24, 168, 720, 2160)
+# An account with 1% of the topic overloads the join, so those that come near it are reported too.
 HOT_SHARE = 0.0075
 
 
@@ -49,16 +51,30 @@ def unmatched_customers(risk_events: DataFrame, store_changes: DataFrame, custom
     )
 
 
+def scores_found_by_key(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
+    """The scored messages whose payload matches no record, but whose record key does.
+
+    The key is the account's own address, while the payload holds the address as someone typed it.
+    """
+    customers = materialize(current_customers(store_changes, ["birthYear"]))
+    events = with_risk_fields(risk_events).withColumn("email", utf8_text(F.col("key"))).dropna(subset="score")
+    differing = events.where("NOT customer <=> email").select(*MESSAGE_ID, "customer", "score", "email").distinct()
+    unmatched = salted_join(differing, customers.selectExpr("email AS customer"), ["customer"], MESSAGE_ID, "left_anti")
+    return salted_join(unmatched, customers, ["email"], MESSAGE_ID).select(*differing.columns, "birthYear")
+
+
 def join_fanout(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
     """For each address with several records, how many rows the join publishes. The pairs are never formed."""
     records = customer_records(store_changes).groupBy("email")
     repeated = records.agg(F.count("*").alias("records"), F.count_distinct("birthYear").alias("birth_years"))
-    scored = addressed_events(risk_events).groupBy(F.col("customer").alias("email")).agg(F.count("*").alias("risk_rows"))
+    scored = addressed_events(risk_events).groupBy("customer").count().toDF("email", "risk_rows")
     counts = repeated.where("records > 1").join(scored, "email", "left").fillna(0, "risk_rows")
     return counts.selectExpr("*", "records * risk_rows AS published_rows", "(records - 1) * risk_rows AS surplus_rows")
 
 
-def window_losses(risk_events: DataFrame, store_changes: DataFrame, bound_hours: Sequence[int] = BOUND_HOURS) -> DataFrame:
+def window_losses(
+    risk_events: DataFrame, store_changes: DataFrame, bound_hours: Sequence[int] = BOUND_HOURS
+) -> DataFrame:
     """Per time bound, how many joinable risk messages have a record that near, and how many do not."""
     sent = F.col("msg_time")
     messages = addressed_events(risk_events).select("customer", *MESSAGE_ORDER)
@@ -106,6 +122,12 @@ def unmatched_risk_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_customers(data.risk_events, data.store_changes, data.customer_dump)
 
 
+def record_key_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores that the join loses to a missing or mistyped address, enriched through their record key instead."""
+    data = Dataset(spark, data_dir)
+    return scores_found_by_key(data.risk_events, data.store_changes)
+
+
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How resent or conflicting customer records multiply the published scores."""
     data = Dataset(spark, data_dir)

@@ -20,16 +20,22 @@ POINTS_PER_YEAR = 200
 _QUANTILE_ACCURACY = 2_000
 
 
+def _with_age_band(rows: DataFrame, store_changes: DataFrame, day: str) -> DataFrame:
+    """Add the customer's decade of age in the year of ``day``, or 'unknown'. No customer may have many rows."""
+    age = F.year(day) - F.year(parse_date(F.col("birthDay")))
+    band = F.when(is_plausible_age(age), (age - age % 10).cast("string")).otherwise("unknown")
+    birthdays = current_customers(store_changes, ["birthDay"])
+    return rows.join(birthdays, F.col("customer") == F.col("email"), "left").withColumn("age_band", band)
+
+
 def scores_by_age_and_month(scores: DataFrame, store_changes: DataFrame) -> DataFrame:
     """Readings, customers and mean score per decade of age and month, with subtotals marked 'all'."""
     # Reduced to one row per customer and month, no account is large enough to skew the join.
     months = scores.groupBy("customer", F.trunc(utc_date(F.col("risk_time")), "month").alias("month"))
     months = months.agg(F.count("*").alias("readings"), F.sum("score").alias("score_sum"))
-    age = F.year("month") - F.year(parse_date(F.col("birthDay")))
-    band = F.when(is_plausible_age(age), (age - age % 10).cast("string")).otherwise("unknown")
     return (
-        months.join(current_customers(store_changes, ["birthDay"]), F.col("customer") == F.col("email"), "left")
-        .withColumns({"age_band": band, "risk_month": month_text(F.col("month"))})
+        _with_age_band(months, store_changes, "month")
+        .withColumn("risk_month", month_text(F.col("month")))
         .cube("age_band", "risk_month")
         .agg(
             F.sum("readings").alias("readings"),
@@ -43,14 +49,24 @@ def scores_by_age_and_month(scores: DataFrame, store_changes: DataFrame) -> Data
 def peer_shares(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
     """Each customer's latest score, and the share of those born in the same year whose latest is no higher."""
     latest = last_per_key(sound_events(risk_events), ["customer"], READING_ORDER)
-    born = current_customers(store_changes, ["birthYear"])
-    people = materialize(latest.join(born, F.col("customer") == F.col("email")).select("customer", "birthYear", "score"))
+    born = current_customers(store_changes, ["birthYear"]).withColumnRenamed("email", "customer")
+    people = materialize(latest.join(born, "customer").select("customer", "birthYear", "score"))
     levels = people.groupBy("birthYear", "score").agg(F.count("*").alias("tied"))
     levels = scan(levels, ["birthYear"], ["score"], at_most=running_sum(F.col("tied")), peers=total(F.col("tied")))
     placed = salted_join(people, levels, ["birthYear", "score"], ["customer"])
     return placed.select(*people.columns, "peers", (F.col("at_most") / F.col("peers")).alias("peer_share"))
 
 
+def fall_rates(fall_followups: DataFrame, store_changes: DataFrame) -> DataFrame:
+    """Follow-up calls, answers and falls per decade of age at the start of the period asked about."""
+    years = fall_followups.groupBy("customer", F.trunc("period_start", "year").alias("year")).agg(
+        F.count("*").alias("calls"), F.count("fell").alias("answered"), F.count_if("fell").alias("falls")
+    )
+    bands = _with_age_band(years, store_changes, "year").groupBy("age_band")
+    counts = bands.agg(*(F.sum(name).alias(name) for name in ("calls", "answered", "falls")))
+    return counts.withColumn("fall_rate", F.try_divide("falls", "answered"))
+
+
 def score_bands(scores: DataFrame, store_changes: DataFrame) -> DataFrame:
     """Estimated score quantiles per birth year, from sketches that every task builds of its own rows."""
     estimates = F.percentile_approx("score", list(QUANTILES.values()), _QUANTILE_ACCURACY)
@@ -74,6 +90,12 @@ def risk_by_age_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores_by_age_and_month(readings(data.risk_events), data.store_changes)
 
 
+def fall_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers of each age decade report a fall, to set beside their risk scores."""
+    data = Dataset(spark, data_dir)
+    return fall_rates(data.fall_followups, data.store_changes)
+
+
 def peer_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest score placed among those of customers born in the same year."""
     data = Dataset(spark, data_dir)

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fallwatch import files
 from fallwatch.operators.enrichment import ENRICHED, ENRICHED_SCHEMA, pair_with_records, to_messages
-from fallwatch.operators.risk import with_risk_fields
-from fallwatch.plans.decoding import with_risk_day
+from fallwatch.operators.risk import with_risk_day, with_risk_fields
 from fallwatch.schemas import OUTGOING_MESSAGE
 from fallwatch.session import scratch_folder
-from fallwatch.sinks.outputs import FolderSink, Sink, replace_partitions
+from fallwatch.sinks.outputs import FolderSink, Sink, append_partitioned
 from fallwatch.sources.dataset import Dataset
 from fallwatch.sources.topics import Topic
 
+BACKFILL_SCHEMA = f"{ENRICHED_SCHEMA}, riskDate date"
+
 
 def enriched_history(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
     """The pairs that the streaming enrichment gives for the same records."""
@@ -23,9 +25,16 @@ def publish_history(risk: Topic, changes: Topic, sink: Sink, score_as_text: bool
 
 
 def backfill(risk: Topic, changes: Topic, output: str) -> None:
-    """Store every enriched score in a table divided by risk day. A rerun replaces the days that it finds."""
-    pairs = pair_with_records(with_risk_day(risk.read()), changes.read())
-    replace_partitions(pairs.select(*ENRICHED, "riskDate"), output, "riskDate")
+    """Store every enriched score in a table divided by risk day.
+
+    A rerun adds only the rows that the table lacks. So it doubles nothing, and it keeps the rows whose
+    events the broker has dropped in the meantime.
+    """
+    spark = risk.spark
+    pairs = pair_with_records(with_risk_day(risk.read()), changes.read()).select(*ENRICHED, "riskDate")
+    if files.exists(spark, output):
+        pairs = pairs.exceptAll(FolderSink(output).read(spark, BACKFILL_SCHEMA))
+    append_partitioned(pairs, output, "riskDate")
 
 
 def risk_customer_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +66,4 @@ def risk_customer_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     output = scratch_folder(spark, "backfill")
     backfill(data.risk_topic, data.change_topic, output)
-    return FolderSink(output).read(spark, f"{ENRICHED_SCHEMA}, riskDate date")
+    return FolderSink(output).read(spark, BACKFILL_SCHEMA)

@@ -94,13 +94,16 @@ def monthly_call_lists(scores: DataFrame, length: int = CALL_LIST_LENGTH) -> Dat
 def score_outliers(scores: DataFrame) -> DataFrame:
     """The readings that lie many median deviations from their customer's median score."""
     scores = materialize(scores)
+    deviation = F.abs(F.col("score") - F.col("median_score"))
+
+    def beside_scores(medians: DataFrame, name: str) -> DataFrame:
+        return salted_join(scores, medians.withColumnRenamed("median", name), ["customer"], READING_ORDER)
+
     centres = exact_median(scores, ["customer"], "score").where(F.col("count") >= OUTLIER_MIN_READINGS)
-    centred = salted_join(scores, centres.select("customer", F.col("median").alias("median_score")), ["customer"], READING_ORDER)
-    centred = centred.withColumn("deviation", F.abs(F.col("score") - F.col("median_score")))
-    ranges = exact_median(centred, ["customer", "median_score"], "deviation").where("median > 0")
-    judged = salted_join(scores, ranges.withColumnRenamed("median", "median_deviation"), ["customer"], READING_ORDER)
-    far_out = F.abs(F.col("score") - F.col("median_score")) > OUTLIER_DEVIATIONS * F.col("median_deviation")
-    return judged.where(far_out).select(*READING, "median_score", "median_deviation")
+    deviations = beside_scores(centres, "median_score").withColumn("deviation", deviation)
+    ranges = exact_median(deviations, ["customer", "median_score"], "deviation").where("median > 0")
+    far_out = deviation > OUTLIER_DEVIATIONS * F.col("median_deviation")
+    return beside_scores(ranges, "median_deviation").where(far_out).select(*READING, "median_score", "median_deviation")
 
 
 def customer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:

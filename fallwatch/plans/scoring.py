@@ -49,14 +49,18 @@ def calculated_scores(step_tests: DataFrame) -> DataFrame:
     tests = scan(completed_tests(step_tests), ["customer"], ["stopped_at", "test_id"], durations=durations)
     slowdown = F.expr("durations[0] + durations[1] - durations[2] - durations[3]")
     return tests.where(F.size("durations") == TESTS_PER_SCORE).select(
-        "test_id", "customer", F.col("stopped_at").alias("risk_time"), (slowdown / (2 * MICROS_PER_SECOND)).alias("score")
+        "test_id",
+        "customer",
+        F.col("stopped_at").alias("risk_time"),
+        (slowdown / (2 * MICROS_PER_SECOND)).alias("score"),
     )
 
 
 def score_comparison(risk_events: DataFrame, step_tests: DataFrame) -> DataFrame:
     """The calculated and the published score at each instant that has either, for customers with step tests."""
     instant = ["customer", "risk_time"]
-    calculated = calculated_scores(step_tests).groupBy(instant).agg(F.max_by("score", "test_id").alias("calculated_score"))
+    last_test = F.max_by("score", "test_id").alias("calculated_score")
+    calculated = calculated_scores(step_tests).groupBy(instant).agg(last_test)
     tested = step_tests.select("customer").distinct()
     events = salted_join(sound_events(risk_events), tested, ["customer"], ["risk_time"], "left_semi")
     published = events.groupBy(instant).agg(F.max("score").alias("published_score"))

@@ -38,7 +38,7 @@ def replayed_sets(store_changes: DataFrame) -> DataFrame:
         .agg(first.alias("opening_score"), F.sum(F.when(~F.col("only_if_absent"), F.col("amount"))).alias("added"))
     )
     score = F.coalesce("start_score", "opening_score") + F.zeroifnull("added")
-    return starts.join(sequels, _MEMBER, "full").select(*_MEMBER, score.alias("set_score")).where("set_score IS NOT NULL")
+    return starts.join(sequels, _MEMBER, "full").where(score.isNotNull()).select(*_MEMBER, score.alias("set_score"))
 
 
 def dump_disagreements(store_changes: DataFrame, customer_dump: DataFrame, dump_time: datetime) -> DataFrame:
@@ -52,8 +52,8 @@ def dump_disagreements(store_changes: DataFrame, customer_dump: DataFrame, dump_
         .when(dumped & removed, "removed_in_log")
         .when(~dumped & ~removed, "missing_from_dump")
     )
-    findings = members.select("member_text", finding.alias("finding"), F.col("position.msg_time").alias("last_logged_at"))
-    return findings.where(F.col("finding").isNotNull())
+    findings = members.withColumn("finding", finding).dropna(subset="finding")
+    return findings.selectExpr("member_text", "finding", "position.msg_time AS last_logged_at")
 
 
 def sorted_set_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ WITH logged AS (
         PARTITION BY member_text ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC, removed DESC) = 1
 )
 SELECT member_text,
-       CASE WHEN removed IS NULL THEN 'never_logged' WHEN removed THEN 'removed_in_log' ELSE 'missing_from_dump' END AS finding,
+       CASE WHEN removed IS NULL THEN 'never_logged'
+            WHEN removed THEN 'removed_in_log'
+            ELSE 'missing_from_dump' END AS finding,
        msg_time AS last_logged_at
 FROM customer_dump FULL JOIN logged USING (member_text)
 WHERE (set_score IS NOT NULL) = coalesce(removed, true)

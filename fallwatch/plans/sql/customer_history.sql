@@ -4,7 +4,9 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM records)
 ),
 numbered AS (
-    SELECT *, (sum(changed::INT) OVER (PARTITION BY email ORDER BY msg_time, msg_partition, msg_offset))::INT AS version_number
+    SELECT *,
+           (sum(changed::INT) OVER (PARTITION BY email ORDER BY msg_time, msg_partition, msg_offset))::INT
+               AS version_number
     FROM marked
 )
 SELECT email, version_number, customerName, phone, birthDay, min(msg_time) AS valid_from,

@@ -1,5 +1,6 @@
 WITH RECURSIVE people AS (
-    SELECT DISTINCT email, lower(trim(email, ' ')) AS folded, birthDay, regexp_replace(phone, '[^0-9]', '', 'g') AS digits
+    SELECT DISTINCT email, lower(trim(email, ' ')) AS folded, birthDay,
+           regexp_replace(phone, '[^0-9]', '', 'g') AS digits
     FROM records WHERE trim(email, ' ') <> ''
 ),
 links AS (

@@ -3,7 +3,8 @@ SELECT 'RedisSortedSet' AS view_name, 'key,existType,ch,incr,zSetEntries' AS col
                         AND json_type(doc->'ch') = 'BOOLEAN' AND json_type(doc->'incr') = 'BOOLEAN') AS full_count
 FROM envelopes
 UNION ALL
-SELECT 'CustomerRecords', 'customerName,email,phone,birthDay', count(*), count(customerName || email || phone || birthDay)
+SELECT 'CustomerRecords', 'customerName,email,phone,birthDay', count(*),
+       count(customerName || email || phone || birthDay)
 FROM changes
 UNION ALL
 SELECT 'email_birth_year', 'email,birthYear', count(*), count(*) FROM records

@@ -7,7 +7,7 @@ WITH addresses AS (
 ),
 variants AS (
     SELECT *, if(place = 0, folded, left(folded, place - 1) || substr(folded, place + 1)) AS rest
-    FROM (SELECT *, unnest(range(len(folded) + 1)) AS place FROM (SELECT *, lower(trim(address, ' ')) AS folded FROM addresses))
+    FROM (SELECT *, lower(trim(address, ' ')) AS folded, unnest(range(len(folded) + 1)) AS place FROM addresses)
 ),
 near AS (
     SELECT DISTINCT a.address AS customer, b.address AS email, (a.folded <> b.folded)::INT AS distance

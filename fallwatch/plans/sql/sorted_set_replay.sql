@@ -1,7 +1,9 @@
 -- Walks through each member's log, one action after another.
 WITH actions AS (
     SELECT set_name, member_text, msg_time, msg_partition, msg_offset, entry_index,
-           CASE WHEN (doc->>'existType') = 'NX' THEN 'if_absent' WHEN (doc->'incr')::VARCHAR = 'true' THEN 'add' ELSE 'put' END AS kind,
+           CASE WHEN (doc->>'existType') = 'NX' THEN 'if_absent'
+                WHEN (doc->'incr')::VARCHAR = 'true' THEN 'add'
+                ELSE 'put' END AS kind,
            CASE WHEN regexp_full_match(entry_score, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 THEN entry_score::DOUBLE ELSE 0 END AS amount
     FROM entries
@@ -10,7 +12,8 @@ WITH actions AS (
 ),
 logs AS (
     SELECT set_name, member_text,
-           list({'kind': kind, 'amount': amount} ORDER BY msg_time, msg_partition, msg_offset, entry_index NULLS LAST) AS log
+           list({'kind': kind, 'amount': amount}
+                ORDER BY msg_time, msg_partition, msg_offset, entry_index NULLS LAST) AS log
     FROM actions WHERE set_name IS NOT NULL AND member_text IS NOT NULL GROUP BY set_name, member_text
 ),
 replayed AS (

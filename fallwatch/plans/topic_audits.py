@@ -22,12 +22,15 @@ def offset_gaps(records: DataFrame, block_bits: int = 16) -> DataFrame:
     partition = ["source", "msg_partition"]
     messages = records.select("source", *MESSAGE_ORDER).distinct()
     messages = messages.select(
-        *partition, F.shiftright("msg_offset", block_bits).alias("block"), F.struct("msg_offset", "msg_time").alias("after")
+        *partition,
+        F.shiftright("msg_offset", block_bits).alias("block"),
+        F.struct("msg_offset", "msg_time").alias("after"),
     )
     in_block = Window.partitionBy(*partition, "block").orderBy("after")
     inner = messages.withColumn("before", F.lag("after").over(in_block))
     blocks = messages.groupBy(*partition, "block").agg(F.min("after").alias("after"), F.max("after").alias("last"))
-    outer = blocks.withColumn("before", F.lag("last").over(Window.partitionBy(*partition).orderBy("block"))).drop("last")
+    among_blocks = Window.partitionBy(*partition).orderBy("block")
+    outer = blocks.withColumn("before", F.lag("last").over(among_blocks)).drop("last")
     neighbours = inner.unionByName(outer).selectExpr(
         *partition,
         "before.msg_offset + 1 AS first_missing",
@@ -56,7 +59,11 @@ def field_census(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
     return (
         skeletons.select("*", F.inline(field_types(F.col("skeleton"))))
         .groupBy("layer", "field_name", "json_type")
-        .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 
@@ -76,7 +83,8 @@ def arrival_lags(risk_events: DataFrame) -> DataFrame:
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of messages lost from each topic, which a job that tolerates data loss skips silently."""
-    return offset_gaps(tagged("source", {name: topic.read() for name, topic in Dataset(spark, data_dir).topics.items()}))
+    topics = Dataset(spark, data_dir).topics
+    return offset_gaps(tagged("source", {name: topic.read() for name, topic in topics.items()}))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

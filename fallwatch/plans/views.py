@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.operators.changes import with_envelope
 from fallwatch.operators.customers import customer_records, first_entries
-from fallwatch.operators.risk import with_risk_fields
-from fallwatch.plans.decoding import with_risk_day
+from fallwatch.operators.risk import with_risk_day, with_risk_fields
 from fallwatch.schemas import CUSTOMER, RISK_EVENT
 from fallwatch.sources.dataset import Dataset, tagged
 from fallwatch.sources.topics import Topic

@@ -19,6 +19,7 @@ OUTGOING_MESSAGE = "key string, value string"
 # Rows of one topic that agree on MESSAGE_ID are copies of the same message.
 MESSAGE_ID = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("msg_time", "msg_partition", "msg_offset")
+MESSAGE_POSITION = "msg_time timestamp, msg_partition int, msg_offset bigint"
 
 # The payloads, with the field names that their producers write.
 RISK_EVENT = StructType().add("customer", StringType()).add("score", FloatType()).add("riskDate", StringType())

@@ -1,10 +1,12 @@
 """Outputs that take the rows of a stream or of a batch job."""
 
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -37,20 +39,27 @@ class ConsoleSink:
 
 @dataclass(frozen=True)
 class KafkaSink:
-    """Publishes the columns ``key`` and ``value``, at least once. ``options`` go to Spark's Kafka sink."""
+    """Publishes at least once: rows of ``key`` and ``value`` as they are, and any others as JSON objects.
+
+    ``options`` go to Spark's Kafka sink.
+    """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def writer_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-
     def write(self, rows: DataFrame) -> None:
-        rows.write.format("kafka").options(**self.writer_options()).save()
+        self.as_messages(rows).write.format("kafka").options(**self._options()).save()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("kafka").options(**self.writer_options())
+        return self.as_messages(stream).writeStream.format("kafka").options(**self._options())
+
+    @staticmethod
+    def as_messages(rows: DataFrame) -> DataFrame:
+        return rows if rows.columns == ["key", "value"] else rows.select(F.to_json(F.struct("*")).alias("value"))
+
+    def _options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
 
 @dataclass(frozen=True)
@@ -78,13 +87,14 @@ def open_sink(address: str, kafka_options: Mapping[str, str] | None = None) -> S
     return FolderSink(address)
 
 
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write a table divided by ``columns``, replacing only the partitions that ``rows`` fall in.
+def append_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Add rows to a table divided by ``column``.
 
     Rebalancing gives a small partition one file and shares a huge one among many tasks.
     """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = rows.hint("rebalance", column).write.partitionBy(column).mode("append")
+    # With Hadoop's default id, this write would also commit the tasks that a killed one had finished.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(path)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

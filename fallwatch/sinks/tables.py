@@ -1,11 +1,11 @@
-"""Parquet tables that are filled in numbered batches and take each number only once.
+"""Parquet tables that are filled in numbered batches and take each batch only once.
 
-Spark runs a micro-batch again if a job stops before the batch is committed. Writing every batch to a
-folder of its own makes that harmless without a transactional table format.
+Spark runs a micro-batch again if a job stops before the batch is committed. These tables make that
+harmless without a transactional table format, and without ever overwriting a file.
 """
 
-import re
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from fallwatch import files
 from fallwatch.functions.clock import utc_date
 from fallwatch.session import cached
-from fallwatch.sinks.outputs import replace_partitions
+from fallwatch.sinks.outputs import append_partitioned
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -23,7 +23,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class BatchFolders:
-    """An append-only table with one folder ``batch=<number>`` per batch. Only finished folders count."""
+    """An append-only table with one folder ``batch=<number>`` per batch, which appears all at once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
@@ -32,21 +32,21 @@ class BatchFolders:
         self._written: set[int] = set()
 
     def numbers(self) -> list[int]:
-        """The finished batches, in ascending order."""
-        markers = files.matching(self._spark, f"{self._path}/batch=*/_SUCCESS")
-        return sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        """The stored batches, in ascending order."""
+        folders = files.matching(self._spark, f"{self._path}/batch=*")
+        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
     def write(self, rows: DataFrame, number: int) -> None:
-        """Store a batch, unless it is there already. What a failed attempt left behind is replaced."""
-        folder = self._folder(number)
-        if files.exists(self._spark, f"{folder}/_SUCCESS"):
+        """Store a batch, unless it is there already. It is written under a hidden name and then renamed."""
+        if files.exists(self._spark, self._folder(number)):
             return
-        writer = rows.select(*self._schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
+        rows.select(*self._schema.names).write.parquet(draft)
+        files.rename(self._spark, draft, self._folder(number))
         self._written.add(number)
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all finished ones."""
+        """The rows of the given batches, or of all."""
         folders = [self._folder(number) for number in (self.numbers() if numbers is None else numbers)]
         if not folders:
             return no_rows(self._spark, self._schema)
@@ -62,6 +62,27 @@ class BatchFolders:
         return f"{self._path}/batch={number}"
 
 
+class SummaryTable:
+    """A small table that each batch rewrites whole, so that its newest folder alone is the table.
+
+    ``combine`` reduces the former content and a batch's rows, which have the same columns, to the new content.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        self._versions = BatchFolders(spark, path, schema)
+        self._combine = combine
+
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        former = self.read(before=batch).select(rows.columns)
+        self._versions.write(self._combine(former.union(rows)), batch)
+        self._versions.discard_before(batch - 1)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's content, optionally as it was before the latest batch."""
+        versions = [number for number in self._versions.numbers() if before is None or number < before]
+        return self._versions.read(versions[-1:])
+
+
 class MergeTable:
     """A table into which batches are merged at a cost that depends on the batch, not on the table.
 
@@ -93,14 +114,21 @@ class MergeTable:
         if any(number >= batch for number in snapshot + since):
             return
         if len(since) >= self._compact_every:
-            self._snapshots.write(self.read(), since[-1])
-            # Readers may still be busy with what was just compacted, so only the generation before it goes.
-            for previous in snapshot:
-                self._snapshots.discard_before(previous)
-                if not self._keep_batches:
-                    self._batches.discard_before(previous + 1)
+            self.compact()
         self._batches.write(self._combine(rows), batch)
 
+    def compact(self) -> None:
+        """Bring the whole table into one folder. Call it only between batches that will not be run again."""
+        snapshot, since = self._current_folders()
+        if len(snapshot + since) <= 1:
+            return
+        self._snapshots.write(self.read(), since[-1])
+        # Readers may still be busy with what was just compacted, so only the generation before it goes.
+        for previous in snapshot:
+            self._snapshots.discard_before(previous)
+            if not self._keep_batches:
+                self._batches.discard_before(previous + 1)
+
     def batch(self, number: int) -> DataFrame:
         """What one recent batch brought."""
         return self._batches.read([number])
@@ -165,33 +193,22 @@ class DayLedger:
         self._time = time
         self._day = day
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows that no other batch has brought."""
+    def add(self, rows: DataFrame, batch: int) -> list[str]:
+        """Store the rows that are not there yet. Returns the days of all rows offered, as yyyy-MM-dd."""
         with cached(rows.withColumn(self._day, utc_date(F.col(self._time)))) as offered:
             moment = F.unix_micros(self._time)
-            days, first, last = offered.agg(
-                F.collect_set(self._day).cast("array<string>"), F.min(moment), F.max(moment)
-            ).first()
-            if not days:
-                return
-            known = self.read(days).where(moment.between(first, last) & (F.col("batch") != batch))
-            new = offered.dropDuplicates(self._identity).join(known, self._identity, "left_anti")
-            replace_partitions(new.withColumn("batch", F.lit(batch)), self._path, self._day, "batch")
-
-    def days(self, batch: int | str = "*") -> list[str]:
-        """The days, as yyyy-MM-dd, that hold rows, optionally only those of one batch."""
-        folders = files.matching(self._spark, f"{self._path}/{self._day}=*/batch={batch}")
-        return sorted({re.search(r"=([^/]+)/[^/]+$", folder)[1] for folder in folders})
-
-    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+            extent = offered.agg(F.collect_set(self._day).cast("array<string>"), F.min(moment), F.max(moment))
+            days, first, last = extent.first()
+            if days:
+                known = self.read(days).where(moment.between(first, last))
+                new = offered.dropDuplicates(self._identity).join(known, self._identity, "left_anti")
+                append_partitioned(new.withColumn("batch", F.lit(batch)), self._path, self._day)
+        return days
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of the given days, or of all, each with its day and the batch that brought it."""
-        if days is None:
-            folders = [self._path]
-        else:
-            folders = [f"{self._path}/{self._day}={day}" for day in days]
-        if not files.exists(self._spark, self._path):
-            folders = []
-        folders = [folder for folder in folders if files.exists(self._spark, folder)]
+        folders = files.matching(self._spark, f"{self._path}/{self._day}=*")
+        folders = [folder for folder in folders if days is None or folder.rpartition("=")[2] in days]
         if not folders:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)

@@ -26,6 +26,10 @@ HIGH_SCORE = 5
 STREAK_LENGTH = 3
 REMINDER_AFTER = timedelta(hours=720)
 
+_ALERT = "customer string, streak_start timestamp, alert_time timestamp, alert_score float"
+_REMINDER = "customer string, last_scored_at timestamp, due_at timestamp"
+_SPELL = "customer string, first_time timestamp, last_time timestamp"
+
 
 def streak_alerts(readings: DataFrame) -> DataFrame:
     """One alert per unbroken run of high scores, at the reading that makes it long enough."""
@@ -44,9 +48,7 @@ class StreakWatch:
     """The ``alerts`` below ``output``, and the readings among which a late one takes its place."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.alerts = Notices(
-            spark, f"{output}/alerts", "customer string, streak_start timestamp, alert_time timestamp, alert_score float"
-        )
+        self.alerts = Notices(spark, f"{output}/alerts", _ALERT)
         self._readings = MergeTable(spark, f"{output}/state/readings", READING_SCHEMA, lambda rows: rows.distinct())
 
     def observe(self, events: DataFrame, batch: int) -> None:
@@ -71,6 +73,11 @@ def watch_streaks(risk: Topic, output: str, run: Run) -> StreamingQuery:
     return run.each_batch(sound_events(risk.stream()), StreakWatch(risk.spark, output).observe, output)
 
 
+def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that stand, from the output folder of the job that watches for streaks."""
+    return StreakWatch(spark, folder).alerts.standing()
+
+
 def _join_spells(spells: DataFrame) -> DataFrame:
     return merge_spans(spells, REMINDER_AFTER)
 
@@ -83,10 +90,8 @@ class OverdueWatch:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.reminders = Notices(spark, f"{output}/reminders", "customer string, last_scored_at timestamp, due_at timestamp")
-        self._spells = MergeTable(
-            spark, f"{output}/state/spells", "customer string, first_time timestamp, last_time timestamp", _join_spells
-        )
+        self.reminders = Notices(spark, f"{output}/reminders", _REMINDER)
+        self._spells = MergeTable(spark, f"{output}/state/spells", _SPELL, _join_spells)
         self._clock = StreamClock(spark, f"{output}/state/clock")
 
     def observe(self, events: DataFrame, batch: int) -> None:
@@ -106,8 +111,8 @@ class OverdueWatch:
             return rows.join(touched, "customer", "left_semi")
 
         spells = _join_spells(in_scope(self._spells.parts(before=batch)).unionByName(self._spells.batch(batch)))
-        due = spells.where(is_due).select("customer", F.col("last_time").alias("last_scored_at"), due_at.alias("due_at"))
-        self.reminders.revise(due, in_scope, batch)
+        due = spells.where(is_due).withColumn("due_at", due_at)
+        self.reminders.revise(due.selectExpr("customer", "last_time AS last_scored_at", "due_at"), in_scope, batch)
 
 
 def watch_overdue(risk: Topic, output: str, run: Run) -> StreamingQuery:
@@ -116,15 +121,20 @@ def watch_overdue(risk: Topic, output: str, run: Run) -> StreamingQuery:
     return run.each_batch(events, OverdueWatch(risk.spark, output).observe, output)
 
 
+def read_reminders(spark: SparkSession, folder: str) -> DataFrame:
+    """The reminders that stand, from the output folder of the job that watches for overdue customers."""
+    return OverdueWatch(spark, folder).reminders.standing()
+
+
 def rising_risk_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that stand once :func:`watch_streaks` has read a data folder."""
     run, output = one_off(spark, "streaks")
     watch_streaks(Dataset(spark, data_dir).risk_topic, output, run).awaitTermination()
-    return StreakWatch(spark, output).alerts.standing()
+    return read_alerts(spark, output)
 
 
 def overdue_customer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reminders that stand once :func:`watch_overdue` has read a data folder."""
     run, output = one_off(spark, "overdue")
     watch_overdue(Dataset(spark, data_dir).risk_topic, output, run).awaitTermination()
-    return OverdueWatch(spark, output).reminders.standing()
+    return read_reminders(spark, output)

@@ -124,7 +124,9 @@ def risk_join_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = FolderSink(output)
     for risk, changes in in_time_order([data.risk_topic, data.change_topic]):
         enrich_within_range(risk, changes, sink, run).awaitTermination()
-    return sink.read(spark, "customer string, score float, birthYear string, event_time timestamp, record_time timestamp")
+    return sink.read(
+        spark, "customer string, score float, birthYear string, event_time timestamp, record_time timestamp"
+    )
 
 
 def risk_static_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:

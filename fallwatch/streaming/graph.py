@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fallwatch.functions.scores import is_finite
 from fallwatch.operators.customers import customer_records
 from fallwatch.operators.risk import addressed_events
-from fallwatch.sinks.tables import MergeTable
+from fallwatch.sinks.tables import MergeTable, SummaryTable
 from fallwatch.sources.dataset import Dataset
 from fallwatch.sources.topics import Topic
 from fallwatch.streaming.run import Run, one_off
@@ -32,45 +32,47 @@ def _points(score_tallies: DataFrame, record_tallies: DataFrame) -> DataFrame:
     """The totals of all pairs of those scores and records. A tally counts records if it has a birth year."""
     scores = score_tallies.where(F.col("birthYear").isNull()).drop("birthYear")
     records = record_tallies.dropna(subset="birthYear").select("customer", "birthYear", F.col("count").alias("records"))
-    return scores.join(records, "customer").withColumns(
-        {name: F.col(name) * F.col("records") for name in ("count", "score_sum")}
+    return scores.join(records, "customer").selectExpr(
+        "birthYear", "count * records AS count", "score_sum * records AS score_sum", "min_score", "max_score"
     )
 
 
-class RiskGraph:
-    """The stored figures below ``output``."""
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self._figures = MergeTable(
-            spark, f"{output}/figures", f"birthYear string, {_TOTALS}", lambda rows: _add_up(rows, "birthYear")
-        )
-        self._tallies = MergeTable(
-            spark,
-            f"{output}/state/tallies",
-            f"customer string, birthYear string, {_TOTALS}",
-            lambda rows: _add_up(rows, "customer", "birthYear"),
-        )
+def _figure_table(spark: SparkSession, folder: str) -> SummaryTable:
+    return SummaryTable(
+        spark, f"{folder}/figures", f"birthYear string, {_TOTALS}", lambda rows: _add_up(rows, "birthYear")
+    )
 
-    def refresh(self, arrivals: DataFrame, batch: int) -> None:
-        """Add the pairs that a batch completes: its scores with all records, and earlier scores with its records."""
-        self._tallies.merge(arrivals, batch)
-        new, earlier = self._tallies.batch(batch), self._tallies.parts(before=batch)
-        self._figures.merge(_points(new, earlier.unionByName(new)).unionByName(_points(earlier, new)), batch)
 
-    def figures(self) -> DataFrame:
-        mean = F.col("score_sum") / F.col("count")
-        return self._figures.read().select(
-            "birthYear", F.col("count").alias("points"), mean.alias("mean_score"), "min_score", "max_score"
-        )
+def _tally_table(spark: SparkSession, folder: str) -> MergeTable:
+    return MergeTable(
+        spark,
+        f"{folder}/state/tallies",
+        f"customer string, birthYear string, {_TOTALS}",
+        lambda rows: _add_up(rows, "customer", "birthYear"),
+    )
 
 
 def maintain_risk_graph(risk: Topic, changes: Topic, output: str, run: Run) -> StreamingQuery:
     """Keep the count, mean and range of the published scores up to date for each birth year."""
+    figures, tallies = _figure_table(risk.spark, output), _tally_table(risk.spark, output)
+
+    def refresh(arrivals: DataFrame, batch: int) -> None:
+        """Add the pairs that a batch completes: its scores with all records, and earlier scores with its records."""
+        tallies.merge(arrivals, batch)
+        new, earlier = tallies.batch(batch), tallies.parts(before=batch)
+        figures.merge(_points(new, earlier.unionByName(new)).unionByName(_points(earlier, new)), batch)
+
     scores = addressed_events(risk.stream()).where(is_finite(F.col("score")))
-    scores = scores.select("customer", *(F.col("score").alias(name) for name in ("score_sum", "min_score", "max_score")))
+    scores = scores.selectExpr("customer", "score AS score_sum", "score AS min_score", "score AS max_score")
     records = customer_records(changes.stream()).select(F.col("email").alias("customer"), "birthYear")
-    arrivals = scores.unionByName(records, allowMissingColumns=True).withColumn("count", F.lit(1))
-    return run.each_batch(arrivals, RiskGraph(risk.spark, output).refresh, output)
+    both = scores.unionByName(records, allowMissingColumns=True).withColumn("count", F.lit(1))
+    return run.each_batch(both, refresh, output)
+
+
+def read_risk_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The current figures of the risk graph, from the output folder of the job that maintains them."""
+    figures = _figure_table(spark, folder).read()
+    return figures.selectExpr("birthYear", "count points", "score_sum / count mean_score", "min_score", "max_score")
 
 
 def risk_graph_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +80,4 @@ def risk_graph_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     run, output = one_off(spark, "risk-graph")
     maintain_risk_graph(data.risk_topic, data.change_topic, output, run).awaitTermination()
-    return RiskGraph(spark, output).figures()
+    return read_risk_graph(spark, output)

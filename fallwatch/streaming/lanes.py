@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fallwatch import files
 from fallwatch.operators.customers import customer_records
 from fallwatch.operators.risk import addressed_events
-from fallwatch.operators.skew import every_lane, heavy_keys, own_lane
+from fallwatch.operators.skew import every_lane, first_per_key, own_lane
 from fallwatch.schemas import MESSAGE_ID
 from fallwatch.sources.dataset import tagged
 from fallwatch.sources.topics import Topic
@@ -23,8 +23,8 @@ from fallwatch.streaming.run import state_partitions
 
 USUAL_SCORE_LANES = 2
 
-# An address is hot from this share of its topic on, so at most 500 are.
-_HOT_SHARE = 0.002
+# Any further address has less than 0.5% of its topic, and gets the usual lanes.
+_MOST_HOT_ADDRESSES = 200
 _LANES_PER_PARTITION = 4
 _PROBE_FRACTION = 0.01
 _FEWEST_PROBED_ROWS = 20
@@ -78,14 +78,23 @@ def plan_lanes(risk: Topic, changes: Topic, checkpoint: str, usual_score_lanes:
     if files.exists(spark, _lanes_file(checkpoint)):
         raise ValueError(f"The lanes of {checkpoint} are already fixed.")
     scores, records = (topic.read().sample(_PROBE_FRACTION, seed=0) for topic in (risk, changes))
-    sides = {"scores": addressed_events(scores).select("customer"), "records": customer_records(records).select("email")}
-    heavy = tagged("side", {name: heavy_keys(rows.toDF("address"), "address", _HOT_SHARE) for name, rows in sides.items()})
-    heavy = heavy.where(F.col("key_rows") >= _FEWEST_PROBED_ROWS).collect()
+    sides = {
+        "scores": addressed_events(scores).selectExpr("customer AS email"),
+        "records": customer_records(records).select("email"),
+    }
+    # The rollup puts each side's total first among its counts, so one pass gives both.
+    counts = tagged("side", sides).rollup("side", "email").count()
+    busiest = first_per_key(counts, ["side"], [F.desc("count")], _MOST_HOT_ADDRESSES + 1).collect()
+    totals = {side: count for side, email, count, _ in busiest if email is None}
     all_lanes = state_partitions(spark) * _LANES_PER_PARTITION
 
-    def hot(side: str, usual: int) -> dict[str, int]:
-        needed = {row.address: math.ceil(row.key_rows / row.total_rows * all_lanes) for row in heavy if row.side == side}
-        return {address: lanes for address, lanes in needed.items() if lanes > usual}
+    def hot(of_side: str, usual: int) -> dict[str, int]:
+        needed = {
+            email: math.ceil(all_lanes * count / totals[side])
+            for side, email, count, _ in busiest
+            if side == of_side and email is not None and count >= _FEWEST_PROBED_ROWS
+        }
+        return {email: lanes for email, lanes in needed.items() if lanes > usual}
 
     lanes = Lanes(hot("scores", usual_score_lanes), hot("records", 1), usual_score_lanes)
     files.write_json(spark, _lanes_file(checkpoint), asdict(lanes))

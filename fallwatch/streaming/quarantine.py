@@ -9,23 +9,21 @@ from fallwatch.functions.people import birth_year, is_blank
 from fallwatch.functions.scores import is_finite
 from fallwatch.operators.customers import first_entries
 from fallwatch.operators.risk import READING, READING_SCHEMA, with_typed_event
-from fallwatch.schemas import CUSTOMER, MESSAGE_ID, MESSAGE_ORDER
+from fallwatch.schemas import CUSTOMER, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_POSITION
 from fallwatch.session import cached
 from fallwatch.sinks.tables import BatchFolders
 from fallwatch.sources.dataset import Dataset
 from fallwatch.sources.topics import Topic
 from fallwatch.streaming.run import Run, one_off
 
-_MESSAGE = "msg_time timestamp, msg_partition int, msg_offset bigint"
-
 
 class Gate:
     """The outputs ``accepted`` and ``quarantine``. Rows whose ``fault`` column is null are accepted."""
 
     def __init__(self, spark: SparkSession, output: str, accepted_columns: str, fault: str) -> None:
-        self.accepted = BatchFolders(spark, f"{output}/accepted", f"{_MESSAGE}, {accepted_columns}")
+        self.accepted = BatchFolders(spark, f"{output}/accepted", f"{MESSAGE_POSITION}, {accepted_columns}")
         self.quarantine = BatchFolders(
-            spark, f"{output}/quarantine", f"{_MESSAGE}, key binary, value binary, {fault} string"
+            spark, f"{output}/quarantine", f"{MESSAGE_POSITION}, key binary, value binary, {fault} string"
         )
         self._fault = fault
 

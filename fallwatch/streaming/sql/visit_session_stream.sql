@@ -3,5 +3,6 @@ WITH marked AS (
     FROM readings
 ),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer ORDER BY risk_time) AS visit FROM marked)
-SELECT customer, min(risk_time) AS first_time, max(risk_time) AS last_time, count(*) AS readings, avg(score) AS mean_score
+SELECT customer, min(risk_time) AS first_time, max(risk_time) AS last_time, count(*) AS readings,
+       avg(score) AS mean_score
 FROM numbered GROUP BY customer, visit

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.functions.clock import interval_text
-from fallwatch.sinks.tables import MergeTable
+from fallwatch.sinks.tables import SummaryTable
 
 
 def first_sightings(stream: DataFrame, time: str | None = None, lateness: timedelta | None = None) -> DataFrame:
@@ -33,14 +33,14 @@ class StreamClock:
     """The greatest ``msg_time`` that a job has seen, kept across restarts."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergeTable(spark, path, "msg_time timestamp", self._latest)
+        self._table = SummaryTable(spark, path, "msg_time timestamp", self._latest)
 
     def advance(self, records: DataFrame, batch: int) -> None:
-        self._table.merge(records, batch)
+        self._table.merge(records.select("msg_time"), batch)
 
     def time(self, before: int | None = None) -> Column:
         """The time now, or before the latest batch; null until a record has come."""
-        return self._latest(self._table.parts(before)).scalar()
+        return self._table.read(before).scalar()
 
     @staticmethod
     def _latest(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fallwatch.functions.clock import shifted
 from fallwatch.operators.customers import complete_customers, first_entries
 from fallwatch.operators.enrichment import with_record_in_force
 from fallwatch.operators.risk import addressed_events
-from fallwatch.schemas import MESSAGE_ORDER
+from fallwatch.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from fallwatch.session import cached
 from fallwatch.sinks.tables import BatchFolders, MergeTable
 from fallwatch.sources.dataset import Dataset
@@ -23,7 +23,7 @@ WAIT = timedelta(hours=1)
 DISORDER = timedelta(hours=1)
 
 _OUTCOME = "msg_partition int, msg_offset bigint, customer string, score float, birthYear string, status string"
-_RECORD = "email string, birthYear string, msg_time timestamp, msg_partition int, msg_offset bigint"
+_RECORD = f"email string, birthYear string, {MESSAGE_POSITION}"
 _SCORE = ("customer", "score", *MESSAGE_ORDER)
 
 

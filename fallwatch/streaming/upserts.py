@@ -20,7 +20,7 @@ _VERSION = {"updated_at": "timestamp", "msg_partition": "int", "msg_offset": "bi
 _DUMP_BATCH = -1
 
 
-def customer_table(spark: SparkSession, output: str) -> MergeTable:
+def _customer_table(spark: SparkSession, output: str) -> MergeTable:
     """Current customers, each with the message that it comes from; that is null for rows from the dump."""
     columns = {**dict.fromkeys(("email", *_FIELDS), "string"), **_VERSION}
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
@@ -31,7 +31,7 @@ def maintain_customer_table(
     changes: Topic, customer_dump: DataFrame, dump_time: datetime, output: str, run: Run
 ) -> StreamingQuery:
     """Load a table of current customers from the set's dump, once, then upsert every change since."""
-    table = customer_table(changes.spark, output)
+    table = _customer_table(changes.spark, output)
     no_version = {name: F.lit(None).cast(kind) for name, kind in _VERSION.items()}
     table.merge(dumped_customers(customer_dump, _FIELDS).withColumns(no_version), _DUMP_BATCH)
     records = customer_records(changes.stream().where(F.col("msg_time") >= dump_time))
@@ -39,14 +39,24 @@ def maintain_customer_table(
     return run.each_batch(updates, table.merge, output)
 
 
-def latest_score_table(spark: SparkSession, output: str) -> MergeTable:
+def read_customer_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current customers, from the output folder of the job that maintains them."""
+    return _customer_table(spark, folder).read().drop(*MESSAGE_ID)
+
+
+def _latest_score_table(spark: SparkSession, output: str) -> MergeTable:
     """Each customer's latest reading; the highest, if there are several at that instant."""
     return MergeTable(spark, output, READING_SCHEMA, lambda rows: last_per_key(rows, ["customer"], READING_ORDER))
 
 
 def maintain_latest_scores(risk: Topic, output: str, run: Run) -> StreamingQuery:
     """Keep a table of each customer's latest score, safe against late and repeated events."""
-    return run.each_batch(sound_events(risk.stream()), latest_score_table(risk.spark, output).merge, output)
+    return run.each_batch(sound_events(risk.stream()), _latest_score_table(risk.spark, output).merge, output)
+
+
+def read_latest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's latest score, from the output folder of the job that maintains them."""
+    return _latest_score_table(spark, folder).read()
 
 
 def customer_table_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +64,13 @@ def customer_table_upsert_stream(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     run, output = one_off(spark, "customer-table")
     maintain_customer_table(data.change_topic, data.customer_dump, DUMP_TIME, output, run).awaitTermination()
-    return customer_table(spark, output).read().drop(*MESSAGE_ID)
+    _customer_table(spark, output).compact()
+    return read_customer_table(spark, output)
 
 
 def latest_score_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that :func:`maintain_latest_scores` arrives at for a data folder."""
     run, output = one_off(spark, "latest-scores")
     maintain_latest_scores(Dataset(spark, data_dir).risk_topic, output, run).awaitTermination()
-    return latest_score_table(spark, output).read()
+    _latest_score_table(spark, output).compact()
+    return read_latest_scores(spark, output)

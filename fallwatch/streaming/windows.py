@@ -11,9 +11,9 @@ from fallwatch.functions.scores import is_finite
 from fallwatch.operators.risk import READING, READING_SCHEMA, sound_events, with_typed_event
 from fallwatch.operators.skew import last_per_key
 from fallwatch.operators.spans import merge_spans
-from fallwatch.schemas import MESSAGE_ORDER
+from fallwatch.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from fallwatch.session import cached
-from fallwatch.sinks.tables import BatchFolders, MergeTable
+from fallwatch.sinks.tables import BatchFolders, MergeTable, SummaryTable
 from fallwatch.sources.dataset import Dataset
 from fallwatch.sources.topics import Topic
 from fallwatch.streaming.run import Run, one_off
@@ -26,10 +26,8 @@ class HourlyMonitor:
     """The hourly figures below ``output``, and ``late_events``, the events that came too late to count."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.late_events = BatchFolders(
-            spark, f"{output}/late_events", f"msg_time timestamp, msg_partition int, msg_offset bigint, {READING_SCHEMA}"
-        )
-        self._hours = MergeTable(
+        self.late_events = BatchFolders(spark, f"{output}/late_events", f"{MESSAGE_POSITION}, {READING_SCHEMA}")
+        self._hours = SummaryTable(
             spark,
             f"{output}/hours",
             "window_start timestamp, events bigint, late_events bigint, score_sum double, max_score float",
@@ -71,6 +69,11 @@ def monitor_hours(risk: Topic, output: str, run: Run, late_after: timedelta = ti
     return run.each_batch(marked, HourlyMonitor(risk.spark, output).record, output)
 
 
+def read_hourly_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The current hourly figures, from the output folder of the job that monitors them."""
+    return HourlyMonitor(spark, folder).figures()
+
+
 def four_week_levels(readings: DataFrame) -> DataFrame:
     """Each customer's figures in the 28-day windows that start on Mondays. Works on streams too."""
     # Windows are counted from 1970-01-01, a Thursday.
@@ -81,7 +84,7 @@ def four_week_levels(readings: DataFrame) -> DataFrame:
     return levels.select("customer", F.col("window.start").alias("window_start"), "readings", "mean_score", "max_score")
 
 
-def level_table(spark: SparkSession, output: str) -> MergeTable:
+def _level_table(spark: SparkSession, output: str) -> MergeTable:
     """The four-week figures, each with the batch that last revised it."""
     return MergeTable(
         spark,
@@ -96,7 +99,7 @@ def track_four_week_levels(risk: Topic, output: str, run: Run, lateness: timedel
 
     Readings count however late they are, unless ``lateness`` sets a limit and with it bounds the state.
     """
-    table = level_table(risk.spark, output)
+    table = _level_table(risk.spark, output)
 
     def store(revised: DataFrame, batch: int) -> None:
         table.merge(revised.withColumn("revision", F.lit(batch)), batch)
@@ -105,25 +108,19 @@ def track_four_week_levels(risk: Topic, output: str, run: Run, lateness: timedel
     return run.each_batch(four_week_levels(readings), store, output, mode="update", stateful=True)
 
 
-class Visits:
-    """The visits below ``output``. A late reading extends a stored visit, or joins two, when it is merged in."""
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self._table = MergeTable(
-            spark,
-            output,
-            "customer string, first_time timestamp, last_time timestamp, readings bigint, score_sum double",
-            lambda spans: merge_spans(spans, VISIT_GAP, ["readings", "score_sum"]),
-        )
+def read_four_week_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The current four-week figures, from the output folder of the job that tracks them."""
+    return _level_table(spark, folder).read().drop("revision")
 
-    def add(self, new_readings: DataFrame, batch: int) -> None:
-        spans = new_readings.selectExpr(
-            "customer", "risk_time AS first_time", "risk_time AS last_time", "1 AS readings", "score AS score_sum"
-        )
-        self._table.merge(spans, batch)
 
-    def read(self) -> DataFrame:
-        return self._table.read().withColumn("mean_score", F.col("score_sum") / F.col("readings")).drop("score_sum")
+def _visit_table(spark: SparkSession, folder: str) -> MergeTable:
+    """The visits. A late reading extends a stored visit, or joins two, when it is merged in."""
+    return MergeTable(
+        spark,
+        folder,
+        "customer string, first_time timestamp, last_time timestamp, readings bigint, score_sum double",
+        lambda spans: merge_spans(spans, VISIT_GAP, ["readings", "score_sum"]),
+    )
 
 
 def track_visits(risk: Topic, output: str, run: Run, lateness: timedelta | None = None) -> StreamingQuery:
@@ -132,25 +129,34 @@ def track_visits(risk: Topic, output: str, run: Run, lateness: timedelta | None
     Readings count however late they are, unless ``lateness`` sets a limit and with it bounds the state.
     """
     readings = first_sightings(sound_events(risk.stream()), "risk_time", lateness)
-    return run.each_batch(readings, Visits(risk.spark, output).add, output, stateful=True)
+    spans = readings.selectExpr(
+        "customer", "risk_time AS first_time", "risk_time AS last_time", "1 AS readings", "score AS score_sum"
+    )
+    return run.each_batch(spans, _visit_table(risk.spark, output).merge, output, stateful=True)
+
+
+def read_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The visits so far, open ones included, from the output folder of the job that tracks them."""
+    visits = _visit_table(spark, folder).read()
+    return visits.withColumn("mean_score", F.col("score_sum") / F.col("readings")).drop("score_sum")
 
 
 def risk_hourly_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that :func:`monitor_hours` arrives at for a data folder."""
     run, output = one_off(spark, "hours")
     monitor_hours(Dataset(spark, data_dir).risk_topic, output, run).awaitTermination()
-    return HourlyMonitor(spark, output).figures()
+    return read_hourly_figures(spark, output)
 
 
 def risk_sliding_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that :func:`track_four_week_levels` arrives at for a data folder."""
     run, output = one_off(spark, "levels")
     track_four_week_levels(Dataset(spark, data_dir).risk_topic, output, run).awaitTermination()
-    return level_table(spark, output).read().drop("revision")
+    return read_four_week_levels(spark, output)
 
 
 def visit_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that :func:`track_visits` finds in a data folder."""
     run, output = one_off(spark, "visits")
     track_visits(Dataset(spark, data_dir).risk_topic, output, run).awaitTermination()
-    return Visits(spark, output).read()
+    return read_visits(spark, output)

@@ -61,7 +61,10 @@ def _risk_events(dice: random.Random, tests: list[dict]) -> list[dict]:
         made = _moment(dice)
         score = dice.choice(_ODD_SCORES if dice.random() < 0.08 else _SCORES)
         rows.append(risk(_customer(dice, [*KNOWN, *STRANGERS, None]), score, made, made + dice.choice(_DELAYS)))
-    rows += [risk(test["customer"], dice.choice([0, 1, -1, 2.5]), test["stopped_at"]) for test in tests[::2] if test["stopped_at"]]
+    timed = [test for test in tests[::2] if test["stopped_at"]]
+    rows += [risk(test["customer"], dice.choice([0, 1, -1, 2.5]), test["stopped_at"]) for test in timed]
+    for row in dice.sample(rows, 100):
+        row["key"] = as_bytes(dice.choice([*KNOWN, *STRANGERS, None]))
     for day in ["2025-03-04", "2025-03-04T05:06:07Z", "2025-02-30", "2025-03-04 05:06:07", "04/03/2025", "", 5, None]:
         rows.append(record({"customer": dice.choice(KNOWN), "score": 1, "riskDate": day}, _moment(dice)))
     rows.append(record('{"score":1,"Customer":"x","score":2.5,"customer":"","extra":{"a":[1]}}', key=b"\xff"))
@@ -71,12 +74,14 @@ def _risk_events(dice: random.Random, tests: list[dict]) -> list[dict]:
 def _store_changes(dice: random.Random, people: list[dict]) -> list[dict]:
     payloads = [addition(dice.choice(people)) for _ in range(150)]
     payloads += [removal(*dice.sample(people, 2)) for _ in range(25)]
-    payloads += [addition(people[0], person("later@example.com"), "plain"), addition(person("nobirthday@example.com", None))]
+    payloads += [addition(people[0], person("later@example.com"), "plain")]
+    payloads += [addition(person("nobirthday@example.com", None))]
     payloads += [addition(people[1], people[2], members=[b64(people[1]), "*", None]), addition(people[3], to="Staff")]
     for _ in range(160):
         target, member = dice.choice(["Use", "use", "", "a/b=ü"]), f"tablet-{dice.randrange(8)}"
         flags = {"incr": dice.random() < 0.6, "existType": dice.choice(["NONE", "NONE", "NX"])}
-        entry = addition(*[member] * dice.choice([1, 1, 2]), to=target, score=dice.choice([1.0, 2.5, "3", "x", None]), **flags)
+        score = dice.choice([1.0, 2.5, "3", "x", None])
+        entry = addition(*[member] * dice.choice([1, 1, 2]), to=target, score=score, **flags)
         payloads.append(removal(member, out_of=target) if dice.random() < 0.15 else entry)
     whole = b64(person("wrapped@example.com", name="Ada Exampl"))
     for element in [f"{whole[:40]}\r\n{whole[40:]}\n", whole.rstrip("="), "*" + whole, "e", "", None, whole[:60]]:
@@ -84,7 +89,8 @@ def _store_changes(dice: random.Random, people: list[dict]) -> list[dict]:
     payloads += [addition(b'{"email":"caf\xe9@example.com","birthDay":"1930-01-01"}'), addition(["list"]), addition({})]
     payloads += [addition(), addition(zSetEntries=None), addition(people[4], key=None), addition(people[5], key="*")]
     payloads += [{"key": b64("Customer"), "Ch": True, "zsetEntries": addition(people[6])["zSetEntries"]}]
-    payloads += [{"key": b64("session"), "value": b64("v"), "expiredType": "SECOND", "expiredValue": 900}, {"keys": ["YQ=="]}]
+    payloads += [{"key": b64("session"), "value": b64("v"), "expiredType": "SECOND", "expiredValue": 900}]
+    payloads += [{"keys": [b64("session")]}]
     payloads += [as_bytes(addition(people[7]))[:-missing] for missing in range(1, 8)]
     return _as_topic(dice, [record(payload, _moment(dice)) for payload in payloads + _BROKEN])
 
@@ -111,10 +117,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     people = [_person(dice) for _ in range(80)]
     tests = _step_tests(dice)
     dumped = [*dice.sample(people, 40), person("dumped@example.com"), "plain", ["list"], '{"email":"cut']
+    dumped = sorted(set(map(as_bytes, dumped)))
     return {
         "risk_events": _risk_events(dice, tests),
         "store_changes": _store_changes(dice, people),
-        "customer_dump": [{"member_text": text.decode(), "set_score": 0.0} for text in sorted(set(map(as_bytes, dumped)))],
+        "customer_dump": [{"member_text": text.decode(), "set_score": 0.0} for text in dumped],
         "step_tests": tests,
         "fall_followups": [
             {

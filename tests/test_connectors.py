@@ -67,6 +67,10 @@ def test_a_kafka_sink_publishes_batches_and_streams_to_its_topic():
     assert rows.write.settings == sink.writer(rows).settings == expected
 
 
+def test_typed_rows_reach_kafka_as_json(spark):
+    assert tuples(KafkaSink.as_messages(spark.sql("SELECT 'a' AS email, 1 AS n"))) == [('{"email":"a","n":1}',)]
+
+
 def test_addresses_choose_the_connector(spark):
     assert [type(open_topic(spark, address)) for address in (ADDRESS, "hdfs:///risk")] == [KafkaTopic, FolderTopic]
     assert [type(open_sink(address)) for address in (ADDRESS, "console", "out")] == [KafkaSink, ConsoleSink, FolderSink]

@@ -147,7 +147,7 @@ def test_a_lateness_limit_drops_readings_beyond_it(spark, rig):
     for events in ([risk("a", 1, at(days=50))], [risk("a", 2, at(days=49)), risk("a", 3, at())]):
         rig.send(events)
         windows.track_visits(rig.risk, rig.output, rig.run, timedelta(days=7)).awaitTermination()
-    assert tuples(windows.Visits(spark, rig.output).read().select("mean_score")) == [(1.0,), (2.0,)]
+    assert tuples(windows.read_visits(spark, rig.output).select("mean_score")) == [(1.0,), (2.0,)]
 
 
 def test_late_events_go_to_the_side_output(spark, rig):

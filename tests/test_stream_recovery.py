@@ -52,17 +52,9 @@ CASES = [
     Case(enrich.enrich_within_range, enrich.risk_join_bounded_stream, in_time_order=True),
     Case(enrich.enrich_from_listing, enrich.risk_static_join_stream),
     Case(timeout.enrich_or_time_out, timeout.risk_join_timeout_stream, read_verdicts, in_time_order=True),
-    Case(graph.maintain_risk_graph, graph.risk_graph_stream, lambda spark, out: graph.RiskGraph(spark, out).figures()),
-    Case(
-        upserts.maintain_customer_table,
-        upserts.customer_table_upsert_stream,
-        lambda spark, out: upserts.customer_table(spark, out).read().drop(*MESSAGE_ID),
-    ),
-    Case(
-        upserts.maintain_latest_scores,
-        upserts.latest_score_upsert_stream,
-        lambda spark, out: upserts.latest_score_table(spark, out).read(),
-    ),
+    Case(graph.maintain_risk_graph, graph.risk_graph_stream, graph.read_risk_graph),
+    Case(upserts.maintain_customer_table, upserts.customer_table_upsert_stream, upserts.read_customer_table),
+    Case(upserts.maintain_latest_scores, upserts.latest_score_upsert_stream, upserts.read_latest_scores),
     Case(
         routing.route_by_set,
         routing.set_name_routing_stream,
@@ -78,27 +70,11 @@ CASES = [
         quarantine.risk_event_quarantine,
         lambda spark, out: spark.read.parquet(f"{out}/quarantine").select(*MESSAGE_ID, "reasons"),
     ),
-    Case(
-        windows.monitor_hours,
-        windows.risk_hourly_window_stream,
-        lambda spark, out: windows.HourlyMonitor(spark, out).figures(),
-    ),
-    Case(
-        windows.track_four_week_levels,
-        windows.risk_sliding_window_stream,
-        lambda spark, out: windows.level_table(spark, out).read().drop("revision"),
-    ),
-    Case(windows.track_visits, windows.visit_session_stream, lambda spark, out: windows.Visits(spark, out).read()),
-    Case(
-        alerts.watch_streaks,
-        alerts.rising_risk_alert_stream,
-        lambda spark, out: alerts.StreakWatch(spark, out).alerts.standing(),
-    ),
-    Case(
-        alerts.watch_overdue,
-        alerts.overdue_customer_stream,
-        lambda spark, out: alerts.OverdueWatch(spark, out).reminders.standing(),
-    ),
+    Case(windows.monitor_hours, windows.risk_hourly_window_stream, windows.read_hourly_figures),
+    Case(windows.track_four_week_levels, windows.risk_sliding_window_stream, windows.read_four_week_levels),
+    Case(windows.track_visits, windows.visit_session_stream, windows.read_visits),
+    Case(alerts.watch_streaks, alerts.rising_risk_alert_stream, alerts.read_alerts),
+    Case(alerts.watch_overdue, alerts.overdue_customer_stream, alerts.read_reminders),
 ]
 
 

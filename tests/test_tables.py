@@ -1,17 +1,21 @@
 """Stored tables take each batch once, whatever is repeated or left half done."""
 
+import math
 from datetime import UTC
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from fallwatch.plans.daily import DailySummary, refresh_daily_summary
 from fallwatch.plans.publishing import backfill
 from fallwatch.session import scratch_folder, shared_folder
-from fallwatch.sinks.tables import BatchFolders, MergeTable
+from fallwatch.sinks.outputs import append_partitioned
+from fallwatch.sinks.tables import BatchFolders, MergeTable, SummaryTable
 from fallwatch.sources.dataset import Dataset
-from tests.builders import at, record, risk, saved, write_dataset
+from tests.builders import add_file, at, record, risk, saved, write_dataset
 from tests.compare import assert_rows, tuples
 
 
@@ -31,16 +35,24 @@ def folder_names(path) -> set[str]:
     return {child.name for child in path.iterdir() if child.is_dir()}
 
 
-def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
+def test_a_failed_write_leaves_no_batch_and_a_repeated_one_changes_nothing(spark, tmp_path):
     table = BatchFolders(spark, str(tmp_path), "id bigint")
     table.write(spark.range(2), 0)
-    table.write(spark.range(50, 60), 1)
-    (tmp_path / "batch=1" / "_SUCCESS").unlink()
-    assert tuples(table.read()) == [(0,), (1,)]
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        table.write(spark.range(50, 60).selectExpr("if(id < 59, id, raise_error('lost')) AS id"), 1)
+    assert table.numbers() == [0]
 
     table.write(spark.range(2, 3), 1)
     table.write(spark.range(70, 80), 1)
     assert tuples(table.read()) == [(0,), (1,), (2,)]
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(0, 0), (1, 0), (2, 1)]
+
+
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, tmp_path):
+    orphan = tmp_path / "_temporary" / "0" / "task_202503030000000000_0001_m_000000" / "n=1"
+    spark.range(90, 99).write.parquet(str(orphan))
+    append_partitioned(ones(spark), str(tmp_path), "n")
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(0, 1), (1, 1)]
 
 
 def test_compaction_keeps_the_content_and_bounds_the_folders(spark, tmp_path):
@@ -64,16 +76,23 @@ def test_compaction_leaves_the_folders_of_former_runs(spark, tmp_path):
     assert folder_names(tmp_path / "batches") == {"batch=0", "batch=2", "batch=3"}
 
 
-def test_a_second_backfill_leaves_the_same_rows_and_other_files(spark, tmp_path):
-    events = [risk("a", 1.0, at(hours=1)), risk("a", 2.0, at(days=1)), record({"customer": "a", "score": 3.0})]
+def test_the_newest_folder_of_a_summary_is_the_whole_table(spark, tmp_path):
+    table = SummaryTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
+    for batch in (0, 1, 1, 2):
+        table.merge(ones(spark), batch)
+    assert folder_names(tmp_path) == {"batch=1", "batch=2"}
+    assert tuples(spark.read.parquet(str(tmp_path / "batch=2"))) == tuples(table.read()) == [(0, 3), (1, 3)]
+
+
+def test_a_backfill_that_is_run_again_adds_only_what_is_new(spark, tmp_path):
+    events = [risk("a", 1.0, at(hours=1)), risk("a", "NaN", at(days=1)), record({"customer": "a"})]
     data = Dataset(spark, write_dataset(tmp_path / "data", risk_events=events, store_changes=[saved("a")]))
-    output = tmp_path / "table"
-    backfill(data.risk_topic, data.change_topic, str(output))
-    (output / "_notes.txt").write_text("kept")
-    backfill(data.risk_topic, data.change_topic, str(output))
-    expected = [(1.0, at().date()), (2.0, at(days=1).date()), (3.0, None)]
-    assert_rows(spark.read.parquet(str(output)).select("score", "riskDate"), expected)
-    assert (output / "_notes.txt").exists()
+    output = str(tmp_path / "table")
+    once = [(1.0, at().date()), (math.nan, at(days=1).date()), (None, None)]
+    for new_records, expected in [([], once), ([], once), ([saved("a")], once * 2)]:
+        add_file(Path(data.change_topic.path), new_records)
+        backfill(data.risk_topic, data.change_topic, output)
+        assert_rows(spark.read.parquet(output).select("score", "riskDate"), expected)
 
 
 def test_a_load_revises_only_the_days_to_which_it_brings_something(spark, tmp_path):
