@@ -117,7 +117,9 @@ REPORTS = (
     age_trend.score_age_regression,
     assessor_bias.assessor_timing_bias,
     forecast.next_score_forecast,
+    forecast.upcoming_score_forecast,
     falls.fall_prediction,
+    falls.current_fall_risk,
     segments.customer_risk_segments,
     linkage.customer_record_linkage,
     rhythm.step_test_anomaly_model,

@@ -29,7 +29,7 @@ _RIDGE = 0.005
 _PRIOR_READINGS = 4
 
 
-def _daily_news(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
+def daily_news(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
     """What became known about each customer on each day: totals of new readings, and the last usable birthday."""
     day = utc_date(F.col("msg_time"))
     score = tamed(F.col("score"))
@@ -46,21 +46,25 @@ def _daily_news(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
     return scores.unionByName(birthdays, allowMissingColumns=True)
 
 
-def followup_features(fall_followups: DataFrame, risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
-    """Each follow-up with its customer's features, from messages sent before its period began; null if unknown.
+def _features(moments: DataFrame, news: DataFrame) -> DataFrame:
+    """The features of distinct (customer, period_start) pairs, from the news of earlier days; null if unknown.
 
-    Both sides of the join are first reduced to one row per customer and day, so a shared account is no
-    larger in it than a regular visitor.
+    Both sides have at most a row or two per customer and day, so a shared account is no larger in this
+    join than a daily visitor.
     """
-    moments = fall_followups.select("customer", "period_start").distinct()
-    known = moments.join(_daily_news(risk_events, store_changes), "customer").where("day < period_start")
-    features = known.groupBy("customer", "period_start").agg(
+    known = moments.join(news, "customer").where("day < period_start")
+    return known.groupBy("customer", "period_start").agg(
         age_in_years(F.max("record").born, F.col("period_start")).alias("age"),
         (F.sum("score_sum") / (F.sum("readings") + _PRIOR_READINGS)).alias("drift"),
         (F.sum("swing_sum") / F.sum("readings")).alias("volatility"),
     )
-    followups = salted_join(fall_followups, features, ["customer", "period_start"], ["followup_id"], "left", lanes=2)
-    return materialize(followups)
+
+
+def followup_features(fall_followups: DataFrame, news: DataFrame) -> DataFrame:
+    """Each follow-up with its customer's features as they were known when its period began."""
+    moment = ["customer", "period_start"]
+    features = _features(fall_followups.select(moment).distinct(), news)
+    return materialize(salted_join(fall_followups, features, moment, ["followup_id"], "left", lanes=2))
 
 
 def fit_fall_model(followups: DataFrame) -> LinearModel:
@@ -77,8 +81,8 @@ def fit_fall_model(followups: DataFrame) -> LinearModel:
     return LinearModel.fit(LogisticRegression(regParam=_RIDGE), answered, F.col("fell"), means)
 
 
-def predict_falls(followups: DataFrame, model: LinearModel) -> DataFrame:
-    return followups.select("followup_id", "fell", logistic(model.output()).alias("fall_probability"))
+def with_fall_probability(features: DataFrame, model: LinearModel) -> DataFrame:
+    return features.withColumn("fall_probability", logistic(model.output()))
 
 
 def fall_prediction(
@@ -91,6 +95,23 @@ def fall_prediction(
     """Train on the earlier follow-ups, save the model, and predict the later ones with it."""
     model_path = model_path or new_model_path(spark, "falls")
     data = Dataset(spark, data_dir)
-    followups = followup_features(data.fall_followups, data.risk_events, data.store_changes)
+    followups = followup_features(data.fall_followups, daily_news(data.risk_events, data.store_changes))
     fit_fall_model(followups.where(F.col("period_start") < train_before)).save(spark, model_path)
-    return predict_falls(followups.where(F.col("period_start") >= predict_from), LinearModel.load(spark, model_path))
+    predicted = with_fall_probability(followups, LinearModel.load(spark, model_path))
+    return predicted.where(F.col("period_start") >= predict_from).select("followup_id", "fell", "fall_probability")
+
+
+def current_fall_risk(spark: SparkSession, data_dir: str, saved_model: str | None = None) -> DataFrame:
+    """Each customer's chance of a fall in the 30 days after the data ends, with the features behind it.
+
+    It uses a saved model, or else one trained on all answered follow-ups.
+    """
+    data = Dataset(spark, data_dir)
+    news = materialize(daily_news(data.risk_events, data.store_changes))
+    if saved_model:
+        model = LinearModel.load(spark, saved_model)
+    else:
+        model = fit_fall_model(followup_features(data.fall_followups, news))
+    tomorrow = news.agg(F.date_add(F.max("day"), 1)).scalar()
+    moments = news.select("customer").distinct().withColumn("period_start", tomorrow)
+    return with_fall_probability(_features(moments, news), model)

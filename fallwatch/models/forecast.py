@@ -15,6 +15,7 @@ from fallwatch.models.linear import LinearModel
 from fallwatch.models.storage import new_model_path
 from fallwatch.operators.ordered import recent, scan
 from fallwatch.operators.risk import READING, READING_ORDER, readings
+from fallwatch.operators.skew import first_per_key
 from fallwatch.session import materialize
 from fallwatch.sources.dataset import Dataset
 
@@ -45,6 +46,15 @@ def forecast(cases: DataFrame, model: LinearModel) -> DataFrame:
     return cases.select(*READING, model.output().alias("predicted_score"))
 
 
+def forecast_upcoming(scores: DataFrame, model: LinearModel) -> DataFrame:
+    """For each customer with enough readings, the time of their last one and a forecast of the one to come."""
+    latest = first_per_key(scores, ["customer"], [F.desc(name) for name in READING_ORDER], len(_LAGS))
+    lags = (F.max(F.when(F.col("place") == back, tamed(F.col("score")))).alias(name) for name, back in _LAGS.items())
+    trails = latest.groupBy("customer").agg(F.max("risk_time").alias("last_scored_at"), *lags)
+    ready = trails.dropna(subset=f"lag_{FEWEST_EARLIER_READINGS}")
+    return ready.select("customer", "last_scored_at", model.output().alias("predicted_score"))
+
+
 def next_score_forecast(
     spark: SparkSession, data_dir: str, model_path: str | None = None, hold_out_from: datetime = HOLD_OUT_FROM
 ) -> DataFrame:
@@ -54,3 +64,10 @@ def next_score_forecast(
     held_out = F.col("risk_time") >= hold_out_from
     fit_forecast(cases.where(~held_out)).save(spark, model_path)
     return forecast(cases.where(held_out), LinearModel.load(spark, model_path))
+
+
+def upcoming_score_forecast(spark: SparkSession, data_dir: str, saved_model: str | None = None) -> DataFrame:
+    """Forecast the score that each customer will get next, with a saved model or one trained on all readings."""
+    scores = materialize(readings(Dataset(spark, data_dir).risk_events))
+    model = LinearModel.load(spark, saved_model) if saved_model else fit_forecast(forecast_cases(scores))
+    return forecast_upcoming(scores, model)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fallwatch.functions.payload import quote_numbers
 from fallwatch.functions.people import birth_year
 from fallwatch.operators.changes import with_first_member
 from fallwatch.operators.parsing import with_json_fields
@@ -13,8 +14,8 @@ from fallwatch.schemas import CUSTOMER, MESSAGE_ORDER
 
 
 def with_customer_fields(members: DataFrame) -> DataFrame:
-    """Add the four customer fields found in ``member_text``."""
-    return with_json_fields(members, F.col("member_text"), CUSTOMER)
+    """Add the four customer fields found in ``member_text``. A numeric phone reads as it is written."""
+    return with_json_fields(members, quote_numbers(F.col("member_text"), ["phone"]), CUSTOMER)
 
 
 def complete_customers(members: DataFrame) -> DataFrame:

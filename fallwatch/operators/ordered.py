@@ -6,8 +6,11 @@ the window within each slice, and hands a one-row summary of every slice on to t
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,11 +18,21 @@ from pyspark.sql import functions as F
 from fallwatch.operators.skew import first_per_key
 from fallwatch.session import materialize
 
-_SLICES_PER_PARTITION = 4
+# A session setting: slices are not made smaller than this many rows.
+MIN_SLICE_ROWS = "spark.fallwatch.minSliceRows"
+
+_SLICES_PER_PARTITION = 8
 _MOST_SLICES = 50_000
 _PROBES_PER_SLICE = 20
 
 
+class Tail(NamedTuple):
+    """The last rows that a scan in the given direction meets in a slice."""
+
+    rows: int
+    backwards: bool
+
+
 @dataclass(frozen=True)
 class Measure(ABC):
     """A window function over ``value`` that can be put together from slices."""
@@ -27,8 +40,8 @@ class Measure(ABC):
     value: Column
     backwards: bool
 
-    def rows_summarized(self) -> int | None:
-        """How many of a slice's last rows its summary needs; None for all."""
+    def tail(self) -> Tail | None:
+        """The rows of a slice that its summary needs; None for all."""
         return None
 
     @abstractmethod
@@ -84,8 +97,8 @@ class _Total(Measure):
 class _Recent(Measure):
     count: int
 
-    def rows_summarized(self) -> int:
-        return self.count
+    def tail(self) -> Tail:
+        return Tail(self.count, self.backwards)
 
     def within(self, window: WindowSpec) -> Column:
         values = F.array(self.value, *(F.lag(self.value, back).over(window) for back in range(1, self.count)))
@@ -132,6 +145,8 @@ def recent(value: Column, count: int, *, backwards: bool = False) -> Measure:
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, computed over each key's rows in ``order``."""
+    if not keys:
+        return scan(rows.withColumn("_all", F.lit(0)), ["_all"], order, **measures).drop("_all")
     size = Observation()
     rows = materialize(rows.observe(size, F.count("*").alias("rows")))
     slices = slice_number(rows, size.get["rows"], keys, order)
@@ -140,11 +155,9 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures:
 
     sliced = rows.withColumn("_slice", slices)
     result = _measured(sliced, [*keys, "_slice"], order, measures)
-    # Measures that summarise whole slices share one pass over the large keys; the others take one each.
-    whole = {name: each for name, each in measures.items() if each.rows_summarized() is None}
-    for group in filter(None, [whole, *({name: each} for name, each in measures.items() if name not in whole)]):
-        # One row per slice, and there are at most twice _MOST_SLICES of those.
-        handed_on = F.broadcast(_handed_on(sliced.dropna(subset="_slice"), keys, order, group))
+    for tail, group in _by_tail(measures).items():
+        # One row per slice, and their number is bounded by _MOST_SLICES whatever the data.
+        handed_on = F.broadcast(_handed_on(sliced.dropna(subset="_slice"), keys, order, tail, group))
         result = (
             result.join(handed_on, F.struct(*keys, "_slice") == F.col("_receiver"), "left")
             .withColumns({name: each.completed(F.col(name), F.col("_received")[name]) for name, each in group.items()})
@@ -153,6 +166,14 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures:
     return result.drop("_slice")
 
 
+def _by_tail(measures: Mapping[str, Measure]) -> dict[Tail | None, dict[str, Measure]]:
+    """The measures in groups that need the same rows of a slice, and so share one pass over the large keys."""
+    groups = defaultdict(dict)
+    for name, measure in measures.items():
+        groups[measure.tail()][name] = measure
+    return groups
+
+
 def _ordering(order: Sequence[str], backwards: bool) -> list[Column]:
     return [F.desc(name) if backwards else F.asc(name) for name in order]
 
@@ -166,14 +187,12 @@ def _measured(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measur
 
 
 def _handed_on(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], tail: Tail | None, measures: Mapping[str, Measure]
 ) -> DataFrame:
     """One row per slice: ``_receiver`` names it, and ``_received`` holds what each measure hands on to it."""
     piece = [*keys, "_slice"]
-    for each in measures.values():
-        if each.rows_summarized():
-            last_first = _ordering(order, not each.backwards)
-            sliced = first_per_key(sliced, piece, last_first, each.rows_summarized(), place="_place")
+    if tail:
+        sliced = first_per_key(sliced, piece, _ordering(order, not tail.backwards), tail.rows, place="_place")
     summaries = sliced.groupBy(piece).agg(*(each.summary().alias(name) for name, each in measures.items()))
     received = (
         each.handed_on(F.col(name), _window(keys, ["_slice"], each)).alias(name) for name, each in measures.items()
@@ -187,29 +206,37 @@ def slice_number(rows: DataFrame, count: int, keys: Sequence[str], order: Sequen
     The cuts are quantiles of (keys, order), estimated from a probe of fixed size. A poor estimate makes
     the slices uneven but never the result wrong, because the number rises with the order whatever the cuts.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, _MOST_SLICES)
-    probes = min(count, slices * _PROBES_PER_SLICE)
-    if not probes:
+    conf = rows.sparkSession.conf
+    slices = min(
+        int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
+        count // int(conf.get(MIN_SLICE_ROWS, "5000")),
+        _MOST_SLICES,
+    )
+    if slices < 2:
         return None
-    position, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
-    probe = F.struct(position.alias("at"), key_hash.alias("key"))
-    spacing = max(probes // slices, 1)
-    evenly_spaced = F.filter(F.sort_array(F.collect_list(probe)), lambda _, place: place % spacing == 0)
-    cuts = rows.sample(probes / count, seed=0).agg(evenly_spaced.alias("cuts"))
-    positions, cut_keys = cuts.select(F.to_json("cuts.at"), "cuts.key").first()
+    position, key_hash = F.struct(*keys, *order), f"xxhash64({', '.join(keys)})"
+    probes = min(count, slices * _PROBES_PER_SLICE)
+    probed = F.sort_array(F.collect_list(F.struct(position.alias("at"), F.expr(key_hash).alias("key"))))
+    evenly_spaced = F.filter(probed, lambda _, place: place % (probes // slices) == 0)
+    cuts = rows.sample(probes / count, seed=0).agg(evenly_spaced.alias("cuts")).select("cuts.at", "cuts.key")
+    # The positions travel as JSON, which Spark folds back into a single constant.
+    positions, cut_keys = cuts.select(F.to_json("at"), "key").first()
     # A key is large if it reaches from one cut to the next.
-    large_keys = {key for key, following in zip(cut_keys, cut_keys[1:]) if key == following}
+    large_keys = sorted({str(key) for key, following in pairwise(cut_keys) if key == following})
     if not large_keys:
         return None
+    passed = _count_at_most(F.from_json(F.lit(positions), cuts.schema["at"].dataType), len(cut_keys), position)
+    return F.when(F.expr(f"{key_hash} IN ({', '.join(large_keys)})"), passed)
+
 
-    cut_positions = F.from_json(F.lit(positions), cuts.select("cuts.at").schema[0].dataType)
-    strides = F.lit([2**power for power in reversed(range(len(cut_keys).bit_length()))])
+def _count_at_most(ascending: Column, length: int, limit: Column) -> Column:
+    """How many elements of a sorted array are at most ``limit``, by binary search."""
 
-    def search(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cut_positions, passed + stride) <= position, passed + stride).otherwise(passed)
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(ascending, count + stride) <= limit, count + stride).otherwise(count)
 
-    return F.when(key_hash.isin(large_keys), F.aggregate(strides, F.lit(0), search))
+    strides = [2**power for power in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -32,6 +32,8 @@ class DailySummary:
 
     def load(self, risk_events: DataFrame, number: int) -> None:
         """Take in a load, and replace the figures of just those days to which it brings a new reading."""
+        if self.days.has_passed(number):
+            return
         touched = self._readings.read(self._readings.add(sound_events(risk_events), number))
         figures = touched.groupBy("risk_day").agg(
             F.count("*").alias("readings"),

@@ -84,7 +84,7 @@ class SummaryTable:
 
 
 class MergeTable:
-    """A table into which batches are merged at a cost that depends on the batch, not on the table.
+    """A large table into which batches are merged without rewriting it each time.
 
     ``combine`` reduces rows to the table's content, for instance to each key's newest row or to its
     sums. It must give the same result when applied to parts first. Each batch is stored combined, a read
@@ -108,11 +108,16 @@ class MergeTable:
         self._compact_every = compact_every
         self._keep_batches = keep_batches
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        """Merge in a batch. Numbers must ascend; one that is not beyond the last changes nothing."""
+    def has_passed(self, batch: int) -> bool:
+        """Whether this batch or a later one has been merged."""
         snapshot, since = self._current_folders()
-        if any(number >= batch for number in snapshot + since):
+        return any(number >= batch for number in snapshot + since)
+
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        """Merge in a batch. Numbers must ascend; one that the table has passed changes nothing."""
+        if self.has_passed(batch):
             return
+        _, since = self._current_folders()
         if len(since) >= self._compact_every:
             self.compact()
         self._batches.write(self._combine(rows), batch)

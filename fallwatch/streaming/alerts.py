@@ -60,12 +60,12 @@ class StreakWatch:
         def in_scope(alerts: DataFrame) -> DataFrame:
             return salted_join(alerts, touched, ["customer"], ["alert_time"]).where("alert_time >= since").drop("since")
 
-        earlier = salted_join(self._readings.parts(before=batch), touched, ["customer"], READING_ORDER)
-        # Spark cuts each task's rows down to the last few before it shuffles them for this rank.
-        age = F.dense_rank().over(Window.partitionBy("customer").orderBy(*map(F.desc, READING_ORDER)))
-        lead_in = earlier.where("risk_time < since").withColumn("age", age).where(F.col("age") <= STREAK_LENGTH)
-        context = lead_in.select(*READING).union(earlier.where("risk_time >= since").select(*READING))
-        self.alerts.revise(in_scope(streak_alerts(new.unionByName(context).distinct())), in_scope, batch)
+        with cached(salted_join(self._readings.parts(before=batch), touched, ["customer"], READING_ORDER)) as known:
+            # Spark cuts each task's rows down to the last few before it shuffles them for this rank.
+            age = F.dense_rank().over(Window.partitionBy("customer").orderBy(*map(F.desc, READING_ORDER)))
+            lead_in = known.where("risk_time < since").withColumn("age", age).where(F.col("age") <= STREAK_LENGTH)
+            context = lead_in.select(*READING).union(known.where("risk_time >= since").select(*READING))
+            self.alerts.revise(in_scope(streak_alerts(new.unionByName(context).distinct())), in_scope, batch)
 
 
 def watch_streaks(risk: Topic, output: str, run: Run) -> StreamingQuery:

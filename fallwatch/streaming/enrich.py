@@ -1,5 +1,6 @@
 """The enrichment jobs: each gives risk scores the birth year of their customer."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,8 @@ def enrich_without_repeats(risk: Topic, changes: Topic, sink: Sink, run: Run) ->
     """Emit each reading once per birth year of its customer, however often either side is sent."""
     scores = first_sightings(sound_events(risk.stream()))
     years = first_sightings(customer_records(changes.stream()).select("email", "birthYear"))
-    lanes = lanes_for(risk, changes, run.checkpoint)
+    # An address that is saved again and again has only a few rows left here, so it needs no lanes for them.
+    lanes = replace(lanes_for(risk, changes, run.checkpoint), hot_records={})
     pairs = lanes.join(scores, years, spread_scores_by=READING_ORDER, spread_records_by=["birthYear"])
     return run.append(pairs.select(*READING, "birthYear"), sink)
 

@@ -56,11 +56,15 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(wanted), (found[len(wanted) :][:3], wanted[len(found) :][:3])
 
 
+def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+    assert actual.columns == expected.column_names, (actual.columns, expected.column_names)
+    assert_rows(actual, tuples(expected))
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
     """Check columns and rows, and return the number of rows."""
     expected = duckdb_table(sql, data_dir)
-    assert actual.columns == expected.column_names, (actual.columns, expected.column_names)
-    assert_rows(actual, tuples(expected))
+    assert_same_table(actual, expected)
     return expected.num_rows
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from fallwatch.operators.ordered import MIN_SLICE_ROWS
 from fallwatch.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
@@ -11,7 +12,7 @@ from tests.builders import write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a time zone with daylight saving, so that every test also shows results to be in UTC."""
+    """A session that makes small data hard: its time zone has daylight saving, and it slices even small keys."""
     session = build_session(
         "fallwatch-tests",
         {
@@ -21,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            MIN_SLICE_ROWS: "1",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

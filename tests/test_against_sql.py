@@ -2,12 +2,13 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
 from fallwatch.crosscheck import duckdb_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, duckdb_table
 
 
 def queries_with_sql() -> list:
@@ -25,5 +26,7 @@ def queries_with_sql() -> list:
 @pytest.mark.parametrize("query", queries_with_sql(), ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, request, query, data):
     data_dir = request.getfixturevalue(data)
-    compared = assert_matches_sql(query(spark, data_dir), duckdb_sql(query), data_dir)
-    assert compared > 0, "the data does not exercise this query"
+    with ThreadPoolExecutor() as alongside:
+        expected = alongside.submit(duckdb_table, duckdb_sql(query), data_dir)
+        assert_same_table(query(spark, data_dir), expected.result())
+    assert expected.result().num_rows > 0, "the data does not exercise this query"

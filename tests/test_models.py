@@ -13,6 +13,7 @@ import pytest
 from fallwatch.models import age_trend, assessor_bias, falls, forecast, linkage, rhythm, segments
 from fallwatch.models.linear import LinearModel
 from fallwatch.sources.dataset import Dataset
+from tests.awkward import KNOWN, SHARED
 from tests.builders import addition, as_bytes, at, frame, person, record, risk, saved, step_test, write_dataset
 from tests.compare import assert_rows, decoded_rows, tuples
 
@@ -22,7 +23,9 @@ from tests.compare import assert_rows, decoded_rows, tuples
     [
         assessor_bias.assessor_timing_bias,
         forecast.next_score_forecast,
+        forecast.upcoming_score_forecast,
         falls.fall_prediction,
+        falls.current_fall_risk,
         segments.customer_risk_segments,
         linkage.customer_record_linkage,
         rhythm.step_test_anomaly_model,
@@ -86,6 +89,18 @@ def test_the_forecast_is_zero_without_training_cases(spark, tmp_path):
     assert tuples(forecast.next_score_forecast(spark, data_dir)) == [("a", at(days=103), 103.0, 0.0)]
 
 
+def test_the_upcoming_forecast_is_the_one_that_the_next_reading_gets(spark, tmp_path, awkward, awkward_dir):
+    customers = [customer for (customer,) in decoded_rows("SELECT DISTINCT customer FROM readings", awkward_dir)]
+    next_readings = [risk(customer, 1, at(days=200)) for customer in customers]
+    later_dir = write_dataset(tmp_path / "later", risk_events=awkward["risk_events"] + next_readings)
+    model_path = str(tmp_path / "model.json")
+    later = tuples(forecast.next_score_forecast(spark, later_dir, model_path))
+    assert_rows(
+        forecast.upcoming_score_forecast(spark, awkward_dir, model_path).drop("last_scored_at"),
+        [(customer, predicted) for customer, time, _, predicted in later if time == at(days=200)],
+    )
+
+
 def area_under_curve(fell: pd.Series, ranking: pd.Series) -> float:
     return (ranking.rank()[fell].mean() - (fell.sum() + 1) / 2) / (~fell).sum()
 
@@ -112,9 +127,8 @@ def test_fall_features_use_only_what_was_sent_before_the_period(spark):
     ]
     events = [risk("a", 5, at()), risk("a", 5, at(), at(days=1)), risk("a", 50, at(days=1), start), risk("b", 1, start)]
     changes = [saved("a", "1945-03-13", at()), saved("a", "unknown", at(days=1)), saved("a", "1930-01-01", start)]
-    features = falls.followup_features(
-        frame(spark, calls, "fall_followups"), frame(spark, events), frame(spark, changes)
-    )
+    news = falls.daily_news(frame(spark, events), frame(spark, changes))
+    features = falls.followup_features(frame(spark, calls, "fall_followups"), news)
     expected = [(0, 80.0, 1.0, math.log(6)), (1, None, None, None), (2, None, None, None)]
     assert_rows(features.select("followup_id", *falls.FEATURES), expected)
 
@@ -130,6 +144,23 @@ def test_later_answers_do_not_influence_fall_predictions(spark, tmp_path, awkwar
     assert chances(altered_dir) == pytest.approx(chances(awkward_dir), abs=1e-6)
 
 
+def test_the_current_fall_risk_is_that_of_a_follow_up_starting_tomorrow(spark, tmp_path, awkward, awkward_dir):
+    customers = [SHARED, *KNOWN]
+    ((tomorrow,),) = tuples(falls.current_fall_risk(spark, awkward_dir).select("period_start").distinct())
+    calls = [
+        {"followup_id": -1 - place, "customer": customer, "period_start": tomorrow}
+        for place, customer in enumerate(customers)
+    ]
+    called_dir = write_dataset(tmp_path / "called", **awkward | {"fall_followups": awkward["fall_followups"] + calls})
+    model_path = str(tmp_path / "model.json")
+    predicted = tuples(falls.fall_prediction(spark, called_dir, model_path).where("followup_id < 0"))
+    current = falls.current_fall_risk(spark, awkward_dir, model_path)
+    assert_rows(
+        current.where(current.customer.isin(customers)).select("customer", "fall_probability"),
+        [(customers[-1 - number], chance) for number, _, chance in predicted],
+    )
+
+
 def test_segments_are_settled_and_tighter_than_the_quadrants(spark, sample_dir, tmp_path):
     model_path = str(tmp_path / "model.json")
     result = segments.customer_risk_segments(spark, sample_dir, model_path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.operators.components import connected_components, links_by_shared_key
 from fallwatch.operators.ordered import (
+    MIN_SLICE_ROWS,
     exact_median,
     recent,
     running_count,
@@ -39,8 +40,8 @@ def skewed(spark):
     return spark.createDataFrame(rows, "key string, number int, value int")
 
 
-@pytest.mark.parametrize("partitions", [1, 8, 300])
-def test_scan_equals_plain_windows(skewed, configure, partitions):
+@pytest.mark.parametrize(("partitions", "slice_rows"), [(1, 1), (8, 1), (300, 1), (8, 5_000)])
+def test_scan_equals_plain_windows(skewed, configure, partitions, slice_rows):
     value, forwards = F.col("value"), Window.partitionBy("key").orderBy("number")
     backwards = Window.partitionBy("key").orderBy(F.desc("number"))
     expected = tuples(
@@ -55,7 +56,7 @@ def test_scan_equals_plain_windows(skewed, configure, partitions):
             F.reverse(F.collect_list("number").over(backwards.rowsBetween(-1, 0))),
         )
     )
-    configure({"spark.sql.shuffle.partitions": partitions})
+    configure({"spark.sql.shuffle.partitions": partitions, MIN_SLICE_ROWS: slice_rows})
     scanned = scan(
         skewed,
         ["key"],

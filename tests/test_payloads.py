@@ -113,6 +113,11 @@ def test_which_changes_yield_a_customer(spark):
     )
 
 
+def test_a_numeric_phone_reads_as_written(spark):
+    changes = numbered(spark, [addition(person("a", phone=phone)) for phone in (5550100200, 5550100200.0)])
+    assert_rows(customer_records(changes).select("phone"), [("5550100200",), ("5550100200.0",)])
+
+
 def test_field_types_are_those_written(spark):
     text = '{"a":"1", "b" : -1.5e3,"c":null,"d":["x",":","y"],"e":{"k":1,"k":2},"f":true,"a\\"b":"","f":"{","":0}'
     invalid = [text[:-1], '{"a":"\t"}', '{"a":"\\x"}', '{"a":01}', '{"a":1.}', '[{"a":1}]', '"a"', None]

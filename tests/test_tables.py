@@ -105,6 +105,7 @@ def test_a_load_revises_only_the_days_to_which_it_brings_something(spark, tmp_pa
     days = DailySummary(spark, output).days
     for _ in range(2):
         refresh_daily_summary(topic, output, 1, end=cut)
+        refresh_daily_summary(topic, output, 1)
         refresh_daily_summary(topic, output, 2, start=cut)
         assert_rows(days.read(), expected)
     assert_rows(days.batch(2), expected[1:])
