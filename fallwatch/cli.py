@@ -26,7 +26,7 @@ from fallwatch.plans import (
     topic_audits,
     views,
 )
-from fallwatch.session import build_session
+from fallwatch.session import build_session, scratch_folder
 from fallwatch.sinks.outputs import CONSOLE, Sink, open_sink
 from fallwatch.sources.dataset import read_table
 from fallwatch.sources.topics import Topic, open_topic
@@ -146,17 +146,50 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-# How an option is read and described, by the type of the parameter that it fills.
+# How an option is read, by the type of the parameter that it fills.
 _OPTIONS: dict[type, dict[str, Any]] = {
-    Topic: {"metavar": "TOPIC", "help": "kafka://host:port/name, or the path of a captured topic"},
-    DataFrame: {"metavar": "PATH", "help": "a Parquet file or folder"},
-    timedelta: {"type": duration, "metavar": "DURATION", "help": "such as 90m, 24h or 30d (default: %(default)s)"},
-    datetime: {"type": instant, "metavar": "TIME", "help": "an ISO time, UTC unless it has an offset"},
-    date: {"type": date.fromisoformat, "metavar": "DATE", "help": "yyyy-MM-dd (default: %(default)s)"},
+    Topic: {"metavar": "TOPIC"},
+    DataFrame: {"metavar": "PATH"},
+    timedelta: {"type": duration, "metavar": "DURATION"},
+    datetime: {"type": instant, "metavar": "TIME"},
+    date: {"type": date.fromisoformat, "metavar": "DATE"},
     bool: {"action": "store_true"},
-    int: {"type": int},
+    int: {"type": int, "metavar": "N"},
     str: {},
 }
+_FORMATS = """A TOPIC is kafka://host:port/name or the path of a captured topic. A DURATION is written like 90m, 24h
+or 30d. A TIME or DATE is in ISO form, and in UTC unless it has an offset."""
+_HELP = {
+    "risk": "the risk events",
+    "changes": "the changes to the key-value store",
+    "published": "the published scores",
+    "topic": "the topic to archive",
+    "source": "its name in the archive",
+    "customer_dump": "a listing of the customer set, as Parquet",
+    "dump_time": "when that listing was taken",
+    "step_tests": "the step timer's uploads, as Parquet",
+    "data_dir": "a folder with the five input tables",
+    "output": "the folder that the job keeps",
+    "folder": "that job's output folder",
+    "sql": "a query over the views",
+    "score_as_text": "publish the score as a JSON string",
+    "look_back": "how long before an event its record may be sent",
+    "look_ahead": "how long after an event its record may be sent",
+    "disorder": "how far out of time order messages may come",
+    "wait": "how long a score waits for its customer",
+    "late_after": "the delay from which an event is set aside",
+    "lateness": "drop readings that come later than this, to bound the state",
+    "checkpoint": "the checkpoint that the join will use",
+    "usual_score_lanes": "the lanes of an address that is not busy",
+    "load": "the number of this load",
+    "start": "take messages sent from this time on",
+    "end": "take messages sent before this time",
+    "model_path": "where to save the model",
+    "saved_model": "a model that was saved before",
+    "hold_out_from": "train before this time and forecast from it on",
+    "train_before": "train on periods that start before this day",
+    "predict_from": "predict periods that start from this day on",
+}
 
 
 def _parameters(job: Callable) -> list[tuple[inspect.Parameter, type]]:
@@ -169,8 +202,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     kinds = {kind for _, kind in _parameters(job)}
     for parameter, kind in _parameters(job):
         if kind in _OPTIONS:
-            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[kind], **presence)
+            option = {**_OPTIONS[kind], "help": _HELP[parameter.name], "required": parameter.default is parameter.empty}
+            if parameter.default and not option["required"]:
+                option |= {"default": parameter.default, "help": f"{option['help']} (default: %(default)s)"}
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
     repeatable = {"type": setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     if Topic in kinds:
         command.add_argument("--source-option", help="an option for Spark's Kafka or file source", **repeatable)
@@ -178,7 +213,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--output", default=CONSOLE, help="kafka://host:port/name, a folder, or console (default)")
         command.add_argument("--sink-option", help="an option for Spark's Kafka sink", **repeatable)
     if Run in kinds:
-        command.add_argument("--checkpoint", required=True, metavar="PATH", help="the job resumes from here")
+        command.add_argument("--checkpoint", metavar="PATH", help="where the job resumes; optional for the console")
         pace = command.add_mutually_exclusive_group()
         pace.add_argument("--until-caught-up", action="store_true", help="stop after what the sources hold now")
         pace.add_argument("--interval", help='time between micro-batches, such as "5 minutes"')
@@ -190,13 +225,21 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description, epilog=_FORMATS
         )
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser
 
 
+def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if "checkpoint" in options and options.checkpoint is None and options.output != CONSOLE:
+        parser.error("a job that writes to a topic or folder needs --checkpoint")
+    return options
+
+
 def execute(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job to its end. A streaming job ends when it is stopped, or when it has caught up."""
 
@@ -209,7 +252,8 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
         if kind is Sink:
             return sink()
         if kind is Run:
-            return Run(options.checkpoint, options.until_caught_up, options.interval)
+            checkpoint = options.checkpoint or scratch_folder(spark, options.command)
+            return Run(checkpoint, options.until_caught_up, options.interval)
         if kind is Topic:
             return open_topic(spark, getattr(options, name), dict(options.source_option))
         if kind is DataFrame:
@@ -224,5 +268,5 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+    options = parse_options(arguments)
     execute(build_session(f"fallwatch {options.command}"), options)

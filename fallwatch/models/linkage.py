@@ -70,10 +70,10 @@ def _with_sharers(versions: DataFrame) -> DataFrame:
 def _candidates(versions: DataFrame) -> DataFrame:
     """Pairs of versions (a, b) worth comparing.
 
-    There is a block for every way of agreeing on a name, a phone or a mailbox, alone or with other
-    fields, and each version is paired with the hub of each of its blocks. Two versions that are not
-    paired therefore share a hub that agrees with both on all that they agree on, which connects them
-    without the square of pairs that a common value would bring.
+    There is a block for each mailbox, and one for every way of agreeing on name, phone and birthday that
+    goes beyond the birthday alone. Each version is paired with the hub of each of its blocks. Two versions
+    that are not paired therefore share a hub that agrees with both as closely as they do with each other,
+    which connects them without the square of pairs that a common value would bring.
     """
     choices = ([None, *LEVELS[field].values()] for field in ("name", "phone", "birthday"))
     patterns = [[*filter(None, (name, phone, born))] for name, phone, born in product(*choices) if name or phone]

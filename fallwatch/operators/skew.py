@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 DEFAULT_LANES = 4
 
 
-def own_lane(spread_by: Sequence[str], lanes: Column) -> Column:
+def own_lane(spread_by: Sequence[str | Column], lanes: Column) -> Column:
     """The lane of a row. It is a hash, so a task that is run again sends the row the same way."""
     return F.pmod(F.xxhash64(*spread_by), lanes).cast("int")
 
@@ -28,13 +28,14 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the facts of each key out over several lanes.
 
-    ``spread_by`` names fact columns that vary within a key. The lane in the join key also gives both
-    sides a shuffle of their own, without which adaptive execution cannot split a partition that is
-    still too large: a dimension just grouped by the key would be joined where it lies.
+    ``spread_by`` names fact columns that vary within a key. Exact copies are parted by the partition that
+    they come from, which a retried task keeps. The lane in the join key also gives both sides a shuffle of
+    their own, without which adaptive execution cannot split a partition that is still too large: a
+    dimension just grouped by the key would be joined where it lies.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return unmatched dimension rows once per lane.")
-    facts = facts.withColumn("_lane", own_lane(spread_by, F.lit(lanes)))
+    facts = facts.withColumn("_lane", own_lane([*spread_by, F.spark_partition_id()], F.lit(lanes)))
     dimension = dimension.withColumn("_lane", every_lane(F.lit(lanes)))
     return facts.join(dimension, [*on, "_lane"], how).drop("_lane")
 

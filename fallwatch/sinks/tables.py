@@ -89,9 +89,11 @@ class MergeTable:
     ``combine`` reduces rows to the table's content, for instance to each key's newest row or to its
     sums. It must give the same result when applied to parts first. Each batch is stored combined, a read
     combines the last snapshot with the batches since, and every ``compact_every`` batches these become
-    the next snapshot.
+    the next snapshot. ``keep_batches`` leaves their folders in place afterwards.
     """
 
+    compact_every = 16
+
     def __init__(
         self,
         spark: SparkSession,
@@ -99,13 +101,11 @@ class MergeTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
         *,
-        compact_every: int = 16,
         keep_batches: bool = False,
     ) -> None:
         self._batches = BatchFolders(spark, f"{path}/batches", schema)
         self._snapshots = BatchFolders(spark, f"{path}/snapshots", schema)
         self._combine = combine
-        self._compact_every = compact_every
         self._keep_batches = keep_batches
 
     def has_passed(self, batch: int) -> bool:
@@ -118,7 +118,7 @@ class MergeTable:
         if self.has_passed(batch):
             return
         _, since = self._current_folders()
-        if len(since) >= self._compact_every:
+        if len(since) >= self.compact_every:
             self.compact()
         self._batches.write(self._combine(rows), batch)
 

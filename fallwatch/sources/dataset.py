@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch import schemas
+from fallwatch.sources.small_files import across_cores
 from fallwatch.sources.topics import FolderTopic
 
 # When a data folder's listing of the customer set was taken.
@@ -64,7 +65,7 @@ class Dataset:
     @property
     def step_tests(self) -> DataFrame:
         """Uploads from the step timer."""
-        return self._table("step_tests")
+        return across_cores(self._table("step_tests"), self._path("step_tests"), "test_id")
 
     @property
     def fall_followups(self) -> DataFrame:

@@ -1,15 +1,16 @@
 """Topics of raw records. Kafka and captured folders give the same columns, whole or as a stream."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fallwatch import files
 from fallwatch.schemas import MESSAGE_ID, RECORD
+from fallwatch.sources.small_files import across_cores
 
 KAFKA_SCHEME = "kafka://"
 
@@ -21,8 +22,6 @@ _KAFKA_COLUMNS = {
 }
 _BATCH_RECORDS_PER_CORE = 1_000_000
 _BATCH_BYTES_PER_CORE = 128 << 20
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSE_TASK_BYTES = 256 << 10
 
 
 class Topic(Protocol):
@@ -33,8 +32,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Everything that the topic holds now."""
 
-    def stream(self) -> DataFrame:
-        """The topic from its earliest record on, or from where a checkpoint left off."""
+    def stream(self, *, row_hash: bool = False) -> DataFrame:
+        """The topic from its earliest record on, or from where a checkpoint left off.
+
+        ``row_hash`` adds a column of that name which differs even between copies, and is the same in a replay.
+        """
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,10 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
-    def stream(self) -> DataFrame:
+    def stream(self, *, row_hash: bool = False) -> DataFrame:
         batch_records = self.spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE
-        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", batch_records))
+        records = self._load(self.spark.readStream.option("maxOffsetsPerTrigger", batch_records))
+        return records.withColumn("row_hash", F.xxhash64(*MESSAGE_ID)) if row_hash else records
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         defaults = {
@@ -79,26 +82,19 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         records = self.spark.read.schema(RECORD).options(**self.options).parquet(self.path)
-        return self._across_cores(records) if files.is_file(self.spark, self.path) else records
+        return across_cores(records, self.path, *MESSAGE_ID)
 
-    def stream(self) -> DataFrame:
+    def stream(self, *, row_hash: bool = False) -> DataFrame:
         reader = self.spark.readStream.schema(RECORD)
         if "maxFilesPerTrigger" not in self.options:
             reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
-        reader = reader.options(**self.options)
-        if not files.is_file(self.spark, self.path):
-            return reader.parquet(self.path)
-        # A file stream takes only folders and patterns, so the file is named by a pattern.
+        # A file stream takes only folders and patterns, so a single file is named by a pattern.
         folder, slash, name = self.path.rpartition("/")
-        return self._across_cores(reader.parquet(f"{folder}{slash}{{{name}}}"))
-
-    def _across_cores(self, records: DataFrame) -> DataFrame:
-        """Deal out a file too small for Spark to split among all cores, since parsing it is the main cost."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = files.size(self.spark, self.path)
-        if not _PARSE_TASK_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
-            return records
-        return records.repartition(min(cores, math.ceil(size / _PARSE_TASK_BYTES)), *MESSAGE_ID)
+        source = f"{folder}{slash}{{{name}}}" if files.is_file(self.spark, self.path) else self.path
+        records = reader.options(**self.options).parquet(source)
+        if row_hash:
+            records = records.withColumn("row_hash", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        return across_cores(records, self.path, *MESSAGE_ID)
 
 
 def batch_bytes(spark: SparkSession) -> int:

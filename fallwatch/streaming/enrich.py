@@ -27,8 +27,8 @@ def enriched_scores(risk: Topic, changes: Topic, run: Run) -> DataFrame:
 
     Either may come first, by any length of time, so both stay in the state store for good.
     """
-    scores = addressed_events(risk.stream()).select("customer", "score", *MESSAGE_ID)
-    records = customer_records(changes.stream()).select("email", "birthYear", *MESSAGE_ID)
+    scores = addressed_events(risk.stream(row_hash=True)).select("customer", "score", "row_hash")
+    records = customer_records(changes.stream(row_hash=True)).select("email", "birthYear", "row_hash")
     return lanes_for(risk, changes, run.checkpoint).join(scores, records).select(*ENRICHED)
 
 
@@ -71,8 +71,8 @@ def enrich_within_range(
     records = customer_records(_clocked(changes, "record_time", disorder))
     event_time = F.col("event_time")
     pairs = lanes_for(risk, changes, run.checkpoint).join(
-        scores.select("customer", "score", "event_time", *MESSAGE_ID),
-        records.select("email", "birthYear", "record_time", *MESSAGE_ID),
+        scores.select("customer", "score", "event_time", "row_hash"),
+        records.select("email", "birthYear", "record_time", "row_hash"),
         F.col("record_time").between(shifted(event_time, -look_back), shifted(event_time, look_ahead)),
     )
     return run.append(pairs.select("customer", "score", "birthYear", "event_time", "record_time"), sink)
@@ -80,7 +80,7 @@ def enrich_within_range(
 
 def _clocked(topic: Topic, name: str, disorder: timedelta) -> DataFrame:
     """A topic's stream with a watermark that every record moves on, even one that is then filtered out."""
-    return topic.stream().withColumnRenamed("msg_time", name).withWatermark(name, interval_text(disorder))
+    return topic.stream(row_hash=True).withColumnRenamed("msg_time", name).withWatermark(name, interval_text(disorder))
 
 
 def enrich_from_listing(risk: Topic, customer_dump: DataFrame, sink: Sink, run: Run) -> StreamingQuery:

@@ -16,7 +16,6 @@ from fallwatch import files
 from fallwatch.operators.customers import customer_records
 from fallwatch.operators.risk import addressed_events
 from fallwatch.operators.skew import every_lane, first_per_key, own_lane
-from fallwatch.schemas import MESSAGE_ID
 from fallwatch.sources.dataset import tagged
 from fallwatch.sources.topics import Topic
 from fallwatch.streaming.run import state_partitions
@@ -43,10 +42,10 @@ class Lanes:
         scores: DataFrame,
         records: DataFrame,
         *conditions: Column,
-        spread_scores_by: Sequence[str] = MESSAGE_ID,
-        spread_records_by: Sequence[str] = MESSAGE_ID,
+        spread_scores_by: Sequence[str] = ("row_hash",),
+        spread_records_by: Sequence[str] = ("row_hash",),
     ) -> DataFrame:
-        """The inner join on ``customer = email`` and any further conditions, without the message ids."""
+        """The inner join on ``customer = email`` and any further conditions, without the row hashes."""
 
         def score_lanes(address: str) -> Column:
             return _lane_count(address, self.hot_scores, self.usual_score_lanes)
@@ -59,7 +58,7 @@ class Lanes:
         records = records.withColumn("_column", own_lane(spread_records_by, record_lanes("email")))
         records = records.withColumn("_any_row", every_lane(score_lanes("email")))
         same_cell = F.expr("customer = email AND _row = _any_row AND _any_column = _column")
-        pairs = scores.drop(*MESSAGE_ID).join(records.drop(*MESSAGE_ID), [same_cell, *conditions])
+        pairs = scores.drop("row_hash").join(records.drop("row_hash"), [same_cell, *conditions])
         return pairs.drop("_row", "_any_row", "_column", "_any_column")
 
 

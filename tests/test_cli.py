@@ -21,7 +21,7 @@ def data_dir(tmp_path) -> str:
 
 @pytest.fixture
 def command(spark):
-    return lambda *words: cli.execute(spark, cli.build_parser().parse_args(list(map(str, words))))
+    return lambda *words: cli.execute(spark, cli.parse_options(list(map(str, words))))
 
 
 def test_publish_and_consume(spark, command, data_dir, tmp_path):
@@ -48,13 +48,20 @@ def test_a_report_prints_to_the_console_by_default(command, data_dir, capsys):
 
 
 def test_options_are_read_by_the_types_of_the_parameters():
-    parse = cli.build_parser().parse_args
+    parse = cli.parse_options
     hours = parse("monitor-hours --risk r --output o --checkpoint c --late-after 90m --source-option a=b=c".split())
     assert (hours.late_after, hours.source_option) == (timedelta(minutes=90), [("a", "b=c")])
     daily = parse("refresh-daily-summary --risk r --output o --load 3 --start 2025-04-01".split())
     assert (daily.load, daily.start, daily.end) == (3, datetime(2025, 4, 1, tzinfo=UTC), None)
 
 
+def test_only_the_console_does_without_a_checkpoint(command, data_dir, tmp_path, capsys):
+    command("emit-scores", "--risk", f"{data_dir}/risk_events.parquet", "--until-caught-up")
+    with pytest.raises(SystemExit):
+        command("emit-scores", "--risk", f"{data_dir}/risk_events.parquet", "--output", tmp_path / "scores")
+    assert "needs --checkpoint" in capsys.readouterr().err
+
+
 def test_every_command_explains_itself(capsys):
     parser = cli.build_parser()
     for job in cli.JOBS:

@@ -54,8 +54,8 @@ def test_a_job_keeps_running_past_bad_payloads_until_it_is_stopped(spark, rig):
     assert tuples(spark.read.parquet(rig.output)) == [("a@example.com", "1944")]
 
 
-def test_a_shared_account_is_spread_over_the_join_state(spark, rig):
-    events = [risk("desk" if number % 3 == 0 else f"user{number % 2_000}", 1.0) for number in range(12_000)]
+def test_even_copies_of_one_message_are_spread_over_the_join_state(spark, rig):
+    events = [risk("desk", 1.0)] * 4_000 + [risk(f"user{number % 2_000}", 1.0) for number in range(8_000)]
     rig.send(events, [saved("desk"), saved("desk")])
     settings = spark.conf.getAll
     enrich.emit_enriched_scores(rig.risk, rig.changes, rig.sink, rig.run).awaitTermination()
@@ -71,8 +71,8 @@ def test_a_shared_account_is_spread_over_the_join_state(spark, rig):
 
 def test_any_lanes_give_the_same_pairs(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
-    scores = addressed_events(data.risk_events).select("customer", "score", *MESSAGE_ID)
-    records = customer_records(data.store_changes).select("email", "birthYear", *MESSAGE_ID)
+    scores = addressed_events(data.risk_events).selectExpr("customer", "score", "msg_offset AS row_hash")
+    records = customer_records(data.store_changes).selectExpr("email", "birthYear", "msg_offset AS row_hash")
     lanes = Lanes({"desk@example.com": 7, "": 5}, {"desk@example.com": 3, " ": 2}, usual_score_lanes=1)
     assert_matches_sql(lanes.join(scores, records), duckdb_sql(enrich.risk_customer_join_stream), awkward_dir)
 

@@ -16,6 +16,7 @@ from fallwatch.crosscheck import duckdb_sql
 from fallwatch.plans import publishing
 from fallwatch.schemas import MESSAGE_ID
 from fallwatch.sinks.outputs import FolderSink
+from fallwatch.sinks.tables import MergeTable
 from fallwatch.sources.dataset import DUMP_TIME, Dataset
 from fallwatch.sources.topics import FolderTopic
 from fallwatch.streaming import alerts, archive, decode, enrich, graph, quarantine, routing, timeout, upserts, windows
@@ -115,6 +116,16 @@ def test_instalments_and_a_replayed_batch_change_nothing(spark, tmp_path, awkwar
     assert_matches_sql(case.read(spark, output), duckdb_sql(case.same_as), awkward_dir)
 
 
+def test_a_long_run_compacts_its_tables_between_batches(spark, tmp_path, awkward, awkward_dir, monkeypatch):
+    monkeypatch.setattr(MergeTable, "compact_every", 2)
+    for first in range(5):
+        add_file(tmp_path / "topic", awkward["risk_events"][first::5])
+    topic, output = FolderTopic(spark, str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"}), str(tmp_path / "output")
+    alerts.watch_overdue(topic, output, Run(str(tmp_path / "checkpoint"), until_caught_up=True)).awaitTermination()
+    assert not Path(output, "state", "spells", "batches", "batch=0").exists()
+    assert_matches_sql(alerts.read_reminders(spark, output), duckdb_sql(alerts.overdue_customer_stream), awkward_dir)
+
+
 def test_the_archive_holds_each_message_once_and_reads_as_a_topic(spark, tmp_path, awkward):
     output = run_in_instalments(spark, tmp_path, awkward, partial(archive.archive_topic, source="risk"))
     original = frame(spark, awkward["risk_events"])

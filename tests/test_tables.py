@@ -23,8 +23,8 @@ def add_up(rows):
     return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def sum_table(spark, path, **options) -> MergeTable:
-    return MergeTable(spark, str(path), "id bigint, n bigint", add_up, **options)
+def sum_table(spark, path) -> MergeTable:
+    return MergeTable(spark, str(path), "id bigint, n bigint", add_up)
 
 
 def ones(spark):
@@ -55,8 +55,9 @@ def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path))) == [(0, 1), (1, 1)]
 
 
-def test_compaction_keeps_the_content_and_bounds_the_folders(spark, tmp_path):
-    table = sum_table(spark, tmp_path, compact_every=2)
+def test_compaction_keeps_the_content_and_bounds_the_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MergeTable, "compact_every", 2)
+    table = sum_table(spark, tmp_path)
     for batch in range(7):
         table.merge(ones(spark), batch)
         table.merge(ones(spark), batch)
@@ -67,9 +68,10 @@ def test_compaction_keeps_the_content_and_bounds_the_folders(spark, tmp_path):
     assert folder_names(tmp_path / "batches") == {"batch=4", "batch=5", "batch=6"}
 
 
-def test_compaction_leaves_the_folders_of_former_runs(spark, tmp_path):
+def test_compaction_leaves_the_folders_of_former_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MergeTable, "compact_every", 1)
     sum_table(spark, tmp_path).merge(ones(spark), 0)
-    table = sum_table(spark, tmp_path, compact_every=1)
+    table = sum_table(spark, tmp_path)
     for batch in range(1, 4):
         table.merge(ones(spark), batch)
     assert tuples(table.read()) == [(0, 4), (1, 4)]
