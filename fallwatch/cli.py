@@ -78,6 +78,7 @@ TABLE_READERS = (
     alerts.read_alerts,
     alerts.read_reminders,
     daily.read_daily_summary,
+    engagement.read_active_customers,
 )
 REPORTS = (
     decoding.risk_event_parse,
@@ -184,6 +185,9 @@ _HELP = {
     "load": "the number of this load",
     "start": "take messages sent from this time on",
     "end": "take messages sent before this time",
+    "sketch_dir": "the folder of the daily sketches",
+    "first_day": "the first day to count",
+    "last_day": "the last day to count",
     "model_path": "where to save the model",
     "saved_model": "a model that was saved before",
     "hold_out_from": "train before this time and forecast from it on",

@@ -18,6 +18,8 @@ FEWEST_READINGS = 5
 
 # The search ends when no more than this share of customers would still change segment.
 _SETTLED_SHARE = 0.01
+# A squared distance up to this is floating-point error.
+_NO_DISTANCE = 1e-12
 
 Point = Sequence[float]
 
@@ -68,7 +70,7 @@ def _refilled(profiles: DataFrame, means: Mapping[int, Point], scales: Point) ->
     centres = dict(means)
     for label in sorted(set(range(SEGMENTS)) - set(centres)):
         distance, *point = profiles.agg(F.max(F.array(_nearest(centres, scales).distance, *MEASURES))).first()[0]
-        if distance > 1e-12:
+        if distance > _NO_DISTANCE:
             centres[label] = point
     return centres
 

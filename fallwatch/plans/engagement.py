@@ -1,5 +1,7 @@
 """How customers take up the assessments and how long they keep coming."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,12 +9,13 @@ from fallwatch.functions.clock import seconds_between, utc_date, week_start
 from fallwatch.operators.customers import customer_records
 from fallwatch.operators.ordered import exact_median
 from fallwatch.operators.risk import sound_events, with_typed_event
-from fallwatch.session import materialize
-from fallwatch.sinks.outputs import stored
+from fallwatch.session import materialize, scratch_folder
+from fallwatch.sinks.outputs import FolderSink
 from fallwatch.sources.dataset import Dataset
 
 HOURS_PER_WEEK = 168
 TRAILING_DAYS = 30
+SKETCH_SCHEMA = "risk_day date, sketch binary"
 
 # A sketch of 2 ** 14 registers takes 16 KiB at most and has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -77,6 +80,14 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_retention(Dataset(spark, data_dir).risk_events)
 
 
-def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_customers_approx(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
     """Store the daily sketches, and estimate daily and 30-day counts of assessed customers from them."""
-    return active_customers(stored(daily_sketches(Dataset(spark, data_dir).risk_events), "daily-sketches"))
+    sketches = FolderSink(sketch_dir or scratch_folder(spark, "daily-sketches"))
+    sketches.write(daily_sketches(Dataset(spark, data_dir).risk_events))
+    return active_customers(sketches.read(spark, SKETCH_SCHEMA))
+
+
+def read_active_customers(spark: SparkSession, sketch_dir: str, first_day: date, last_day: date) -> DataFrame:
+    """Estimate from stored daily sketches how many customers were assessed in any range of days."""
+    days = FolderSink(sketch_dir).read(spark, SKETCH_SCHEMA).where(F.col("risk_day").between(first_day, last_day))
+    return days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))

@@ -1,7 +1,9 @@
 """What several streaming jobs remember between batches: the rows already seen, and the time."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,10 @@ def first_sightings(stream: DataFrame, time: str | None = None, lateness: timede
     may still come. Older ones are then forgotten, and dropped if they do come.
     """
 
-    def without_local_copies(chunks):
-        import pyarrow
-
+    # Nested, so that it is sent to the executors by value and they need not import this package.
+    def without_local_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            yield from pyarrow.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
 
     # Streaming deduplication has no map-side step, so a producer stuck resending one payload would fill one task.
     thinned = stream.mapInArrow(without_local_copies, stream.schema)

@@ -2,12 +2,12 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from fallwatch.operators.risk import readings
-from fallwatch.plans.engagement import active_customers, active_customers_approx, daily_sketches
+from fallwatch.plans.engagement import active_customers, active_customers_approx, daily_sketches, read_active_customers
 from fallwatch.plans.population import QUANTILES, graph_point_sample, graph_points, score_quantiles_approx
 from fallwatch.sources.dataset import Dataset
 from tests.compare import decoded_rows, tuples
@@ -43,6 +43,17 @@ def test_active_customer_estimates_are_close(spark, data_dir):
         assert (daily, trailing) == pytest.approx((len(active[day]), len(month)), rel=0.05, abs=2)
 
 
+def test_stored_sketches_answer_any_range_of_days(spark, sample_dir, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    sketch_dir = str(tmp_path / "sketches")
+    active_customers_approx(spark, sample_dir, sketch_dir)
+    for first, last in [("2025-02-10", "2025-05-03"), ("2025-02-10", "2025-02-10"), ("2020-01-01", "2020-12-31")]:
+        select = f"SELECT count(DISTINCT customer) FROM risk_rows WHERE risk_time::DATE BETWEEN '{first}' AND '{last}'"
+        ((exact,),) = decoded_rows(select, sample_dir)
+        estimate = read_active_customers(spark, sketch_dir, date.fromisoformat(first), date.fromisoformat(last))
+        assert estimate.first().customers == pytest.approx(exact, rel=0.05)
+
+
 def test_a_daily_sketch_stays_small_and_accurate_for_many_customers(spark):
     events = spark.range(200_000).selectExpr("binary(to_json(struct(id AS customer, '2025-03-03' AS riskDate))) value")
     sketches = daily_sketches(events)

@@ -40,8 +40,9 @@ def rig(spark, tmp_path) -> Rig:
     return Rig(spark, tmp_path)
 
 
-def test_a_job_keeps_running_past_bad_payloads_until_it_is_stopped(spark, rig):
-    query = decode.emit_birth_years(rig.changes, rig.sink, Run(rig.run.checkpoint))
+@pytest.mark.parametrize("interval", [None, "1 second"])
+def test_a_job_keeps_running_past_bad_payloads_until_it_is_stopped(spark, rig, interval):
+    query = decode.emit_birth_years(rig.changes, rig.sink, Run(rig.run.checkpoint, interval=interval))
     try:
         # Made-up corrupt records: an empty entry list, one character of base64, and bytes that are no text.
         rig.send(changes=[record(addition()), record(addition(zSetEntries=[{"element": "e"}])), record(b"\xff")])
@@ -143,11 +144,19 @@ def test_a_reminder_falls_due_without_any_event_of_its_customer(spark, rig):
         assert_rows(notices.changes(batch), changes)
 
 
-def test_a_lateness_limit_drops_readings_beyond_it(spark, rig):
-    for events in ([risk("a", 1, at(days=50))], [risk("a", 2, at(days=49)), risk("a", 3, at())]):
+@pytest.mark.parametrize(
+    ("job", "read", "counted"),
+    [
+        (windows.track_visits, windows.read_visits, 2),
+        (windows.track_four_week_levels, windows.read_four_week_levels, 2 * 4),
+    ],
+)
+def test_a_lateness_limit_drops_readings_beyond_it(spark, rig, job, read, counted):
+    newest = risk("a", 1, at(days=50))
+    for events in ([newest], [newest, risk("a", 2, at(days=49)), risk("a", 3, at())]):
         rig.send(events)
-        windows.track_visits(rig.risk, rig.output, rig.run, timedelta(days=7)).awaitTermination()
-    assert tuples(windows.read_visits(spark, rig.output).select("mean_score")) == [(1.0,), (2.0,)]
+        job(rig.risk, rig.output, rig.run, timedelta(days=7)).awaitTermination()
+    assert sum(row.readings for row in read(spark, rig.output).collect()) == counted
 
 
 def test_late_events_go_to_the_side_output(spark, rig):
