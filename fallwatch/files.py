@@ -45,16 +45,20 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small document, such as a model's parameters."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Store a small document, such as a model's parameters."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)
