@@ -1,6 +1,7 @@
 """Numpy helpers for ragged arrays and 64-bit hashes."""
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -22,9 +23,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in at least one of the half-open ranges."""
-    depth = np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)
-    return np.cumsum(depth[:size]) > 0
+    """Which of ``size`` positions lie in at least one of some half-open ranges, which come in order."""
+    starts = np.maximum(starts, np.append(0, stops)[:-1])
+    mask = np.zeros(size, bool)
+    mask[ranges(starts, stops - starts)] = True
+    return mask
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -44,14 +47,41 @@ def even_slices(weights: np.ndarray, budget: int) -> Iterator[slice]:
             yield slice(start, stop)
 
 
+def sorted_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in order, and the position that each came from.
+
+    Numpy sorts values four times as fast as it sorts positions by them. So each key's position is put below its
+    leading bits, and the few keys that those leave in the wrong order are mended afterwards.
+    """
+    position_bits = len(keys).bit_length()
+    dropped = max(0, int(keys.max(initial=0)).bit_length() + position_bits - 64)
+    packed = keys.view(np.uint64) >> dropped << position_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64) & (1 << position_bits) - 1
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        mended = np.argsort(keys, kind="stable")
+        return keys[mended], order[mended]
+    return keys, order
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative 64-bit keys in order, and each key's place among them."""
+    keys, order = sorted_keys(keys)
+    is_new = run_starts(keys)
+    codes = np.empty(len(keys), np.int32)
+    codes[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return keys.compress(is_new), codes
+
+
 def row_codes(*columns: np.ndarray) -> np.ndarray:
     """Number the distinct rows of non-negative integer columns from 0, in their sort order."""
-    codes = columns[0].astype(np.int64)
+    codes = columns[0].astype(np.int64, copy=False)
     for column in columns[1:]:
         if (int(codes.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 1 << 63:
-            codes, column = row_codes(codes), row_codes(column)
+            codes, column = row_codes(codes).astype(np.int64), row_codes(column)
         codes = codes * (int(column.max(initial=0)) + 1) + column
-    return np.unique(codes, return_inverse=True)[1]
+    return distinct_keys(codes)[1]
 
 
 def examples(codes: np.ndarray) -> np.ndarray:
@@ -65,7 +95,8 @@ def mixed(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of integer columns."""
     state = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
-        state += column.astype(np.uint64) + _GOLDEN
+        state += column.astype(np.uint64, copy=False)
+        state += _GOLDEN
         for multiplier in _MIXERS:
             state ^= state >> 30
             state *= multiplier
@@ -78,7 +109,13 @@ def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     count = len(hashes) - width + 1
     if count <= 0:
         return np.empty(0, np.uint64)
+    powers, inverse_powers = _powers(1 << len(hashes).bit_length())
     sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * np.cumprod(np.full(len(hashes), _GOLDEN)), out=sums[1:])
-    inverse = np.uint64(pow(int(_GOLDEN), -1, 1 << 64))
-    return (sums[width:] - sums[:count]) * np.cumprod(np.full(count, inverse))
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return (sums[width:] - sums[:count]) * inverse_powers[:count]
+
+
+@lru_cache(maxsize=2)
+def _powers(count: int) -> list[np.ndarray]:
+    bases = _GOLDEN, np.uint64(pow(int(_GOLDEN), -1, 1 << 64))
+    return [np.cumprod(np.full(count, base)) for base in bases]

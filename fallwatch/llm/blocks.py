@@ -1,7 +1,7 @@
 """Joins on words and n-grams that move compressed blocks of keys instead of one Spark row per key.
 
-A Spark row for every word takes ten times the bytes of the text. Here a row holds a *block*: a small Arrow
-table with the number of the group that it belongs to. Documents are stored once in blocks called *bundles*.
+A Spark row for every word takes ten times the bytes of the text. Here a row holds a *block*: a few named
+arrays with the number of the group that it belongs to. Documents are stored once in blocks called *bundles*.
 A bundle sends each of its distinct keys to the *shard* that owns the key's hash, and the shard replies. Spark
 does the grouping in between, and the texts themselves are never shuffled.
 
@@ -9,11 +9,13 @@ There are as many shards as bundles, and a bundle sends a key only once. So ever
 one bundle, however frequent a key is.
 """
 
+import json
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from fallwatch.llm.arrays import even_slices, offsets_of, run_starts
 from fallwatch.llm.tables import freeing_shuffles, shuffle_partitions
+from fallwatch.llm.words import byte_strings
 from fallwatch.llm.workers import Columns, row_weights, ship_package
 
 # The session setting for the most blocks that one group's rows are split into in one shuffle.
@@ -35,38 +38,52 @@ _DEFAULT_FAN_OUT = 512
 
 BUNDLE_BYTES = 4 << 20
 
+# Numbers as numpy arrays, and byte strings as Arrow arrays of the type ``large_binary``.
+Block = dict[str, np.ndarray | pa.Array]
+
 _BLOCKS = "block long, payload binary"
 # A prime, so that the bundle numbers of all input partitions spread evenly under any modulus.
 _BUNDLES_PER_PARTITION = 1_000_003
 
 
-def _transposed(table: pa.Table, shape: tuple[int, int]) -> pa.RecordBatch:
-    """Regroup the bytes of 64-bit numbers by significance, or back. Small numbers compress far better so."""
-    columns = [column.combine_chunks() for column in table.columns]
-    for place, column in enumerate(columns):
-        if column.type in (pa.int64(), pa.uint64()) and len(column) and not column.null_count:
-            numbers = column.to_numpy()
-            columns[place] = pa.array(numbers.view(np.uint8).reshape(shape).T.ravel().view(numbers.dtype))
-    return pa.record_batch(columns, names=table.column_names)
+@cache
+def _codec() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    return zstandard.ZstdCompressor(level=3), zstandard.ZstdDecompressor()
 
 
-def _pack(table: pa.Table) -> bytes:
-    batch, sink = _transposed(table, (-1, 8)), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as writer:
-        writer.write_batch(batch)
-    return zstandard.compress(sink.getvalue(), 3)
+def lengths_and_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return np.diff(offsets), np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
 
 
-def _unpack(payload: bytes) -> pa.RecordBatch:
-    return _transposed(pa.ipc.open_stream(zstandard.decompress(payload)).read_all(), (8, -1))
+def _pack(block: Block) -> bytes:
+    """A line that lists the arrays, then their bytes by significance, in which order small numbers compress best."""
+    layout, planes = [], []
+    for name, column in block.items():
+        for array in lengths_and_bytes(column) if isinstance(column, pa.Array) else [column]:
+            layout.append((name, array.dtype.char, array.itemsize, len(array)))
+            planes.append(array.view(np.uint8).reshape(-1, array.itemsize).T.ravel())
+    return _codec()[0].compress(b"".join([json.dumps(layout).encode(), b"\n", *planes]))
 
 
-def _unpack_all(payloads: list[bytes]) -> pa.Table | None:
-    return pa.Table.from_batches(list(map(_unpack, payloads))).combine_chunks() if payloads else None
+def _unpack(payloads: list[bytes]) -> Block | None:
+    """The concatenation of some packed blocks."""
+    planes, block = defaultdict(list), {}
+    for payload in payloads:
+        data = _codec()[1].decompress(payload)
+        position = data.index(b"\n") + 1
+        for name, kind, width, count in json.loads(data[:position]):
+            planes[name, kind].append(np.frombuffer(data, np.uint8, width * count, position).reshape(width, count))
+            position += width * count
+    for (name, kind), parts in planes.items():
+        array = np.stack(np.concatenate(parts, axis=1), axis=1).view(kind).ravel()
+        block[name] = byte_strings(array, offsets_of(block[name])) if name in block else array
+    return block or None
 
 
-def as_block(number: int, columns: Columns) -> Columns:
-    return {"block": [number], "payload": [_pack(pa.table(columns))]}
+def as_block(number: int, block: Block) -> Columns:
+    return {"block": [number], "payload": [_pack(block)]}
 
 
 def store_blocks(blocks: DataFrame, path: str) -> DataFrame:
@@ -85,7 +102,7 @@ def store_blocks(blocks: DataFrame, path: str) -> DataFrame:
 def per_block(
     work: Callable[..., Columns | None], held: DataFrame | None, *sent: DataFrame, schema: str | StructType = _BLOCKS
 ) -> DataFrame:
-    """Call ``work(number, *tables)`` once for each block number, with a table or None from each input.
+    """Call ``work(number, *blocks)`` once for each block number, with a block or None from each input.
 
     ``held`` is a stored table with one block for each number, or None if there is no such input. Each of
     ``sent`` may have many blocks for a number, which are concatenated in no particular order.
@@ -94,7 +111,7 @@ def per_block(
     arrow_schema, inputs = to_arrow_schema(fields), len(sent)
 
     def result(number: int, *payloads: list[bytes]) -> pa.Table:
-        columns = work(number, *map(_unpack_all, payloads))
+        columns = work(number, *map(_unpack, payloads))
         return arrow_schema.empty_table() if columns is None else pa.table(dict(columns), schema=arrow_schema)
 
     def by_input(blocks: pa.Table) -> list[list[bytes]]:
@@ -143,55 +160,63 @@ class Shards:
         return cls(max(1, count), max(2, int(spark.conf.get(FAN_OUT, str(_DEFAULT_FAN_OUT)))))
 
     def owners(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(self.count)).astype(np.int64)
+        return ((hashes >> 32) * np.uint64(self.count) >> 32).view(np.int64)
 
-    def send(self, work: Callable[..., Columns | None], held: DataFrame | None, *sent: DataFrame) -> DataFrame:
+    def send(self, work: Callable[..., Block | None], held: DataFrame | None, *sent: DataFrame) -> DataFrame:
         """Like ``per_block``, for work that returns rows with the number of their group in a column ``to``."""
         hops = next(hops for hops in range(1, 64) if self.fan_out**hops >= self.count)
         base = math.ceil(self.count ** (1 / hops))
 
-        def split(sender: int, rows: pa.Table, hop: int) -> Columns:
-            to = rows["to"].to_numpy()
-            if hop < hops:
-                to = sender % base**hops // base**hop * base**hop + to % base**hop
-            else:
-                rows = rows.drop_columns("to")
-            order = _stable_order(to)
-            starts = np.flatnonzero(run_starts(to[order]))
-            parts = (rows.take(order[start:stop]) for start, stop in pairwise([*starts, len(order)]))
-            return {"block": to[order[starts]], "payload": [_pack(part) for part in parts]}
-
-        def first_hop(sender: int, *tables: pa.Table | None) -> Columns | None:
-            rows = work(sender, *tables)
-            return None if rows is None else split(sender, pa.table(dict(rows)), 1)
+        def split(sender: int, rows: Block, hop: int) -> Columns:
+            span = base**hop
+            to = rows.pop("to") if hop == hops else sender % base**hops // span * span + rows["to"] % span
+            if (to[1:] < to[:-1]).any():
+                order = _stable_order(to)
+                to, rows = to.take(order), {name: column.take(order) for name, column in rows.items()}
+            starts = np.flatnonzero(run_starts(to)).tolist()
+            parts = ({name: rows[name][start:stop] for name in rows} for start, stop in pairwise([*starts, len(to)]))
+            return {"block": to[starts], "payload": list(map(_pack, parts))}
+
+        def first_hop(sender: int, *blocks: Block | None) -> Columns | None:
+            rows = work(sender, *blocks)
+            return None if rows is None else split(sender, rows, 1)
 
         blocks = per_block(first_hop, held, *sent)
         for hop in range(2, hops + 1):
             blocks = per_block(lambda relay, rows, hop=hop: split(relay, rows, hop), None, blocks)
         return blocks
 
-    def ask(self, asker: int, hashes: np.ndarray, **columns) -> Columns:
-        """Rows for ``send`` that carry distinct keys to their owners, marked so that a reply finds its way."""
+    def ask(self, asker: int, hashes: np.ndarray, **columns) -> Block:
+        """Rows for ``send`` that carry distinct keys to their owners, marked so that a reply finds its way.
+
+        The tickets are consecutive for each owner, and so take next to no room in a block.
+        """
         to = self.owners(hashes)
-        return {"to": to, "asker": np.full(len(to), asker), "ticket": self._tickets(to), **columns}
+        order = _stable_order(to)
+        columns = {name: column.take(order) for name, column in {"to": to, **columns}.items()}
+        return {"asker": np.full(len(to), asker), "ticket": np.arange(len(to), dtype=np.int32), **columns}
 
     @staticmethod
-    def reply(asked: pa.Table, **columns) -> Columns:
+    def reply(asked: Block, **columns) -> Block:
         """Rows for ``send`` that carry one answer to each of the rows that were asked."""
         return {"to": asked["asker"], "ticket": asked["ticket"], **columns}
 
-    def answers(self, replies: pa.Table, hashes: np.ndarray) -> pa.Table:
+    def answers(self, replies: Block, hashes: np.ndarray) -> Block:
         """The replies to ``ask`` in the order of the keys that it was given."""
         arrival = np.empty(len(hashes), np.int64)
-        arrival[replies["ticket"].to_numpy()] = np.arange(len(hashes))
-        return replies.drop_columns("ticket").take(arrival[self._tickets(self.owners(hashes))])
+        arrival[_stable_order(self.owners(hashes)).take(replies["ticket"])] = np.arange(len(hashes))
+        return {name: column.take(arrival) for name, column in replies.items() if name != "ticket"}
 
-    @staticmethod
-    def _tickets(owners: np.ndarray) -> np.ndarray:
-        """Serial numbers that are consecutive for each owner, and so take next to no room in a block."""
-        tickets = np.empty(len(owners), np.int64)
-        tickets[_stable_order(owners)] = np.arange(len(owners))
-        return tickets
+
+def block_of_rows(rows: pa.Table) -> Block:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return {"rows": np.frombuffer(sink.getvalue(), np.uint8)}
+
+
+def rows_of_block(bundle: Block) -> pa.Table:
+    return pa.ipc.open_stream(pa.py_buffer(bundle["rows"])).read_all()
 
 
 @dataclass(frozen=True)
@@ -203,25 +228,36 @@ class Bundles:
     fields: StructType
 
     @classmethod
-    def store(cls, docs: DataFrame, path: str, bundle_bytes: int = BUNDLE_BYTES) -> "Bundles":
-        """Bundle the rows where they lie, in one pass without a shuffle, so that no key can make a bundle large."""
+    def store(
+        cls,
+        docs: DataFrame,
+        path: str,
+        bundle_bytes: int = BUNDLE_BYTES,
+        digest: Callable[[pa.ChunkedArray], Block] | None = None,
+    ) -> "Bundles":
+        """Bundle the rows where they lie, in one pass without a shuffle, so that no key can make a bundle large.
+
+        With ``digest``, a bundle holds the arrays that this makes of its texts, in place of the texts.
+        """
         ship_package(docs.sparkSession)
 
         def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = TaskContext.get().partitionId() * _BUNDLES_PER_PARTITION
             for number, rows in enumerate(_even_tables(batches, bundle_bytes), first):
-                yield pa.record_batch({"block": [number], "payload": [_pack(rows)]})
+                arrays, rows = (digest(rows["text"]), rows.drop_columns("text")) if digest else ({}, rows)
+                yield pa.record_batch(as_block(number, block_of_rows(rows) | arrays))
 
         blocks = store_blocks(docs.mapInArrow(bundled, _BLOCKS), path)
-        return cls(blocks, Shards.of(docs.sparkSession, blocks.count()), docs.schema)
+        return cls(blocks, Shards.of(docs.sparkSession, blocks.count()), (docs.drop("text") if digest else docs).schema)
 
     def annotated(self, compute: Callable[..., Columns], schema: str, *sent: DataFrame) -> DataFrame:
-        """The rows again, with the columns of ``compute(rows, *tables)`` in place of any with their names."""
+        """The rows again, with the columns of ``compute(bundle, *blocks)`` in place of any with their names."""
         added = StructType.fromDDL(schema)
         fields = {field.name.lower(): field for field in [*self.fields, *added]}
 
-        def work(_: int, rows: pa.Table, *tables: pa.Table | None) -> Columns:
-            return {**dict(zip(rows.column_names, rows.columns)), **compute(rows, *tables)}
+        def work(_: int, bundle: Block, *blocks: Block | None) -> Columns:
+            rows = rows_of_block(bundle)
+            return {**dict(zip(rows.column_names, rows.columns)), **compute(bundle, *blocks)}
 
         return per_block(work, self.blocks, *sent, schema=StructType(list(fields.values())))
 

@@ -9,23 +9,24 @@ With c* the Good-Turing discounted count, h a history and h' that history withou
 exactly one. The mass freed from single words is the probability of the unknown word.
 
 N-grams are sharded by their last two words and histories by all theirs, so the followers of a frequent word
-spread over all shards. No count is pruned, and only the counts of counts reach the application's process.
+spread over all shards. No count is pruned, and only the counts of counts are collected. Words are told apart by
+64-bit hashes, and n-grams by the numbers of their words.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch import files
-from fallwatch.llm.arrays import examples, mixed, ranges, row_codes
-from fallwatch.llm.blocks import BUNDLE_BYTES, Bundles, Shards, as_block, per_block, store_blocks
+from fallwatch.llm.arrays import distinct_keys, examples, mixed, offsets_of, row_codes
+from fallwatch.llm.blocks import BUNDLE_BYTES, Block, Bundles, Shards, as_block, per_block, store_blocks
 from fallwatch.llm.tables import in_fold, read_table, stored
-from fallwatch.llm.words import Words, distinct, string_hashes, text_bytes
+from fallwatch.llm.words import Words, text_bytes
 from fallwatch.llm.workers import Columns
 from fallwatch.session import scratch_folder
 
@@ -33,7 +34,7 @@ from fallwatch.session import scratch_folder
 MAX_DISCOUNTED = 5
 
 _UNKNOWN, _START, _FIRST_WORD = 0, 1, 2
-_END = b""
+_END_HASH = 0
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 Keys = list[np.ndarray]
@@ -77,12 +78,12 @@ def _with_reserve(total: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.
     return total + (freed == 0), freed + (freed == 0)
 
 
-def _key_columns(keys: Keys) -> Columns:
+def _key_columns(keys: Keys) -> Block:
     return {f"w{place}": column for place, column in enumerate(keys)}
 
 
-def _keys_of(table: pa.Table, width: int) -> Keys:
-    return [table[f"w{place}"].to_numpy() for place in range(width)]
+def _keys_of(table: Block, width: int) -> Keys:
+    return [table[f"w{place}"] for place in range(width)]
 
 
 def _grouped(keys: Keys) -> tuple[Keys, np.ndarray]:
@@ -96,55 +97,62 @@ def _sums(codes: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
     return np.bincount(codes, values, size).astype(values.dtype)
 
 
-def _matching_sums(table: pa.Table | None, width: int, wanted: Keys, *columns: str) -> list[np.ndarray]:
+def _matching_sums(table: Block | None, width: int, wanted: Keys, *columns: str) -> list[np.ndarray]:
     """For each wanted key, the sums of columns over the rows of a shard whose key ends in it."""
     if table is None:
         return [np.zeros(len(wanted[0])) for _ in columns]
     own = _keys_of(table, width)[-len(wanted) :]
     codes = row_codes(*(np.concatenate(both) for both in zip(own, wanted)))
-    return [_sums(codes[: len(table)], table[name].to_numpy(), len(codes))[codes[len(table) :]] for name in columns]
+    own_codes, wanted_codes = np.split(codes, [len(own[0])])
+    return [_sums(own_codes, table[name], len(codes)).take(wanted_codes) for name in columns]
+
+
+def _tokenized(texts: pa.ChunkedArray) -> Block:
+    """The hashes of a bundle's distinct tokens, each token's place among them, and how many each text has."""
+    words = Words([text.lower() for text in text_bytes(texts)])
+    hashes, codes = distinct_keys(np.insert(words.hashes(), words.offsets[1:], _END_HASH))
+    return {"hashes": hashes, "codes": codes, "lengths": words.counts + 1}
 
 
 class _Tokens:
-    """The tokens of one bundle: each text's lower-cased words, then its end."""
-
-    def __init__(self, rows: pa.Table, shards: Shards, word_replies: pa.Table | None = None) -> None:
-        words = Words([text.lower() for text in text_bytes(rows["text"])])
-        vocabulary, codes = distinct(words.strings())
-        self.words = pa.concat_arrays([vocabulary, pa.array([_END], vocabulary.type)])
-        self.hashes = string_hashes(self.words)
-        self.codes = np.insert(codes, words.offsets[1:], len(vocabulary))
-        self.lengths = words.counts + 1
-        if word_replies is not None:
-            known = shards.answers(word_replies, self.hashes)
-            self.ids, self.counts = (known[name].to_numpy()[self.codes] for name in ("id", "count"))
+    """The tokens of one bundle, with what the vocabulary knows of them."""
+
+    def __init__(self, bundle: Block, shards: Shards, word_replies: Block) -> None:
+        self._codes, self._known = bundle["codes"], shards.answers(word_replies, bundle["hashes"])
+        self.lengths, self.offsets = bundle["lengths"], offsets_of(bundle["lengths"])
+        self.ids = self._known["id"].take(self._codes)
+
+    @cached_property
+    def counts(self) -> np.ndarray:
+        return self._known["count"].take(self._codes)
 
     def histories(self, width: int) -> Keys:
         """The ids of the words before each token, oldest first, with start marks before a text's first word."""
-        place = ranges(np.zeros_like(self.lengths), self.lengths)
-        return [np.where(place >= back, np.roll(self.ids, back), _START) for back in range(width, 0, -1)]
+        columns = [self.ids]
+        for _ in range(width):
+            columns.insert(0, np.roll(columns[0], 1))
+            columns[0][self.offsets[:-1]] = _START
+        return columns[:-1]
 
     def ngrams(self, order: int) -> Keys:
         return [*self.histories(order - 1), self.ids]
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, np.cumsum(self.lengths) - self.lengths)
+        return np.add.reduceat(values, self.offsets[:-1])
 
 
 def _count_words(bundles: Bundles) -> DataFrame:
-    """Shards of (word, id, count). Frequent words get small ids, which compress well."""
+    """Shards of (word, id, count), by the word's hash. Frequent words get small ids, which compress well."""
     shards = bundles.shards
 
-    def count(_: int, rows: pa.Table) -> Columns:
-        tokens = _Tokens(rows, shards)
-        return {"to": shards.owners(tokens.hashes), "word": tokens.words, "count": np.bincount(tokens.codes)}
+    def count(_: int, bundle: Block) -> Block:
+        return {"to": shards.owners(bundle["hashes"]), "word": bundle["hashes"], "count": np.bincount(bundle["codes"])}
 
-    def number(shard: int, counted: pa.Table) -> Columns:
-        words, codes = distinct(counted["word"])
-        counts = _sums(codes, counted["count"].to_numpy())
-        ranked = pa.table({"word": words, "count": counts}).sort_by([("count", "descending"), ("word", "ascending")])
-        ids = _FIRST_WORD + shard + shards.count * np.arange(len(words))
-        return as_block(shard, {"word": ranked["word"], "id": ids, "count": ranked["count"]})
+    def number(shard: int, counted: Block) -> Columns:
+        words, codes = distinct_keys(counted["word"])
+        counts = _sums(codes, counted["count"])
+        ranks = examples(np.argsort(-counts, kind="stable"))
+        return as_block(shard, {"word": words, "id": _FIRST_WORD + shard + shards.count * ranks, "count": counts})
 
     return per_block(number, None, shards.send(count, bundles.blocks))
 
@@ -152,17 +160,18 @@ def _count_words(bundles: Bundles) -> DataFrame:
 def _look_up_words(blocks: DataFrame, vocabulary: DataFrame, shards: Shards) -> DataFrame:
     """The id and count of each bundle's distinct words, stored because every later pass needs them."""
 
-    def ask(bundle: int, rows: pa.Table) -> Columns:
-        tokens = _Tokens(rows, shards)
-        return shards.ask(bundle, tokens.hashes, word=tokens.words)
+    def ask(number: int, bundle: Block) -> Block:
+        return shards.ask(number, bundle["hashes"], word=bundle["hashes"])
 
-    def answer(_: int, known: pa.Table | None, asked: pa.Table | None) -> Columns | None:
+    def answer(_: int, known: Block | None, asked: Block | None) -> Block | None:
         if asked is None:
             return None
-        if known is None:
-            return Shards.reply(asked, id=np.full(len(asked), _UNKNOWN), count=np.zeros(len(asked), np.int64))
-        found = known.select(["id", "count"]).take(pc.index_in(asked["word"], known["word"]))
-        return Shards.reply(asked, id=found["id"].fill_null(_UNKNOWN), count=found["count"].fill_null(0))
+        ids, counts = np.full(len(asked["word"]), _UNKNOWN), np.zeros(len(asked["word"]), np.int64)
+        if known:
+            places = np.searchsorted(known["word"][:-1], asked["word"])
+            found = known["word"][places] == asked["word"]
+            ids[found], counts[found] = known["id"][places[found]], known["count"][places[found]]
+        return Shards.reply(asked, id=ids, count=counts)
 
     return stored(shards.send(answer, vocabulary, shards.send(ask, blocks)), "word-ids")
 
@@ -171,17 +180,17 @@ def _count_ngrams(bundles: Bundles, word_ids: DataFrame, order: int) -> DataFram
     """Shards of (w0, w1, ..., count, word_count). The counts of shorter n-grams are sums within a shard."""
     shards = bundles.shards
 
-    def tally(keys: Keys, counts: np.ndarray, word_counts: np.ndarray) -> tuple[Keys, Columns]:
+    def tally(keys: Keys, counts: np.ndarray, word_counts: np.ndarray) -> tuple[Keys, Block]:
         keys, codes = _grouped(keys)
         return keys, {**_key_columns(keys), "count": _sums(codes, counts), "word_count": word_counts[examples(codes)]}
 
-    def count(_: int, rows: pa.Table, word_replies: pa.Table) -> Columns:
-        tokens = _Tokens(rows, shards, word_replies)
+    def count(_: int, bundle: Block, word_replies: Block) -> Block:
+        tokens = _Tokens(bundle, shards, word_replies)
         keys, columns = tally(tokens.ngrams(order), np.ones_like(tokens.ids), tokens.counts)
         return {"to": shards.owners(mixed(*keys[-2:])), **columns}
 
-    def add_up(shard: int, counted: pa.Table) -> Columns:
-        _, columns = tally(_keys_of(counted, order), counted["count"].to_numpy(), counted["word_count"].to_numpy())
+    def add_up(shard: int, counted: Block) -> Columns:
+        _, columns = tally(_keys_of(counted, order), counted["count"], counted["word_count"])
         return as_block(shard, columns)
 
     return per_block(add_up, None, shards.send(count, bundles.blocks, word_ids))
@@ -198,11 +207,11 @@ def _fit_smoothing(vocabulary: DataFrame, ngrams: DataFrame, order: int) -> Smoo
             "tokens": np.concatenate([_sums(bins, own, size) for bins, own in binned]),
         }
 
-    def of_words(_: int, shard: pa.Table) -> Columns:
-        return frequencies_of({1: shard["count"].to_numpy()})
+    def of_words(_: int, shard: Block) -> Columns:
+        return frequencies_of({1: shard["count"]})
 
-    def of_ngrams(_: int, shard: pa.Table) -> Columns:
-        keys, counts = _keys_of(shard, order), shard["count"].to_numpy()
+    def of_ngrams(_: int, shard: Block) -> Columns:
+        keys, counts = _keys_of(shard, order), shard["count"]
         return frequencies_of({n: _sums(row_codes(*keys[-n:]), counts) for n in range(2, order + 1)})
 
     schema = "order long, count long, ngrams long, tokens long"
@@ -224,9 +233,9 @@ def _history_sums(ngrams: DataFrame, order: int, width: int, smoothing: Smoothin
     They are the words' counts, what discounting frees of those, and their discounted counts one order lower.
     """
 
-    def share(_: int, shard: pa.Table) -> Columns:
-        keys, counts = _keys_of(shard, order)[-width - 1 :], shard["count"].to_numpy()
-        lower = shard["word_count"].to_numpy()
+    def share(_: int, shard: Block) -> Block:
+        keys, counts = _keys_of(shard, order)[-width - 1 :], shard["count"]
+        lower = shard["word_count"]
         if width > 1:
             suffixes = row_codes(*keys[1:])
             lower = _sums(suffixes, counts)[suffixes]
@@ -247,7 +256,7 @@ def _history_sums(ngrams: DataFrame, order: int, width: int, smoothing: Smoothin
 def _history_answers(histories: DataFrame, width: int, questions: DataFrame, shards: Shards) -> DataFrame:
     """The total and backoff weight of each history asked for. One never seen has no total and backs off whole."""
 
-    def answer(_: int, shard: pa.Table | None, asked: pa.Table | None) -> Columns | None:
+    def answer(_: int, shard: Block | None, asked: Block | None) -> Block | None:
         if asked is None:
             return None
         total, backoff = _matching_sums(shard, width, _keys_of(asked, width), "total", "backoff")
@@ -261,18 +270,18 @@ def _backoff_weights(
 ) -> DataFrame:
     """Shards of (w0, ..., total, backoff), given the same table for histories that are one word ``shorter``."""
 
-    def ask(shard: int, shares: pa.Table) -> Columns:
+    def ask(shard: int, shares: Block) -> Block:
         suffixes, _ = _grouped(_keys_of(shares, width)[1:])
         return shards.ask(shard, mixed(*suffixes), **_key_columns(suffixes))
 
-    def weigh(shard: int, shares: pa.Table, replies: pa.Table | None = None) -> Columns:
+    def weigh(shard: int, shares: Block, replies: Block | None = None) -> Columns:
         histories, codes = _grouped(_keys_of(shares, width))
-        total, freed, lower = (_sums(codes, shares[name].to_numpy()) for name in ("total", "freed", "lower"))
+        total, freed, lower = (_sums(codes, shares[name]) for name in ("total", "freed", "lower"))
         total, freed = _with_reserve(total, freed)
         lower_total, _ = smoothing.word_totals()
         if replies is not None:
             suffixes, places = _grouped(histories[1:])
-            lower_total = shards.answers(replies, mixed(*suffixes))["total"].to_numpy()[places]
+            lower_total = shards.answers(replies, mixed(*suffixes))["total"][places]
         backoff = (freed / total) / ((lower_total - lower) / lower_total)
         return as_block(shard, {**_key_columns(histories), "total": total, "backoff": backoff})
 
@@ -303,7 +312,7 @@ class KatzModel:
             raise ValueError("A backoff model needs an order of at least 2.")
         spark = docs.sparkSession
         folder = scratch_folder(spark, "katz")
-        bundles = Bundles.store(docs.select("text"), f"{folder}/bundles", bundle_bytes)
+        bundles = Bundles.store(docs.select("text"), f"{folder}/bundles", bundle_bytes, _tokenized)
         shards = bundles.shards
         vocabulary = store_blocks(_count_words(bundles), f"{folder}/vocabulary")
         word_ids = _look_up_words(bundles.blocks, vocabulary, shards)
@@ -318,7 +327,7 @@ class KatzModel:
         return cls(order, smoothing, shards.count, vocabulary, ngrams, histories)
 
     def score(self, docs: DataFrame, per_token: bool = False, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
-        """Add ``score``, the log10 probability of each whole ``text``, which is always finite.
+        """Replace each ``text`` by ``score``, the log10 probability of all of it, which is always finite.
 
         ``n_tokens`` counts its tokens and ``n_known`` those seen in training. ``base_score`` is the log10
         probability under single-word counts with a half added to each, as a yardstick. With ``per_token``,
@@ -326,27 +335,27 @@ class KatzModel:
         back, repeated or not, and a null text is scored as an empty one.
         """
         spark = docs.sparkSession
-        bundles = Bundles.store(docs, scratch_folder(spark, "bundles"), bundle_bytes)
+        bundles = Bundles.store(docs, scratch_folder(spark, "bundles"), bundle_bytes, _tokenized)
         copies = max(1, bundles.shards.count // self.shard_count)
         order, smoothing, shards = self.order, self.smoothing, Shards.of(spark, self.shard_count * copies)
         word_ids = _look_up_words(bundles.blocks, self._copied(self.vocabulary, copies), shards)
 
         def questions(keys_of: Callable[[_Tokens], Keys], hashed: int) -> DataFrame:
-            def ask(bundle: int, rows: pa.Table, word_replies: pa.Table) -> Columns:
-                keys, _ = _grouped(keys_of(_Tokens(rows, shards, word_replies)))
-                return shards.ask(bundle, mixed(*keys[-hashed:]), **_key_columns(keys))
+            def ask(number: int, bundle: Block, word_replies: Block) -> Block:
+                keys, _ = _grouped(keys_of(_Tokens(bundle, shards, word_replies)))
+                return shards.ask(number, mixed(*keys[-hashed:]), **_key_columns(keys))
 
             return shards.send(ask, bundles.blocks, word_ids)
 
-        def counts(_: int, shard: pa.Table | None, asked: pa.Table | None) -> Columns | None:
+        def counts(_: int, shard: Block | None, asked: Block | None) -> Block | None:
             if asked is None:
                 return None
             keys = _keys_of(asked, order)
             found = {f"count{n}": _matching_sums(shard, order, keys[-n:], "count")[0] for n in range(2, order + 1)}
             return Shards.reply(asked, **{name: own.astype(np.int64) for name, own in found.items()})
 
-        def evaluate(rows: pa.Table, word_replies: pa.Table, *replies: pa.Table) -> Columns:
-            return _scores(_Tokens(rows, shards, word_replies), replies, smoothing, shards)
+        def evaluate(bundle: Block, word_replies: Block, *replies: Block) -> Columns:
+            return _scores(_Tokens(bundle, shards, word_replies), replies, smoothing, shards)
 
         ngrams = questions(lambda tokens: tokens.ngrams(order), 2)
         lookups = [shards.send(counts, self._copied(self.ngrams, copies), ngrams)]
@@ -364,7 +373,7 @@ class KatzModel:
         return table.withColumn("block", F.explode(numbers))
 
 
-def _scores(tokens: _Tokens, replies: tuple[pa.Table, ...], smoothing: Smoothing, shards: Shards) -> Columns:
+def _scores(tokens: _Tokens, replies: tuple[Block, ...], smoothing: Smoothing, shards: Shards) -> Columns:
     """Evaluate the model for each token, given the replies for its n-gram and for its histories of each width."""
     order = len(replies)
     ngrams, ngram_codes = _grouped(tokens.ngrams(order))
@@ -376,8 +385,8 @@ def _scores(tokens: _Tokens, replies: tuple[pa.Table, ...], smoothing: Smoothing
             return np.where(tokens.counts > 0, smoothing.discounted(1, tokens.counts), freed) / total
         histories, codes = _grouped(tokens.histories(n - 1))
         known = shards.answers(replies[n - 1], mixed(*histories))
-        total, backoff = (known[name].to_numpy()[codes] for name in ("total", "backoff"))
-        count = counts[f"count{n}"].to_numpy()[ngram_codes]
+        total, backoff = (known[name][codes] for name in ("total", "backoff"))
+        count = counts[f"count{n}"][ngram_codes]
         return np.where(count > 0, smoothing.discounted(n, count) / np.maximum(total, 1), backoff * probability(n - 1))
 
     scores = np.log10(probability(order))
@@ -387,7 +396,7 @@ def _scores(tokens: _Tokens, replies: tuple[pa.Table, ...], smoothing: Smoothing
         "n_known": tokens.per_text((tokens.counts > 0).astype(np.int64)),
         "base_score": tokens.per_text(base),
         "score": tokens.per_text(scores),
-        "token_scores": pa.ListArray.from_arrays(np.append(0, np.cumsum(tokens.lengths)).astype(np.int32), scores),
+        "token_scores": pa.ListArray.from_arrays(tokens.offsets.astype(np.int32), scores),
     }
 
 

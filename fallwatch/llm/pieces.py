@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fallwatch.llm.arrays import offsets_of
-from fallwatch.llm.blocks import Bundles, Shards
+from fallwatch.llm.blocks import Block, Bundles, Shards, lengths_and_bytes, rows_of_block
 from fallwatch.llm.tables import read_table
 from fallwatch.llm.words import byte_strings, distinct, string_hashes, text_bytes
 from fallwatch.llm.workers import Columns, ship_package
@@ -53,8 +53,9 @@ def _processor(model: bytes, normalising: bool = True) -> SentencePieceProcessor
 class _Chunks:
     """The chunks of one bundle: the distinct ones, the place of each among those, and where each text's begin."""
 
-    def __init__(self, rows: pa.Table, model: bytes) -> None:
-        marked = [_processor(model).normalize(text) or b"" for text in text_bytes(rows["text"])]
+    def __init__(self, bundle: Block, model: bytes) -> None:
+        processor = _processor(model)
+        marked = [processor.normalize(text) or b"" for text in text_bytes(rows_of_block(bundle)["text"])]
         data = np.frombuffer(b"".join(marked), np.uint8)
         first, second, third = _MARKER.encode()
         markers = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
@@ -66,20 +67,20 @@ class _Chunks:
         self.distinct, self.codes = distinct(byte_strings(data, cuts))
         self.hashes = string_hashes(self.distinct)
 
-    def ids(self, table: pa.ListArray, end_id: int | None) -> pa.ListArray:
-        """The ids of each text, given those of each distinct chunk."""
-        by_position = table.take(self.codes)
-        ids, offsets = by_position.flatten().to_numpy(), by_position.offsets.to_numpy()[self.offsets]
+    def ids(self, table: pa.Array, id_type: np.dtype, end_id: int | None) -> pa.ListArray:
+        """The ids of each text, given the bytes of those of each distinct chunk."""
+        lengths, data = lengths_and_bytes(table.take(self.codes))
+        ids, offsets = data.view(id_type), offsets_of(lengths)[self.offsets] // id_type.itemsize
         if end_id is not None:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
 
 
-def _segmented(chunks: pa.Array, model: bytes) -> pa.ListArray:
-    processor = _processor(model, normalising=False)
-    ids = processor.encode(chunks.to_pylist())
-    flat = np.fromiter(chain.from_iterable(ids), np.min_scalar_type(processor.vocab_size()))
-    return pa.ListArray.from_arrays(offsets_of([len(own) for own in ids]).astype(np.int32), flat)
+def _segmented(chunks: pa.Array, model: bytes, id_type: np.dtype) -> pa.Array:
+    """The ids of each chunk, as bytes."""
+    ids = _processor(model, normalising=False).encode(chunks.to_pylist())
+    flat = np.fromiter(chain.from_iterable(ids), id_type)
+    return byte_strings(flat.view(np.uint8), offsets_of([len(own) for own in ids]) * id_type.itemsize)
 
 
 def _encoded(
@@ -91,24 +92,22 @@ def _encoded(
         raise ValueError("This model has pieces that cross white space, so its words cannot be segmented apart.")
     if add_end and processor.eos_id() < 0:
         raise ValueError("This model has no end id.")
-    end_id = processor.eos_id() if add_end else None
+    end_id, id_type = processor.eos_id() if add_end else None, np.min_scalar_type(processor.vocab_size())
     bundles = Bundles.store(docs, scratch_folder(docs.sparkSession, "bundles"), bundle_bytes)
     shards, shared = bundles.shards, docs.sparkSession.sparkContext.broadcast(model)
 
-    def ask(bundle: int, rows: pa.Table) -> Columns:
-        chunks = _Chunks(rows, shared.value)
-        return shards.ask(bundle, chunks.hashes, chunk=chunks.distinct)
+    def ask(number: int, bundle: Block) -> Block:
+        chunks = _Chunks(bundle, shared.value)
+        return shards.ask(number, chunks.hashes, chunk=chunks.distinct)
 
-    def segment(_: int, asked: pa.Table) -> Columns:
+    def segment(_: int, asked: Block) -> Block:
         chunks, codes = distinct(asked["chunk"])
-        return Shards.reply(asked, ids=_segmented(chunks, shared.value).take(codes))
-
-    def join(rows: pa.Table, replies: pa.Table | None) -> Columns:
-        chunks = _Chunks(rows, shared.value)
-        table = pa.array([], pa.list_(pa.int32()))
-        if replies is not None:
-            table = shards.answers(replies, chunks.hashes)["ids"].combine_chunks()
-        return finish(chunks.ids(table, end_id), _processor(shared.value))
+        return Shards.reply(asked, ids=_segmented(chunks, shared.value, id_type).take(codes))
+
+    def join(bundle: Block, replies: Block | None) -> Columns:
+        chunks = _Chunks(bundle, shared.value)
+        table = shards.answers(replies, chunks.hashes)["ids"] if replies else pa.array([], pa.large_binary())
+        return finish(chunks.ids(table, id_type, end_id), _processor(shared.value))
 
     return bundles.annotated(join, schema, shards.send(segment, None, shards.send(ask, bundles.blocks)))
 

@@ -13,25 +13,24 @@ Extensions meet by their 128-bit digests, not in pairs of hit and block. That fi
 earlier holders of a block, while a passage in a million documents costs a million steps and not their square.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallwatch.llm.arrays import covered, rolling_hashes, run_starts
-from fallwatch.llm.blocks import BUNDLE_BYTES, Bundles, Shards
+from fallwatch.llm.arrays import covered, offsets_of, ranges, rolling_hashes, run_starts, sorted_keys
+from fallwatch.llm.blocks import BUNDLE_BYTES, Block, Bundles, Shards, rows_of_block
 from fallwatch.llm.tables import read_table, stored
-from fallwatch.llm.words import Words, distinct, string_hashes, text_bytes
+from fallwatch.llm.words import Words, distinct, text_bytes
 from fallwatch.llm.workers import Columns
 from fallwatch.session import scratch_folder
 
 WINDOW_WORDS = 50
 
 # An anchor only proposes a place to extend, so a short hash will do: a false hit costs time and changes nothing.
-_ANCHOR_BITS = 48
+_ANCHOR_MASK = np.uint64(0xFFFF_FFFF_FFFF_0000)
 _NOBODY = np.iinfo(np.int64).max
 _RESULT = "text string, n_words long, n_removed long, repeats array<struct<start long, stop long>>"
 
@@ -58,92 +57,111 @@ FROM numbered LEFT JOIN kept USING (line)
 """
 
 
-@dataclass
-class _Stretches:
-    """Stretches of words in one bundle, some of which are indexed, reduced to their distinct keys."""
+def _key_array(keys: Block) -> pa.Array:
+    """Keys of one or two 64-bit halves as single values that Arrow can look up."""
+    if "low" not in keys:
+        return pa.array(keys["high"])
+    halves = np.column_stack([keys["high"], keys["low"]])
+    return pa.Array.from_buffers(pa.binary(16), len(halves), [None, pa.py_buffer(halves)])
+
+
+def _taken(columns: Block, rows: np.ndarray) -> Block:
+    return {name: column[rows] for name, column in columns.items()}
+
+
+def _probe(index: Block, probes: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The probes whose key is in an index, a number for that key, and the least ``holder`` that it has there."""
+    keys, codes = distinct(_key_array(index))
+    holders = np.full(len(keys), _NOBODY)
+    np.minimum.at(holders, codes, index["holder"])
+    entries = pc.index_in(_key_array(probes), keys).fill_null(-1).to_numpy()
+    found = np.flatnonzero(entries >= 0)
+    return found, entries[found], holders[entries[found]]
 
-    starts: np.ndarray
-    doc_ids: np.ndarray
-    indexed: np.ndarray
-    keys: pa.Array
 
-    def __post_init__(self) -> None:
-        self.keys, self.codes = distinct(self.keys)
-        self.holders = np.full(len(self.keys), _NOBODY)
-        np.minimum.at(self.holders, self.codes[self.indexed], self.doc_ids[self.indexed])
-        width = self.keys.type.byte_width // 8
-        self.hashes = np.frombuffer(self.keys.buffers()[1] or b"", np.uint64, len(self.keys) * width)[::width]
+class _Stretches:
+    """Keyed stretches of words in one bundle. All are probes, and those that have a ``holder`` are indexed too."""
 
-    def questions(self, bundle: int, shards: Shards) -> Columns:
-        return shards.ask(bundle, self.hashes, key=self.keys, holder=self.holders)
+    def __init__(self, starts: np.ndarray, doc_ids: np.ndarray, indexed: np.ndarray, **keys: np.ndarray) -> None:
+        self.starts, self.doc_ids, self.indexed = starts, doc_ids, indexed
+        self.rows = {**keys, "holder": np.where(indexed, doc_ids, _NOBODY)}
 
-    def matches(self, replies: pa.Table | None, shards: Shards) -> tuple[np.ndarray, np.ndarray]:
+    def questions(self, bundle: int, shards: Shards) -> Block:
+        """Each key once, with the least document of this bundle that has indexed it."""
+        rows = _taken(self.rows, sorted_keys(self.rows["high"])[1])
+        holders = rows.pop("holder")
+        firsts = np.flatnonzero(run_starts(*rows.values()))
+        rows = _taken(rows, firsts) | {"holder": np.minimum.reduceat(holders, firsts)}
+        return {"to": shards.owners(rows["high"]), "asker": np.full(len(firsts), bundle), **rows}
+
+    def matches(self, replies: Block | None) -> tuple[np.ndarray, np.ndarray]:
         """The starts of the stretches that an earlier document has indexed, and of the indexed ones so found."""
-        elsewhere = self.holders if replies is None else shards.answers(replies, self.hashes)["holder"].to_numpy()
-        later = np.minimum(elsewhere, self.holders)[self.codes] < self.doc_ids
-        found = elsewhere != _NOBODY
-        found[self.codes[later]] = True
-        return self.starts[later], self.starts[self.indexed & found[self.codes]]
+        index = _taken(self.rows, self.indexed)
+        if replies:
+            index = {name: np.concatenate([replies[name], own]) for name, own in index.items()}
+        found, entries, holders = _probe(index, self.rows)
+        later = holders < self.doc_ids[found]
+        shared = (entries < len(replies["holder"]) if replies else False) | np.isin(entries, entries[later])
+        return self.starts[found[later]], self.starts[found[shared & self.indexed[found]]]
 
 
-def _first_holders(_: int, asked: pa.Table) -> Columns:
-    """Tell the bundles that share a key the least document that has indexed it."""
-    keys, codes = distinct(asked["key"])
-    holders = np.full(len(keys), _NOBODY)
-    np.minimum.at(holders, codes, asked["holder"].to_numpy())
-    holders[np.bincount(codes) == 1] = _NOBODY
-    return Shards.reply(asked, holder=holders[codes])
+def _first_holders(_: int, asked: Block) -> Block:
+    """Tell the bundles that share an indexed key the least document that holds it."""
+    found, entries, holders = _probe(_taken(asked, asked["holder"] != _NOBODY), asked)
+    shared = np.bincount(entries)[entries] > 1
+    replies = _taken(asked, found[shared])
+    return {"to": replies.pop("asker"), **replies, "holder": holders[shared]}
 
 
 class _Bundle:
     """The words of one bundle, and the steps of the search on them."""
 
-    def __init__(self, rows: pa.Table, window: int, shards: Shards) -> None:
-        self.rows, self.window, self.block, self.shards = rows, window, (window + 1) // 2, shards
+    def __init__(self, bundle: Block, window: int) -> None:
+        self.rows = rows = rows_of_block(bundle)
+        self.window, self.block = window, (window + 1) // 2
         self.texts = text_bytes(rows["text"])
         self.words = words = Words(self.texts)
-        vocabulary, codes = distinct(words.strings())
-        self.hashes = string_hashes(vocabulary)[codes]
-        self.doc_ids = rows["doc_id"].cast(pa.int64()).fill_null(0).to_numpy()[words.text_index]
-        ends = np.where(rows["doc_id"].is_valid().to_numpy(), words.offsets[1:], 0)
-        self.words_left = ends[words.text_index] - np.arange(len(words))
+        self.hashes = words.hashes()
+        self.doc_ids = rows["doc_id"].cast(pa.int64()).fill_null(0).to_numpy()
+        self.searched = words.counts * rows["doc_id"].is_valid().to_numpy()
 
     def probes(self) -> _Stretches:
         """Every rolling stretch of a block's length. Those at a multiple of that length are the index."""
-        starts = np.flatnonzero(self.words_left >= self.block)
-        aligned = (starts - self.words.offsets[self.words.text_index[starts]]) % self.block == 0
-        anchors = rolling_hashes(self.hashes, self.block)[starts] >> (64 - _ANCHOR_BITS)
-        return _Stretches(starts, self.doc_ids[starts], aligned, pa.array(anchors))
+        counts, blocks = np.maximum(self.searched - self.block + 1, 0), self.searched // self.block
+        starts, aligned = ranges(self.words.offsets[:-1], counts), np.zeros(counts.sum(), bool)
+        aligned[np.repeat(offsets_of(counts)[:-1], blocks) + self.block * ranges(np.zeros_like(blocks), blocks)] = True
+        anchors = rolling_hashes(self.hashes, self.block).take(starts) & _ANCHOR_MASK
+        return _Stretches(starts, np.repeat(self.doc_ids, counts), aligned, high=anchors)
 
-    def extensions(self, probe_replies: pa.Table | None) -> _Stretches:
+    def extensions(self, probe_replies: Block | None) -> _Stretches:
         """The windows to which hits extend. Those that extend a block that was hit are the index."""
-        hits, blocks = map(self._windows_around, self.probes().matches(probe_replies, self.shards))
+        hits, blocks = map(self._windows_around, self.probes().matches(probe_replies))
         starts = np.flatnonzero(hits | blocks)
+        texts = np.searchsorted(self.words.offsets, starts, "right") - 1
+        whole = starts + self.window <= self.words.offsets[texts] + self.searched[texts]
+        starts, texts = starts[whole], texts[whole]
         hashes, width = self.hashes.tobytes(), 8 * self.window
-        digests = bytearray()
-        for start in (8 * starts).tolist():
-            digests += xxhash.xxh3_128_digest(hashes[start : start + width])
-        keys = pa.Array.from_buffers(pa.binary(16), len(starts), [None, pa.py_buffer(digests)])
-        return _Stretches(starts, self.doc_ids[starts], blocks[starts], keys)
+        digests = b"".join([xxhash.xxh3_128_digest(hashes[start : start + width]) for start in (8 * starts).tolist()])
+        high, low = np.frombuffer(digests, np.uint64).reshape(-1, 2).T.copy()
+        return _Stretches(starts, self.doc_ids[texts], blocks[starts], high=high, low=low)
 
     def _windows_around(self, anchors: np.ndarray) -> np.ndarray:
-        reached = covered(np.maximum(anchors - self.block + 1, 0), anchors + 1, len(self.words))
-        return reached & (self.words_left >= self.window)
+        return covered(np.maximum(anchors - self.block + 1, 0), anchors + 1, len(self.words))
 
-    def without_repeats(self, probe_replies: pa.Table | None, extension_replies: pa.Table | None) -> Columns:
+    def without_repeats(self, probe_replies: Block | None, extension_replies: Block | None) -> Columns:
         words = self.words
-        repeated, _ = self.extensions(probe_replies).matches(extension_replies, self.shards)
-        removed = covered(repeated, repeated + self.window, len(words))
-        edges = np.append(np.flatnonzero(run_starts(removed, words.text_index)), len(words))
-        is_repeat = removed[edges[:-1]]
+        repeated, _ = self.extensions(probe_replies).matches(extension_replies)
+        rows = np.searchsorted(words.offsets, repeated, "right") - 1
+        opens = run_starts(rows) | (np.diff(repeated, prepend=0) > self.window)
+        starts, stops = repeated[opens], repeated[np.roll(opens, -1)] + self.window
         spans = [[] for _ in self.texts]
-        for start, stop in zip(edges[:-1][is_repeat].tolist(), edges[1:][is_repeat].tolist()):
-            spans[words.text_index[start]].append((start, stop))
+        for row, start, stop in zip(rows[opens].tolist(), starts.tolist(), stops.tolist()):
+            spans[row].append((start, stop))
         texts = [self._cut(row, found) if found else self.texts[row] for row, found in enumerate(spans)]
         return {
             "text": pa.array(texts, pa.binary(), mask=self.rows["text"].is_null().to_numpy()).view(pa.string()),
             "n_words": words.counts,
-            "n_removed": np.bincount(words.text_index[removed], minlength=len(texts)),
+            "n_removed": [sum(stop - start for start, stop in found) for found in spans],
             "repeats": [
                 [(start - first, stop - first) for start, stop in found]
                 for first, found in zip(words.offsets.tolist(), spans)
@@ -177,14 +195,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, bundle_bytes: in
     bundles = Bundles.store(docs, scratch_folder(docs.sparkSession, "bundles"), bundle_bytes)
     shards = bundles.shards
 
-    def probe(bundle: int, rows: pa.Table) -> Columns:
-        return _Bundle(rows, window, shards).probes().questions(bundle, shards)
+    def probe(number: int, bundle: Block) -> Block:
+        return _Bundle(bundle, window).probes().questions(number, shards)
 
-    def extend(bundle: int, rows: pa.Table, replies: pa.Table | None) -> Columns:
-        return _Bundle(rows, window, shards).extensions(replies).questions(bundle, shards)
+    def extend(number: int, bundle: Block, replies: Block | None) -> Block:
+        return _Bundle(bundle, window).extensions(replies).questions(number, shards)
 
-    def cut(rows: pa.Table, *replies: pa.Table | None) -> Columns:
-        return _Bundle(rows, window, shards).without_repeats(*replies)
+    def cut(bundle: Block, *replies: Block | None) -> Columns:
+        return _Bundle(bundle, window).without_repeats(*replies)
 
     hits = stored(shards.send(_first_holders, None, shards.send(probe, bundles.blocks)), "anchor-hits")
     verdicts = shards.send(_first_holders, None, shards.send(extend, bundles.blocks, hits))

@@ -8,7 +8,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from fallwatch.llm.arrays import offsets_of
+from fallwatch.llm.arrays import mixed, offsets_of
+
+_SHORT_WORD = 16
+_LEADING_BYTES = (np.arange(_SHORT_WORD) < np.arange(_SHORT_WORD + 1)[:, None]).astype(np.uint8) * 255
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
@@ -81,5 +84,16 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. A short word is read as two numbers, so only long ones take a Python step."""
+        lengths, padded = self.stops - self.starts, self.data.tobytes() + bytes(_SHORT_WORD)
+        halves = np.ndarray(len(self.data), f"V{_SHORT_WORD}", padded, strides=1)[self.starts].view(np.uint64)
+        halves = halves.reshape(-1, 2) & _LEADING_BYTES.view(np.uint64).take(lengths, axis=0, mode="clip")
+        hashes = mixed(halves[:, 0], halves[:, 1], lengths)
+        long = np.flatnonzero(lengths > _SHORT_WORD)
+        bounds = zip(self.starts[long].tolist(), self.stops[long].tolist())
+        hashes[long] = np.fromiter((xxhash.xxh3_64_intdigest(padded[start:stop]) for start, stop in bounds), np.uint64)
+        return hashes
+
     def strings(self) -> pa.Array:
         return byte_strings(self.data[self._solid], offsets_of(self.stops - self.starts))
