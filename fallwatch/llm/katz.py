@@ -369,8 +369,8 @@ class KatzModel:
         """Repeat each shard, so that a corpus far larger than the model does not queue at a few of them."""
         if copies == 1:
             return table
-        numbers = F.sequence(F.col("block"), F.lit(self.shard_count * copies - 1), F.lit(self.shard_count))
-        return table.withColumn("block", F.explode(numbers))
+        first = F.col("block") * copies
+        return table.withColumn("block", F.explode(F.sequence(first, first + copies - 1)))
 
 
 def _scores(tokens: _Tokens, replies: tuple[Block, ...], smoothing: Smoothing, shards: Shards) -> Columns:
