@@ -226,6 +226,7 @@ class Bundles:
     blocks: DataFrame
     shards: Shards
     fields: StructType
+    names: dict[str, str]
 
     @classmethod
     def store(
@@ -247,19 +248,24 @@ class Bundles:
                 arrays, rows = (digest(rows["text"]), rows.drop_columns("text")) if digest else ({}, rows)
                 yield pa.record_batch(as_block(number, block_of_rows(rows) | arrays))
 
+        # The columns that are only carried along get plain names, as Arrow functions cannot take every name.
+        names = {name if name in ("doc_id", "text") else f"_{place}": name for place, name in enumerate(docs.columns)}
+        docs = docs.toDF(*names)
         blocks = store_blocks(docs.mapInArrow(bundled, _BLOCKS), path)
-        return cls(blocks, Shards.of(docs.sparkSession, blocks.count()), (docs.drop("text") if digest else docs).schema)
+        fields = (docs.drop("text") if digest else docs).schema
+        return cls(blocks, Shards.of(docs.sparkSession, blocks.count()), fields, names)
 
     def annotated(self, compute: Callable[..., Columns], schema: str, *sent: DataFrame) -> DataFrame:
         """The rows again, with the columns of ``compute(bundle, *blocks)`` in place of any with their names."""
         added = StructType.fromDDL(schema)
-        fields = {field.name.lower(): field for field in [*self.fields, *added]}
+        names = self.names | {name: name for name in added.names}
+        fields = StructType(list({names[field.name].lower(): field for field in [*self.fields, *added]}.values()))
 
         def work(_: int, bundle: Block, *blocks: Block | None) -> Columns:
             rows = rows_of_block(bundle)
             return {**dict(zip(rows.column_names, rows.columns)), **compute(bundle, *blocks)}
 
-        return per_block(work, self.blocks, *sent, schema=StructType(list(fields.values())))
+        return per_block(work, self.blocks, *sent, schema=fields).toDF(*map(names.get, fields.names))
 
 
 def _even_tables(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.Table]:
