@@ -118,8 +118,11 @@ def _lattice(points: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Four readings of each character and their costs: itself, two letters, and nothing (0). Impossible is inf."""
     meanings, separates = (table[np.minimum(points, 127)] for table in _ascii_tables())
     is_letter = character_class(str.isalpha)[points]
-    repeats = points == np.roll(points, 1)
-    third = repeats & np.roll(repeats, 1)
+    previous = np.arange(len(points)) - 1 - (np.roll(separates, 1) & ~separates)
+    repeats = (points == points[previous]) & (points != _NEWLINE)
+    third = repeats & repeats[previous]
+    stretched = third.copy()
+    stretched[previous[third]] = True
     readable = np.cumsum(is_letter | (meanings[:, 0] > 0) & ~repeats)
     inner = readable < np.repeat(readable[ends], np.diff(ends, prepend=-1))
     as_written = np.select(
@@ -128,7 +131,7 @@ def _lattice(points: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
         _CLOSING_SIGN_COST,
     )
     as_nothing = np.select(
-        [third | np.roll(third, -1), separates & inner, repeats],
+        [stretched, separates & inner, repeats],
         [_STRETCHING_COST, _SEPARATOR_COST, _DOUBLING_COST],
         np.inf,
     )
