@@ -123,6 +123,7 @@ REPORTS = (
     falls.current_fall_risk,
     segments.customer_risk_segments,
     linkage.customer_record_linkage,
+    linkage.score_address_pairs,
     rhythm.step_test_anomaly_model,
 )
 JOBS = (*STREAMING_JOBS, *BATCH_JOBS, *TABLE_READERS, *REPORTS)
@@ -169,6 +170,7 @@ _HELP = {
     "customer_dump": "a listing of the customer set, as Parquet",
     "dump_time": "when that listing was taken",
     "step_tests": "the step timer's uploads, as Parquet",
+    "address_pairs": "the pairs to score, as Parquet with email_a and email_b",
     "data_dir": "a folder with the five input tables",
     "output": "the folder that the job keeps",
     "folder": "that job's output folder",

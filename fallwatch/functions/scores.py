@@ -4,8 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FLOAT_DIGITS = 9
-# A score is a change in seconds of a walk that takes well under two minutes.
-_GREATEST_CREDIBLE_SCORE = 120.0
 
 
 def is_finite(score: Column) -> Column:
@@ -13,11 +11,6 @@ def is_finite(score: Column) -> Column:
     return F.abs(score) < float("inf")
 
 
-def tamed(score: Column) -> Column:
-    """A non-null score held within the credible range, so that one wild value cannot dominate a fit."""
-    return F.least(F.greatest(score, F.lit(-_GREATEST_CREDIBLE_SCORE)), F.lit(_GREATEST_CREDIBLE_SCORE))
-
-
 def score_text(score: Column) -> Column:
     """The shortest text that reads back as the score, like 7.0, -1.4, 1.0E10 or NaN.
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions.clock import parse_date, utc_date
 from fallwatch.functions.people import age_in_years, is_plausible_age
-from fallwatch.functions.scores import tamed
 from fallwatch.models.linear import LinearModel, logistic
 from fallwatch.models.storage import new_model_path
-from fallwatch.operators.customers import customer_records
+from fallwatch.operators.changes import CUSTOMER_SET, set_entries
+from fallwatch.operators.customers import customer_records, with_customer_fields
 from fallwatch.operators.risk import READING, is_sound, with_typed_event
 from fallwatch.operators.skew import salted_join
 from fallwatch.schemas import MESSAGE_ORDER
@@ -24,6 +24,7 @@ TRAIN_BEFORE = date(2025, 5, 1)
 PREDICT_FROM = date(2025, 6, 1)
 FEATURES = ("age", "drift", "volatility")
 
+_INPUTS = ("age", "damped_drift", "volatility")
 _RIDGE = 0.005
 # A customer's drift is pulled towards 0 as if they had this many more readings of 0.
 _PRIOR_READINGS = 4
@@ -32,7 +33,7 @@ _PRIOR_READINGS = 4
 def daily_news(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
     """What became known about each customer on each day: totals of new readings, and the last usable birthday."""
     day = utc_date(F.col("msg_time"))
-    score = tamed(F.col("score"))
+    score = F.col("score").cast("double")
     scores = with_typed_event(risk_events).where(is_sound()).groupBy(*READING).agg(F.min(day).alias("day"))
     scores = scores.groupBy("customer", "day").agg(
         F.count("*").alias("readings"), F.sum(score).alias("score_sum"), F.sum(F.log1p(F.abs(score))).alias("swing_sum")
@@ -67,22 +68,27 @@ def followup_features(fall_followups: DataFrame, news: DataFrame) -> DataFrame:
     return materialize(salted_join(fall_followups, features, moment, ["followup_id"], "left", lanes=2))
 
 
+def _damped(features: DataFrame) -> DataFrame:
+    """Add the drift on a scale that is linear near 0 and logarithmic far out, so no wild score rules the fit."""
+    return features.withColumn("damped_drift", F.signum("drift") * F.asinh(F.abs("drift")))
+
+
 def fit_fall_model(followups: DataFrame) -> LinearModel:
     """A logistic regression on the answered follow-ups. Without both answers it gives just their smoothed rate."""
-    answered = followups.dropna(subset="fell")
+    answered = _damped(followups).dropna(subset="fell")
     totals = answered.agg(
         F.count_if("fell").alias("falls"),
         F.count_if(~F.col("fell")).alias("others"),
-        *(F.zeroifnull(F.avg(name)).alias(name) for name in FEATURES),
+        *(F.zeroifnull(F.avg(name)).alias(name) for name in _INPUTS),
     ).first()
     if not totals.falls or not totals.others:
         return LinearModel.constant(math.log((totals.falls + 1) / (totals.others + 1)))
-    means = {name: totals[name] for name in FEATURES}
+    means = {name: totals[name] for name in _INPUTS}
     return LinearModel.fit(LogisticRegression(regParam=_RIDGE), answered, F.col("fell"), means)
 
 
 def with_fall_probability(features: DataFrame, model: LinearModel) -> DataFrame:
-    return features.withColumn("fall_probability", logistic(model.output()))
+    return _damped(features).withColumn("fall_probability", logistic(model.output())).drop("damped_drift")
 
 
 def fall_prediction(
@@ -101,10 +107,19 @@ def fall_prediction(
     return predicted.where(F.col("period_start") >= predict_from).select("followup_id", "fell", "fall_probability")
 
 
+def _registered_addresses(store_changes: DataFrame, customer_dump: DataFrame) -> DataFrame:
+    """The addresses of all customer records and of all members of the customer set, repeats included."""
+    entries = with_customer_fields(set_entries(store_changes))
+    is_record = (F.col("entry_index") == 0) & F.col("birthDay").isNotNull()
+    logged = entries.where(is_record | (F.col("set_name") == CUSTOMER_SET)).select("email")
+    return logged.union(with_customer_fields(customer_dump).select("email")).dropna()
+
+
 def current_fall_risk(spark: SparkSession, data_dir: str, saved_model: str | None = None) -> DataFrame:
     """Each customer's chance of a fall in the 30 days after the data ends, with the features behind it.
 
-    It uses a saved model, or else one trained on all answered follow-ups.
+    A customer is any address that is registered, listed in the dump or has a reading. Unknown features are null
+    and count as average. It uses a saved model, or else one trained on all answered follow-ups.
     """
     data = Dataset(spark, data_dir)
     news = materialize(daily_news(data.risk_events, data.store_changes))
@@ -113,5 +128,7 @@ def current_fall_risk(spark: SparkSession, data_dir: str, saved_model: str | Non
     else:
         model = fit_fall_model(followup_features(data.fall_followups, news))
     tomorrow = news.agg(F.date_add(F.max("day"), 1)).scalar()
-    moments = news.select("customer").distinct().withColumn("period_start", tomorrow)
-    return with_fall_probability(_features(moments, news), model)
+    customers = news.select("customer").union(_registered_addresses(data.store_changes, data.customer_dump))
+    moments = materialize(customers.distinct().withColumn("period_start", tomorrow))
+    features = moments.join(_features(moments, news), ["customer", "period_start"], "left")
+    return with_fall_probability(features.select("customer", "period_start", *FEATURES), model)

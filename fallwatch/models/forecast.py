@@ -4,15 +4,17 @@ Neighbouring scores are made from overlapping step tests, so a score says much a
 autoregression on the last six captures that; a longer memory adds nothing.
 """
 
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallwatch.functions.scores import tamed
+from fallwatch import files
 from fallwatch.models.linear import LinearModel
-from fallwatch.models.storage import new_model_path
+from fallwatch.models.storage import Saveable, new_model_path
 from fallwatch.operators.ordered import recent, scan
 from fallwatch.operators.risk import READING, READING_ORDER, readings
 from fallwatch.operators.skew import first_per_key
@@ -24,34 +26,69 @@ HOLD_OUT_FROM = datetime(2025, 6, 1, tzinfo=UTC)
 
 _LAGS = {f"lag_{back}": back for back in range(1, 7)}
 # Just enough to keep the fit defined when inputs repeat one another.
-_RIDGE = 1e-4
+_RIDGE = 1e-6
+_USUAL_GAPS = 4
+
+
+@dataclass(frozen=True)
+class Forecaster(Saveable):
+    """Autoregressions on the last six scores and on the last three, and how far apart they usually come out.
+
+    The long one is the better, but a wild score throws it further off and for longer. So the short one is
+    believed where they differ by more than ``max_gap``.
+    """
+
+    long: LinearModel
+    short: LinearModel
+    max_gap: float
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        saved = files.read_json(spark, path)
+        return cls(LinearModel(**saved["long"]), LinearModel(**saved["short"]), saved["max_gap"])
+
+    def output(self) -> Column:
+        long, short = self.long.output(), self.short.output()
+        return F.when(F.abs(long - short) <= self.max_gap, long).otherwise(short)
+
+
+def _with_all_lags(trails: DataFrame) -> DataFrame:
+    """Let a customer's first score stand in for those before it."""
+    names = list(_LAGS)
+    return trails.withColumns({name: F.coalesce(*reversed(names[:back])) for name, back in _LAGS.items()})
 
 
 def forecast_cases(scores: DataFrame) -> DataFrame:
     """The readings that have enough before them, each with the scores that precede it."""
-    trails = scan(scores, ["customer"], READING_ORDER, trail=recent(tamed(F.col("score")), len(_LAGS) + 1))
+    trails = scan(scores, ["customer"], READING_ORDER, trail=recent(F.col("score"), len(_LAGS) + 1))
     cases = trails.where(F.size("trail") > FEWEST_EARLIER_READINGS)
-    return materialize(cases.select(*READING, *(F.get("trail", back).alias(name) for name, back in _LAGS.items())))
+    lags = (F.get("trail", back).alias(name) for name, back in _LAGS.items())
+    return materialize(_with_all_lags(cases.select(*READING, *lags)))
 
 
-def fit_forecast(cases: DataFrame) -> LinearModel:
-    """The autoregression, or a model that always says 0 if there are no cases."""
+def fit_forecast(cases: DataFrame) -> Forecaster:
+    """Least squares on the scores as they are, or a model that always says 0 if there are no cases."""
     if cases.isEmpty():
-        return LinearModel.constant(0.0)
+        return Forecaster(LinearModel.constant(0.0), LinearModel.constant(0.0), 0.0)
     estimator = LinearRegression(solver="normal", regParam=_RIDGE)
-    return LinearModel.fit(estimator, cases, tamed(F.col("score")), dict.fromkeys(_LAGS, 0.0))
+    long, short = (
+        LinearModel.fit(estimator, cases, F.col("score"), dict.fromkeys(list(_LAGS)[:lags], 0.0))
+        for lags in (len(_LAGS), FEWEST_EARLIER_READINGS)
+    )
+    (usual_gap,) = cases.agg(F.sqrt(F.avg((long.output() - short.output()) ** 2))).first()
+    return Forecaster(long, short, _USUAL_GAPS * usual_gap)
 
 
-def forecast(cases: DataFrame, model: LinearModel) -> DataFrame:
+def forecast(cases: DataFrame, model: Forecaster) -> DataFrame:
     return cases.select(*READING, model.output().alias("predicted_score"))
 
 
-def forecast_upcoming(scores: DataFrame, model: LinearModel) -> DataFrame:
+def forecast_upcoming(scores: DataFrame, model: Forecaster) -> DataFrame:
     """For each customer with enough readings, the time of their last one and a forecast of the one to come."""
     latest = first_per_key(scores, ["customer"], [F.desc(name) for name in READING_ORDER], len(_LAGS))
-    lags = (F.max(F.when(F.col("place") == back, tamed(F.col("score")))).alias(name) for name, back in _LAGS.items())
+    lags = (F.max(F.when(F.col("place") == back, F.col("score"))).alias(name) for name, back in _LAGS.items())
     trails = latest.groupBy("customer").agg(F.max("risk_time").alias("last_scored_at"), *lags)
-    ready = trails.dropna(subset=f"lag_{FEWEST_EARLIER_READINGS}")
+    ready = _with_all_lags(trails.dropna(subset=f"lag_{FEWEST_EARLIER_READINGS}"))
     return ready.select("customer", "last_scored_at", model.output().alias("predicted_score"))
 
 
@@ -63,11 +100,11 @@ def next_score_forecast(
     cases = forecast_cases(readings(Dataset(spark, data_dir).risk_events))
     held_out = F.col("risk_time") >= hold_out_from
     fit_forecast(cases.where(~held_out)).save(spark, model_path)
-    return forecast(cases.where(held_out), LinearModel.load(spark, model_path))
+    return forecast(cases.where(held_out), Forecaster.load(spark, model_path))
 
 
 def upcoming_score_forecast(spark: SparkSession, data_dir: str, saved_model: str | None = None) -> DataFrame:
     """Forecast the score that each customer will get next, with a saved model or one trained on all readings."""
     scores = materialize(readings(Dataset(spark, data_dir).risk_events))
-    model = LinearModel.load(spark, saved_model) if saved_model else fit_forecast(forecast_cases(scores))
+    model = Forecaster.load(spark, saved_model) if saved_model else fit_forecast(forecast_cases(scores))
     return forecast_upcoming(scores, model)

@@ -35,7 +35,7 @@ MATCH_THRESHOLD = 0.5
 _TRAITS = [trait for levels in LEVELS.values() for trait in levels.values()]
 _OUTCOMES = {field: [*levels, DIFFERENT] for field, levels in LEVELS.items()}
 _SETTLED_CHANGE = 0.005
-_MOST_PASSES = 50
+MOST_PASSES = 200
 
 
 def registrations(store_changes: DataFrame, customer_dump: DataFrame) -> DataFrame:
@@ -87,13 +87,12 @@ def _candidates(versions: DataFrame) -> DataFrame:
     return links.selectExpr("least(a ^ key, b ^ key) AS a", "greatest(a ^ key, b ^ key) AS b").distinct()
 
 
-def comparisons(versions: DataFrame, addresses: int) -> DataFrame:
-    """Candidate pairs with each field's level of agreement, null if a side lacks the field.
+def comparisons(versions: DataFrame, pairs: DataFrame, addresses: int) -> DataFrame:
+    """Pairs of versions (a, b) as addresses, with each field's level of agreement, null if a side lacks the field.
 
     ``surprise`` is minus the log of the chance that a stranger would share the values that they share.
     """
     details = materialize(_with_sharers(versions))
-    pairs = _candidates(versions)
     for side, other in ("ab", "ba"):
         named = details.toDF(side, f"{side}_details")
         pairs = salted_join(pairs, named, [side], [other], lanes=2)
@@ -150,17 +149,17 @@ def _reestimated(scored: DataFrame, addresses: int) -> LinkageModel:
     return LinkageModel(2 * counts.matches / (addresses + 1), rates)
 
 
-def fit_linkage(compared: DataFrame, addresses: int) -> LinkageModel:
-    """Alternate between scoring the pairs and re-estimating the model from the likely matches."""
+def fit_linkage(compared: DataFrame, addresses: int, most_passes: int = MOST_PASSES) -> LinkageModel:
+    """Alternate between scoring the pairs and re-estimating the model from the likely matches, until it settles."""
     model = LinkageModel(0.1, {field: dict.fromkeys(levels, 1 / len(levels)) for field, levels in _OUTCOMES.items()})
-    for _ in range(_MOST_PASSES):
+    for _ in range(most_passes):
         former = model.agreement_rates
         model = _reestimated(model.score(compared, addresses), addresses)
         rates = model.agreement_rates
         changes = (abs(rates[field][level] - former[field][level]) for field in rates for level in rates[field])
         if max(changes) < _SETTLED_CHANGE:
-            break
-    return model
+            return model
+    raise RuntimeError(f"The linkage model did not settle in {most_passes} passes.")
 
 
 def with_person(scored: DataFrame) -> DataFrame:
@@ -174,11 +173,33 @@ def with_person(scored: DataFrame) -> DataFrame:
 
 
 def customer_record_linkage(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Pairs of addresses that may be one person, with how their fields agree and the probability that they are."""
+    """Pairs of addresses that may be one person, with how their fields agree and the probability that they are.
+
+    A person with many addresses gets only enough pairs to connect them all, so an absent pair is no
+    verdict. ``score_address_pairs`` gives the probability of any pair.
+    """
     model_path = model_path or new_model_path(spark, "linkage")
     data = Dataset(spark, data_dir)
     versions = registrations(data.store_changes, data.customer_dump)
     addresses = versions.select("email").distinct().count()
-    compared = comparisons(versions, addresses)
+    compared = comparisons(versions, _candidates(versions), addresses)
     fit_linkage(compared, addresses).save(spark, model_path)
     return with_person(LinkageModel.load(spark, model_path).score(compared, addresses))
+
+
+def score_address_pairs(spark: SparkSession, data_dir: str, address_pairs: DataFrame, saved_model: str) -> DataFrame:
+    """The probability that each given pair of addresses is one person, under a saved linkage model.
+
+    Each distinct pair comes back once, with the lesser address as ``email_a``. The probability is null if the
+    addresses are equal or one was never registered.
+    """
+    data = Dataset(spark, data_dir)
+    versions = registrations(data.store_changes, data.customer_dump)
+    addresses = versions.select("email").distinct().count()
+    asked = address_pairs.select("email_a", "email_b").dropna()
+    pairs = asked = asked.select(F.least(*asked.columns), F.greatest(*asked.columns)).toDF(*asked.columns).distinct()
+    for side, other in ("ab", "ba"):
+        own = versions.select("email", "version").toDF(f"email_{side}", side)
+        pairs = salted_join(pairs, own, [f"email_{side}"], [f"email_{other}"], lanes=2)
+    compared = comparisons(versions, pairs.select("a", "b"), addresses)
+    return asked.join(LinkageModel.load(spark, saved_model).score(compared, addresses), asked.columns, "left")

@@ -14,6 +14,7 @@ STEP_TEST = (
     "step_ms array<int>, uploaded_at timestamp"
 )
 FALL_FOLLOWUP = "followup_id bigint, customer string, period_start date, fell boolean"
+ADDRESS_PAIR = "email_a string, email_b string"
 OUTGOING_MESSAGE = "key string, value string"
 
 # Rows of one topic that agree on MESSAGE_ID are copies of the same message.

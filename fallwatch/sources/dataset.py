@@ -19,6 +19,7 @@ _TABLE_SCHEMAS = {
     "customer_dump": schemas.CUSTOMER_DUMP,
     "step_tests": schemas.STEP_TEST,
     "fall_followups": schemas.FALL_FOLLOWUP,
+    "address_pairs": schemas.ADDRESS_PAIR,
 }
 
 

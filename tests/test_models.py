@@ -5,13 +5,14 @@ import random
 import string
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from fallwatch.models import age_trend, assessor_bias, falls, forecast, linkage, rhythm, segments
-from fallwatch.models.linear import LinearModel
+from fallwatch.schemas import ADDRESS_PAIR
 from fallwatch.sources.dataset import Dataset
 from tests.awkward import KNOWN, SHARED
 from tests.builders import addition, as_bytes, at, frame, person, record, risk, saved, step_test, write_dataset
@@ -57,20 +58,36 @@ def test_assessor_effects_match_the_dense_solution(spark, request, data):
     assert {key: bias for key, _, bias in found} == pytest.approx(dict(zip(assessors.columns, effects)), abs=0.01)
 
 
-def test_the_forecast_beats_a_fit_on_three_scores(spark, sample_dir, tmp_path):
+def error_against_three_scores(spark, data_dir: str, model_path: str) -> float:
+    """The forecast's mean squared error over that of a least-squares fit on the three scores before."""
     select = """SELECT risk_time >= '2025-06-01', score,
                        1, lag(score, 1) OVER w, lag(score, 2) OVER w, lag(score, 3) OVER w
                 FROM readings WINDOW w AS (PARTITION BY customer ORDER BY risk_time, score)
                 QUALIFY row_number() OVER w > 3"""
-    cases = np.array(decoded_rows(select, sample_dir))
+    cases = np.array(decoded_rows(select, data_dir))
     held_out, scores, inputs = cases[:, 0] == 1, cases[:, 1], cases[:, 2:]
     weights = np.linalg.lstsq(inputs[~held_out], scores[~held_out])[0]
 
-    model_path = str(tmp_path / "model.json")
-    found = np.array([row[2:] for row in tuples(forecast.next_score_forecast(spark, sample_dir, model_path))])
+    found = np.array([row[2:] for row in tuples(forecast.next_score_forecast(spark, data_dir, model_path))])
     assert sorted(found[:, 0]) == sorted(scores[held_out])
-    assert np.mean((found[:, 0] - found[:, 1]) ** 2) < np.mean((inputs[held_out] @ weights - scores[held_out]) ** 2)
-    assert len(LinearModel.load(spark, model_path).weights) == 6
+    return np.mean((found[:, 0] - found[:, 1]) ** 2) / np.mean((inputs[held_out] @ weights - scores[held_out]) ** 2)
+
+
+@pytest.mark.parametrize("wild", [[], [risk("c1", 3e38, at(days=92))]], ids=["high", "wild"])
+def test_the_forecast_stays_as_good_as_a_fit_on_three_scores_of_any_size(spark, tmp_path, wild):
+    dice, events = random.Random(5), list(wild)
+    for customer in range(150):
+        walks = [dice.gauss(0, 2) for _ in range(43)]
+        for turn in range(40):
+            change = sum(walks[turn + 2 : turn + 4]) - sum(walks[turn : turn + 2])
+            events.append(risk(f"c{customer}", round(change) + 200 * (customer % 10 == 0), at(days=3 * turn)))
+    assert error_against_three_scores(spark, write_dataset(tmp_path, risk_events=events), f"{tmp_path}/model") <= 1.1
+
+
+def test_the_forecast_beats_a_fit_on_three_scores(spark, sample_dir, tmp_path):
+    model_path = str(tmp_path / "model.json")
+    assert error_against_three_scores(spark, sample_dir, model_path) < 1
+    assert len(forecast.Forecaster.load(spark, model_path).long.weights) == 6
 
 
 def test_a_forecast_does_not_see_its_own_score_and_survives_a_wild_one(spark, tmp_path):
@@ -161,6 +178,18 @@ def test_the_current_fall_risk_is_that_of_a_follow_up_starting_tomorrow(spark, t
     )
 
 
+def test_every_known_customer_has_a_fall_risk_with_the_true_drift(spark, tmp_path):
+    data_dir = write_dataset(
+        tmp_path,
+        risk_events=[risk("scored", 1_000), risk("wild", -3e38)],
+        store_changes=[saved("ageless", "unknown"), record(addition("plain", person("imported", None)))],
+        customer_dump=[{"member_text": as_bytes(person("dumped")).decode(), "set_score": 0.0}],
+    )
+    found = falls.current_fall_risk(spark, data_dir).select("customer", "drift", "fall_probability")
+    drifts = {"scored": 200.0, "wild": float(np.float32(-3e38)) / 5, "ageless": None, "imported": None, "dumped": None}
+    assert_rows(found, [(*row, 0.5) for row in drifts.items()])
+
+
 def test_segments_are_settled_and_tighter_than_the_quadrants(spark, sample_dir, tmp_path):
     model_path = str(tmp_path / "model.json")
     result = segments.customer_risk_segments(spark, sample_dir, model_path)
@@ -236,6 +265,27 @@ def test_linkage_finds_returning_people_but_not_housemates_or_namesakes(spark, t
     assert all(0 <= pair.match_probability <= 1 for pair in pairs)
 
 
+def test_a_saved_linkage_model_scores_any_pair(spark, tmp_path):
+    dice = random.Random(3)
+    aliases = [f"alias{number:02}@example.com" for number in range(40)]
+    people = [*map(person, aliases), *(invented_person(dice, f"p{number}@example.com") for number in range(800))]
+    data_dir = write_dataset(tmp_path, store_changes=[record(addition(*people))])
+    model_path = str(tmp_path / "model.json")
+    asked = [*combinations(aliases, 2), ("p2@example.com", "p1@example.com"), ("p1@example.com", "stranger")]
+    assert linkage.customer_record_linkage(spark, data_dir, model_path).count() < 780
+    scored = linkage.score_address_pairs(spark, data_dir, spark.createDataFrame(asked, ADDRESS_PAIR), model_path)
+    *same, different, unknown = tuples(scored.select("email_a", "email_b", "match_probability"))
+    assert len(same) == 780 and min(chance for *_, chance in same) > 0.5
+    assert different[2] < 0.01 and unknown == ("p1@example.com", "stranger", None)
+
+
+def test_a_linkage_model_that_has_not_settled_is_an_error(spark):
+    columns = ["email_a", "email_b", *linkage.LEVELS, "surprise"]
+    compared = spark.createDataFrame([("a", "b", *["same"] * len(linkage.LEVELS), 30.0)], columns)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        linkage.fit_linkage(compared, 2, most_passes=1)
+
+
 def test_planted_stumbles_and_double_clicks_rank_first_but_slow_walks_do_not(spark, sample_dir):
     model = rhythm.fit_rhythm(rhythm.rhythm_measures(Dataset(spark, sample_dir).step_tests))
     dice = random.Random(4)
