@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fallwatch.functions.people import folded, identifying_phone, is_blank
 from fallwatch.operators.components import connected_components, links_by_shared_key
 from fallwatch.operators.customers import customer_records
-from fallwatch.operators.risk import addressed_events, readings
+from fallwatch.operators.risk import READING, READING_ORDER, addressed_events, readings
 from fallwatch.operators.skew import salted_join
 from fallwatch.operators.typos import one_typo_join
 from fallwatch.session import materialize
@@ -37,21 +37,24 @@ def identity_clusters(store_changes: DataFrame) -> DataFrame:
 
 
 def person_summaries(scores: DataFrame, store_changes: DataFrame) -> DataFrame:
-    """Each person's readings under all their addresses. An address without a record is a person of its own."""
-    addresses = scores.groupBy("customer").agg(
+    """Each person's readings under all their addresses, in whatever case and with whatever outer spaces.
+
+    A reading that was sent under several of them counts once. An address without a record is a person of its
+    own, named by its folded text.
+    """
+    owners = people_by_address(store_changes).select(folded(F.col("email")).alias("address"), "person").distinct()
+    spelled = scores.withColumn("address", folded(F.col("customer")))
+    owned = salted_join(spelled, owners, ["address"], READING_ORDER, "left")
+    owned = materialize(owned.select(F.coalesce("person", "address").alias("person"), *READING))
+    addresses = owned.groupBy("person").agg(F.count_distinct("customer").alias("scored_addresses"))
+    histories = owned.drop("customer").distinct().groupBy("person")
+    summaries = histories.agg(
         F.count("*").alias("readings"),
-        F.sum("score").alias("score_sum"),
         F.min("risk_time").alias("first_time"),
         F.max("risk_time").alias("last_time"),
+        F.avg("score").alias("mean_score"),
     )
-    owned = addresses.join(people_by_address(store_changes), F.col("customer") == F.col("email"), "left")
-    return owned.groupBy(F.coalesce("person", "customer").alias("person")).agg(
-        F.count("*").alias("scored_addresses"),
-        F.sum("readings").alias("readings"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        (F.sum("score_sum") / F.sum("readings")).alias("mean_score"),
-    )
+    return addresses.join(summaries, "person")
 
 
 def typo_matches(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:

@@ -54,10 +54,11 @@ def unmatched_customers(risk_events: DataFrame, store_changes: DataFrame, custom
 def scores_found_by_key(risk_events: DataFrame, store_changes: DataFrame) -> DataFrame:
     """The scored messages whose payload matches no record, but whose record key does.
 
-    The key is the account's own address, while the payload holds the address as someone typed it.
+    The key is the account's own address, while the payload holds the address as someone typed it. Scores
+    that are NaN or infinite are kept, as in the join. A message without any score has nothing to recover.
     """
     customers = materialize(current_customers(store_changes, ["birthYear"]))
-    events = with_risk_fields(risk_events).withColumn("email", utf8_text(F.col("key"))).dropna(subset="score")
+    events = with_risk_fields(risk_events).withColumn("email", utf8_text(F.col("key"))).where("score IS NOT NULL")
     differing = events.where("NOT customer <=> email").select(*MESSAGE_ID, "customer", "score", "email").distinct()
     unmatched = salted_join(differing, customers.selectExpr("email AS customer"), ["customer"], MESSAGE_ID, "left_anti")
     return salted_join(unmatched, customers, ["email"], MESSAGE_ID).select(*differing.columns, "birthYear")

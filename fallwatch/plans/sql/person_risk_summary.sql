@@ -13,8 +13,14 @@ reached AS (
     SELECT here, there FROM links
     UNION
     SELECT reached.here, links.there FROM reached JOIN links ON reached.there = links.here
+),
+owners AS (SELECT lower(trim(here, ' ')) AS address, min(there) AS root FROM reached GROUP BY address),
+owned AS (
+    SELECT coalesce(root, lower(trim(customer, ' '))) AS person, risk_time, score, list(customer) AS spellings
+    FROM readings LEFT JOIN owners ON lower(trim(customer, ' ')) = address
+    GROUP BY ALL
 )
-SELECT coalesce(root, customer) AS person, count(DISTINCT customer) AS scored_addresses, count(*) AS readings,
+SELECT person, list_unique(flatten(list(spellings)))::BIGINT AS scored_addresses, count(*) AS readings,
        min(risk_time) AS first_time, max(risk_time) AS last_time, avg(score) AS mean_score
-FROM readings LEFT JOIN (SELECT here, min(there) AS root FROM reached GROUP BY here) ON customer = here
+FROM owned
 GROUP BY person
