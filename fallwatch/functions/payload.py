@@ -1,7 +1,5 @@
 """Reading bytes, base64 and JSON. A bad payload gives nulls and never stops a job."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,12 +20,6 @@ def base64_text(encoded: Column) -> Column:
     return utf8_text(F.coalesce(as_is, stripped))
 
 
-def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
-    """JSON with the numbers of the given fields in quotes, so that ``1.50`` does not read as ``1.5``."""
-    names = "|".join(fields)
-    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
-
-
 def is_json_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>").isNotNull()
 

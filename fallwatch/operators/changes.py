@@ -5,27 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallwatch.functions.payload import base64_text, quote_numbers
+from fallwatch.functions.payload import base64_text
 from fallwatch.operators.parsing import with_json_fields
 from fallwatch.schemas import ENVELOPE, MESSAGE_ORDER, pick
 
 CUSTOMER_SET = "Customer"
 
-# Text fields of an envelope in which the connector may write a number.
-_NUMERIC_TEXT_FIELDS = ("score", "value", "expiredValue")
-
 
 def with_envelope(store_changes: DataFrame, fields: Sequence[str], *, numbers_as_written: bool = False) -> DataFrame:
     """Add the named envelope fields. The record's own key and value become ``raw_key`` and ``raw_value``.
 
-    ``numbers_as_written`` keeps the exact spelling of numbers in text fields, at the cost of one
-    more pass over each payload.
+    ``numbers_as_written`` keeps the exact spelling of numbers inside the lists too, such as the entries'
+    scores, at the cost of a search of each payload.
     """
-    text = F.col("raw_value").cast("string")
-    if numbers_as_written:
-        text = quote_numbers(text, _NUMERIC_TEXT_FIELDS)
     records = store_changes.withColumnsRenamed({"key": "raw_key", "value": "raw_value"})
-    return with_json_fields(records, text, pick(ENVELOPE, fields))
+    text = F.col("raw_value").cast("string")
+    return with_json_fields(records, text, pick(ENVELOPE, fields), exact_lists=numbers_as_written)
 
 
 def first_element() -> Column:

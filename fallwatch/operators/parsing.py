@@ -1,28 +1,83 @@
-"""JSON payloads as columns."""
+"""JSON payloads as columns.
+
+Spark's parser reads each payload once. It departs from the payload rules in three ways, and only a field that
+may be affected is looked up again in the text:
+
+- It respells numbers, lists and objects that stand in a text field.
+- Of a name that is given twice it keeps the earlier value if the later has the wrong type.
+- It takes more words for infinity than ``"Infinity"`` and ``"-Infinity"``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, FloatType, StringType, StructField, StructType
 
+from fallwatch.functions.json_text import written_field, written_items
 from fallwatch.functions.payload import is_json_object
 
 _FLAWED = "_flawed_text"
 
+# How the parser's text for other JSON begins, unless that is a whole number or a boolean.
+_RESPELLED = r"\A(?:[\[{]|-?\d+\.\d|-?0\z|\W{0,2}Infinity)"
+# How a value of each other type begins. Nothing at all stands for one that could not be looked up.
+_WELL_TYPED = {
+    FloatType: r'\A(?:[-+\dNI]|"(?:NaN|-?Infinity)"|\z)',
+    BooleanType: r"\A(?:[tf]|\z)",
+    ArrayType: r"\A(?:\[|\z)",
+}
+# A value that the parser spells as it was written.
+_PLAIN_VALUE = r'(?:"|null|(?:-?(?:0|[1-9]\d{0,6})\.(?:0|\d{0,2}[1-9])|-?[1-9]\d*+|0)\s*[,}])'
+
 
-def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    """Add the fields of a JSON object as columns. A bad field is null; all are if the text is no object."""
-    if len(schema) == 1 or not any(isinstance(field.dataType, ArrayType) for field in schema):
-        return _expanded(rows, F.from_json(text, schema))
+def with_json_fields(rows: DataFrame, text: Column, schema: StructType, *, exact_lists: bool = False) -> DataFrame:
+    """Add the fields of a JSON object as columns. A bad field is null; all are if the text is no object.
 
-    # Spark takes a syntax error inside a list for a mere bad field, and keeps the fields before it.
-    # So the few texts that it reports as flawed are checked again as a whole.
-    flagging = StructType([*schema, StructField(_FLAWED, StringType())])
-    parsed = _expanded(rows, F.from_json(text, flagging, {"columnNameOfCorruptRecord": _FLAWED}))
-    checked = parsed.withColumn("_is_object", F.col(_FLAWED).isNull() | is_json_object(F.col(_FLAWED)))
-    fields = {name: F.when(F.col("_is_object"), F.col(name)) for name in schema.names}
-    return checked.withColumns(fields).drop(_FLAWED, "_is_object")
+    Text fields take other JSON as written. Inside lists they do so only with ``exact_lists``, which costs a
+    search of each payload.
+    """
+    if all(field.dataType == StringType() for field in schema):
+        parsed = _expanded(rows, F.from_json(text, schema))
+    else:
+        flagging = StructType([*schema, StructField(_FLAWED, StringType())])
+        parsed = _expanded(rows, F.from_json(text, flagging, {"columnNameOfCorruptRecord": _FLAWED}))
+    fields = {field.name: _by_the_rules(field, text, exact_lists) for field in schema}
+    if len(schema) > 1 and any(isinstance(field.dataType, ArrayType) for field in schema):
+        # Spark takes a syntax error inside a list for a mere bad field, and keeps the fields before it.
+        # So the few texts that it reports as flawed are checked again as a whole.
+        parsed = parsed.withColumn("_is_object", F.col(_FLAWED).isNull() | is_json_object(F.col(_FLAWED)))
+        fields = {name: F.when(F.col("_is_object"), value) for name, value in fields.items()}
+    return parsed.withColumns(fields).drop(_FLAWED, "_is_object")
 
 
 def _expanded(rows: DataFrame, parsed: Column) -> DataFrame:
     """Add a struct's fields through a one-row generator, which Catalyst cannot copy into each later filter."""
     return rows.select("*", F.inline(F.array(parsed)))
+
+
+def _by_the_rules(field: StructField, text: Column, exact_lists: bool) -> Column:
+    value, written, kind = F.col(field.name), written_field(text, field.name), field.dataType
+    if kind == StringType():
+        return _as_written(value, written, kind)
+    doubtful = F.col(_FLAWED).isNotNull() & value.isNotNull()
+    if kind == FloatType():
+        doubtful |= F.abs(value) == float("inf")
+    elif exact_lists and isinstance(kind, ArrayType):
+        value = F.when(_may_be_respelled(text, field), _as_written(value, written, kind)).otherwise(value)
+    return F.when(doubtful & ~written.rlike(_WELL_TYPED[type(kind)]), None).otherwise(value)
+
+
+def _may_be_respelled(text: Column, field: StructField) -> Column:
+    item, has_items = field.dataType.elementType, F.size(field.name) > 0
+    if isinstance(item, StructType):
+        return has_items & text.rlike(rf'"(?:{"|".join(item.names)})"\s*:\s*+(?!{_PLAIN_VALUE})')
+    return has_items
+
+
+def _as_written(value: Column, written: Column, kind: DataType) -> Column:
+    """A parsed text, or a list or struct of texts, with other JSON spelled as in its ``written`` form."""
+    if isinstance(kind, ArrayType):
+        return F.zip_with(value, written_items(written), lambda item, own: _as_written(item, own, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = (_as_written(value[f.name], written_field(written, f.name), f.dataType).alias(f.name) for f in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return F.when(value.rlike(_RESPELLED) & written.rlike(r"""\A[^"']"""), written).otherwise(value)

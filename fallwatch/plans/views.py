@@ -15,8 +15,9 @@ _ADDITION_FIELDS = ("key", "existType", "ch", "incr", "zSetEntries")
 
 def register_views(risk_events: DataFrame, store_changes: DataFrame) -> list[str]:
     """Offer both topics, whole or as streams, under the five names that analysts know. Returns the names."""
+    additions = with_envelope(store_changes, _ADDITION_FIELDS, numbers_as_written=True)
     views = {
-        "RedisSortedSet": with_envelope(store_changes, _ADDITION_FIELDS).select(*_ADDITION_FIELDS),
+        "RedisSortedSet": additions.select(*_ADDITION_FIELDS),
         "CustomerRecords": first_entries(store_changes).select(*CUSTOMER.names),
         "email_birth_year": customer_records(store_changes).select("email", "birthYear"),
         "CustomerRisk": with_risk_day(risk_events).select(*RISK_EVENT.names),

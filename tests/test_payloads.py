@@ -14,6 +14,7 @@ from fallwatch.operators.changes import with_envelope
 from fallwatch.operators.customers import customer_records
 from fallwatch.operators.enrichment import ENRICHED_SCHEMA, from_messages, to_messages
 from fallwatch.operators.risk import with_risk_fields, with_typed_event
+from fallwatch.plans.views import register_views
 from fallwatch.schemas import ENVELOPE
 from tests.builders import addition, as_bytes, b64, frame, person, record
 from tests.compare import assert_rows, tuples
@@ -43,6 +44,12 @@ def test_risk_fields(spark):
         ('{"customer":"a","score":1e+50}', "a", math.inf),
         ('{"customer":"a","Score":2.0}', "a", None),
         ('{"score":0.0,"customer":"a","score":4.5}', "a", 4.5),
+        ('{"score":4.5,"score":"7.0"}', None, None),
+        ('{"score":4.5,"sc\\u006Fre":[]}', None, None),
+        ('{"score":"7.0","score":4.5,"more":{"score":"7.0"}}', None, 4.5),
+        *((f'{{"score":"{word}"}}', None, None) for word in ("+Infinity", "-INF", "+INF", "nan")),
+        *((f'{{"customer": {other} }}', other, None) for other in ("1.50", "-0", "1e999", '[1.0, {"a": "]\\""}]')),
+        ('{"customer":1.50,"customer":"2.50","more":{"customer":3.50}}', "2.50", None),
         ('{"customer":42,"score":1,"riskDate":"soon"}', "42", 1.0),
         ('{"customer":"\\u00e9\\ud83d\\ude00"}', "é😀", None),
         (b'{"customer":"caf\xe9"}', "caf�", None),
@@ -94,6 +101,20 @@ def test_envelope_fields_match_by_case_and_keep_numbers_as_written(spark):
     ]
 
 
+def test_only_a_fields_own_last_value_counts_and_the_view_agrees(spark):
+    payloads = [
+        '{"existType":1.50,"ch":true,"ch":"x","incr":1,"incr":true}',
+        '{"existType":{"score":1.5, "existType":2.50},"zSetEntries":[],"zSetEntries":7}',
+        '{"zSetEntries":[{"score":12345678.5},null,{"element":[ 1 ],"score":0.0,"score":1.50}]}',
+    ]
+    entries = [{"element": None, "score": "12345678.5"}, None, {"element": "[ 1 ]", "score": "1.50"}]
+    expected = [("1.50", None, True, None), ('{"score":1.5, "existType":2.50}', None, None, None)]
+    fields, changes = ["existType", "ch", "incr", "zSetEntries"], numbered(spark, payloads)
+    register_views(changes, changes)
+    for parsed in (with_envelope(changes, fields, numbers_as_written=True), spark.table("RedisSortedSet")):
+        assert_rows(parsed.select(fields), [*expected, (None, None, None, entries)])
+
+
 def test_base64(spark):
     cases = {"YQ==": "a", "YQ": "a", "Y Q\r\n==\n": "a", "": "", "6Q==": "�"}
     cases |= dict.fromkeys([None, "Y", "*YQ==", "Y-_Q", "YQ==YQ==", "="])
