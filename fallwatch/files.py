@@ -33,6 +33,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """When each file that matches a glob pattern was last changed, in milliseconds since 1970."""
+    system, location = _locate(spark, pattern)
+    return {status.getPath().toString(): status.getModificationTime() for status in system.globStatus(location) or ()}
+
+
+def set_modification_time(spark: SparkSession, path: str, milliseconds: int) -> None:
+    system, location = _locate(spark, path)
+    system.setTimes(location, milliseconds, -1)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = _locate(spark, path)
     if not system.rename(location, _locate(spark, new_path)[1]):
@@ -59,10 +70,14 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))

@@ -6,22 +6,53 @@ harmless without a transactional table format, and without ever overwriting a fi
 
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fallwatch import files
 from fallwatch.functions.clock import utc_date
-from fallwatch.session import cached
+from fallwatch.session import cached, setting
 from fallwatch.sinks.outputs import append_partitioned
 
+# A filter for more keys than this would cost more than it saves.
+MOST_SOUGHT_KEYS = 500
+
+# The unit in which Parquet skips the rows of a sorted table.
+_PAGE_ROWS = "500"
+# A snapshot is rewritten only once the rows merged since have this share of its size.
+_REWRITE_SHARE = 0.5
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def _searchable_times(spark: SparkSession) -> AbstractContextManager:
+    """Write timestamps as plain numbers. For Spark's default form, Parquet keeps no minimum and maximum."""
+    return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+def seeking(column: str, keys: DataFrame) -> Column:
+    """A filter that lets through at least the rows whose text ``column`` is among ``keys``, a one-column table.
+
+    For a few keys it names each, so that Parquet reads only their pages of a table that is sorted by the column.
+    A batch with more keys than ``MOST_SOUGHT_KEYS`` reads the table through.
+    """
+
+    def any_of(texts: Sequence[str]) -> str:
+        if len(texts) > 1:
+            return f"({any_of(texts[: len(texts) // 2])} OR {any_of(texts[len(texts) // 2 :])})"
+        return f"{column} = string(X'{texts[0]}')" if texts else "false"
+
+    sought = keys.select(F.hex(keys.columns[0])).dropna().distinct().limit(MOST_SOUGHT_KEYS + 1).collect()
+    return F.expr(any_of([key for (key,) in sought]) if len(sought) <= MOST_SOUGHT_KEYS else "true")
+
+
 class BatchFolders:
     """An append-only table with one folder ``batch=<number>`` per batch, which appears all at once."""
 
@@ -36,15 +67,27 @@ class BatchFolders:
         folders = files.matching(self._spark, f"{self._path}/batch=*")
         return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Store a batch, unless it is there already. It is written under a hidden name and then renamed."""
+    def write(self, rows: DataFrame, number: int, note: Any = None, **options: str) -> None:
+        """Store a batch, unless it is there already. It is written under a hidden name and then renamed.
+
+        A small ``note`` is stored with it, and ``options`` go to the Parquet writer.
+        """
         if files.exists(self._spark, self._folder(number)):
             return
         draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
-        rows.select(*self._schema.names).write.parquet(draft)
+        rows.select(*self._schema.names).write.options(**options).parquet(draft)
+        if note is not None:
+            files.write_json(self._spark, f"{draft}/_note.json", note)
         files.rename(self._spark, draft, self._folder(number))
         self._written.add(number)
 
+    def note(self, number: int) -> Any:
+        path = f"{self._folder(number)}/_note.json"
+        return files.read_json(self._spark, path) if files.exists(self._spark, path) else None
+
+    def size(self, number: int) -> int:
+        return files.size(self._spark, self._folder(number))
+
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         folders = [self._folder(number) for number in (self.numbers() if numbers is None else numbers)]
@@ -52,9 +95,9 @@ class BatchFolders:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def discard_before(self, number: int) -> None:
+    def discard_before(self, number: int, but: Collection[int] = ()) -> None:
         """Delete earlier batches that this object wrote. Those of former runs are left alone."""
-        for old in sorted(written for written in self._written if written < number):
+        for old in sorted(written for written in self._written if written < number and written not in but):
             files.remove(self._spark, self._folder(old))
             self._written.remove(old)
 
@@ -87,9 +130,13 @@ class MergeTable:
     """A large table into which batches are merged without rewriting it each time.
 
     ``combine`` reduces rows to the table's content, for instance to each key's newest row or to its
-    sums. It must give the same result when applied to parts first. Each batch is stored combined, a read
-    combines the last snapshot with the batches since, and every ``compact_every`` batches these become
-    the next snapshot. ``keep_batches`` leaves their folders in place afterwards.
+    sums. It must give the same result when applied to parts first. Each batch is stored combined, and every
+    ``compact_every`` batches these become a snapshot. That takes in earlier snapshots only while they are not
+    much larger, and notes the others as lying below it. So small batches never rewrite a large table, and both
+    the folders to read and the rewrites of a row grow with the logarithm of the table's size.
+
+    ``sorted_by`` keeps every folder in that order, for :func:`seeking`. ``keep_batches`` leaves the batches'
+    folders in place.
     """
 
     compact_every = 16
@@ -101,36 +148,46 @@ class MergeTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
         *,
+        sorted_by: Sequence[str] = (),
         keep_batches: bool = False,
     ) -> None:
         self._batches = BatchFolders(spark, f"{path}/batches", schema)
         self._snapshots = BatchFolders(spark, f"{path}/snapshots", schema)
         self._combine = combine
+        self._sorted_by = sorted_by
         self._keep_batches = keep_batches
 
     def has_passed(self, batch: int) -> bool:
         """Whether this batch or a later one has been merged."""
-        snapshot, since = self._current_folders()
-        return any(number >= batch for number in snapshot + since)
+        snapshots, since = self._current_folders()
+        return any(number >= batch for number in snapshots + since)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Merge in a batch. Numbers must ascend; one that the table has passed changes nothing."""
-        if self.has_passed(batch):
+        snapshots, since = self._current_folders()
+        if any(number >= batch for number in snapshots + since):
             return
-        _, since = self._current_folders()
         if len(since) >= self.compact_every:
-            self.compact()
-        self._batches.write(self._combine(rows), batch)
-
-    def compact(self) -> None:
-        """Bring the whole table into one folder. Call it only between batches that will not be run again."""
-        snapshot, since = self._current_folders()
-        if len(snapshot + since) <= 1:
+            size, kept = sum(map(self._batches.size, since)), len(snapshots)
+            while kept and size >= _REWRITE_SHARE * self._snapshots.size(snapshots[kept - 1]):
+                kept -= 1
+                size += self._snapshots.size(snapshots[kept])
+            self.compact(kept)
+        self._write(self._batches, rows, batch)
+
+    def compact(self, kept: int = 0) -> None:
+        """Bring the table, but for its ``kept`` oldest snapshots, into one folder.
+
+        Call it only between batches that will not be run again.
+        """
+        snapshots, since = self._current_folders()
+        if not since or len(snapshots + since) == 1:
             return
-        self._snapshots.write(self.read(), since[-1])
+        rows = self._snapshots.read(snapshots[kept:]).unionByName(self._batches.read(since))
+        self._write(self._snapshots, rows, since[-1], snapshots[:kept])
         # Readers may still be busy with what was just compacted, so only the generation before it goes.
-        for previous in snapshot:
-            self._snapshots.discard_before(previous)
+        for previous in snapshots[-1:]:
+            self._snapshots.discard_before(previous, but=snapshots)
             if not self._keep_batches:
                 self._batches.discard_before(previous + 1)
 
@@ -140,18 +197,33 @@ class MergeTable:
 
     def parts(self, before: int | None = None) -> DataFrame:
         """The stored rows, not yet combined, optionally as they were before the latest batch."""
-        snapshot, since = self._current_folders()
-        since = [number for number in since if before is None or number < before]
-        return self._snapshots.read(snapshot).unionByName(self._batches.read(since))
+        snapshots, since = self._current_folders(before)
+        return self._snapshots.read(snapshots).unionByName(self._batches.read(since))
+
+    def parts_around(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Of the ``parts``, at least those whose first sort column is among ``keys``; see :func:`seeking`."""
+        parts = self.parts(before)
+        return parts.where(seeking(self._sorted_by[0], keys)) if any(self._current_folders(before)) else parts
 
     def read(self) -> DataFrame:
         """The table's content."""
-        snapshot, since = self._current_folders()
-        return self._combine(self.parts()) if len(snapshot + since) > 1 else self.parts()
+        snapshots, since = self._current_folders()
+        return self._combine(self.parts()) if len(snapshots + since) > 1 else self.parts()
+
+    def _write(self, folders: BatchFolders, rows: DataFrame, number: int, below: list[int] | None = None) -> None:
+        rows = self._combine(rows)
+        if not self._sorted_by:
+            folders.write(rows, number, below)
+            return
+        with _searchable_times(rows.sparkSession):
+            folders.write(rows.orderBy(*self._sorted_by), number, below, **{"parquet.page.row.count.limit": _PAGE_ROWS})
 
-    def _current_folders(self) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.numbers()[-1:]
-        return snapshot, [number for number in self._batches.numbers() if not snapshot or number > snapshot[0]]
+    def _current_folders(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The snapshots that make up the table, oldest first, and the batches since."""
+        snapshots = self._snapshots.numbers()[-1:]
+        since = [number for number in self._batches.numbers() if not snapshots or number > snapshots[0]]
+        below = self._snapshots.note(snapshots[0]) if snapshots else None
+        return (below or []) + snapshots, [number for number in since if before is None or number < before]
 
 
 class Notices:
@@ -163,11 +235,15 @@ class Notices:
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._columns = StructType.fromDDL(schema).names
-        self._log = MergeTable(spark, path, f"{schema}, change bigint", self._net_changes, keep_batches=True)
+        self._log = MergeTable(
+            spark, path, f"{schema}, change bigint", self._net_changes, sorted_by=self._columns, keep_batches=True
+        )
 
-    def revise(self, current: DataFrame, scope: Callable[[DataFrame], DataFrame], batch: int) -> None:
-        """Replace by ``current`` those standing notices that ``scope`` selects."""
-        former = scope(self._log.parts(before=batch)).withColumn("change", -F.col("change"))
+    def revise(
+        self, current: DataFrame, customers: DataFrame, scope: Callable[[DataFrame], DataFrame], batch: int
+    ) -> None:
+        """Replace by ``current`` those standing notices that ``scope`` selects, all of which are of ``customers``."""
+        former = scope(self._log.parts_around(customers, before=batch)).withColumn("change", -F.col("change"))
         self._log.merge(current.withColumn("change", F.lit(1)).unionByName(former), batch)
 
     def changes(self, batch: int) -> DataFrame:
@@ -185,7 +261,7 @@ class DayLedger:
     """An append-only table in folders by day that holds each row once, however often it is offered.
 
     Rows that agree on ``identity`` are copies. Copies share their ``time`` and so their day, which is
-    why a batch is checked only against the days that it touches, and no other state is needed.
+    why a batch is checked only against the files that overlap its times, and no other state is needed.
     """
 
     def __init__(
@@ -205,11 +281,16 @@ class DayLedger:
             extent = offered.agg(F.collect_set(self._day).cast("array<string>"), F.min(moment), F.max(moment))
             days, first, last = extent.first()
             if days:
-                known = self.read(days).where(moment.between(first, last))
+                known = self.between(days, first, last)
                 new = offered.dropDuplicates(self._identity).join(known, self._identity, "left_anti")
-                append_partitioned(new.withColumn("batch", F.lit(batch)), self._path, self._day)
+                with _searchable_times(new.sparkSession):
+                    append_partitioned(new.withColumn("batch", F.lit(batch)), self._path, self._day)
         return days
 
+    def between(self, days: Collection[str], first: int, last: int) -> DataFrame:
+        """The rows of some days from one microsecond to another, by a filter that Parquet applies itself."""
+        return self.read(days).where(F.col(self._time).between(*(F.timestamp_micros(F.lit(n)) for n in (first, last))))
+
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of the given days, or of all, each with its day and the batch that brought it."""
         folders = files.matching(self._spark, f"{self._path}/{self._day}=*")

@@ -1,7 +1,9 @@
 """Topics of raw records. Kafka and captured folders give the same columns, whole or as a stream."""
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -22,6 +24,8 @@ _KAFKA_COLUMNS = {
 }
 _BATCH_RECORDS_PER_CORE = 1_000_000
 _BATCH_BYTES_PER_CORE = 128 << 20
+_GLIMPSE_FILES, _GLIMPSE_FILE_ROWS = 4, 4096
+_GLIMPSE_SECONDS = 600
 
 
 class Topic(Protocol):
@@ -32,6 +36,9 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Everything that the topic holds now."""
 
+    def glimpse(self) -> DataFrame:
+        """Some of the newest records, at a cost that does not grow with the topic. Only for choosing partitions."""
+
     def stream(self, *, row_hash: bool = False) -> DataFrame:
         """The topic from its earliest record on, or from where a checkpoint left off.
 
@@ -51,6 +58,10 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
+    def glimpse(self) -> DataFrame:
+        since = int(time.time() - _GLIMPSE_SECONDS) * 1000
+        return self._load(self.spark.read.options(startingTimestamp=since, startingOffsetsByTimestampStrategy="latest"))
+
     def stream(self, *, row_hash: bool = False) -> DataFrame:
         batch_records = self.spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE
         records = self._load(self.spark.readStream.option("maxOffsetsPerTrigger", batch_records))
@@ -84,6 +95,15 @@ class FolderTopic:
         records = self.spark.read.schema(RECORD).options(**self.options).parquet(self.path)
         return across_cores(records, self.path, *MESSAGE_ID)
 
+    def glimpse(self) -> DataFrame:
+        reader, newest = self.spark.read.schema(RECORD), [self.path]
+        if not files.is_file(self.spark, self.path):
+            listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path)
+            listing = listing.orderBy(F.desc("modificationTime")).select("path")
+            newest = [row.path for row in listing.take(_GLIMPSE_FILES)]
+        heads = [reader.parquet(path).limit(_GLIMPSE_FILE_ROWS) for path in newest or [self.path]]
+        return reduce(lambda union, head: union.unionByName(head), heads)
+
     def stream(self, *, row_hash: bool = False) -> DataFrame:
         reader = self.spark.readStream.schema(RECORD)
         if "maxFilesPerTrigger" not in self.options:

@@ -6,7 +6,7 @@ withdraw one, and each batch works out again only what its own readings can have
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,8 +26,12 @@ HIGH_SCORE = 5
 STREAK_LENGTH = 3
 REMINDER_AFTER = timedelta(hours=720)
 
+# How far back the readings before a new one are first sought, which spares reading all those of a busy account.
+_RECENT = timedelta(days=7)
+
 _ALERT = "customer string, streak_start timestamp, alert_time timestamp, alert_score float"
 _REMINDER = "customer string, last_scored_at timestamp, due_at timestamp"
+_DEADLINE = "due bigint, customer string"
 _SPELL = "customer string, first_time timestamp, last_time timestamp"
 
 
@@ -49,23 +53,37 @@ class StreakWatch:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.alerts = Notices(spark, f"{output}/alerts", _ALERT)
-        self._readings = MergeTable(spark, f"{output}/state/readings", READING_SCHEMA, lambda rows: rows.distinct())
+        self._readings = MergeTable(
+            spark, f"{output}/state/readings", READING_SCHEMA, lambda rows: rows.distinct(), sorted_by=READING
+        )
 
     def observe(self, events: DataFrame, batch: int) -> None:
         """Revise each customer's alerts from the time of their earliest reading in the batch on."""
         self._readings.merge(events, batch)
         new = self._readings.batch(batch)
         touched = new.groupBy("customer").agg(F.min("risk_time").alias("since"))
+        earliest = F.timestamp_micros(F.lit(new.agg(F.min(F.unix_micros("risk_time"))).first()[0] or 0))
 
         def in_scope(alerts: DataFrame) -> DataFrame:
-            return salted_join(alerts, touched, ["customer"], ["alert_time"]).where("alert_time >= since").drop("since")
-
-        with cached(salted_join(self._readings.parts(before=batch), touched, ["customer"], READING_ORDER)) as known:
-            # Spark cuts each task's rows down to the last few before it shuffles them for this rank.
-            age = F.dense_rank().over(Window.partitionBy("customer").orderBy(*map(F.desc, READING_ORDER)))
-            lead_in = known.where("risk_time < since").withColumn("age", age).where(F.col("age") <= STREAK_LENGTH)
-            context = lead_in.select(*READING).union(known.where("risk_time >= since").select(*READING))
-            self.alerts.revise(in_scope(streak_alerts(new.unionByName(context).distinct())), in_scope, batch)
+            alerts = salted_join(alerts.where(F.col("alert_time") >= earliest), touched, ["customer"], ["alert_time"])
+            return alerts.where("alert_time >= since").drop("since")
+
+        is_recent = F.col("risk_time") >= shifted(earliest, -_RECENT)
+        with cached(self._context(touched, is_recent, batch)) as near:
+            settled = near.where(F.col("age") == STREAK_LENGTH).select("customer").distinct()
+            far = self._context(touched.join(settled, "customer", "left_anti"), ~is_recent, batch)
+            readings = new.unionByName(near.union(far).drop("age")).distinct()
+            self.alerts.revise(in_scope(streak_alerts(readings)), touched.select("customer"), in_scope, batch)
+
+    def _context(self, touched: DataFrame, period: Column, batch: int) -> DataFrame:
+        """Some customers' stored readings in a period: all from their ``since`` on, and the last few before."""
+        stored = self._readings.parts_around(touched.select("customer"), before=batch).where(period)
+        known = salted_join(stored, touched, ["customer"], READING_ORDER)
+        # Spark cuts each task's rows down to the last few before it shuffles them for this rank.
+        age = F.dense_rank().over(Window.partitionBy("customer").orderBy(*map(F.desc, READING_ORDER)))
+        lead_in = known.where("risk_time < since").withColumn("age", age).where(F.col("age") <= STREAK_LENGTH)
+        following = known.where("risk_time >= since").withColumn("age", F.lit(0))
+        return lead_in.unionByName(following).select(*READING, "age")
 
 
 def watch_streaks(risk: Topic, output: str, run: Run) -> StreamingQuery:
@@ -86,12 +104,16 @@ class OverdueWatch:
     """The ``reminders`` below ``output``, and the deadlines behind them.
 
     Readings are kept only as spells without a gap long enough for a reminder. The end of each spell sets
-    one deadline, which falls due when the stream's clock passes it.
+    one deadline, which falls due when the stream's clock passes it. Spells are sorted by customer and deadlines
+    by time, so a batch reads only the ones that it can change.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.reminders = Notices(spark, f"{output}/reminders", _REMINDER)
-        self._spells = MergeTable(spark, f"{output}/state/spells", _SPELL, _join_spells)
+        self._spells = MergeTable(spark, f"{output}/state/spells", _SPELL, _join_spells, sorted_by=["customer"])
+        self._deadlines = MergeTable(
+            spark, f"{output}/state/deadlines", _DEADLINE, lambda rows: rows.distinct(), sorted_by=["due", "customer"]
+        )
         self._clock = StreamClock(spark, f"{output}/state/clock")
 
     def observe(self, events: DataFrame, batch: int) -> None:
@@ -102,17 +124,19 @@ class OverdueWatch:
             self._spells.merge(instants, batch)
 
         due_at = shifted(F.col("last_time"), REMINDER_AFTER)
-        is_due = due_at < self._clock.time()
-        was_due = F.coalesce(due_at < self._clock.time(before=batch), F.lit(False))
-        newly_due = self._spells.parts(before=batch).where(is_due & ~was_due)
-        touched = self._spells.batch(batch).unionByName(newly_due).select("customer").distinct()
+        new = self._spells.batch(batch)
+        self._deadlines.merge(new.select(F.unix_micros(due_at).alias("due"), "customer"), batch)
+        before, now = self._clock.micros(before=batch), self._clock.micros()
+        passed = self._deadlines.parts(before=batch).where((F.col("due") >= before) & (F.col("due") < now))
+        touched = new.select("customer").union(passed.select("customer")).distinct()
 
         def in_scope(rows: DataFrame) -> DataFrame:
             return rows.join(touched, "customer", "left_semi")
 
-        spells = _join_spells(in_scope(self._spells.parts(before=batch)).unionByName(self._spells.batch(batch)))
-        due = spells.where(is_due).withColumn("due_at", due_at)
-        self.reminders.revise(due.selectExpr("customer", "last_time AS last_scored_at", "due_at"), in_scope, batch)
+        spells = _join_spells(in_scope(self._spells.parts_around(touched, before=batch)).unionByName(new))
+        due = spells.where(F.unix_micros(due_at) < now)
+        reminders = due.select("customer", F.col("last_time").alias("last_scored_at"), due_at.alias("due_at"))
+        self.reminders.revise(reminders, touched, in_scope, batch)
 
 
 def watch_overdue(risk: Topic, output: str, run: Run) -> StreamingQuery:

@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fallwatch.functions.clock import interval_text, shifted
+from fallwatch.functions.clock import interval_text, micros, shifted
 from fallwatch.operators.customers import customer_records, dumped_customers
 from fallwatch.operators.enrichment import ENRICHED, ENRICHED_SCHEMA, to_messages
 from fallwatch.operators.risk import READING, READING_ORDER, READING_SCHEMA, addressed_events, sound_events
@@ -15,43 +16,55 @@ from fallwatch.operators.skew import salted_join
 from fallwatch.schemas import MESSAGE_ID, OUTGOING_MESSAGE
 from fallwatch.sinks.outputs import FolderSink, Sink, stored
 from fallwatch.sources.dataset import Dataset
-from fallwatch.sources.replay import in_time_order
 from fallwatch.sources.topics import Topic
-from fallwatch.streaming.lanes import lanes_for
+from fallwatch.streaming.lanes import RECORD_CLOCK, Lanes, start_join
+from fallwatch.streaming.replay import in_time_order
 from fallwatch.streaming.run import Run, one_off
 from fallwatch.streaming.state import first_sightings
 
+# Spark's watermark starts in 1970 and takes all up to then as late, such as the times of an unset clock.
+# So the clock that it follows runs this far ahead of the messages' times.
+_CLOCK_LEAD = timedelta(days=2000 * 365)
 
-def enriched_scores(risk: Topic, changes: Topic, run: Run) -> DataFrame:
+
+def enriched_scores(risk: Topic, changes: Topic, lanes: Lanes) -> DataFrame:
     """The stream of (customer, score, email, birthYear): every event with every record of its address.
 
     Either may come first, by any length of time, so both stay in the state store for good.
     """
     scores = addressed_events(risk.stream(row_hash=True)).select("customer", "score", "row_hash")
     records = customer_records(changes.stream(row_hash=True)).select("email", "birthYear", "row_hash")
-    return lanes_for(risk, changes, run.checkpoint).join(scores, records).select(*ENRICHED)
+    return lanes.join(scores, records).select(*ENRICHED)
 
 
 def emit_enriched_scores(risk: Topic, changes: Topic, sink: Sink, run: Run) -> StreamingQuery:
     """Join both topics on the address and emit each score with its birth year as a typed row."""
-    return run.append(enriched_scores(risk, changes, run), sink)
+    return start_join(risk, changes, partial(enriched_scores, risk, changes), sink, run)
 
 
 def publish_enriched_scores(
     risk: Topic, changes: Topic, sink: Sink, run: Run, score_as_text: bool = False
 ) -> StreamingQuery:
     """Join both topics on the address and publish each score with its birth year as keyed JSON."""
-    return run.append(to_messages(enriched_scores(risk, changes, run), score_as_text=score_as_text), sink)
+
+    def messages(lanes: Lanes) -> DataFrame:
+        return to_messages(enriched_scores(risk, changes, lanes), score_as_text=score_as_text)
+
+    return start_join(risk, changes, messages, sink, run)
 
 
 def enrich_without_repeats(risk: Topic, changes: Topic, sink: Sink, run: Run) -> StreamingQuery:
     """Emit each reading once per birth year of its customer, however often either side is sent."""
     scores = first_sightings(sound_events(risk.stream()))
     years = first_sightings(customer_records(changes.stream()).select("email", "birthYear"))
-    # An address that is saved again and again has only a few rows left here, so it needs no lanes for them.
-    lanes = replace(lanes_for(risk, changes, run.checkpoint), hot_records={})
-    pairs = lanes.join(scores, years, spread_scores_by=READING_ORDER, spread_records_by=["birthYear"])
-    return run.append(pairs.select(*READING, "birthYear"), sink)
+
+    def pairs(lanes: Lanes) -> DataFrame:
+        # An address that is saved again and again has only a few rows left here, so it needs no lanes for them.
+        lanes = replace(lanes, hot_records={})
+        joined = lanes.join(scores, years, spread_scores_by=READING_ORDER, spread_records_by=["birthYear"])
+        return joined.select(*READING, "birthYear")
+
+    return start_join(risk, changes, pairs, sink, run)
 
 
 def enrich_within_range(
@@ -65,22 +78,29 @@ def enrich_within_range(
 ) -> StreamingQuery:
     """Pair each event only with records sent shortly before or after it, so that the state stops growing.
 
-    ``disorder`` is how far a message's time may lie behind the newest that both topics have reached.
+    ``disorder`` is how far a message's time may lie behind the newest that both topics have reached. Files that
+    a captured topic holds at the start, or gains together, may be in any order.
     """
-    scores = addressed_events(_clocked(risk, "event_time", disorder))
-    records = customer_records(_clocked(changes, "record_time", disorder))
-    event_time = F.col("event_time")
-    pairs = lanes_for(risk, changes, run.checkpoint).join(
-        scores.select("customer", "score", "event_time", "row_hash"),
-        records.select("email", "birthYear", "record_time", "row_hash"),
-        F.col("record_time").between(shifted(event_time, -look_back), shifted(event_time, look_ahead)),
-    )
-    return run.append(pairs.select("customer", "score", "birthYear", "event_time", "record_time"), sink)
+
+    def in_range(record: str, event: str) -> Column:
+        return F.col(record).between(shifted(F.col(event), -look_back), shifted(F.col(event), look_ahead))
+
+    def start(ordered_risk: Topic, ordered_changes: Topic) -> StreamingQuery:
+        scores = addressed_events(_clocked(ordered_risk, "event_clock", disorder))
+        scores = scores.selectExpr("customer", "score", "msg_time AS event_time", "event_clock", "row_hash")
+        records = customer_records(_clocked(ordered_changes, RECORD_CLOCK, disorder))
+        records = records.selectExpr("email", "birthYear", "msg_time AS record_time", RECORD_CLOCK, "row_hash")
+        conditions = in_range("record_time", "event_time"), in_range(RECORD_CLOCK, "event_clock")
+        columns = "customer", "score", "birthYear", "event_time", "record_time"
+        return start_join(risk, changes, lambda lanes: lanes.join(scores, records, *conditions)[columns], sink, run)
+
+    return in_time_order([risk, changes], run, start)
 
 
 def _clocked(topic: Topic, name: str, disorder: timedelta) -> DataFrame:
     """A topic's stream with a watermark that every record moves on, even one that is then filtered out."""
-    return topic.stream(row_hash=True).withColumnRenamed("msg_time", name).withWatermark(name, interval_text(disorder))
+    clock = F.timestamp_micros(F.unix_micros("msg_time") + micros(_CLOCK_LEAD))
+    return topic.stream(row_hash=True).withColumn(name, clock).withWatermark(name, interval_text(disorder))
 
 
 def enrich_from_listing(risk: Topic, customer_dump: DataFrame, sink: Sink, run: Run) -> StreamingQuery:
@@ -120,12 +140,11 @@ def risk_enrich_once_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_join_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What :func:`enrich_within_range` emits for a data folder that is replayed in time order."""
+    """What :func:`enrich_within_range` emits for a data folder."""
     data = Dataset(spark, data_dir)
     run, output = one_off(spark, "enrich-bounded")
     sink = FolderSink(output)
-    for risk, changes in in_time_order([data.risk_topic, data.change_topic]):
-        enrich_within_range(risk, changes, sink, run).awaitTermination()
+    enrich_within_range(data.risk_topic, data.change_topic, sink, run).awaitTermination()
     return sink.read(
         spark, "customer string, score float, birthYear string, event_time timestamp, record_time timestamp"
     )

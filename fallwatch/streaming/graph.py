@@ -49,6 +49,7 @@ def _tally_table(spark: SparkSession, folder: str) -> MergeTable:
         f"{folder}/state/tallies",
         f"customer string, birthYear string, {_TOTALS}",
         lambda rows: _add_up(rows, "customer", "birthYear"),
+        sorted_by=["customer"],
     )
 
 
@@ -59,7 +60,8 @@ def maintain_risk_graph(risk: Topic, changes: Topic, output: str, run: Run) -> S
     def refresh(arrivals: DataFrame, batch: int) -> None:
         """Add the pairs that a batch completes: its scores with all records, and earlier scores with its records."""
         tallies.merge(arrivals, batch)
-        new, earlier = tallies.batch(batch), tallies.parts(before=batch)
+        new = tallies.batch(batch)
+        earlier = tallies.parts_around(new.select("customer"), before=batch)
         figures.merge(_points(new, earlier.unionByName(new)).unionByName(_points(earlier, new)), batch)
 
     scores = addressed_events(risk.stream()).where(is_finite(F.col("score")))

@@ -3,39 +3,58 @@
 Each address gets a grid of lanes. A score takes one score lane and is copied to every record lane;
 a customer record takes one record lane and is copied to every score lane. So each pair meets in
 exactly one cell, and the state of a shared account is spread over many partitions.
+
+Every start takes a glimpse of the newest scores, and an address that has turned busy gains score lanes. Its
+stored scores stay where they are. Only its stored records are copied to the new lanes, through a second source.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fallwatch import files
 from fallwatch.operators.customers import customer_records
 from fallwatch.operators.risk import addressed_events
 from fallwatch.operators.skew import every_lane, first_per_key, own_lane
+from fallwatch.sinks.outputs import Sink
+from fallwatch.sinks.tables import BatchFolders
 from fallwatch.sources.dataset import tagged
 from fallwatch.sources.topics import Topic
-from fallwatch.streaming.run import state_partitions
+from fallwatch.streaming.run import Run, state_partitions
 
 USUAL_SCORE_LANES = 2
+# The column of the records that has their watermark, in a join that has one.
+RECORD_CLOCK = "record_clock"
 
 # Any further address has less than 0.5% of its topic, and gets the usual lanes.
 _MOST_HOT_ADDRESSES = 200
 _LANES_PER_PARTITION = 4
-_PROBE_FRACTION = 0.01
 _FEWEST_PROBED_ROWS = 20
+# Gaining lanes takes a pass over the stored records, so an address must need this many times as many.
+_LEAST_GAIN = 2
 
 
 @dataclass(frozen=True)
 class Lanes:
-    """How many lanes each address has. Lanes decide only where rows meet, never which rows do."""
+    """How many lanes each address has. Lanes decide only where rows meet, never which rows do.
+
+    ``copies`` is the folder with the records that were copied to lanes gained later.
+    """
 
     hot_scores: Mapping[str, int] = field(default_factory=dict)
     hot_records: Mapping[str, int] = field(default_factory=dict)
     usual_score_lanes: int = USUAL_SCORE_LANES
+    copies: str | None = None
+
+    def score_lanes(self, address: str) -> Column:
+        return _lane_count(address, self.hot_scores, self.usual_score_lanes)
+
+    def record_lanes(self, address: str) -> Column:
+        return _lane_count(address, self.hot_records, 1)
 
     def join(
         self,
@@ -46,46 +65,39 @@ class Lanes:
         spread_records_by: Sequence[str] = ("row_hash",),
     ) -> DataFrame:
         """The inner join on ``customer = email`` and any further conditions, without the row hashes."""
-
-        def score_lanes(address: str) -> Column:
-            return _lane_count(address, self.hot_scores, self.usual_score_lanes)
-
-        def record_lanes(address: str) -> Column:
-            return _lane_count(address, self.hot_records, 1)
-
-        scores = scores.withColumn("_row", own_lane(spread_scores_by, score_lanes("customer")))
-        scores = scores.withColumn("_any_column", every_lane(record_lanes("customer")))
-        records = records.withColumn("_column", own_lane(spread_records_by, record_lanes("email")))
-        records = records.withColumn("_any_row", every_lane(score_lanes("email")))
+        scores = scores.withColumn("_row", own_lane(spread_scores_by, self.score_lanes("customer")))
+        scores = scores.withColumn("_any_column", every_lane(self.record_lanes("customer")))
+        records = records.withColumn("_column", own_lane(spread_records_by, self.record_lanes("email")))
+        records = records.withColumn("_any_row", every_lane(self.score_lanes("email"))).drop("row_hash")
+        if self.copies:
+            copies = records.sparkSession.readStream.schema(_ddl(records)).parquet(f"{self.copies}/batch=*")
+            # The state's key must be declared alike, nulls included, whether or not a batch has copies.
+            records = records.union(copies.fillna(0, "_any_row"))
         same_cell = F.expr("customer = email AND _row = _any_row AND _any_column = _column")
-        pairs = scores.drop("row_hash").join(records.drop("row_hash"), [same_cell, *conditions])
+        pairs = scores.drop("row_hash").join(records, [same_cell, *conditions])
         return pairs.drop("_row", "_any_row", "_column", "_any_column")
 
 
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
 def _lane_count(address: str, hot: Mapping[str, int], usual: int) -> Column:
     counts = F.map_from_arrays(F.lit(list(hot)).cast("array<string>"), F.lit(list(hot.values())).cast("array<int>"))
     return F.coalesce(F.try_element_at(counts, F.col(address)), F.lit(usual))
 
 
-def plan_lanes(risk: Topic, changes: Topic, checkpoint: str, usual_score_lanes: int = USUAL_SCORE_LANES) -> None:
-    """Choose the lanes of a join that has not run yet, from a probe of its topics or of an archive like them.
-
-    Each busy address gets lanes in proportion to its share. Stored rows cannot change lanes, so the choice
-    is kept in the checkpoint and holds for as long as that does.
-    """
-    spark = risk.spark
-    if files.exists(spark, _lanes_file(checkpoint)):
-        raise ValueError(f"The lanes of {checkpoint} are already fixed.")
-    scores, records = (topic.read().sample(_PROBE_FRACTION, seed=0) for topic in (risk, changes))
+def _needed_lanes(risk: Topic, changes: Topic, usual_score_lanes: int) -> Lanes:
+    """Lanes for each busy address in proportion to its share of the newest records."""
     sides = {
-        "scores": addressed_events(scores).selectExpr("customer AS email"),
-        "records": customer_records(records).select("email"),
+        "scores": addressed_events(risk.glimpse()).selectExpr("customer AS email"),
+        "records": customer_records(changes.glimpse()).select("email"),
     }
     # The rollup puts each side's total first among its counts, so one pass gives both.
     counts = tagged("side", sides).rollup("side", "email").count()
     busiest = first_per_key(counts, ["side"], [F.desc("count")], _MOST_HOT_ADDRESSES + 1).collect()
     totals = {side: count for side, email, count, _ in busiest if email is None}
-    all_lanes = state_partitions(spark) * _LANES_PER_PARTITION
+    all_lanes = state_partitions(risk.spark) * _LANES_PER_PARTITION
 
     def hot(of_side: str, usual: int) -> dict[str, int]:
         needed = {
@@ -95,15 +107,56 @@ def plan_lanes(risk: Topic, changes: Topic, checkpoint: str, usual_score_lanes:
         }
         return {email: lanes for email, lanes in needed.items() if lanes > usual}
 
-    lanes = Lanes(hot("scores", usual_score_lanes), hot("records", 1), usual_score_lanes)
-    files.write_json(spark, _lanes_file(checkpoint), asdict(lanes))
+    return Lanes(hot("scores", usual_score_lanes), hot("records", 1), usual_score_lanes)
 
 
-def lanes_for(risk: Topic, changes: Topic, checkpoint: str) -> Lanes:
-    """The lanes of the join that owns ``checkpoint``. Unless they were planned before, its backlog decides."""
-    if not files.exists(risk.spark, _lanes_file(checkpoint)):
-        plan_lanes(risk, changes, checkpoint)
-    return Lanes(**files.read_json(risk.spark, _lanes_file(checkpoint)))
+def plan_lanes(risk: Topic, changes: Topic, checkpoint: str, usual_score_lanes: int = USUAL_SCORE_LANES) -> None:
+    """Choose the first lanes of a join that has not run yet, from its topics or from an archive like them.
+
+    Record lanes and the usual number of score lanes then hold for as long as the checkpoint does.
+    """
+    if files.exists(risk.spark, _lanes_file(checkpoint)):
+        raise ValueError(f"The first lanes of {checkpoint} are already fixed.")
+    files.write_json(risk.spark, _lanes_file(checkpoint), asdict(_needed_lanes(risk, changes, usual_score_lanes)))
+
+
+def _copied_records(spark: SparkSession, run: Run, lanes: Lanes, wider: Lanes) -> DataFrame:
+    """The records in the join's state, once for each score lane that their address gains."""
+    operators = spark.read.format("state-metadata").load(run.checkpoint)
+    join = operators.where("operatorName = 'symmetricHashJoin'").first().operatorId
+    state = spark.read.format("statestore").options(joinSide="right", operatorId=join).load(run.checkpoint)
+    had, has = lanes.score_lanes("email"), wider.score_lanes("email")
+    records = state.select("value.*").where((F.col("_any_row") == 0) & (had < has))
+    if RECORD_CLOCK in records.columns:
+        not_late = F.timestamp_millis(F.lit(run.watermark_millis(spark) + 1))
+        records = records.withColumn(RECORD_CLOCK, F.greatest(RECORD_CLOCK, not_late))
+    return records.withColumn("_any_row", F.explode(F.sequence(had, has - 1)))
+
+
+def start_join(
+    risk: Topic, changes: Topic, output_of: Callable[[Lanes], DataFrame], sink: Sink, run: Run
+) -> StreamingQuery:
+    """Start appending a join's output to a sink, with more lanes for the addresses that have turned busy."""
+    spark, folder = risk.spark, f"{run.checkpoint}/lane-copies"
+    if not files.exists(spark, _lanes_file(run.checkpoint)):
+        plan_lanes(risk, changes, run.checkpoint)
+    gains = BatchFolders(spark, folder, "email string")
+    notes = [files.read_json(spark, _lanes_file(run.checkpoint)), *map(gains.note, gains.numbers()[-1:])]
+    lanes = replace(Lanes(**notes[-1]), copies=folder)
+    if run.last_batch(spark) is not None:
+        needed = _needed_lanes(risk, changes, lanes.usual_score_lanes).hot_scores
+        gained = {
+            address: count
+            for address, count in needed.items()
+            if count >= _LEAST_GAIN * lanes.hot_scores.get(address, lanes.usual_score_lanes)
+        }
+        if gained:
+            # A batch that is run again must meet in the lanes that it had, or its pairs could come twice.
+            run.finish_open_batch(output_of(lanes), sink)
+            wider = replace(lanes, hot_scores={**lanes.hot_scores, **gained})
+            records, lanes = _copied_records(spark, run, lanes, wider), wider
+            BatchFolders(spark, folder, _ddl(records)).write(records, len(gains.numbers()), asdict(lanes))
+    return run.append(output_of(lanes), sink)
 
 
 def _lanes_file(checkpoint: str) -> str:

@@ -1,5 +1,7 @@
 """How a streaming job is started: its checkpoint, its trigger and its state store."""
 
+import json
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -77,15 +79,45 @@ class Run:
         with _state_defaults(spark):
             return writer.start()
 
+    def finish_open_batch(self, stream: DataFrame, sink: Sink) -> None:
+        """Run the batch that the last run began but did not commit, if there is one, and no other."""
+        spark = stream.sparkSession
+        if self._last_logged(spark, "offsets") != self.last_batch(spark):
+            writer = sink.writer(stream).outputMode("append").option("checkpointLocation", self.checkpoint)
+            with _state_defaults(spark):
+                query = writer.trigger(once=True).start()
+            query.awaitTermination()
+
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The number of the last committed batch."""
+        return self._last_logged(spark, "commits")
+
+    def watermark_millis(self, spark: SparkSession) -> int:
+        """The watermark that the last committed batch reached."""
+        _version, commit = files.read_bytes(spark, f"{self.checkpoint}/commits/{self.last_batch(spark)}").splitlines()
+        return json.loads(commit)["nextBatchWatermarkMs"]
+
+    def _last_logged(self, spark: SparkSession, log: str) -> int | None:
+        entries = files.matching(spark, f"{self.checkpoint}/{log}/[0-9]*")
+        return max((int(entry.rpartition("/")[2]) for entry in entries), default=None)
+
     def _claim(self, spark: SparkSession, output: str) -> None:
-        """Refuse an output that another checkpoint filled: batch numbers would start again and be skipped."""
-        marker = f"{output}/_checkpoint.json"
-        if not files.exists(spark, marker):
-            files.write_json(spark, f"{self.checkpoint}/output.json", {"output": output})
-            files.write_json(spark, marker, {"checkpoint": self.checkpoint})
-        elif not files.exists(spark, f"{self.checkpoint}/output.json"):
-            owner = files.read_json(spark, marker)["checkpoint"]
+        """Tie a checkpoint and an output to each other by a shared random id, and refuse any other pairing.
+
+        A new checkpoint would number its batches from the start, so that an old output skips them. An old
+        checkpoint would never deliver the earlier records to a new output.
+        """
+        own, marker = f"{self.checkpoint}/output.json", f"{output}/_checkpoint.json"
+        mine, theirs = (files.read_json(spark, path) if files.exists(spark, path) else None for path in (own, marker))
+        if theirs and (not mine or mine.get("id") != theirs.get("id")):
+            owner = theirs["checkpoint"]
             raise ValueError(f"{output} was written with the checkpoint {owner}. A new checkpoint needs a new output.")
+        if not theirs and self._last_logged(spark, "offsets") is not None:
+            raise ValueError(f"{self.checkpoint} has written to another output. A new output needs a new checkpoint.")
+        if not theirs:
+            pairing = uuid.uuid4().hex
+            files.write_json(spark, own, {"id": pairing, "output": output})
+            files.write_json(spark, marker, {"id": pairing, "checkpoint": self.checkpoint})
 
 
 def state_partitions(spark: SparkSession) -> int:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.functions.clock import interval_text
@@ -39,9 +39,9 @@ class StreamClock:
     def advance(self, records: DataFrame, batch: int) -> None:
         self._table.merge(records.select("msg_time"), batch)
 
-    def time(self, before: int | None = None) -> Column:
-        """The time now, or before the latest batch; null until a record has come."""
-        return self._table.read(before).scalar()
+    def micros(self, before: int | None = None) -> int | None:
+        """The time now, or before the latest batch, in microseconds since 1970; None until a record has come."""
+        return self._table.read(before).agg(F.max(F.unix_micros("msg_time"))).first()[0]
 
     @staticmethod
     def _latest(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Enrichment with a deadline: a score that finds no customer in time goes to a dead-letter output."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from fallwatch.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from fallwatch.session import cached
 from fallwatch.sinks.tables import BatchFolders, MergeTable
 from fallwatch.sources.dataset import Dataset
-from fallwatch.sources.replay import in_time_order
 from fallwatch.sources.topics import Topic
+from fallwatch.streaming.replay import OrderedTopic, in_time_order
 from fallwatch.streaming.run import Run, one_off
 from fallwatch.streaming.state import StreamClock
 
@@ -31,7 +32,8 @@ class WaitingRoom:
     """Scores that wait for their customer, and the outputs ``enriched`` and ``dead_letters`` where they end up.
 
     A score is settled, with the last record sent up to ``wait`` after it, once the change topic has
-    moved ``disorder`` past that deadline. Each step stores its verdicts together with the scores still
+    moved ``disorder`` past that deadline. While that topic has no backlog, the scores' own times count too,
+    so that its being quiet holds none up. Each step stores its verdicts together with the scores still
     waiting, in one write, so a job that stops at any point neither loses nor repeats a score.
     """
 
@@ -41,20 +43,25 @@ class WaitingRoom:
         self.enriched = BatchFolders(spark, f"{output}/enriched", _OUTCOME)
         self.dead_letters = BatchFolders(spark, f"{output}/dead_letters", _OUTCOME)
         self._steps = BatchFolders(spark, f"{output}/state/steps", f"{_OUTCOME}, msg_time timestamp")
-        self._records = MergeTable(spark, f"{output}/state/records", _RECORD, lambda rows: rows.distinct())
+        self._records = MergeTable(
+            spark, f"{output}/state/records", _RECORD, lambda rows: rows.distinct(), sorted_by=["email", *MESSAGE_ORDER]
+        )
         self._clock = StreamClock(spark, f"{output}/state/clock")
         self._wait = wait
         self._disorder = disorder
 
-    def admit(self, arrivals: DataFrame, batch: int) -> None:
+    def admit(self, change_topic: Topic, arrivals: DataFrame, batch: int) -> None:
         """Take a micro-batch of both topics and settle the scores whose deadline has passed."""
         with cached(arrivals):
-            changes = arrivals.where(F.col("customer").isNull())
+            changes, scores = arrivals.where("customer IS NULL"), arrivals.where("customer IS NOT NULL")
             self._clock.advance(changes, batch)
             self._records.merge(complete_customers(changes).select("email", "birthYear", *MESSAGE_ORDER), batch)
-            due = shifted(F.col("msg_time"), self._wait + self._disorder) < self._clock.time()
+            now = F.lit(self._clock.micros())
+            if changes.isEmpty() or isinstance(change_topic, OrderedTopic) and change_topic.ends_with(changes):
+                now = F.greatest(now, F.lit(scores.agg(F.max(F.unix_micros("msg_time"))).first()[0]))
+            due = F.unix_micros(shifted(F.col("msg_time"), self._wait + self._disorder)) < now
             # Batches are the even steps, which leaves room for close() after any of them.
-            self._step(2 * batch, arrivals.where(F.col("customer").isNotNull()).select(*_SCORE), due)
+            self._step(2 * batch, scores.select(*_SCORE), due)
 
     def close(self) -> None:
         """End all waits, because the input has ended. The job must not be running."""
@@ -78,7 +85,7 @@ class WaitingRoom:
 
     def _settled(self, scores: DataFrame) -> DataFrame:
         addresses = scores.select(F.col("customer").alias("email")).distinct()
-        records = self._records.parts().join(addresses, "email", "left_semi")
+        records = self._records.parts_around(addresses).join(addresses, "email", "left_semi")
         matched = with_record_in_force(scores, records, shifted(F.col("msg_time"), self._wait), ["birthYear"])
         status = F.when(F.col("record").isNull(), "timed_out").otherwise("enriched")
         return matched.select(*_SCORE, "record.birthYear", status.alias("status"))
@@ -93,10 +100,15 @@ def enrich_or_time_out(
     risk: Topic, changes: Topic, output: str, run: Run, wait: timedelta = WAIT, disorder: timedelta = DISORDER
 ) -> StreamingQuery:
     """Give each score some time to find its customer, then send it to the dead letters."""
-    scores = addressed_events(risk.stream()).select(*_SCORE)
-    entries = first_entries(changes.stream()).select("email", "birthDay", *MESSAGE_ORDER)
     room = WaitingRoom(risk.spark, output, wait, disorder)
-    return run.each_batch(scores.unionByName(entries, allowMissingColumns=True), room.admit, output)
+
+    def start(risk: Topic, changes: Topic) -> StreamingQuery:
+        scores = addressed_events(risk.stream()).select(*_SCORE)
+        entries = first_entries(changes.stream()).select("email", "birthDay", *MESSAGE_ORDER)
+        arrivals = scores.unionByName(entries, allowMissingColumns=True)
+        return run.each_batch(arrivals, partial(room.admit, changes), output)
+
+    return in_time_order([risk, changes], run, start)
 
 
 def end_waits(spark: SparkSession, output: str, wait: timedelta = WAIT) -> None:
@@ -108,8 +120,7 @@ def risk_join_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of :func:`enrich_or_time_out` once a data folder has been replayed to its end."""
     data = Dataset(spark, data_dir)
     run, output = one_off(spark, "enrich-timeout")
-    for risk, changes in in_time_order([data.risk_topic, data.change_topic]):
-        enrich_or_time_out(risk, changes, output, run).awaitTermination()
+    enrich_or_time_out(data.risk_topic, data.change_topic, output, run).awaitTermination()
     room = WaitingRoom(spark, output)
     room.close()
     return room.enriched.read().unionByName(room.dead_letters.read())

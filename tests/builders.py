@@ -128,3 +128,10 @@ def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:
     for table in SCHEMAS:
         add_file(folder / f"{table}.parquet", tables.get(table, ()), table)
     return str(folder)
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a checkpoint as if its job had died just after writing its last output."""
+    last = max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda file: int(file.name))
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    last.unlink()

@@ -1,7 +1,8 @@
 """Comparing Spark results with DuckDB's as multisets of rows."""
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -9,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fallwatch.crosscheck import over_decoded_tables
 
@@ -73,3 +74,23 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
+
+
+def rows_read(spark: SparkSession, log_folder: Path, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from storage, by an event log that is kept only meanwhile."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    log_folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(log_folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, settings)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (log_folder / "events").open() as events:
+        tasks = (json.loads(event) for event in events if event.startswith('{"Event":"SparkListenerTaskEnd"'))
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks if "Task Metrics" in task)

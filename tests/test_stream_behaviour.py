@@ -1,6 +1,6 @@
 """What the streaming jobs do between batches: when they emit, what they hold and what they let go."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,11 +12,11 @@ from fallwatch.plans.views import register_views
 from fallwatch.schemas import MESSAGE_ID
 from fallwatch.sinks.outputs import FolderSink
 from fallwatch.sources.dataset import Dataset
-from fallwatch.sources.replay import in_time_order
+from fallwatch.sources.topics import FolderTopic
 from fallwatch.streaming import alerts, decode, enrich, quarantine, routing, timeout, upserts, windows
 from fallwatch.streaming.lanes import Lanes, plan_lanes
 from fallwatch.streaming.run import Run
-from tests.builders import add_file, addition, at, record, removal, risk, saved, write_dataset
+from tests.builders import add_file, addition, at, forget_last_commit, record, removal, risk, saved, write_dataset
 from tests.compare import assert_matches_sql, assert_rows, tuples
 
 
@@ -78,13 +78,77 @@ def test_any_lanes_give_the_same_pairs(spark, awkward_dir):
     assert_matches_sql(lanes.join(scores, records), duckdb_sql(enrich.risk_customer_join_stream), awkward_dir)
 
 
-def test_the_bounded_join_forgets_old_rows_yet_loses_no_pair(spark, rig, awkward_dir):
-    data = Dataset(spark, awkward_dir)
-    states = []
-    for topics in in_time_order([data.risk_topic, data.change_topic], period_bytes=25_000):
-        query = enrich.enrich_within_range(*topics, rig.sink, rig.run)
-        query.awaitTermination()
-        states += [progress.stateOperators[0] for progress in query.recentProgress]
+@pytest.mark.parametrize(
+    "job", [enrich.emit_enriched_scores, enrich.enrich_within_range, enrich.enrich_without_repeats]
+)
+def test_an_address_that_turns_hot_later_gains_lanes_and_keeps_its_pairs(spark, rig, job):
+    def catch_up(events, changes):
+        rig.send(events, changes)
+        job(rig.risk, rig.changes, rig.sink, rig.run).awaitTermination()
+
+    catch_up([risk("desk", -1, at(days=10))], [saved("desk", "1940-01-01"), record(None, at(days=10))])
+    catch_up([risk("desk", -2, at(days=10))], [saved("desk", "1941-01-01", at(days=10))])
+    forget_last_commit(rig.run.checkpoint)
+    rush = [risk("desk" if n % 2 else f"user{n}", n, at(days=11)) for n in range(4_000)]
+    catch_up(rush, [saved("desk", "1942-01-01", at(days=11))])
+
+    pairs = [(float(score), str(year)) for score in (-1, -2, *range(1, 4_000, 2)) for year in (1940, 1941, 1942)]
+    assert_rows(spark.read.parquet(rig.output).select("score", "birthYear"), pairs)
+    state = spark.read.format("statestore").option("joinSide", "left").load(rig.run.checkpoint)
+    assert max(size for _, size in tuples(state.groupBy("partition_id").count())) < len(rush) / 4
+
+
+def unordered_topics(spark, folder: Path, tables) -> list[FolderTopic]:
+    """Both topics in files that each span all times, to be taken one file to a batch."""
+    names = "risk_events", "store_changes"
+    for name in names:
+        for first in range(4):
+            add_file(folder / name, tables[name][first::4])
+    return [FolderTopic(spark, str(folder / name), {"maxFilesPerTrigger": "1"}) for name in names]
+
+
+@pytest.fixture
+def small_files(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+
+
+def test_a_running_bounded_join_sorts_new_files_and_keeps_pairs_of_an_unset_clock(spark, rig, small_files):
+    epoch = datetime(1970, 1, 1)
+    query = enrich.enrich_within_range(rig.risk, rig.changes, rig.sink, Run(rig.run.checkpoint))
+    try:
+        rig.send([risk("a", 1.0, sent=epoch)], [saved("a", sent=epoch)])
+        query.processAllAvailable()
+        assert not query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert query.awaitTermination(1) and not spark.streams.active
+    assert tuples(spark.read.parquet(rig.output)) == [("a", 1.0, "1950", epoch, epoch)]
+
+
+def test_no_score_times_out_because_files_are_out_of_order(spark, rig, tmp_path, awkward, awkward_dir, small_files):
+    query = timeout.enrich_or_time_out(*unordered_topics(spark, tmp_path, awkward), rig.output, rig.run)
+    query.awaitTermination()
+    room = timeout.WaitingRoom(spark, rig.output)
+    room.close()
+    assert len(query.recentProgress) > 1
+    verdicts = room.enriched.read().union(room.dead_letters.read())
+    assert_matches_sql(verdicts, duckdb_sql(timeout.risk_join_timeout_stream), awkward_dir)
+
+
+def test_a_quiet_change_topic_holds_no_score_up(spark, rig):
+    room = timeout.WaitingRoom(spark, rig.output)
+    rig.send([risk("a", 0, at())], [saved("a")])
+    for day in (10, 20):
+        rig.send([risk("a", day, at(days=day))])
+        timeout.enrich_or_time_out(rig.risk, rig.changes, rig.output, rig.run).awaitTermination()
+        assert tuples(room.waiting().select("score")) == [(day,)]
+    assert tuples(room.enriched.read().select("score")) == [(0,), (10,)]
+
+
+def test_the_bounded_join_forgets_old_rows_yet_loses_no_pair(spark, rig, tmp_path, awkward, awkward_dir, small_files):
+    query = enrich.enrich_within_range(*unordered_topics(spark, tmp_path, awkward), rig.sink, rig.run)
+    query.awaitTermination()
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
     assert sum(state.numRowsUpdated > 0 for state in states) > 1
     assert sum(state.numRowsRemoved for state in states) > sum(state.numRowsUpdated for state in states) / 2
     assert_matches_sql(spark.read.parquet(rig.output), duckdb_sql(enrich.risk_join_bounded_stream), awkward_dir)
@@ -198,6 +262,17 @@ def test_a_new_checkpoint_may_not_reuse_an_output(rig):
         upserts.maintain_latest_scores(rig.risk, rig.output, Run(f"{rig.run.checkpoint}-new", until_caught_up=True))
 
 
+def test_an_old_checkpoint_takes_neither_a_new_output_nor_that_of_another_job(rig):
+    rig.send([risk("a", 1)])
+    other_run = Run(f"{rig.run.checkpoint}-other", until_caught_up=True)
+    for output, run in [(rig.output, rig.run), (f"{rig.output}-other", other_run)]:
+        upserts.maintain_latest_scores(rig.risk, output, run).awaitTermination()
+    with pytest.raises(ValueError, match="needs a new checkpoint"):
+        upserts.maintain_latest_scores(rig.risk, f"{rig.output}-new", rig.run)
+    with pytest.raises(ValueError, match="was written with the checkpoint"):
+        upserts.maintain_latest_scores(rig.risk, f"{rig.output}-other", rig.run)
+
+
 def test_the_views_are_the_same_over_streams_and_can_be_joined_in_sql(spark, rig):
     rig.send([risk("a", 1.5), risk("b", 2.5)], [saved("a", "1944-01-02")])
     schemas = {name: spark.table(name).schema for name in register_views(rig.risk.read(), rig.changes.read())}

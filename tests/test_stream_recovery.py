@@ -21,7 +21,7 @@ from fallwatch.sources.dataset import DUMP_TIME, Dataset
 from fallwatch.sources.topics import FolderTopic
 from fallwatch.streaming import alerts, archive, decode, enrich, graph, quarantine, routing, timeout, upserts, windows
 from fallwatch.streaming.run import Run
-from tests.builders import add_file, frame, write_dataset
+from tests.builders import add_file, forget_last_commit, frame, write_dataset
 from tests.compare import assert_matches_sql, assert_rows, tuples
 
 INSTALMENTS = 3
@@ -79,12 +79,6 @@ CASES = [
 ]
 
 
-def forget_last_commit(checkpoint: str) -> None:
-    last = max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda file: int(file.name))
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-    last.unlink()
-
-
 def run_in_instalments(spark, tmp_path, tables, job, in_time_order=False) -> str:
     data = Dataset(spark, write_dataset(tmp_path / "data", customer_dump=tables["customer_dump"]))
     run, output = Run(str(tmp_path / "checkpoint"), until_caught_up=True), str(tmp_path / "output")

@@ -15,8 +15,9 @@ from fallwatch.session import scratch_folder, shared_folder
 from fallwatch.sinks.outputs import append_partitioned
 from fallwatch.sinks.tables import BatchFolders, MergeTable, SummaryTable
 from fallwatch.sources.dataset import Dataset
-from tests.builders import add_file, at, record, risk, saved, write_dataset
-from tests.compare import assert_rows, tuples
+from fallwatch.streaming.archive import topic_archive
+from tests.builders import add_file, at, frame, record, risk, saved, write_dataset
+from tests.compare import assert_rows, physical_plan, rows_read, tuples
 
 
 def add_up(rows):
@@ -78,6 +79,28 @@ def test_compaction_leaves_the_folders_of_former_runs(spark, tmp_path, monkeypat
     assert folder_names(tmp_path / "batches") == {"batch=0", "batch=2", "batch=3"}
 
 
+def test_small_batches_never_rewrite_a_large_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MergeTable, "compact_every", 4)
+    table = sum_table(spark, tmp_path)
+    table.merge(spark.range(100_000).withColumn("n", F.lit(1)), 0)
+    for batch in range(1, 101):
+        table.merge(ones(spark), batch)
+    large = {file.parent.name for file in (tmp_path / "snapshots").glob("*/*.parquet") if file.stat().st_size > 9_999}
+    assert large == {"batch=3"} and len(folder_names(tmp_path / "snapshots")) <= 3
+    assert tuples(table.read().groupBy("n").count()) == [(1, 99_998), (101, 2)]
+
+
+def test_the_archive_reads_only_the_files_that_overlap_a_batch(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+    archive = topic_archive(spark, str(tmp_path), "risk")
+    for hour in range(3):
+        days = archive.add(frame(spark, [record("x", at(hours=hour, seconds=n)) for n in range(100)]), hour)
+    moment = int(at(hours=1).replace(tzinfo=UTC).timestamp()) * 1_000_000
+    known = archive.between(days, moment, moment)
+    assert "GreaterThanOrEqual(msg_time" in physical_plan(known)
+    assert rows_read(spark, tmp_path / "log", known.collect) == 100
+
+
 def test_the_newest_folder_of_a_summary_is_the_whole_table(spark, tmp_path):
     table = SummaryTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
     for batch in (0, 1, 1, 2):
