@@ -33,10 +33,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
+def modification_times(spark: SparkSession, pattern: str) -> list[int]:
     """When each file that matches a glob pattern was last changed, in milliseconds since 1970."""
     system, location = _locate(spark, pattern)
-    return {status.getPath().toString(): status.getModificationTime() for status in system.globStatus(location) or ()}
+    return [status.getModificationTime() for status in system.globStatus(location) or ()]
 
 
 def set_modification_time(spark: SparkSession, path: str, milliseconds: int) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fallwatch import files
-from fallwatch.schemas import MESSAGE_ID, MESSAGE_ORDER, RECORD
+from fallwatch.schemas import MESSAGE_ORDER, RECORD
 from fallwatch.sources.dataset import tagged
 from fallwatch.sources.topics import FolderTopic, Topic, batch_bytes
 from fallwatch.streaming.run import Run
@@ -25,10 +25,6 @@ _BATCH_LIMITS = ("maxFilesPerTrigger", "maxBytesPerTrigger")
 _POLL_SECONDS = 5
 
 
-def _last_position(records: DataFrame) -> list[int]:
-    return list(records.agg(F.max(F.struct(F.unix_micros("msg_time"), *MESSAGE_ID))).first()[0])
-
-
 class OrderedTopic(FolderTopic):
     """The sorted copy of a capture, with a folder for each time that new files were sorted."""
 
@@ -39,23 +35,13 @@ class OrderedTopic(FolderTopic):
             return
         draft = self.path.replace("batch=*", f"_draft-{uuid.uuid4().hex}")
         records.orderBy(*MESSAGE_ORDER, "row_hash").drop("row_hash").write.parquet(draft)
-        first_age = max([int(time.time() * 1000), *self._ages().values()]) + 1
+        earlier = files.modification_times(self.spark, f"{self.path}/part-*")
+        first_age = max([int(time.time() * 1000), *earlier]) + 1
         parts = sorted(files.matching(self.spark, f"{draft}/part-*"), key=lambda path: (len(path), path))
         for age, part in enumerate(parts, first_age):
             files.set_modification_time(self.spark, part, age)
-        last = _last_position(self.spark.read.schema(RECORD).parquet(parts[-1]))
-        files.write_json(self.spark, f"{draft}/_last.json", last)
         files.rename(self.spark, draft, folder)
 
-    def ends_with(self, batch: DataFrame) -> bool:
-        """Whether a batch of this topic reaches the last message that has been sorted so far."""
-        ages = self._ages()
-        newest_folder = max(ages, key=ages.get).rpartition("/")[0]
-        return files.read_json(self.spark, f"{newest_folder}/_last.json") == _last_position(batch)
-
-    def _ages(self) -> dict[str, int]:
-        return files.modification_times(self.spark, f"{self.path}/part-*")
-
 
 class _FedQuery(StreamingQuery):
     """A job and the query that sorts its input, which stop and fail together."""

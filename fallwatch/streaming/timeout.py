@@ -1,7 +1,6 @@
 """Enrichment with a deadline: a score that finds no customer in time goes to a dead-letter output."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from fallwatch.session import cached
 from fallwatch.sinks.tables import BatchFolders, MergeTable
 from fallwatch.sources.dataset import Dataset
 from fallwatch.sources.topics import Topic
-from fallwatch.streaming.replay import OrderedTopic, in_time_order
+from fallwatch.streaming.replay import in_time_order
 from fallwatch.streaming.run import Run, one_off
 from fallwatch.streaming.state import StreamClock
 
@@ -32,9 +31,11 @@ class WaitingRoom:
     """Scores that wait for their customer, and the outputs ``enriched`` and ``dead_letters`` where they end up.
 
     A score is settled, with the last record sent up to ``wait`` after it, once the change topic has
-    moved ``disorder`` past that deadline. While that topic has no backlog, the scores' own times count too,
-    so that its being quiet holds none up. Each step stores its verdicts together with the scores still
-    waiting, in one write, so a job that stops at any point neither loses nor repeats a score.
+    moved ``disorder`` past that deadline. In a batch to which that topic brings nothing it has no backlog, so
+    the scores' own times count too, and its being quiet holds none up.
+
+    Each step stores its verdicts together with the scores still waiting, in one write, so a job that stops
+    at any point neither loses nor repeats a score.
     """
 
     def __init__(
@@ -50,14 +51,14 @@ class WaitingRoom:
         self._wait = wait
         self._disorder = disorder
 
-    def admit(self, change_topic: Topic, arrivals: DataFrame, batch: int) -> None:
+    def admit(self, arrivals: DataFrame, batch: int) -> None:
         """Take a micro-batch of both topics and settle the scores whose deadline has passed."""
         with cached(arrivals):
             changes, scores = arrivals.where("customer IS NULL"), arrivals.where("customer IS NOT NULL")
             self._clock.advance(changes, batch)
             self._records.merge(complete_customers(changes).select("email", "birthYear", *MESSAGE_ORDER), batch)
             now = F.lit(self._clock.micros())
-            if changes.isEmpty() or isinstance(change_topic, OrderedTopic) and change_topic.ends_with(changes):
+            if changes.isEmpty():
                 now = F.greatest(now, F.lit(scores.agg(F.max(F.unix_micros("msg_time"))).first()[0]))
             due = F.unix_micros(shifted(F.col("msg_time"), self._wait + self._disorder)) < now
             # Batches are the even steps, which leaves room for close() after any of them.
@@ -106,7 +107,7 @@ def enrich_or_time_out(
         scores = addressed_events(risk.stream()).select(*_SCORE)
         entries = first_entries(changes.stream()).select("email", "birthDay", *MESSAGE_ORDER)
         arrivals = scores.unionByName(entries, allowMissingColumns=True)
-        return run.each_batch(arrivals, partial(room.admit, changes), output)
+        return run.each_batch(arrivals, room.admit, output)
 
     return in_time_order([risk, changes], run, start)
 

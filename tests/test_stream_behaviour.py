@@ -137,8 +137,8 @@ def test_no_score_times_out_because_files_are_out_of_order(spark, rig, tmp_path,
 
 def test_a_quiet_change_topic_holds_no_score_up(spark, rig):
     room = timeout.WaitingRoom(spark, rig.output)
-    rig.send([risk("a", 0, at())], [saved("a")])
-    for day in (10, 20):
+    rig.send(changes=[saved("a")])
+    for day in (0, 10, 20):
         rig.send([risk("a", day, at(days=day))])
         timeout.enrich_or_time_out(rig.risk, rig.changes, rig.output, rig.run).awaitTermination()
         assert tuples(room.waiting().select("score")) == [(day,)]
