@@ -1,15 +1,13 @@
 """The corpus tables of a data folder, and the intermediate tables that operators keep in the shared folder."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallwatch.session import scratch_folder
+from fallwatch.session import scratch_folder, setting
 
 _FOLDS = 5
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,15 +31,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def bounded_sample(rows: DataFrame, key: str, total: int, size: int) -> DataFrame:
+    """At most ``size`` of ``total`` rows, chosen by a hash of their ``key``, which is added as ``draw``.
+
+    The filter comes first, so that the task that makes the final cut gets only about twice that many.
+    """
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(key), 1))
+    return drawn.where(F.col("draw") / 2.0**63 <= 2 * size / max(total, 1)).orderBy("draw").limit(size)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free the shuffle files of each write as it ends, since the written table replaces them."""
-    former = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, former)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

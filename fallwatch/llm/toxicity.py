@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.llm.adam import Adam
 from fallwatch.llm.deobfuscation import CharacterModel, restore, with_restored_text
-from fallwatch.llm.tables import in_fold, read_table, stored
+from fallwatch.llm.tables import bounded_sample, in_fold, read_table, stored
 from fallwatch.llm.words import Words, distinct
 from fallwatch.llm.workers import Columns, text_slices, with_computed
 
@@ -129,7 +129,7 @@ class ToxicityModel:
         verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
         verdicts = verdicts.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
         verdicts = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        drawn = stored(verdicts.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(sample_rows), "labels")
+        drawn = stored(bounded_sample(verdicts, "doc_id", verdicts.count(), sample_rows), "labels")
         labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
         labelled = labelled.groupBy("draw", "toxic").agg(F.min("text").alias("text"))
         sample = stored(with_restored_text(labelled, characters).drop("text"), "restored-sample")

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -48,7 +48,7 @@ def row_weights(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
 
 
-def text_slices(texts: pa.Array):
+def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
     """The texts of an Arrow batch as lists of bytes of about 2 MiB. A longer text stays whole."""
     return (text_bytes(texts[part]) for part in even_slices(row_weights(texts), _SLICE_BYTES))
 
