@@ -5,8 +5,8 @@ arrays with the number of the group that it belongs to. Documents are stored onc
 A bundle sends each of its distinct keys to the *shard* that owns the key's hash, and the shard replies. Spark
 does the grouping in between, and the texts themselves are never shuffled.
 
-There are as many shards as bundles, and a bundle sends a key only once. So every group is about as large as
-one bundle, however frequent a key is.
+There are as many shards as bundles, and a bundle sends a key only once. So a shard gets about one bundle's
+keys, and the most frequent key adds at most a row for each bundle.
 """
 
 import json
@@ -90,7 +90,8 @@ def store_blocks(blocks: DataFrame, path: str) -> DataFrame:
     """Write blocks in buckets by their number, so that Spark can group them later without a shuffle."""
     spark = blocks.sparkSession
     name = f"fallwatch_{uuid.uuid4().hex}"
-    writer = blocks.write.format("parquet").bucketBy(shuffle_partitions(spark), "block")
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = blocks.write.format("parquet").bucketBy(buckets, "block")
     with freeing_shuffles(spark):
         writer.options(path=path, compression="none").option("parquet.enable.dictionary", "false").saveAsTable(name)
     # The DataFrame keeps the bucket layout, so the catalog entry is needed no longer. The files stay.
@@ -274,7 +275,7 @@ def _even_tables(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.
     for batch in batches:
         rows = pa.concat_tables([*waiting, pa.table(batch)])
         weights = row_weights(rows["text"])
-        weights += max(0, rows.nbytes - offsets_of(weights)[-1]) // max(1, len(rows))
+        weights += max(0, rows.nbytes - weights.sum()) // max(1, len(rows))
         parts = [rows[part] for part in even_slices(weights, budget)]
         yield from parts[:-1]
         waiting = parts[-1:]
