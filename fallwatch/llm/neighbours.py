@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from fallwatch.llm.arrays import even_slices, run_starts
 from fallwatch.llm.kmeans_tree import KMeansTree
-from fallwatch.llm.tables import read_table, stored
+from fallwatch.llm.tables import read_table, shuffle_partitions, stored
 from fallwatch.llm.workers import ship_package
 
 QUERY_EVERY = 50
 
 _FOUND = "query_id long, vec_id long, score double, leaf int"
-_CELLS_AT_ONCE = 1 << 21
+_VALUES_AT_ONCE = 1 << 21
 _MIN_LEAF_POINTS = 4
+_MIN_CELL_ROWS = 256
 _WIDENING = 1.1
 # More than a matrix product's rounding error, which may differ between two copies of one vector.
 _ROUNDING = 1e-9
@@ -81,7 +82,7 @@ def _contenders(queries: _Vectors, rows: _Vectors, count: int) -> Iterator[tuple
     # Among copies of a vector only the least ids can win, and one of those may be the query's own.
     eligible = _leading(copies.ravel(), rows.ids, np.zeros(len(rows.ids)), count + 1)
     ids, directions = rows.ids[eligible], rows[eligible].directions
-    for block in even_slices(np.full(len(queries.ids), len(ids)), _CELLS_AT_ONCE):
+    for block in even_slices(np.full(len(queries.ids), len(ids)), _VALUES_AT_ONCE):
         cosines = queries[block].directions @ directions.T
         cosines[queries.ids[block, None] == ids] = -math.inf
         last = max(0, len(ids) - count)
@@ -93,7 +94,7 @@ def _nearest(queries: _Vectors, rows: _Vectors, leaves: np.ndarray, pairs: list,
     """Score the pairs exactly and keep each query's best."""
     query, row = (np.concatenate(side) for side in zip(*pairs))
     scores = np.empty(len(query))
-    for part in even_slices(np.full(len(query), rows.values.shape[1]), _CELLS_AT_ONCE):
+    for part in even_slices(np.full(len(query), rows.values.shape[1]), _VALUES_AT_ONCE):
         left, right = queries[query[part]], rows[row[part]]
         scores[part] = (left.values * right.values).sum(axis=1) / (left.norms * right.norms)
     best = _leading(query, rows.ids[row], -scores, count)
@@ -188,12 +189,13 @@ class NeighbourIndex:
         the smaller id, and ``score`` is the exact cosine. A tile has about ``tile_rows`` rows and queries at most.
         """
         spark, dimensions = queries.sparkSession, self.dimensions
-        cell_of, cell_sizes = self._cells(tile_rows)
+        cell_rows = min(tile_rows, max(_MIN_CELL_ROWS, sum(self.leaf_sizes.values()) // shuffle_partitions(spark)))
+        cell_of, cell_sizes = self._cells(cell_rows)
         probes = stored(self._probes(queries, count, visits, cell_of), "vector-probes")
         # Both tables have at most a row for each leaf, and the leaves are fewer than the sampled vectors.
         cells = F.broadcast(spark.createDataFrame(list(cell_of.items()), "leaf int, cell int"))
         tilings = [
-            (cell, math.ceil(cell_sizes[cell] / tile_rows), math.ceil(visitors / tile_rows))
+            (cell, math.ceil(cell_sizes[cell] / cell_rows), math.ceil(visitors / tile_rows))
             for cell, visitors in probes.groupBy("cell").count().collect()
         ]
 
@@ -216,11 +218,11 @@ class NeighbourIndex:
         tiles = tiled(probes, "query", "row").cogroup(tiled(self.rows.join(cells, "leaf"), "row", "query"))
         return _ranked(tiles.applyInArrow(compare, _FOUND), count).drop("leaf")
 
-    def _cells(self, tile_rows: int) -> tuple[dict[int, int], list[int]]:
+    def _cells(self, cell_rows: int) -> tuple[dict[int, int], list[int]]:
         """Pack neighbouring leaves into cells, so that a query travels once for all that it visits in one."""
         cell_of, sizes = {}, []
         for leaf, size in sorted(self.leaf_sizes.items()):
-            if not sizes or sizes[-1] + size > tile_rows:
+            if not sizes or sizes[-1] + size > cell_rows:
                 sizes.append(0)
             sizes[-1] += size
             cell_of[leaf] = len(sizes) - 1
