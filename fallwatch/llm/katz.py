@@ -14,7 +14,7 @@ spread over all shards. No count is pruned, and only the counts of counts are co
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -292,7 +292,7 @@ def _backoff_weights(
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. Its tables lie in the shared folder, each in ``shard_count`` blocks."""
+    """A fitted model. Each of its tables has ``shard_count`` blocks."""
 
     order: int
     smoothing: Smoothing
@@ -302,8 +302,10 @@ class KatzModel:
     histories: Mapping[int, DataFrame]
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 2, bundle_bytes: int = BUNDLE_BYTES) -> "KatzModel":
-        """Count every n-gram up to ``order`` in every whole ``text``.
+    def fit(
+        cls, docs: DataFrame, order: int = 2, folder: str | None = None, bundle_bytes: int = BUNDLE_BYTES
+    ) -> "KatzModel":
+        """Count every n-gram up to ``order`` in every whole ``text``, into a new ``folder`` or the shared one.
 
         Tokens are the words between ASCII white space with A-Z lower-cased, then one end; a null or empty text
         has only its end. Repeated rows count again. Without any row, all the probability is the unknown word's.
@@ -311,21 +313,32 @@ class KatzModel:
         if order < 2:
             raise ValueError("A backoff model needs an order of at least 2.")
         spark = docs.sparkSession
-        folder = scratch_folder(spark, "katz")
-        bundles = Bundles.store(docs.select("text"), f"{folder}/bundles", bundle_bytes, _tokenized)
+        folder, scratch = folder or scratch_folder(spark, "katz"), scratch_folder(spark, "bundles")
+        bundles = Bundles.store(docs.select("text"), scratch, bundle_bytes, _tokenized)
         shards = bundles.shards
         vocabulary = store_blocks(_count_words(bundles), f"{folder}/vocabulary")
         word_ids = _look_up_words(bundles.blocks, vocabulary, shards)
         ngrams = store_blocks(_count_ngrams(bundles, word_ids, order), f"{folder}/ngrams")
-        files.remove(spark, f"{folder}/bundles")
+        files.remove(spark, scratch)
         smoothing = _fit_smoothing(vocabulary, ngrams, order)
         histories = {}
         for width in range(1, order):
             sums = _history_sums(ngrams, order, width, smoothing, shards)
             weights = _backoff_weights(sums, width, histories.get(width - 1), smoothing, shards)
             histories[width] = store_blocks(weights, f"{folder}/histories-{width}")
+        cuts = [own.tolist() for own in smoothing.cuts.values()]
+        files.write_json(spark, f"{folder}/model.json", asdict(smoothing) | {"cuts": cuts, "shards": shards.count})
         return cls(order, smoothing, shards.count, vocabulary, ngrams, histories)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """The model that was fitted into a folder."""
+        saved = files.read_json(spark, f"{folder}/model.json")
+        shard_count, cuts = saved.pop("shards"), dict(enumerate(np.array(saved.pop("cuts")), 1))
+        vocabulary, ngrams = (spark.read.parquet(f"{folder}/{table}") for table in ("vocabulary", "ngrams"))
+        histories = {width: spark.read.parquet(f"{folder}/histories-{width}") for width in range(1, len(cuts))}
+        return cls(len(cuts), Smoothing(cuts, **saved), shard_count, vocabulary, ngrams, histories)
+
     def score(self, docs: DataFrame, per_token: bool = False, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
         """Replace each ``text`` by ``score``, the log10 probability of all of it, which is always finite.
 

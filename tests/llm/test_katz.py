@@ -78,9 +78,10 @@ def test_scores_are_those_of_the_textbook_recursion(spark, configure, order, fan
     assert [row.score for row in found] == pytest.approx([expected(row.original) for row in found], rel=1e-9)
 
 
-def test_the_probabilities_after_any_history_sum_to_one(spark):
+def test_the_probabilities_of_a_saved_model_sum_to_one_after_any_history(spark, tmp_path):
     training = zipf_rows(150, 0) + [(0, "only this")] * 7
-    model = KatzModel.fit(documents(spark, training), 3, bundle_bytes=4_000)
+    KatzModel.fit(documents(spark, training), 3, str(tmp_path), bundle_bytes=4_000)
+    model = KatzModel.load(spark, str(tmp_path))
     words = {word for _, text in training for word in split(text)} | {"unknown", ""}
     histories = ["w0 w0", "w1 w7", "w40 w0", "only this", "w0 only", "unknown w2", "w2 unknown"]
     docs = spark.createDataFrame([(f"{own} {word}", own) for own in histories for word in words], ["text", "history"])
