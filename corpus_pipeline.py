@@ -4,11 +4,14 @@ Each stage takes what the one before kept. Its result is written to the shared f
 computed twice and the loss of an executor costs only the tasks that it was running.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.llm import decontamination, language, pieces, simhash, substrings
 from fallwatch.llm.tables import read_table, stored
+from fallwatch.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("fallwatch corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
