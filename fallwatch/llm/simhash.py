@@ -168,7 +168,8 @@ def drop_near_duplicates(
     """
     key = spare_name(docs, "identity")
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
-    keyed = docs.withColumn(key, identity)
+    # With the nullable type that a stored key has, the join needs no cast and so no second shuffle of the texts.
+    keyed = docs.withColumn(key, identity.cast(docs.select(identity).dtypes[0][1]))
     prints = stored(with_fingerprints(keyed.select(key, "text"), shingle_words).drop("text"), "fingerprints")
     grouped = salted_join(prints, fingerprint_groups(prints, max_distance), ["fingerprint"], [key])
     keepers = grouped.groupBy("root").agg(F.min(key).alias(key))

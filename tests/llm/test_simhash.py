@@ -7,6 +7,7 @@ import xxhash
 
 from fallwatch.llm.covering import CoveringCode, covering_codes
 from fallwatch.llm.simhash import document_groups, drop_near_duplicates, fingerprint, fingerprint_groups
+from tests.compare import physical_plan
 from tests.llm.corpus import ascii_lower, bag, documents, odd_rows, prose, split, table, write_tables
 
 
@@ -78,11 +79,13 @@ def test_the_query_is_like_brute_force(spark, tmp_path, sample):
     assert bag(found) == Counter((doc_id, f"{own:016x}", least[own]) for doc_id, own in prints)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     text, other, unnamed = prose(3_000, 1), prose(50, 2), prose(50, 3)
     rows = [(None, text), (5, text + " more"), (5, text + " more"), (7, text.upper()), (5, other)]
     rows += [(None, unnamed), (None, unnamed), (9, None), (8, " ")]
     docs = documents(spark, rows).selectExpr("*", "1 AS identity", "2 AS place", "3 AS fingerprint", "4 AS root")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert physical_plan(kept).partition("Scan")[0].count("Exchange") == 1
     assert bag(kept, "doc_id", "text") == Counter([(5, text + " more"), (5, other), (None, unnamed), (8, " ")])
