@@ -5,6 +5,7 @@ import inspect
 import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fallwatch.models import age_trend, assessor_bias, falls, forecast, linkage, rhythm, segments
 from fallwatch.plans import (
+    catchup,
     customers,
+    cutoffs,
     daily,
     decoding,
     engagement,
@@ -20,6 +23,8 @@ from fallwatch.plans import (
     join_audits,
     population,
     publishing,
+    purge,
+    release,
     score_history,
     scoring,
     sets,
@@ -64,6 +69,9 @@ BATCH_JOBS = (
     scoring.calculate_scores,
     scoring.check_published_scores,
     daily.refresh_daily_summary,
+    catchup.publish_missed_customers,
+    purge.purge_closed_accounts,
+    release.export_study_release,
     plan_lanes,
     timeout.end_waits,
     views.query_views,
@@ -79,6 +87,7 @@ TABLE_READERS = (
     alerts.read_reminders,
     daily.read_daily_summary,
     engagement.read_active_customers,
+    purge.read_receipts,
 )
 REPORTS = (
     decoding.risk_event_parse,
@@ -115,6 +124,7 @@ REPORTS = (
     engagement.cohort_retention,
     engagement.active_customers_approx,
     scoring.step_test_gait_metrics,
+    cutoffs.risk_cutoff_evaluation,
     age_trend.score_age_regression,
     assessor_bias.assessor_timing_bias,
     forecast.next_score_forecast,
@@ -148,6 +158,13 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def file_bytes(path: str) -> bytes:
+    try:
+        return Path(path).read_bytes()
+    except OSError as error:
+        raise argparse.ArgumentTypeError(f"cannot read the file: {error.strerror}") from error
+
+
 # How an option is read, by the type of the parameter that it fills.
 _OPTIONS: dict[type, dict[str, Any]] = {
     Topic: {"metavar": "TOPIC"},
@@ -157,6 +174,7 @@ _OPTIONS: dict[type, dict[str, Any]] = {
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     bool: {"action": "store_true"},
     int: {"type": int, "metavar": "N"},
+    bytes: {"type": file_bytes, "metavar": "FILE"},
     str: {},
 }
 _FORMATS = """A TOPIC is kafka://host:port/name or the path of a captured topic. A DURATION is written like 90m, 24h
@@ -165,6 +183,9 @@ _HELP = {
     "risk": "the risk events",
     "changes": "the changes to the key-value store",
     "published": "the published scores",
+    "target": "the topic to append to, normally the change topic itself",
+    "secret": "a local file whose bytes key the pseudonyms",
+    "min_peers": "the fewest participants who must share a birth year for it to be shown",
     "topic": "the topic to archive",
     "source": "its name in the archive",
     "customer_dump": "a listing of the customer set, as Parquet",

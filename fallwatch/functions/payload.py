@@ -20,6 +20,11 @@ def base64_text(encoded: Column) -> Column:
     return utf8_text(F.coalesce(as_is, stripped))
 
 
+def as_base64(text: Column) -> Column:
+    """The padded base64 of a text's UTF-8, without the line breaks that Spark puts into a long one."""
+    return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"))
+
+
 def is_json_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>").isNotNull()
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FLOAT_DIGITS = 9
+# The significant digits that are enough to tell any two numbers of a type apart.
+_DIGITS = {"float": 9, "double": 17}
 
 
 def is_finite(score: Column) -> Column:
@@ -11,13 +12,13 @@ def is_finite(score: Column) -> Column:
     return F.abs(score) < float("inf")
 
 
-def score_text(score: Column) -> Column:
+def score_text(score: Column, kind: str = "float") -> Column:
     """The shortest text that reads back as the score, like 7.0, -1.4, 1.0E10 or NaN.
 
     Before version 19, Java prints needless digits in scientific notation (2.0E11 as 1.99999996E11),
     so those scores are printed again with as few digits as will do.
     """
     plain = score.cast("string")
-    spellings = F.array(*(F.format_string(f"%.{places}E", score) for places in range(1, _FLOAT_DIGITS)))
-    shortest = F.try_element_at(spellings, F.array_position(spellings.cast("array<float>"), score).cast("int"))
+    spellings = F.array(*(F.format_string(f"%.{places}E", score) for places in range(1, _DIGITS[kind])))
+    shortest = F.try_element_at(spellings, F.array_position(spellings.cast(f"array<{kind}>"), score).cast("int"))
     return F.when(plain.contains("E"), F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")).otherwise(plain)

@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fallwatch.session import scratch_folder
+from fallwatch import files
+from fallwatch.session import scratch_folder, setting
 from fallwatch.sources.topics import KAFKA_SCHEME, split_kafka_address
 
 CONSOLE = "console"
@@ -97,6 +98,28 @@ def append_partitioned(rows: DataFrame, path: str, column: str) -> None:
     writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(path)
 
 
+def _checksum(rows: DataFrame) -> Row:
+    """The number of rows and a sum of their hashes, which no order of the rows changes."""
+    nulls = (F.isnull(name) for name in rows.columns)
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns, *nulls).cast("decimal(20)"))).first()
+
+
+def write_once(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``rows`` as a table in ``folder``, whole or not at all, and return them as read back.
+
+    A table that is already there is left alone if it has the same rows, and is an error otherwise.
+    """
+    spark, table = rows.sparkSession, FolderSink(f"{folder}/{name}")
+    if not files.exists(spark, table.path):
+        draft = f"{folder}/_draft-{secrets.token_hex(16)}"
+        with setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+            rows.write.parquet(draft)
+        files.rename(spark, draft, table.path)
+    elif _checksum(table.read(spark, rows.schema)) != _checksum(rows):
+        raise ValueError(f"{table.path} already holds other rows. Choose a new output.")
+    return table.read(spark, rows.schema)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as a new table in the shared folder and return them as read back."""
     sink = FolderSink(scratch_folder(rows.sparkSession, label))

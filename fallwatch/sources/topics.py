@@ -1,5 +1,6 @@
 """Topics of raw records. Kafka and captured folders give the same columns, whole or as a stream."""
 
+import secrets
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -26,6 +27,8 @@ _BATCH_RECORDS_PER_CORE = 1_000_000
 _BATCH_BYTES_PER_CORE = 128 << 20
 _GLIMPSE_FILES, _GLIMPSE_FILE_ROWS = 4, 4096
 _GLIMPSE_SECONDS = 600
+# Spark's increasing ids count the rows of a task in their lower 33 bits.
+_IDS_PER_TASK = 1 << 33
 
 
 class Topic(Protocol):
@@ -45,6 +48,9 @@ class Topic(Protocol):
         ``row_hash`` adds a column of that name which differs even between copies, and is the same in a replay.
         """
 
+    def append(self, messages: DataFrame) -> None:
+        """Add one record, without a key, for each text in the column ``value``."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -67,6 +73,11 @@ class KafkaTopic:
         records = self._load(self.spark.readStream.option("maxOffsetsPerTrigger", batch_records))
         return records.withColumn("row_hash", F.xxhash64(*MESSAGE_ID)) if row_hash else records
 
+    def append(self, messages: DataFrame) -> None:
+        client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **client}
+        messages.select("value").write.format("kafka").options(**options).save()
+
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         defaults = {
             "kafka.bootstrap.servers": self.servers,
@@ -116,6 +127,21 @@ class FolderTopic:
             records = records.withColumn("row_hash", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
         return across_cores(records, self.path, *MESSAGE_ID)
 
+    def append(self, messages: DataFrame) -> None:
+        """Each task writes a partition that the capture does not have yet, so no two messages share an id."""
+        last = self.read().agg(F.max("msg_partition")).first()[0] if files.exists(self.spark, self.path) else None
+        records = messages.select(
+            F.lit(None).cast("binary").alias("key"),
+            F.col("value").cast("binary"),
+            F.lit(self.path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")).alias("topic"),
+            (F.spark_partition_id() + (0 if last is None else last + 1)).alias("msg_partition"),
+            (F.monotonically_increasing_id() % _IDS_PER_TASK).alias("msg_offset"),
+            F.current_timestamp().alias("msg_time"),
+            F.lit(0).alias("msg_time_type"),
+        )
+        # With Hadoop's default id, this write would also commit the tasks that a killed one had finished.
+        records.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path, "append")
+
 
 def batch_bytes(spark: SparkSession) -> int:
     """How much of a captured topic one micro-batch takes: a full split for every core."""

@@ -92,7 +92,8 @@ def _store_changes(dice: random.Random, people: list[dict]) -> list[dict]:
     payloads += [{"key": b64("session"), "value": b64("v"), "expiredType": "SECOND", "expiredValue": 900}]
     payloads += [{"keys": [b64("session")]}]
     payloads += [as_bytes(addition(people[7]))[:-missing] for missing in range(1, 8)]
-    return _as_topic(dice, [record(payload, _moment(dice)) for payload in payloads + _BROKEN])
+    closing = record(removal(*map(person, [" ZO@EXÄMPLE.ORG", "x", "unscored@example.com"])), partition=3, offset=0)
+    return [*_as_topic(dice, [record(payload, _moment(dice)) for payload in payloads + _BROKEN]), closing]
 
 
 def _step_tests(dice: random.Random) -> list[dict]:

@@ -67,6 +67,15 @@ def test_a_kafka_sink_publishes_batches_and_streams_to_its_topic():
     assert rows.write.settings == sink.writer(rows).settings == expected
 
 
+def test_appending_to_a_kafka_topic_passes_on_only_the_client_options(spark):
+    writer = Recorder()
+    topic = open_topic(spark, ADDRESS, {"kafka.security.protocol": "SSL", "startingOffsets": "latest"})
+    topic.append(Mock(select=lambda _: Mock(write=writer)))
+    writer.save.assert_called_once_with()
+    destination = {"format": "kafka", "kafka.bootstrap.servers": SERVERS, "topic": "scores"}
+    assert writer.settings == {**destination, "kafka.security.protocol": "SSL"}
+
+
 def test_typed_rows_reach_kafka_as_json(spark):
     assert tuples(KafkaSink.as_messages(spark.sql("SELECT 'a' AS email, 1 AS n"))) == [('{"email":"a","n":1}',)]
 
