@@ -5,8 +5,8 @@ arrays with the number of the group that it belongs to. Documents are stored onc
 A bundle sends each of its distinct keys to the *shard* that owns the key's hash, and the shard replies. Spark
 does the grouping in between, and the texts themselves are never shuffled.
 
-There are as many shards as bundles, and a bundle sends a key only once. So a shard gets about one bundle's
-keys, and the most frequent key adds at most a row for each bundle.
+There is a shard for every bundle, or for every few, and a bundle sends a key only once. So a shard gets about
+that many bundles' keys, and the most frequent key adds at most a row for each bundle.
 """
 
 import json
@@ -35,6 +35,7 @@ from fallwatch.llm.workers import Columns, row_weights, ship_package
 # The session setting for the most blocks that one group's rows are split into in one shuffle.
 FAN_OUT = "spark.fallwatch.blocks.fanOut"
 _DEFAULT_FAN_OUT = 512
+_SHARDS_PER_CORE = 4
 
 BUNDLE_BYTES = 4 << 20
 
@@ -160,6 +161,14 @@ class Shards:
     def of(cls, spark: SparkSession, count: int) -> "Shards":
         return cls(max(1, count), max(2, int(spark.conf.get(FAN_OUT, str(_DEFAULT_FAN_OUT)))))
 
+    def merged(self, factor: int, cores: int) -> "Shards":
+        """Up to ``factor`` times fewer shards, as long as enough are left to keep the cores evenly busy.
+
+        Their blocks are larger and so compress better, and a corpus must be that much larger to need another hop.
+        """
+        needed = max(math.ceil(self.count / factor), _SHARDS_PER_CORE * cores)
+        return Shards(min(self.count, needed), self.fan_out)
+
     def owners(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> 32) * np.uint64(self.count) >> 32).view(np.int64)
 

@@ -31,6 +31,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The larger a bundle, the fewer of its chunks are distinct and have to travel.
 _BUNDLE_BYTES = 8 << 20
+# A shard gets only distinct chunks, so it has room for those of several bundles.
+_BUNDLES_PER_SHARD = 4
+_CHUNKS_AT_ONCE = 1 << 16
 _MARKER = "▁"
 # A protocol buffer that, appended to a model, turns its normaliser off: field 3 (the normaliser) with an empty
 # character map (2), no dummy prefix (3) and no removal of white space (4).
@@ -77,10 +80,13 @@ class _Chunks:
 
 
 def _segmented(chunks: pa.Array, model: bytes, id_type: np.dtype) -> pa.Array:
-    """The ids of each chunk, as bytes."""
-    ids = _processor(model, normalising=False).encode(chunks.to_pylist())
-    flat = np.fromiter(chain.from_iterable(ids), id_type)
-    return byte_strings(flat.view(np.uint8), offsets_of([len(own) for own in ids]) * id_type.itemsize)
+    """The ids of each chunk, as bytes. Only so many chunks are Python objects at a time."""
+    parts = []
+    for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        ids = _processor(model, normalising=False).encode(chunks.slice(start, _CHUNKS_AT_ONCE).to_pylist())
+        flat = np.fromiter(chain.from_iterable(ids), id_type)
+        parts.append(byte_strings(flat.view(np.uint8), offsets_of([len(own) for own in ids]) * id_type.itemsize))
+    return pa.concat_arrays(parts)
 
 
 def _encoded(
@@ -94,7 +100,8 @@ def _encoded(
         raise ValueError("This model has no end id.")
     end_id, id_type = processor.eos_id() if add_end else None, np.min_scalar_type(processor.vocab_size())
     bundles = Bundles.store(docs, scratch_folder(docs.sparkSession, "bundles"), bundle_bytes)
-    shards, shared = bundles.shards, docs.sparkSession.sparkContext.broadcast(model)
+    context = docs.sparkSession.sparkContext
+    shards, shared = bundles.shards.merged(_BUNDLES_PER_SHARD, context.defaultParallelism), context.broadcast(model)
 
     def ask(number: int, bundle: Block) -> Block:
         chunks = _Chunks(bundle, shared.value)

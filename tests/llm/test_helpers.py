@@ -55,6 +55,11 @@ def bundles(spark, tmp_path, routing):
     return Bundles.store(documents(spark, rows), str(tmp_path / "bundles"), 6_000)
 
 
+@pytest.mark.parametrize(("count", "merged"), [(1, 1), (20, 20), (100, 32), (1_001, 251)])
+def test_shards_merge_only_while_the_cores_stay_busy(count, merged):
+    assert Shards(count, 512).merged(4, cores=8) == Shards(merged, 512)
+
+
 def test_each_key_is_answered_by_one_shard_and_a_hot_one_overloads_none(spark, bundles):
     shards = bundles.shards
 

@@ -26,6 +26,11 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, library, routing)
         assert row.decoded == library.decode(row.ids) == (row.text or "").replace("▁", " ")
 
 
+def test_a_text_whose_every_word_is_new_is_segmented_whole(spark, library):
+    text = " ".join(f"w{number:x}" for number in range(150_000))
+    assert encode(documents(spark, [(1, text)])).first().ids == library.encode(text, add_eos=True)
+
+
 def test_a_corpus_without_any_chunk_has_only_end_ids(spark):
     docs = documents(spark, [(1, None), (2, "")])
     assert [row.ids for row in encode(docs).collect()] == [[2], [2]]
