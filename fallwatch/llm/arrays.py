@@ -115,6 +115,15 @@ def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return (sums[width:] - sums[:count]) * inverse_powers[:count]
 
 
+def rolling_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
 @lru_cache(maxsize=2)
 def _powers(count: int) -> list[np.ndarray]:
     bases = _GOLDEN, np.uint64(pow(int(_GOLDEN), -1, 1 << 64))

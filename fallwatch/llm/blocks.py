@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fallwatch.llm.arrays import even_slices, offsets_of, run_starts
+from fallwatch.llm.arrays import even_slices, mixed, offsets_of, run_starts
 from fallwatch.llm.tables import freeing_shuffles, shuffle_partitions
 from fallwatch.llm.words import byte_strings
 from fallwatch.llm.workers import Columns, row_weights, ship_package
@@ -43,7 +43,7 @@ BUNDLE_BYTES = 4 << 20
 Block = dict[str, np.ndarray | pa.Array]
 
 _BLOCKS = "block long, payload binary"
-# A prime, so that the bundle numbers of all input partitions spread evenly under any modulus.
+# More than any input partition makes, so that each numbers its bundles on its own.
 _BUNDLES_PER_PARTITION = 1_000_003
 
 
@@ -179,7 +179,7 @@ class Shards:
 
         def split(sender: int, rows: Block, hop: int) -> Columns:
             span = base**hop
-            to = rows.pop("to") if hop == hops else sender % base**hops // span * span + rows["to"] % span
+            to = rows.pop("to") if hop == hops else sender // span * span + rows["to"] % span
             if (to[1:] < to[:-1]).any():
                 order = _stable_order(to)
                 to, rows = to.take(order), {name: column.take(order) for name, column in rows.items()}
@@ -189,7 +189,9 @@ class Shards:
 
         def first_hop(sender: int, *blocks: Block | None) -> Columns | None:
             rows = work(sender, *blocks)
-            return None if rows is None else split(sender, rows, 1)
+            # Bundle numbers have gaps, so their own digits would crowd the rows into a few of the relays.
+            place = int(mixed(np.array([sender]))[0]) % base**hops
+            return None if rows is None else split(place, rows, 1)
 
         blocks = per_block(first_hop, held, *sent)
         for hop in range(2, hops + 1):

@@ -9,6 +9,9 @@ cut into non-overlapping blocks of half a window. So:
    so is each block that was hit. An extension holds if an earlier document's block has the same one.
 3. Extensions that overlap are chained into maximal repeats.
 
+Blocks and probes meet by their *anchor*, the least hash of the runs of half a block inside them. Equal stretches
+have equal anchors, and so have most neighbouring ones, so about one key travels for every seven words.
+
 Extensions meet by their 128-bit digests, not in pairs of hit and block. That finds the right one among many
 earlier holders of a block, while a passage in a million documents costs a million steps and not their square.
 """
@@ -20,7 +23,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallwatch.llm.arrays import covered, offsets_of, ranges, rolling_hashes, run_starts, sorted_keys
+from fallwatch.llm.arrays import (
+    covered,
+    mixed,
+    offsets_of,
+    ranges,
+    rolling_hashes,
+    rolling_minima,
+    run_starts,
+    sorted_keys,
+)
 from fallwatch.llm.blocks import BUNDLE_BYTES, Block, Bundles, Shards, rows_of_block
 from fallwatch.llm.tables import read_table, stored
 from fallwatch.llm.words import Words, distinct, text_bytes
@@ -125,17 +137,27 @@ class _Bundle:
         self.doc_ids = rows["doc_id"].cast(pa.int64()).fill_null(0).to_numpy()
         self.searched = words.counts * rows["doc_id"].is_valid().to_numpy()
 
-    def probes(self) -> _Stretches:
-        """Every rolling stretch of a block's length. Those at a multiple of that length are the index."""
+    def probes(self) -> tuple[_Stretches, np.ndarray]:
+        """Every rolling stretch of a block's length. Those at a multiple of that length are the index.
+
+        Of the others, neighbours with one anchor are listed once. The array says how many each entry stands for.
+        """
         counts, blocks = np.maximum(self.searched - self.block + 1, 0), self.searched // self.block
         starts, aligned = ranges(self.words.offsets[:-1], counts), np.zeros(counts.sum(), bool)
         aligned[np.repeat(offsets_of(counts)[:-1], blocks) + self.block * ranges(np.zeros_like(blocks), blocks)] = True
-        anchors = rolling_hashes(self.hashes, self.block).take(starts) & _ANCHOR_MASK
-        return _Stretches(starts, np.repeat(self.doc_ids, counts), aligned, high=anchors)
+        run = (self.block + 1) // 2
+        least = rolling_minima(rolling_hashes(self.hashes, run), self.block - run + 1).take(starts)
+        firsts = np.flatnonzero(run_starts(least, aligned) | aligned)
+        doc_ids, anchors = np.repeat(self.doc_ids, counts)[firsts], mixed(least[firsts]) & _ANCHOR_MASK
+        return _Stretches(starts[firsts], doc_ids, aligned[firsts], high=anchors), np.diff(firsts, append=len(starts))
 
     def extensions(self, probe_replies: Block | None) -> _Stretches:
         """The windows to which hits extend. Those that extend a block that was hit are the index."""
-        hits, blocks = map(self._windows_around, self.probes().matches(probe_replies))
+        probes, counts = self.probes()
+        hits, blocks = (
+            self._windows_around(found, counts[np.searchsorted(probes.starts, found)])
+            for found in probes.matches(probe_replies)
+        )
         starts = np.flatnonzero(hits | blocks)
         texts = np.searchsorted(self.words.offsets, starts, "right") - 1
         whole = starts + self.window <= self.words.offsets[texts] + self.searched[texts]
@@ -145,8 +167,8 @@ class _Bundle:
         high, low = np.frombuffer(digests, np.uint64).reshape(-1, 2).T.copy()
         return _Stretches(starts, self.doc_ids[texts], blocks[starts], high=high, low=low)
 
-    def _windows_around(self, anchors: np.ndarray) -> np.ndarray:
-        return covered(np.maximum(anchors - self.block + 1, 0), anchors + 1, len(self.words))
+    def _windows_around(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return covered(np.maximum(starts - self.block + 1, 0), starts + counts, len(self.words))
 
     def without_repeats(self, probe_replies: Block | None, extension_replies: Block | None) -> Columns:
         words = self.words
@@ -196,7 +218,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, bundle_bytes: in
     shards = bundles.shards
 
     def probe(number: int, bundle: Block) -> Block:
-        return _Bundle(bundle, window).probes().questions(number, shards)
+        probes, _ = _Bundle(bundle, window).probes()
+        return probes.questions(number, shards)
 
     def extend(number: int, bundle: Block, replies: Block | None) -> Block:
         return _Bundle(bundle, window).extensions(replies).questions(number, shards)

@@ -7,9 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fallwatch.llm.arrays import distinct_keys, even_slices, mixed, rolling_hashes, row_codes
-from fallwatch.llm.blocks import Bundles, Shards, per_block, rows_of_block
+from fallwatch.llm.arrays import distinct_keys, even_slices, mixed, rolling_hashes, rolling_minima, row_codes
+from fallwatch.llm.blocks import Bundles, Shards, as_block, per_block, rows_of_block
 from fallwatch.llm.words import Words, distinct, string_hashes, text_bytes
+from fallwatch.llm.workers import ship_package
 from tests.compare import physical_plan
 from tests.llm.corpus import documents, prose
 
@@ -41,6 +42,12 @@ def test_a_rolling_hash_depends_only_on_what_is_in_the_window():
     assert hashes[0] == hashes[4] and len(set(hashes)) == 6
 
 
+@given(st.lists(st.integers(0, 99), max_size=40), st.integers(1, 20))
+def test_rolling_minima_are_those_of_each_window(values, width):
+    expected = [min(values[start : start + width]) for start in range(len(values) - width + 1)]
+    assert rolling_minima(np.array(values, int), width).tolist() == expected
+
+
 @given(st.lists(st.integers(0, 30)), st.integers(1, 40))
 def test_even_slices_cover_everything_within_their_budget(weights, budget):
     parts = [weights[part] for part in even_slices(np.array(weights, int), budget)]
@@ -86,3 +93,14 @@ def test_each_key_is_answered_by_one_shard_and_a_hot_one_overloads_none(spark, b
     assert checked.where("`right`").count() == 120
     assert "Bucketed: true" in physical_plan(checked)
     assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+def test_all_relays_share_the_work_however_the_bundles_are_numbered(spark):
+    ship_package(spark)
+    numbers = [partition * 1_000_003 + place for partition in range(10) for place in range(10)]
+    senders = pa.concat_tables(pa.table(as_block(number, {"to": np.zeros(1, int)})) for number in numbers)
+    sent = Shards(100, 10).send(lambda _, rows: {**rows, "one": np.ones(1, int)}, spark.createDataFrame(senders))
+    # The last hop leaves one block for each relay that served the shard.
+    relayed = per_block(lambda _, rows: {"n": [len(rows["one"])]}, sent, schema="n long")
+    loads = [row.n for row in relayed.collect()]
+    assert len(loads) == 10 and sum(loads) == 100 and max(loads) <= 20

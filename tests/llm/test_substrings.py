@@ -3,7 +3,8 @@ import random
 import duckdb
 import pytest
 
-from fallwatch.llm.substrings import KEPT_WORD_DIGESTS_SQL, kept_word_digests, remove_repeats
+from fallwatch.llm.blocks import Shards, block_of_rows
+from fallwatch.llm.substrings import KEPT_WORD_DIGESTS_SQL, _Bundle, kept_word_digests, remove_repeats
 from tests.compare import assert_same_table
 from tests.llm.corpus import documents, odd_rows, prose, split, table, write_tables
 
@@ -55,6 +56,20 @@ def test_fifty_words_are_found_at_every_alignment_and_forty_nine_are_not(spark):
     assert {row.doc_id: row.n_removed for row in found} == {number: 50 * (number % 4 == 3) for number, _ in rows}
 
 
+def test_shared_phrases_of_every_length_are_cut_only_from_fifty_words_on(spark):
+    chance, words = random.Random(0), split(prose(300, 0))
+    phrases = [words[(start := chance.randrange(200)) : start + length] for length in range(5, 90)]
+    rows = [(chance.randrange(999), " ".join([prose(n % 31, n), *phrase, "end"])) for n, phrase in enumerate(phrases)]
+    assert_like_brute_force(spark, rows, 50, 4_000)
+
+
+def test_every_stretch_probes_but_a_bundle_sends_far_fewer_keys_than_it_has_words():
+    bundle = _Bundle(block_of_rows(table([(number, prose(1_000, number)) for number in range(20)])), 50)
+    probes, counts = bundle.probes()
+    assert counts.sum() == 20 * 976
+    assert len(probes.questions(0, Shards(4, 512))["to"]) < 20_000 / 6
+
+
 def test_what_is_left_keeps_its_layout(spark):
     rows = [(1, "a b c"), (2, " x\ty\na  b\nc\n\nz w\n"), (3, "x\n\na b c ")]
     found = remove_repeats(documents(spark, rows), window=3).orderBy("doc_id").collect()
