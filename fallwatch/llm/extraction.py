@@ -153,7 +153,7 @@ def extract_text(pages: DataFrame, rule: RepeatRule = RepeatRule(), group_pages:
     large = hosted.groupBy("host").agg(groups.alias("groups")).where("groups > 1")
     read = with_computed(hosted, _read_pages, _BLOCKS, "html").drop("html")
     read = read.withColumn("draw", F.xxhash64("page_id", "url", "blocks"))
-    read = salted_join(read, stored(large, "large-hosts"), ["host"], ["draw"], "left")
+    read = salted_join(read, stored(large, "large-hosts"), ["host"], ["draw"], "left", may_broadcast=True)
     read = read.withColumn("group", F.pmod("draw", F.coalesce("groups", F.lit(1))))
     grouped = read.repartition("host", "group").groupBy("host", "group")
     schema = pages.select("page_id", "url", F.lit("").alias("text")).schema

@@ -140,7 +140,7 @@ def _with_least(prints: DataFrame, key: str, max_distance: int) -> DataFrame:
     own = prints.groupBy("fingerprint").agg(F.min(key).alias("own"))
     own = stored(own.join(fingerprint_groups(prints, max_distance), "fingerprint"), "fingerprint-groups")
     least = own.groupBy("root").agg(F.min("own").alias("least"))
-    return salted_join(own, least, ["root"], ["fingerprint"]).select("fingerprint", "least")
+    return salted_join(own, least, ["root"], ["fingerprint"], may_broadcast=True).select("fingerprint", "least")
 
 
 def near_duplicate_groups(
@@ -154,7 +154,8 @@ def near_duplicate_groups(
     but names no group, so a group of only such rows has a null id. Other columns are ignored.
     """
     prints = stored(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"), "fingerprints")
-    labelled = salted_join(prints, _with_least(prints, "doc_id", max_distance), ["fingerprint"], ["doc_id"])
+    least = _with_least(prints, "doc_id", max_distance)
+    labelled = salted_join(prints, least, ["fingerprint"], ["doc_id"], may_broadcast=True)
     digits = F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0"))
     return labelled.select("doc_id", digits.alias("fingerprint"), F.col("least").alias("component_id"))
 
@@ -171,7 +172,7 @@ def drop_near_duplicates(
     # With the nullable type that a stored key has, the join needs no cast and so no second shuffle of the texts.
     keyed = docs.withColumn(key, identity.cast(docs.select(identity).dtypes[0][1]))
     prints = stored(with_fingerprints(keyed.select(key, "text"), shingle_words).drop("text"), "fingerprints")
-    grouped = salted_join(prints, fingerprint_groups(prints, max_distance), ["fingerprint"], [key])
+    grouped = salted_join(prints, fingerprint_groups(prints, max_distance), ["fingerprint"], [key], may_broadcast=True)
     keepers = grouped.groupBy("root").agg(F.min(key).alias(key))
     place = spare_name(keyed, "place")
     once = first_per_key(keyed, [key], [F.col(key)], 1, place)

@@ -43,9 +43,10 @@ def _cells(step_tests: DataFrame) -> DataFrame:
 
 def _with_response(assessors: DataFrame, cells: DataFrame) -> DataFrame:
     """Add ``response``: the system's matrix applied to the column ``direction``."""
-    directed = salted_join(cells, assessors.select("assessor_id", "direction"), ["assessor_id"], ["customer"])
+    directions = assessors.select("assessor_id", "direction")
+    directed = salted_join(cells, directions, ["assessor_id"], ["customer"], may_broadcast=True)
     customers = directed.groupBy("customer").agg(F.expr("sum(weight * direction) AS shift"))
-    shifted = salted_join(cells, customers, ["customer"], ["assessor_id"])
+    shifted = salted_join(cells, customers, ["customer"], ["assessor_id"], may_broadcast=True)
     absorbed = shifted.groupBy("assessor_id").agg(F.expr("sum(tests * shift) AS absorbed"))
     response = (F.col("tests") + ASSESSOR_PENALTY) * F.col("direction") - F.col("absorbed")
     return assessors.join(absorbed, "assessor_id").withColumn("response", response).drop("absorbed")

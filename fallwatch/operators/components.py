@@ -39,12 +39,12 @@ def _least_neighbours(edges: DataFrame, named: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own least neighbour."""
-    joined = salted_join(edges, _least_neighbours(edges, "low"), ["low"], ["high"], "left", lanes=2)
+    joined = salted_join(edges, _least_neighbours(edges, "low"), ["low"], ["high"], "left", lanes=2, may_broadcast=True)
     return joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node one edge, to its least neighbour, and link its other lower neighbours to that one."""
-    joined = salted_join(edges, _least_neighbours(edges, "high"), ["high"], ["low"], lanes=2)
+    joined = salted_join(edges, _least_neighbours(edges, "high"), ["high"], ["low"], lanes=2, may_broadcast=True)
     relinked = joined.selectExpr("if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved")
     return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

@@ -25,6 +25,8 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     lanes: int = DEFAULT_LANES,
+    *,
+    may_broadcast: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the facts of each key out over several lanes.
 
@@ -32,12 +34,16 @@ def salted_join(
     they come from, which a retried task keeps. The lane in the join key also gives both sides a shuffle of
     their own, without which adaptive execution cannot split a partition that is still too large: a
     dimension just grouped by the key would be joined where it lies.
+
+    The sides are sorted and merged, which can spill to disk. The planner counts neither the lanes nor what
+    decoding makes of a compressed payload, so left to itself it broadcasts tables a hundred times its limit.
+    Set ``may_broadcast`` only where it knows the sizes: for plain columns of a table just written.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return unmatched dimension rows once per lane.")
     facts = facts.withColumn("_lane", own_lane([*spread_by, F.spark_partition_id()], F.lit(lanes)))
     dimension = dimension.withColumn("_lane", every_lane(F.lit(lanes)))
-    return facts.join(dimension, [*on, "_lane"], how).drop("_lane")
+    return facts.join(dimension if may_broadcast else dimension.hint("merge"), [*on, "_lane"], how).drop("_lane")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -63,7 +63,7 @@ def _purge(
     claims = combinations.select("*", F.posexplode("_addresses").alias("place", "address"))
     upheld = claims.join(closed, "address", "left_semi").groupBy("_addresses", "rows")
     purged = stored(upheld.agg(F.min_by("address", "place").alias("address")), "purged-addresses")
-    kept = salted_join(rows, purged.select("_addresses"), ["_addresses"], identity, "left_anti")
+    kept = salted_join(rows, purged.select("_addresses"), ["_addresses"], identity, "left_anti", may_broadcast=True)
     return _Purge(original, kept.select(*original.columns), purged.select("address", "rows"))
 
 

@@ -65,7 +65,8 @@ class StreakWatch:
         earliest = F.timestamp_micros(F.lit(new.agg(F.min(F.unix_micros("risk_time"))).first()[0] or 0))
 
         def in_scope(alerts: DataFrame) -> DataFrame:
-            alerts = salted_join(alerts.where(F.col("alert_time") >= earliest), touched, ["customer"], ["alert_time"])
+            alerts = alerts.where(F.col("alert_time") >= earliest)
+            alerts = salted_join(alerts, touched, ["customer"], ["alert_time"], may_broadcast=True)
             return alerts.where("alert_time >= since").drop("since")
 
         is_recent = F.col("risk_time") >= shifted(earliest, -_RECENT)
@@ -78,7 +79,7 @@ class StreakWatch:
     def _context(self, touched: DataFrame, period: Column, batch: int) -> DataFrame:
         """Some customers' stored readings in a period: all from their ``since`` on, and the last few before."""
         stored = self._readings.parts_around(touched.select("customer"), before=batch).where(period)
-        known = salted_join(stored, touched, ["customer"], READING_ORDER)
+        known = salted_join(stored, touched, ["customer"], READING_ORDER, may_broadcast=True)
         # Spark cuts each task's rows down to the last few before it shuffles them for this rank.
         age = F.dense_rank().over(Window.partitionBy("customer").orderBy(*map(F.desc, READING_ORDER)))
         lead_in = known.where("risk_time < since").withColumn("age", age).where(F.col("age") <= STREAK_LENGTH)

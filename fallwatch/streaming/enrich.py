@@ -108,7 +108,8 @@ def enrich_from_listing(risk: Topic, customer_dump: DataFrame, sink: Sink, run:
     # Stored, so that the dump is parsed once and Spark picks the join from the listing's true size.
     listing = stored(dumped_customers(customer_dump, ["birthYear"]), "customer-listing")
     listing = listing.withColumn("customer", F.col("email"))
-    enriched = salted_join(addressed_events(risk.stream()), listing, ["customer"], MESSAGE_ID, "left")
+    events = addressed_events(risk.stream())
+    enriched = salted_join(events, listing, ["customer"], MESSAGE_ID, "left", may_broadcast=True)
     return run.append(enriched.select(*ENRICHED), sink)
 
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -76,6 +77,11 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def salted_joins(rows: DataFrame) -> list[str]:
+    """The operator of each join over lanes in a plan that has not run yet."""
+    return re.findall(r"(\w+Join) \[.*_lane#", physical_plan(rows))
+
+
 def rows_read(spark: SparkSession, log_folder: Path, action: Callable[[], object]) -> int:
     """How many rows the tasks of an action read from storage, by an event log that is kept only meanwhile."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm

@@ -3,7 +3,7 @@
 import pytest
 
 from fallwatch.plans import decoding, join_audits, population, publishing, score_history, sets
-from tests.compare import physical_plan
+from tests.compare import physical_plan, salted_joins
 
 
 @pytest.fixture
@@ -37,3 +37,7 @@ def test_hot_customers_are_found_in_one_pass(spark, awkward_dir):
     hot = join_audits.hot_customers_approx(spark, awkward_dir)
     hot.collect()
     assert "ReusedExchange" in physical_plan(hot)
+
+
+def test_recovery_by_key_does_not_gather_the_customers_in_one_place(spark, awkward_dir):
+    assert salted_joins(join_audits.record_key_recovery(spark, awkward_dir)) == ["SortMergeJoin"] * 2
