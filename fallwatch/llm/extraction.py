@@ -4,28 +4,32 @@ Pages are read into blocks where they lie, which sheds the markup and whatever t
 The token streams of a host's pages are then concatenated. Blocks that are covered by long substrings of many
 distinct pages are boilerplate, and the unique runs between them are the text.
 
-A large host is dealt at random into groups of bounded size. A template is what a *share* of the pages repeats,
-so each group finds the same one, and no host has to fit into one task.
+A large host is dealt into groups of bounded size, so that none has to fit into one task, but its repeats are counted
+over all its pages. What a share of the host repeats, some group must repeat too. So each group's suffix array
+nominates repeats, every group counts the nominees, and the sums decide. No result depends on the grouping.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from fallwatch.llm.arrays import covered, offsets_of, ranges
+from fallwatch.llm.arrays import covered, mixed, offsets_of, ranges, rolling_hashes
 from fallwatch.llm.markup import Block, Region, selected, text_blocks, text_length
 from fallwatch.llm.suffix_array import pages_sharing
 from fallwatch.llm.tables import read_table, stored
-from fallwatch.llm.words import Words, distinct
+from fallwatch.llm.words import Words, distinct, string_hashes
 from fallwatch.llm.workers import Columns, with_computed
-from fallwatch.operators.skew import salted_join
+from fallwatch.operators.skew import every_lane, salted_join
 
 _BLOCKS = "blocks array<struct<text string, tag string, region tinyint, is_links boolean, shared_depth int>>"
+_COUNTS = "host string, stretch long, pages long"
 _GROUP_BYTES = 16 << 20
 # A region is taken for the content if it has the headline or this share of the page's unique text.
 _REGION_SHARE = 1 / 3
@@ -48,34 +52,69 @@ class RepeatRule:
     reprint_coverage: float = 0.9
 
 
-def _token_stream(pages: list[tuple[Block, ...]], min_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of all pages, the page of each token, and the bounds of each block.
+class _TokenStream:
+    """The tokens of some distinct, non-empty pages, in which a *stretch* is any ``length`` consecutive ones.
 
-    A block is a token for its tag and then its words. A short one is padded with that tag, so that it counts as
-    a long repeat if it is repeated whole. Each page closes with a token of its own.
+    A block is a token for its tag and then its words, from ``starts`` to ``stops``. A short one is padded with that
+    tag, so that it counts as a long repeat if it is repeated whole. Each page closes with a token of its own.
     """
-    blocks = [block for page in pages for block in page]
-    words = Words([block.text.encode() for block in blocks])
-    vocabulary, word_codes = distinct(words.strings())
-    tags, tag_codes = distinct(pa.array([block.tag for block in blocks]))
-    page_of_block = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    lengths = np.maximum(words.counts + 1, min_tokens)
-    starts = offsets_of(lengths)[:-1] + page_of_block
-    tokens = len(vocabulary) + len(tags) + np.arange(lengths.sum() + len(pages))
-    tokens[ranges(starts, lengths)] = len(vocabulary) + np.repeat(tag_codes, lengths)
-    tokens[ranges(starts + 1, words.counts)] = word_codes
-    page_lengths = np.bincount(page_of_block, lengths).astype(np.int64) + 1
-    return tokens, np.repeat(np.arange(len(pages)), page_lengths), np.stack([starts + 1, starts + 1 + words.counts])
-
-
-def _unique_blocks(pages: list[tuple[Block, ...]], rule: RepeatRule) -> list[list[Block]]:
+
+    def __init__(self, pages: list[tuple[Block, ...]], length: int) -> None:
+        blocks = [block for page in pages for block in page]
+        self.pages, self.length = pages, length
+        self._words = Words([block.text.encode() for block in blocks])
+        self._tags, self._tag_codes = distinct(pa.array([block.tag for block in blocks]))
+        page_of_block = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
+        self._lengths = np.maximum(self._words.counts + 1, length)
+        self.starts = offsets_of(self._lengths)[:-1] + page_of_block + 1
+        self.stops = self.starts + self._words.counts
+        page_lengths = np.bincount(page_of_block, self._lengths).astype(np.int64) + 1
+        self.page_of_token = np.repeat(np.arange(len(pages)), page_lengths)
+
+    def _tokens(self, words: np.ndarray, tags: np.ndarray) -> np.ndarray:
+        tokens = len(words) + len(tags) + np.arange(len(self.page_of_token), dtype=tags.dtype)
+        tokens[ranges(self.starts - 1, self._lengths)] = np.repeat(tags[self._tag_codes], self._lengths)
+        tokens[ranges(self.starts, self._words.counts)] = words
+        return tokens
+
+    def sharing(self) -> np.ndarray:
+        """For each position, how many of these pages hold the stretch that starts there."""
+        vocabulary, codes = distinct(self._words.strings())
+        tokens = self._tokens(codes, len(vocabulary) + np.arange(len(self._tags)))
+        return pages_sharing(tokens, self.page_of_token, self.length)
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """The start of each stretch inside a page, and a 64-bit hash that names it in any group of pages."""
+        tokens = self._tokens(self._words.hashes(), mixed(string_hashes(self._tags.cast(pa.binary()))))
+        starts = np.flatnonzero(self.page_of_token[: -self.length] == self.page_of_token[self.length :])
+        return starts, rolling_hashes(tokens, self.length)[starts].view(np.int64)
+
+    def find(self, wanted: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """Where any of the ``wanted`` stretches starts, and which of them it is."""
+        starts, hashes = self.stretches()
+        places = pc.index_in(hashes, wanted.combine_chunks()).fill_null(-1).to_numpy().astype(np.int64)
+        return starts[places >= 0], places[places >= 0]
+
+
+def _host_sharing(stream: _TokenStream, repeats: pa.Table | None) -> tuple[np.ndarray, int]:
+    """How many of the host's pages hold each stretch, and how many it has. Without ``repeats``, all are at hand."""
+    if repeats is None:
+        return stream.sharing(), len(stream.pages)
+    sharing = np.zeros(len(stream.page_of_token), np.int64)
+    starts, places = stream.find(repeats["stretch"])
+    sharing[starts] = repeats["pages"].to_numpy()[places]
+    return sharing, repeats["host_pages"].to_numpy().max(initial=0)
+
+
+def _unique_blocks(pages: list[tuple[Block, ...]], repeats: pa.Table | None, rule: RepeatRule) -> list[list[Block]]:
     """The blocks of each of some distinct, non-empty pages that are not boilerplate."""
-    tokens, page_of_token, (starts, stops) = _token_stream(pages, rule.min_tokens)
-    sharing = pages_sharing(tokens, page_of_token, rule.min_tokens)
+    stream = _TokenStream(pages, rule.min_tokens)
+    page_of_token, starts, stops = stream.page_of_token, stream.starts, stream.stops
+    sharing, host_pages = _host_sharing(stream, repeats)
 
     def repeated(least: int, share: float) -> np.ndarray:
-        repeats = np.flatnonzero(sharing >= max(least, math.ceil(share * len(pages))))
-        before = offsets_of(covered(repeats, repeats + rule.min_tokens, len(tokens)))
+        found = np.flatnonzero(sharing >= max(least, math.ceil(share * host_pages)))
+        before = offsets_of(covered(found, found + rule.min_tokens, len(sharing)))
         return before[stops] - before[starts] >= rule.coverage * (stops - starts)
 
     common, ubiquitous = repeated(2, rule.share), repeated(rule.article_pages, rule.article_share)
@@ -125,14 +164,92 @@ def _read_pages(htmls: list[bytes]) -> Columns:
     return {"blocks": [text_blocks(html.decode(errors="replace")) for html in htmls]}
 
 
-def _extract_group(group: pa.Table, rule: RepeatRule) -> pa.Table:
+def _pages_of(group: pa.Table) -> tuple[list[tuple[Block, ...]], list[tuple[Block, ...]]]:
+    """The blocks of each row, and the distinct, non-empty pages among them."""
     lists = group["blocks"].combine_chunks()
     blocks = list(map(Block, *(field.to_pylist() for field in lists.flatten().flatten())))
     bounds = offsets_of(lists.value_lengths().to_numpy()).tolist()
     pages = [tuple(blocks[start:stop]) for start, stop in zip(bounds, bounds[1:])]
-    different = [page for page in dict.fromkeys(pages) if page]
-    texts = dict(zip(different, map(_main_text, _unique_blocks(different, rule)))) if different else {}
-    return group.select(["page_id", "url"]).append_column("text", pa.array([texts.get(page, "") for page in pages]))
+    return pages, [page for page in dict.fromkeys(pages) if page]
+
+
+def _extract_group(group: pa.Table, repeats: pa.Table, rule: RepeatRule) -> pa.Table:
+    pages, different = _pages_of(group)
+    whole_host = group["groups"].null_count > 0
+    unique = _unique_blocks(different, None if whole_host else repeats, rule) if different else []
+    texts = dict(zip(different, map(_main_text, unique)))
+    column = pa.array([texts.get(page, "") for page in pages], pa.string())
+    return group.select(["page_id", "url"]).append_column("text", column)
+
+
+def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each task's pages once. Copies must meet in one group to count as one, but must not flood it."""
+    seen = set()
+    for batch in batches:
+        new = {digest: row for row, digest in enumerate(batch["digest"].to_pylist()) if digest not in seen}
+        seen.update(new)
+        yield batch.take(np.fromiter(new.values(), np.int64))
+
+
+def _of_host(group: pa.Table, **columns: np.ndarray | pa.ChunkedArray) -> pa.Table:
+    return pa.table({"host": group["host"].take(np.zeros(len(columns["pages"]), np.int64)), **columns})
+
+
+def _count_pages(group: pa.Table) -> pa.Table:
+    return _of_host(group, pages=np.array([len(group["digest"].unique())]))
+
+
+def _nominate(group: pa.Table, length: int, share: float) -> pa.Table:
+    """The stretches that over ``share`` of a group's distinct pages hold, with the number of those pages."""
+    stream = _TokenStream(_pages_of(group)[1], length)
+    starts, hashes = stream.stretches()
+    sharing = stream.sharing()[starts]
+    often = sharing > share * len(stream.pages)
+    stretches, firsts = np.unique(hashes[often], return_index=True)
+    return _of_host(group, stretch=stretches, pages=sharing[often][firsts])
+
+
+def _count_nominees(group: pa.Table, nominees: pa.Table, length: int) -> pa.Table:
+    """The nominated stretches that a group holds, with the number of its distinct pages that do."""
+    places = counts = np.empty(0, np.int64)
+    if len(group) and len(nominees):
+        stream = _TokenStream(_pages_of(group)[1], length)
+        starts, found = stream.find(nominees["stretch"])
+        holdings = np.unique(stream.page_of_token[starts] * len(nominees) + found)
+        places, counts = np.unique(holdings % len(nominees), return_counts=True)
+    return _of_host(group, stretch=nominees["stretch"].take(places), pages=counts)
+
+
+def _host_repeats(hosted: DataFrame, large: DataFrame, rule: RepeatRule) -> DataFrame:
+    """(host, stretch, pages, host_pages, groups) of each stretch that the rule takes for a repeat on a large host.
+
+    A group keeps quiet about a stretch only below half the rule's share. So the other half must be reported, which
+    bounds a host's nominees by the length of its pages, whatever their number.
+    """
+    pages = salted_join(hosted, large, ["host"], ["page_id", "url"], may_broadcast=True)
+    pages = with_computed(pages, _read_pages, _BLOCKS, "html").where(F.size("blocks") > 0)
+    digest = F.xxhash64("host", "blocks")
+    pages = pages.select("host", "blocks", digest.alias("digest"), F.pmod(digest, "groups").alias("group"))
+    # All three passes take the groups whole, so that Spark serves them from one shuffle.
+    grouped = pages.mapInArrow(_without_local_copies, pages.schema).groupBy("host", "group")
+    sizes = grouped.applyInArrow(_count_pages, "host string, pages long").groupBy("host")
+    sizes = sizes.agg(F.sum("pages").alias("host_pages")).join(large, "host")
+    length, share = rule.min_tokens, min(rule.share, rule.article_share)
+
+    def frequent(counts: DataFrame, unreported_share: float) -> DataFrame:
+        sums = counts.groupBy("host", "stretch").agg(F.sum("pages").alias("pages"))
+        at_most = F.col("pages") + unreported_share * F.col("host_pages")
+        needed = F.greatest(F.lit(2), share * F.col("host_pages"))
+        return salted_join(sums, sizes, ["host"], ["stretch"]).where(at_most >= needed)
+
+    nominees = frequent(grouped.applyInArrow(lambda group: _nominate(group, length, share / 2), _COUNTS), share / 2)
+    asked = grouped.cogroup(_for_every_group(nominees))
+    return frequent(asked.applyInArrow(lambda group, wanted: _count_nominees(group, wanted, length), _COUNTS), 0)
+
+
+def _for_every_group(repeats: DataFrame) -> GroupedData:
+    copies = repeats.withColumn("group", every_lane(F.col("groups"))).withColumnRenamed("host", "owner")
+    return copies.groupBy("owner", "group")
 
 
 def _host() -> Column:
@@ -146,18 +263,19 @@ def extract_text(pages: DataFrame, rule: RepeatRule = RepeatRule(), group_pages:
     A null or empty page, or one with only boilerplate, has empty text. Pages without a host in their ``url`` are
     one host together. Repeated rows come back repeated, and pages with equal blocks count as one, so copies do
     not erase each other. Ids may be null, and other columns are ignored. A group holds up to about
-    ``group_pages`` pages, and fewer if that would be over 16 MiB of HTML.
+    ``group_pages`` pages, and fewer if that would be over 16 MiB of HTML. That bounds memory and changes no text.
     """
     hosted = pages.select("page_id", "url", "html", _host().alias("host"))
     groups = F.ceil(F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / _GROUP_BYTES))
-    large = hosted.groupBy("host").agg(groups.alias("groups")).where("groups > 1")
+    large = stored(hosted.groupBy("host").agg(groups.alias("groups")).where("groups > 1"), "large-hosts")
+    repeats = stored(_host_repeats(hosted, large, rule), "host-repeats")
     read = with_computed(hosted, _read_pages, _BLOCKS, "html").drop("html")
     read = read.withColumn("draw", F.xxhash64("page_id", "url", "blocks"))
-    read = salted_join(read, stored(large, "large-hosts"), ["host"], ["draw"], "left", may_broadcast=True)
+    read = salted_join(read, large, ["host"], ["draw"], "left", may_broadcast=True)
     read = read.withColumn("group", F.pmod("draw", F.coalesce("groups", F.lit(1))))
-    grouped = read.repartition("host", "group").groupBy("host", "group")
+    grouped = read.groupBy("host", "group").cogroup(_for_every_group(repeats))
     schema = pages.select("page_id", "url", F.lit("").alias("text")).schema
-    texts = grouped.applyInArrow(lambda group: _extract_group(group, rule), schema)
+    texts = grouped.applyInArrow(lambda group, known: _extract_group(group, known, rule), schema)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -76,6 +76,21 @@ def test_a_template_without_any_hint_is_found_however_the_host_is_split(spark, g
     assert prose(30, -1) in found[-1]
 
 
+@pytest.mark.parametrize("group_pages", [256, 20, 1])
+def test_shares_are_those_of_the_whole_host_and_copies_count_once(spark, group_pages):
+    notice, quote, motto, credit = (prose(12, -n) for n in range(10, 14))
+    extras = {notice: range(20), quote: range(20, 39)}
+    loose = [[prose(40, n), *(line for line, on in extras.items() if n in on)] for n in range(100)]
+    loose += [loose[25]] * 60
+    marked = [[prose(40, n), *[motto] * (n < 75), prose(9, 500 + n), *[credit] * (n < 74)] for n in range(100)]
+    unrelated = [[prose(30, n)] for n in range(30)]
+    pages = [("//a", templated(0, "<p>" + "<p>".join(lines))) for lines in loose]
+    pages += [("//b", "<article><p>" + "<p>".join(lines)) for lines in marked]
+    pages += [(None, lines[0]) for lines in unrelated] + [("//a", None)] * 9
+    kept = ["\n".join(line for line in lines if line not in (notice, motto)) for lines in loose + marked + unrelated]
+    assert extracted(spark, pages, group_pages=group_pages) == kept + [""] * 9
+
+
 def test_copies_reprints_and_quotations_are_not_boilerplate(spark):
     story, quote = prose(200, 1), prose(20, 2)
     bodies = [story, story, f"{story} more", *(prose(30, n) for n in range(3, 8))]
