@@ -41,3 +41,7 @@ def test_hot_customers_are_found_in_one_pass(spark, awkward_dir):
 
 def test_recovery_by_key_does_not_gather_the_customers_in_one_place(spark, awkward_dir):
     assert salted_joins(join_audits.record_key_recovery(spark, awkward_dir)) == ["SortMergeJoin"] * 2
+
+
+def test_numeric_messages_come_from_a_join_that_can_spill(spark, awkward_dir):
+    assert salted_joins(publishing.numeric_score_messages(spark, awkward_dir)) == ["SortMergeJoin"]
