@@ -45,3 +45,7 @@ def test_recovery_by_key_does_not_gather_the_customers_in_one_place(spark, awkwa
 
 def test_numeric_messages_come_from_a_join_that_can_spill(spark, awkward_dir):
     assert salted_joins(publishing.numeric_score_messages(spark, awkward_dir)) == ["SortMergeJoin"]
+
+
+def test_text_messages_come_from_a_join_that_can_spill(spark, awkward_dir):
+    assert salted_joins(publishing.text_score_messages(spark, awkward_dir)) == ["SortMergeJoin"]
