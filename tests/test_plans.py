@@ -1,8 +1,11 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
+from unittest.mock import patch
+
 import pytest
 
 from fallwatch.plans import decoding, join_audits, population, publishing, score_history, sets
+from fallwatch.sources.dataset import Dataset
 from tests.compare import physical_plan, salted_joins
 
 
@@ -49,3 +52,10 @@ def test_numeric_messages_come_from_a_join_that_can_spill(spark, awkward_dir):
 
 def test_text_messages_come_from_a_join_that_can_spill(spark, awkward_dir):
     assert salted_joins(publishing.text_score_messages(spark, awkward_dir)) == ["SortMergeJoin"]
+
+
+def test_the_backfill_comes_from_a_join_that_can_spill(spark, awkward_dir, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    with patch.object(publishing, "append_partitioned") as append:
+        publishing.backfill(data.risk_topic, data.change_topic, str(tmp_path / "scores"))
+    assert salted_joins(append.call_args.args[0]) == ["SortMergeJoin"]
