@@ -59,3 +59,7 @@ def test_the_backfill_comes_from_a_join_that_can_spill(spark, awkward_dir, tmp_p
     with patch.object(publishing, "append_partitioned") as append:
         publishing.backfill(data.risk_topic, data.change_topic, str(tmp_path / "scores"))
     assert salted_joins(append.call_args.args[0]) == ["SortMergeJoin"]
+
+
+def test_neither_scores_nor_customer_records_are_broadcast_to_pair_them(plan_of):
+    assert "Broadcast" not in plan_of(publishing.risk_customer_join)
