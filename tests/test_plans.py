@@ -4,7 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
-from fallwatch.plans import decoding, join_audits, population, publishing, score_history, sets
+from fallwatch.plans import decoding, identity, join_audits, population, publishing, score_history, sets
 from fallwatch.sources.dataset import Dataset
 from tests.compare import physical_plan, salted_joins
 
@@ -63,3 +63,8 @@ def test_the_backfill_comes_from_a_join_that_can_spill(spark, awkward_dir, tmp_p
 
 def test_neither_scores_nor_customer_records_are_broadcast_to_pair_them(plan_of):
     assert "Broadcast" not in plan_of(publishing.risk_customer_join)
+
+
+def test_scores_find_their_person_by_a_join_that_can_spill(spark, awkward_dir):
+    with patch.object(identity, "materialize", side_effect=lambda rows: rows):
+        assert set(salted_joins(identity.person_risk_summary(spark, awkward_dir))) == {"SortMergeJoin"}
