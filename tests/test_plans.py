@@ -4,6 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
+from fallwatch.models import age_trend
 from fallwatch.plans import decoding, identity, join_audits, population, publishing, score_history, sets
 from fallwatch.sources.dataset import Dataset
 from tests.compare import physical_plan, salted_joins
@@ -68,3 +69,7 @@ def test_neither_scores_nor_customer_records_are_broadcast_to_pair_them(plan_of)
 def test_scores_find_their_person_by_a_join_that_can_spill(spark, awkward_dir):
     with patch.object(identity, "materialize", side_effect=lambda rows: rows):
         assert set(salted_joins(identity.person_risk_summary(spark, awkward_dir))) == {"SortMergeJoin"}
+
+
+def test_scores_find_their_birthday_by_a_join_that_can_spill(spark, awkward_dir):
+    assert salted_joins(age_trend.score_age_regression(spark, awkward_dir)) == ["SortMergeJoin"]
