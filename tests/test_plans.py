@@ -1,6 +1,6 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -73,3 +73,9 @@ def test_scores_find_their_person_by_a_join_that_can_spill(spark, awkward_dir):
 
 def test_scores_find_their_birthday_by_a_join_that_can_spill(spark, awkward_dir):
     assert salted_joins(age_trend.score_age_regression(spark, awkward_dir)) == ["SortMergeJoin"]
+
+
+def test_the_published_history_comes_from_a_join_that_can_spill(spark, awkward_dir):
+    data, sink = Dataset(spark, awkward_dir), Mock()
+    publishing.publish_history(data.risk_topic, data.change_topic, sink, score_as_text=True)
+    assert salted_joins(sink.write.call_args.args[0]) == ["SortMergeJoin"]
